@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All are built from Spark's own functions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def named(columns: dict[str, Column]) -> list[Column]:
 def is_filled(text: Column | str) -> Column:
     """True for text that is neither null nor empty; never null."""
     return as_column(text).isNotNull() & (as_column(text) != "")
+
+
+def window_by(*key: str) -> WindowSpec:
+    """``Window.partitionBy(*key)``, sorted faster.
+
+    Spark compares the first eight bytes of the first sort column before it looks at whole rows.
+    Ids mostly begin alike, so leading with their hash spares nearly all full comparisons.
+    """
+    return Window.partitionBy(F.xxhash64(*key), *key)

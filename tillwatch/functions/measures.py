@@ -56,3 +56,9 @@ def fraud_amount() -> Column:
 def fraud_rate() -> Column:
     """The fraction of rows flagged as fraud, from 0 to 1."""
     return ratio(fraud_count(), row_count())
+
+
+def distinct_sketch(value: str) -> Column:
+    """A mergeable sketch of the distinct non-null values. Its estimate is off by about 1%."""
+    # The sketch ignores empty text, which is a value here; its hash is counted instead.
+    return F.hll_sketch_agg(F.when(F.col(value).isNotNull(), F.xxhash64(value)), 13)

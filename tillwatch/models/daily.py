@@ -17,14 +17,9 @@ from tillwatch.operators.quantiles import quantile, with_value_ranks
 
 DAILY_KEY = ("transaction_date", "currency", "transaction_type", "merchant_category", "country")
 
-# The operational columns that the daily table is made from.
-DAILY_INPUT = (
+# The operational columns that the totals, and the whole table, are made from.
+TOTALS_INPUT = (
     *DAILY_KEY,
-    "transaction_id",
-    "user_id",
-    "merchant_name",
-    "device_type",
-    "os",
     "amount",
     "amount_category",
     "is_fraud",
@@ -32,6 +27,7 @@ DAILY_INPUT = (
     "risk_category",
     "loaded_at",
 )
+DAILY_INPUT = (*TOTALS_INPUT, "transaction_id", "user_id", "merchant_name", "device_type", "os")
 
 DAILY_COLUMNS = DAILY_KEY + tuple(
     """

@@ -69,7 +69,7 @@ def fraud_analysis(
     spark: SparkSession, data_dir: str, fraud_threshold: float = marts.FRAUD_THRESHOLD
 ) -> DataFrame:
     """The fraud mart: segments that had fraud, and high-risk users."""
-    rows = operational_copy(spark, data_dir, (*daily.DAILY_KEY, *profiles.TOTALS_INPUT))
+    rows = operational_copy(spark, data_dir, (*daily.TOTALS_INPUT, *profiles.TOTALS_INPUT))
     users = profiles.user_profiles(rows, marts.FRAUD_MART_ATTRIBUTES)
     mart = marts.fraud_analysis(daily.daily_totals(rows), users, fraud_threshold)
     return _stored(mart, Warehouse.scratch(spark).fraud_mart)

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions import window_by
 from tillwatch.functions.measures import or_zero
 
 # A key list is broadcast only up to this size, counting the hash table's overhead for each key.
@@ -19,7 +20,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFr
     Spark applies the rank filter before the shuffle too, so each task sends at most one row
     per key, however many rows that key has.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    rank = F.row_number().over(window_by(*key).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

@@ -5,7 +5,7 @@ A sample decides only how work is divided. Results never depend on it, and no ro
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the fewest rows that are worth a task of their own, and its default.
@@ -18,6 +18,19 @@ _SLICES_PER_SHUFFLE_PARTITION = 4
 LANE = "_lane"
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
+def partitions_for(spark: SparkSession, size: int) -> int:
+    """A partition count for ``size`` rows where Spark can't adapt it: caches and stream state."""
+    return min(size // _min_slice_rows(spark) + 1, _shuffle_partitions(spark))
+
+
 def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
     """A sample with about ``SAMPLES_PER_SLICE`` rows per slice; None if one slice holds all rows.
 
@@ -25,11 +38,9 @@ def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
     from it, is bounded by the number of shuffle partitions and not by the size of the data.
     ``size`` is the row count, if the caller knows it.
     """
-    settings = rows.sparkSession.conf
     size = rows.count() if size is None else size
-    slices = _SLICES_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(size / slices, smallest, SAMPLES_PER_SLICE)
+    slices = _SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(rows.sparkSession)
+    slice_rows = max(size / slices, _min_slice_rows(rows.sparkSession), SAMPLES_PER_SLICE)
     return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if size > slice_rows else None
 
 
@@ -70,17 +81,9 @@ class HotKeys:
         """Copy each row into all of its key's lanes."""
         return lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
 
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    size: int | None = None,
-) -> DataFrame:
-    """Join rows with a table that has few rows per key, spreading hot keys over many tasks."""
-    hot = HotKeys.find(rows, key, size)
-    if not hot:
-        return rows.join(lookup, key, how)
-    return hot.spread(rows, spread_by).join(hot.replicate(lookup), [key, LANE], how).drop(LANE)
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join on the key with a table that has few rows per key, giving no task a whole hot key."""
+        if not self:
+            return rows.join(lookup, self.key, how)
+        salted = self.spread(rows, spread_by).join(self.replicate(lookup), [self.key, LANE], how)
+        return salted.drop(LANE)

@@ -1,5 +1,6 @@
 """Small operations on whatever file system a path names, through Hadoop's FileSystem API."""
 
+import secrets
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,3 +45,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"another writer has created {path}")
+
+
+def fresh_attempt() -> dict[str, int]:
+    """A write option that keeps an append from adopting the leftovers of a killed one.
+
+    Tasks park their files in a folder named after the attempt, and the commit moves in whatever
+    it finds there. By default every job is attempt 0, so a rerun would add those rows twice.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

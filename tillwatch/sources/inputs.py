@@ -1,11 +1,15 @@
 """The input tables of a data folder, each read with its declared schema."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
+from tillwatch.functions.times import moment
 
 
 @dataclass(frozen=True)
@@ -52,3 +56,13 @@ class Inputs:
     def check_results(self) -> DataFrame:
         """The log of checks from earlier runs."""
         return self._read("check_results", schemas.CHECK_RESULT)
+
+
+def split_at(rows: DataFrame, arrival: str, run_times: Sequence[datetime]) -> list[DataFrame]:
+    """The rows that were new to each of the runs, by their arrival time, and then the rest."""
+    batches = []
+    for run_time in run_times:
+        has_arrived = F.col(arrival) < moment(run_time)
+        batches.append(rows.where(has_arrived))
+        rows = rows.where(~has_arrived | F.col(arrival).isNull())
+    return [*batches, rows]

@@ -1,6 +1,5 @@
 """How a table's rows are arranged in Parquet files. The arrangement does the work of indexes."""
 
-import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -65,8 +64,7 @@ class Layout:
 
     def _write_options(self) -> dict[str, object]:
         return {
-            # Under the default attempt id, a commit would adopt files left by a killed write.
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            **files.fresh_attempt(),
             "parquet.bloom.filter.adaptive.enabled": True,
             **{f"parquet.bloom.filter.enabled#{column}": True for column in self.bloom_filters},
         }

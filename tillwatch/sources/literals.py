@@ -13,9 +13,10 @@ def literal_array(json_text: str, element: DataType) -> Column:
     return F.from_json(F.lit(json_text), ArrayType(element))
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
     """A frame of a few rows given as dictionaries, such as a report with one row per check."""
-    array = literal_array(json.dumps(rows, default=str), schema)
+    element = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    array = literal_array(json.dumps(rows, default=str), element)
     return spark.range(1, numPartitions=1).select(F.inline(array))
 
 

@@ -35,6 +35,7 @@ class ScratchTable:
     """Rows computed once and written to a new scratch folder.
 
     ``rows`` reads them back. ``size`` and the aggregates in ``measured`` are taken on the way out.
+    Used in a ``with`` block, the folder is removed at the block's end.
     """
 
     def __init__(self, rows: DataFrame, purpose: str, **measures: Column):
@@ -46,6 +47,12 @@ class ScratchTable:
         self.size: int = self.measured["size"]
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
+    def __enter__(self) -> "ScratchTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder that this object made."""
         system, location = files.locate(self._spark, self._path)

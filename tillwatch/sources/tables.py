@@ -117,10 +117,9 @@ class PublishedTable:
         if not self.exists():
             self.replace(updates)
             return
-        batch = ScratchTable(updates, "updates")
-        touched = self.layout.partitions_of(batch.rows) if self.layout.partition else [_WHOLE_TABLE]
-        self.replace_partitions(merge_by_key(self.read(touched), batch.rows, key), touched)
-        batch.discard()
+        with ScratchTable(updates, "updates") as batch:
+            touched = self.layout.partitions_of(batch.rows) if self.layout.partition else [_WHOLE_TABLE]
+            self.replace_partitions(merge_by_key(self.read(touched), batch.rows, key), touched)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention job to clear."""
