@@ -14,14 +14,19 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _OVERHEAD_BYTES_PER_KEY = 64
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
-    """The first row of each key in the given order.
+def first_rows_per_key(rows: DataFrame, key: Sequence[str], limit: int, *order: Column) -> DataFrame:
+    """The first ``limit`` rows of each key in the given order.
 
-    Spark applies the rank filter before the shuffle too, so each task sends at most one row
-    per key, however many rows that key has.
+    Spark applies the rank filter before the shuffle too, so each task sends at most ``limit``
+    rows per key, however many that key has.
     """
     rank = F.row_number().over(window_by(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
+    """The first row of each key in the given order."""
+    return first_rows_per_key(rows, key, 1, *order)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
