@@ -82,8 +82,9 @@ class HotKeys:
         return lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join on the key with a table that has few rows per key, giving no task a whole hot key."""
+        """Join on the shared columns, the key among them, giving no task a whole hot key."""
+        shared = [column for column in lookup.columns if column in rows.columns]
         if not self:
-            return rows.join(lookup, self.key, how)
-        salted = self.spread(rows, spread_by).join(self.replicate(lookup), [self.key, LANE], how)
+            return rows.join(lookup, shared, how)
+        salted = self.spread(rows, spread_by).join(self.replicate(lookup), [*shared, LANE], how)
         return salted.drop(LANE)

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.ingest.queries import warehouse_with_raw
 from tillwatch.models.profiles import user_totals
-from tillwatch.models.queries import operational_view
+from tillwatch.models.queries import operational_copy, operational_view
 from tillwatch.plans.incremental import refresh_daily, refresh_profiles
+from tillwatch.scoring import signals
+from tillwatch.scoring.model import train
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import materialize, scratch_folder
-from tillwatch.streaming import alerts, figures, loading
+from tillwatch.streaming import alerts, figures, loading, scoring
 from tillwatch.streaming.runner import StreamRun, replay
 from tillwatch.warehouse import BY_USER, Warehouse
 
@@ -109,3 +111,16 @@ def stream_high_risk_user_alerts(spark: SparkSession, data_dir: str) -> DataFram
     job = partial(alerts.watch_users, warehouse=warehouse, watched=watched)
     replay(Inputs(spark, data_dir).documents, "stored_at", job)
     return alerts.user_alerts(warehouse).read()
+
+
+def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud probability of each new document, from a model trained on the warehouse."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    operational = operational_copy(spark, data_dir, signals.SIGNAL_INPUT)
+    examples = materialize(signals.labelled_examples(operational), "examples")
+    model_path = warehouse.path("model")
+    train(examples, signals.standing_signals(), model_path)
+    signals.UserSnapshot(warehouse).take(operational)
+    job = partial(scoring.score_documents, warehouse=warehouse, model_path=model_path, known_raw=inputs.raw)
+    replay(inputs.documents, "stored_at", job)
+    return scoring.live_scores(warehouse).read()
