@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.features import history, travel, velocity
-from tillwatch.models.queries import operational_copy
+from tillwatch.starting_points import operational_copy
 
 
 def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.graph import circles, contacts, networks
 from tillwatch.graph.transfers import fraud_users
 from tillwatch.models.profiles import user_totals
-from tillwatch.models.queries import operational_copy, operational_view
 from tillwatch.sources.inputs import Inputs
+from tillwatch.starting_points import operational_copy, operational_view
 
 
 def _transfers_and_fraud_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

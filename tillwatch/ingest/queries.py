@@ -14,18 +14,12 @@ from tillwatch.run_times import LOAD_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from tillwatch.sources.documents import read_documents, write_documents, write_export_lines
 from tillwatch.sources.inputs import Inputs, split_at
 from tillwatch.sources.scratch import scratch_folder
+from tillwatch.starting_points import warehouse_with_raw
 from tillwatch.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def warehouse_with_raw(inputs: Inputs) -> Warehouse:
-    """A scratch warehouse whose raw table starts as a copy of the data folder's."""
-    warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.raw.append(inputs.raw)
-    return warehouse
-
-
 def extract_load_transactions(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 2, 29, 12)
 ) -> DataFrame:

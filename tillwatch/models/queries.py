@@ -3,30 +3,16 @@
 Those that store their layer do so in a scratch warehouse, and return the table read back.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models import daily, marts, operational, profiles, staging
 from tillwatch.run_times import RUN_TIME
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import PublishedTable
+from tillwatch.starting_points import operational_copy, operational_view
 from tillwatch.warehouse import Warehouse
 
 
-def operational_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operational layer as a plan, for a job that reads it once."""
-    latest = staging.latest_versions(Inputs(spark, data_dir).raw, RUN_TIME)
-    return operational.operational_transactions(latest, RUN_TIME)
-
-
-def operational_copy(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the operational layer, stored for a job that reads them several times."""
-    rows = operational_view(spark, data_dir).select(*dict.fromkeys(columns))
-    return materialize(rows, "operational")
-
-
 def _stored(rows: DataFrame, table: PublishedTable) -> DataFrame:
     table.replace(rows)
     return table.read()

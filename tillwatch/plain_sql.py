@@ -9,13 +9,14 @@ from string import Template
 
 
 @cache
-def _files() -> dict[str, Path]:
+def statement_files() -> dict[str, Path]:
+    """The file of each statement, by name."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement(name: str) -> str:
     """The statement called ``name``, with each ``$other`` replaced by that one as a subquery."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    template = Template(statement_files()[name].read_text(encoding="utf-8"))
     return template.substitute(
         {other: f"(\n{statement(other)})" for other in template.get_identifiers()}
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import money_sum, row_count
 from tillwatch.functions.times import moment
-from tillwatch.ingest.queries import warehouse_with_raw
 from tillwatch.models.operational import operational_transactions, stamp_load
 from tillwatch.models.staging import is_valid, latest_versions
 from tillwatch.operators.merge import rows_with_keys
@@ -24,6 +23,7 @@ from tillwatch.quality.rules import read_rules
 from tillwatch.run_times import LOAD_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from tillwatch.sources.inputs import Inputs, split_at
 from tillwatch.sources.scratch import materialize
+from tillwatch.starting_points import warehouse_with_raw
 from tillwatch.warehouse import BY_USER, Warehouse
 
 log = logging.getLogger(__name__)

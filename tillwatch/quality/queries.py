@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.models import daily, marts, profiles, staging
 from tillwatch.models.operational import operational_transactions
-from tillwatch.models.queries import operational_view
 from tillwatch.operators.concurrency import run_together
 from tillwatch.quality import drift, evidence, history, monitoring, rules
 from tillwatch.run_times import RUN_TIME
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.scratch import materialize
+from tillwatch.starting_points import operational_view
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

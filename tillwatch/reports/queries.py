@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.queries import fraud_analysis, operational_transactions, operational_view
+from tillwatch.models.queries import fraud_analysis, operational_transactions
 from tillwatch.reports import analysis, dashboard, estimates, lookups, service
 from tillwatch.reports.dashboard import TimeRange
 from tillwatch.run_times import RUN_TIME
 from tillwatch.sources.database import Database
 from tillwatch.sources.inputs import Inputs
+from tillwatch.starting_points import operational_view
 from tillwatch.warehouse import Warehouse
 
 LAST_DAY = TimeRange.up_to(RUN_TIME)

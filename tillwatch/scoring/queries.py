@@ -6,11 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.queries import operational_copy, operational_view
 from tillwatch.run_times import RUN_TIME
 from tillwatch.scoring import anomalies, evaluation, model, registry
 from tillwatch.scoring.signals import SIGNAL_INPUT, labelled_examples
 from tillwatch.sources.scratch import materialize
+from tillwatch.starting_points import operational_copy, operational_view
 from tillwatch.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -9,15 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.ingest.queries import warehouse_with_raw
 from tillwatch.models.profiles import user_totals
-from tillwatch.models.queries import operational_copy, operational_view
 from tillwatch.plans.incremental import refresh_daily, refresh_profiles
 from tillwatch.scoring import signals
 from tillwatch.scoring.model import train
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import materialize, scratch_folder
+from tillwatch.starting_points import operational_copy, operational_view, warehouse_with_raw
 from tillwatch.streaming import alerts, figures, loading, scoring
 from tillwatch.streaming.runner import StreamRun, replay
 from tillwatch.warehouse import BY_USER, Warehouse

@@ -1,11 +1,13 @@
 """The tables of a warehouse: where each lies under its folder, and how it is laid out."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch import schemas
+from tillwatch.models.staging import publish_staged_view
 from tillwatch.schemas import TEXT, TIME, struct_of
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import scratch_folder
@@ -24,7 +26,7 @@ FOR_LOOKUPS = Layout(
 _REFUSED_DOCUMENT = struct_of(
     schemas.STORED_DOCUMENT, reasons=ArrayType(struct_of(field=TEXT, reason=TEXT)), refused_at=TIME
 )
-_REFUSED_LINE = struct_of(schemas.EXPORT_LINE, reason=TEXT, refused_at=TIME)
+_REFUSED_LINE = struct_of(schemas.EXPORT_LINE, reason=TEXT, refused_at=TIME, digest=TEXT)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class Warehouse:
     @property
     def refused_lines(self) -> AppendTable:
         """Lines of an export that could not be loaded, with the reason."""
-        return self.appended("quarantine/export_lines", _REFUSED_LINE, "line_id")
+        return self.appended("quarantine/export_lines", _REFUSED_LINE, "digest")
 
     @property
     def latest(self) -> PublishedTable:
@@ -101,3 +103,13 @@ class Warehouse:
     def check_history(self) -> AppendTable:
         """The outcome of every data check of every build."""
         return self.appended("check_results", schemas.CHECK_RESULT, "result_id")
+
+    def create_views(self, run_time: datetime) -> None:
+        """Let SQL in this session query raw, the staging layer, the stored layers and the check log."""
+        raw = self.raw.read()
+        raw.createOrReplaceTempView("transactions_raw")
+        publish_staged_view(raw, run_time)
+        self.check_history.read().createOrReplaceTempView("check_results")
+        for table in (self.operational, self.daily, self.profiles, self.fraud_mart, self.summary_mart):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
