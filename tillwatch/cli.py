@@ -99,7 +99,7 @@ def build(spark: SparkSession, args: Arguments) -> None:
     if args.strict:
         rules = [replace(rule, severity="error") for rule in rules]
     report = build_warehouse(warehouse.raw.read(), warehouse, args.run_time, rules, args.fraud_threshold)
-    report.by_relation(warehouse).show(truncate=False)
+    report.by_relation().show(truncate=False)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:

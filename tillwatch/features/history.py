@@ -27,10 +27,7 @@ def with_user_history(operational: DataFrame, novelties: Sequence[str], **totals
     timeline = Timeline.of(timed, ["user_id"], "_micros", "transaction_id")
     rows = timeline.first_seen(**firsts).totals_before(**totals).previous("_previous").rows
     now = F.col("_micros")
-    added = {
-        f"is_new_{column}": F.when(F.col(column).isNotNull(), F.col(first) == now)
-        for first, column in firsts.items()
-    }
+    added = {f"is_new_{column}": F.col(first) == now for first, column in firsts.items()}
     added["seconds_since_previous"] = (now - F.col("_previous")) / SECOND
     return rows.withColumns(added).drop("_micros", "_previous", *firsts)
 

@@ -4,7 +4,7 @@
 shifts times around daylight-saving changes. These functions use intervals instead.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,10 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(UTC))
 
 
+def micros_in(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
+
+
 def moment(value: datetime) -> Column:
     """A timestamp literal."""
     return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import epoch_micros, from_epoch_micros, round_down
+from tillwatch.functions.times import epoch_micros, from_epoch_micros, micros_in, round_down
 from tillwatch.graph.transfers import between_accounts
 from tillwatch.operators.skew import HotKeys
 from tillwatch.sources.scratch import ScratchTable, materialize
@@ -64,7 +64,7 @@ def _feasible_routes(triangles: DataFrame, window: int) -> DataFrame:
 
 def circular_transfers(transfers: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Every three transfers that go round three users at rising times, all inside ``within``."""
-    window = within // timedelta(microseconds=1)
+    window = micros_in(within)
     spanned = _in_spans(transfers, window)
     extent = F.min("micros").alias("earliest"), F.max("micros").alias("latest")
     with ScratchTable(spanned.groupBy(*_PAIR).agg(*extent), "pairs") as pairs:

@@ -1,14 +1,17 @@
 """Following money outward from fraud users."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.graph.transfers import outgoing_edges, transfer_edges
 from tillwatch.operators.skew import HotKeys
-from tillwatch.sources.scratch import ScratchTable, materialize
+from tillwatch.schemas import TEXT, struct_of
+from tillwatch.sources.scratch import ScratchTable, materialize, scratch_folder
+from tillwatch.sources.tables import AppendTable
+
+_DISTANCE = struct_of(user_id=TEXT, hops=IntegerType(), nearest_fraud_user_id=TEXT)
 
 
 def two_hop_contacts(transfers: DataFrame, fraud_users: DataFrame) -> DataFrame:
@@ -37,17 +40,18 @@ def contact_distance(transfers: DataFrame, fraud_users: DataFrame) -> DataFrame:
 
     There is no depth limit. Of several fraud users at the least distance, the smallest id is named.
     """
-    start = fraud_users.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("nearest_fraud_user_id"))
-    levels = [ScratchTable(start, "level")]
+    spark = transfers.sparkSession
+    found = AppendTable(spark, scratch_folder(spark, "distances"), _DISTANCE, "user_id")
+    arrivals, hops = fraud_users.withColumn("nearest_fraud_user_id", F.col("user_id")), 0
+    nearest = F.min("nearest_fraud_user_id").alias("nearest_fraud_user_id")
     with ScratchTable(transfer_edges(transfers), "edges") as edges, outgoing_edges(edges) as follow:
-        while levels[-1].size:
-            visited = reduce(DataFrame.union, [level.rows for level in levels])
-            reached = follow(levels[-1].rows).groupBy(F.col("payee").alias("user_id")).agg(
-                F.lit(len(levels)).alias("hops"),
-                F.min("nearest_fraud_user_id").alias("nearest_fraud_user_id"),
-            )
-            levels.append(ScratchTable(reached.join(visited, "user_id", "left_anti"), "level"))
-    return reduce(DataFrame.union, [level.rows for level in levels])
+        # Every level joins the same table, so the plan is no larger at the last than at the first.
+        while found.append(arrivals.withColumn("hops", F.lit(hops))):
+            visited = found.read()
+            paid = follow(visited.where(F.col("hops") == hops))
+            reached = paid.groupBy(F.col("payee").alias("user_id")).agg(nearest)
+            arrivals, hops = reached.join(visited.select("user_id"), "user_id", "left_anti"), hops + 1
+    return found.read()
 
 
 def risk_propagation(
@@ -78,7 +82,8 @@ def risk_propagation(
 
     everyone = edges.rows.select(F.explode(F.array("payer", "payee")).alias("user_id"))
     marks = seeds.rows.withColumn("is_marked", F.lit(True))
-    entries = exposure.unionByName(everyone, allowMissingColumns=True).unionByName(marks, allowMissingColumns=True)
+    entries = exposure.unionByName(everyone, allowMissingColumns=True)
+    entries = entries.unionByName(marks, allowMissingColumns=True)
     return entries.groupBy("user_id").agg(
         (F.count("is_marked") > 0).alias("is_fraud_user"), or_zero(F.sum("exposure")).alias("exposure")
     )

@@ -31,7 +31,7 @@ class Archive:
 
     def add(self, raw: DataFrame) -> int:
         """Archive the rows that aren't archived yet, and return their number."""
-        return self._table.append_new(raw)
+        return self._table.append_new(raw, distinct=True)
 
     def read(self, first: date, last: date) -> DataFrame:
         """The rows of a range of dates, both ends included. No other folder is opened."""

@@ -39,8 +39,10 @@ def documents_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_contract_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Why the raw table would refuse documents. The documents themselves go to quarantine."""
-    warehouse = Warehouse.scratch(spark)
-    load.quarantine_refused(Inputs(spark, data_dir).documents, warehouse, LOAD_TIME, strict)
+    documents, warehouse = Inputs(spark, data_dir).documents, Warehouse.scratch(spark)
+    if strict:
+        load.require_loadable(documents)
+    load.quarantine_refused(documents, warehouse, LOAD_TIME)
     return conversion.raw_contract_violations(warehouse.refused_documents.read())
 
 
@@ -97,9 +99,9 @@ def export_documents(
 
 def accept_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every request to create a transaction. Accepted ones become documents."""
-    requests = Inputs(spark, data_dir).submissions
-    submissions.accept_submissions(requests, Warehouse.scratch(spark))
-    return submissions.validate_submissions(requests).drop("received_at")
+    verdicts = submissions.judge_submissions(Inputs(spark, data_dir).submissions)
+    submissions.store_verdicts(verdicts, Warehouse.scratch(spark))
+    return verdicts.rows.drop("received_at")
 
 
 def synthesize_transactions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import moment
 from tillwatch.schemas import SUBMISSION, TEXT, struct_of
+from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.synthetic import drawn_fields, synthesize_transactions
 from tillwatch.sources.tables import AppendTable
 from tillwatch.warehouse import Warehouse
@@ -80,27 +81,39 @@ def submitted_documents(validated: DataFrame, fill_seed: int | None = None) -> D
 
 
 def rejected_requests(warehouse: Warehouse) -> AppendTable:
+    """The requests that were turned down, with the reason."""
     schema = struct_of(SUBMISSION, reject_reason=TEXT)
     return warehouse.appended("quarantine/requests", schema, "request_id")
 
 
-def accept_submissions(
-    requests: DataFrame, warehouse: Warehouse, fill_seed: int | None = None
+def judge_submissions(requests: DataFrame) -> ScratchTable:
+    """The validated requests, computed once and with the rejects counted."""
+    return ScratchTable(validate_submissions(requests), "verdicts", rejected=F.count("reject_reason"))
+
+
+def store_verdicts(
+    verdicts: ScratchTable, warehouse: Warehouse, fill_seed: int | None = None
 ) -> SubmissionReport:
     """Store accepted requests as documents and the others with their reasons, each once."""
-    validated = validate_submissions(requests)
-    received, rejected = validated.agg(F.count("request_id"), F.count("reject_reason")).first()
-    rejected_requests(warehouse).append_new(validated.where("NOT accepted"))
-    inserted = warehouse.documents.append_new(submitted_documents(validated, fill_seed))
-    report = SubmissionReport(received, rejected, inserted)
+    rejected_requests(warehouse).append_new(verdicts.rows.where("NOT accepted"), distinct=True)
+    inserted = warehouse.documents.append_new(submitted_documents(verdicts.rows, fill_seed), distinct=True)
+    report = SubmissionReport(verdicts.size, verdicts.measured["rejected"], inserted)
     log.info("took submissions: %s", report)
     return report
 
 
+def accept_submissions(
+    requests: DataFrame, warehouse: Warehouse, fill_seed: int | None = None
+) -> SubmissionReport:
+    """Validate requests and store the outcome. Taking the same requests again adds nothing."""
+    with judge_submissions(requests) as verdicts:
+        return store_verdicts(verdicts, warehouse, fill_seed)
+
+
 def generate_documents(warehouse: Warehouse, count: int, seed: int, as_of: datetime) -> GenerationReport:
     """Add labelled test documents to the document table. Repeating a call adds nothing."""
     documents = synthesize_transactions(warehouse.spark, count, seed, as_of)
-    inserted = warehouse.documents.append_new(documents.withColumn("stored_at", moment(as_of)))
+    inserted = warehouse.documents.append_new(documents.withColumn("stored_at", moment(as_of)), distinct=True)
     report = GenerationReport(count, inserted)
     log.info("generated documents: %s", report)
     return report

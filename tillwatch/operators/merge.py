@@ -1,7 +1,6 @@
 """Matching a batch with a stored table by key. A null key matches a null key throughout."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,35 +24,48 @@ def first_rows_per_key(rows: DataFrame, key: Sequence[str], limit: int, *order:
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
-    """The first row of each key in the given order."""
-    return first_rows_per_key(rows, key, 1, *order)
+    """The first row of each key in the given order; without an order, any one of them."""
+    return first_rows_per_key(rows, key, 1, *(order or map(F.col, key)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``key``, keeping the left side's key columns."""
     renamed = {column: f"_right_{column}" for column in key}
-    matches = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(Column.__and__, matches), how)
-    return joined.drop(*renamed.values())
+    matches = " AND ".join(f"`{column}` <=> `{other}`" for column, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+
+
+def key_bytes(key: str) -> Column:
+    """The room that a row's key takes in a broadcast."""
+    return or_zero(F.octet_length(F.col(key).cast("string"))) + _OVERHEAD_BYTES_PER_KEY
+
+
+def key_list(keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """Keys ready for a semi or anti join: broadcast if they measured small enough, else distinct."""
+    return F.broadcast(keys) if measured_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
 
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in a much smaller batch.
 
     The batch's key range goes into the scan, which skips most files when keys rise over time.
-    If the keys measure small enough they are broadcast, and the table isn't shuffled at all.
+    If the keys can be broadcast, the table isn't shuffled at all.
     """
-    key_bytes = or_zero(F.octet_length(F.col(key).cast("string"))) + _OVERHEAD_BYTES_PER_KEY
-    low, high, size = batch.agg(F.min(key), F.max(key), or_zero(F.sum(key_bytes))).first()
+    low, high, size = batch.agg(F.min(key), F.max(key), or_zero(F.sum(key_bytes(key)))).first()
     in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
-    keys = batch.select(key)
-    keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
-    return join_null_safe(in_range, keys, [key], "left_semi")
+    return join_null_safe(in_range, key_list(batch.select(key), size), [key], "left_semi")
+
 
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, *order: Column) -> DataFrame:
+    """The first row, in the given order, of each key of a batch that the stored table lacks.
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose ``key`` the stored table lacks."""
-    return join_null_safe(batch, rows_with_keys(stored.select(key), batch, key), [key], "left_anti")
+    The stored keys join the ranking ahead of all other rows, so a single shuffle drops both the
+    copies within the batch and the rows that are stored already.
+    """
+    known = rows_with_keys(stored.select(key), batch, key).withColumn("_is_stored", F.lit(True))
+    contenders = batch.unionByName(known, allowMissingColumns=True)
+    firsts = first_per_key(contenders, [key], F.desc_nulls_last("_is_stored"), *order)
+    return firsts.where("_is_stored IS NULL").drop("_is_stored")
 
 
 def merge_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 # The session setting for the fewest rows that are worth a task of their own, and its default.
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 100_000
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 
 SAMPLES_PER_SLICE = 16
+
+# Slices reach tasks by hash, so they even out only if there are many more of them than tasks.
 _SLICES_PER_SHUFFLE_PARTITION = 4
+_FEWEST_SLICES = 256
+
+# Dividing a table of up to this many slices would take longer than it saves.
+_UNDIVIDED_SLICES = 5
 
 LANE = "_lane"
 
@@ -32,16 +38,19 @@ def partitions_for(spark: SparkSession, size: int) -> int:
 
 
 def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
-    """A sample with about ``SAMPLES_PER_SLICE`` rows per slice; None if one slice holds all rows.
+    """A sample with about ``SAMPLES_PER_SLICE`` rows per slice; None for a table too small to divide.
 
-    A slice is a quarter of an average shuffle partition. So the sample, and everything derived
-    from it, is bounded by the number of shuffle partitions and not by the size of the data.
+    A slice is at most a quarter of an average shuffle partition. So the sample, and everything
+    derived from it, is bounded by the number of shuffle partitions and not by the size of the data.
     ``size`` is the row count, if the caller knows it.
     """
+    spark = rows.sparkSession
     size = rows.count() if size is None else size
-    slices = _SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(rows.sparkSession)
-    slice_rows = max(size / slices, _min_slice_rows(rows.sparkSession), SAMPLES_PER_SLICE)
-    return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if size > slice_rows else None
+    slices = max(_SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(spark), _FEWEST_SLICES)
+    slice_rows = max(size / slices, _min_slice_rows(spark), SAMPLES_PER_SLICE)
+    if size <= _UNDIVIDED_SLICES * slice_rows:
+        return None
+    return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
 
 
 @dataclass(frozen=True)
@@ -53,6 +62,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, size: int | None = None) -> "HotKeys":
+        """Find them in a sample. There can't be more of them than there are slices."""
         sample = slice_sample(rows.select(F.xxhash64(key).alias("hash")), size)
         if sample is None:
             return cls(key, {})

@@ -9,7 +9,7 @@ Ordinary keys aren't cut. Without hot keys the plan is exactly the plain window'
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ class Timeline:
     key: tuple[str, ...]
     order: str
     hot_rows: DataFrame | None
+    measures: dict[str, _Measure] = field(default_factory=dict)
 
     @classmethod
     def of(
@@ -78,22 +79,24 @@ class Timeline:
 
         points = literal_array(cuts.points, positions.schema["position"].dataType)
         lanes = literal_array(cuts.lanes, IntegerType())
-        is_hot, passed = key_hash.isin(cuts.keys), F.col("_cuts_passed")
-        at_cut = F.get(points, passed).eqNullSafe(position)
+        is_hot, here, passed = key_hash.isin(cuts.keys), F.col("_position"), F.col("_cuts_passed")
+        at_cut = F.get(points, passed).eqNullSafe(here)
         lane = F.pmod(F.xxhash64(spread_ties_by), F.get(lanes, passed))
         sliced = (
-            rows.withColumn(
-                "_cuts_passed", F.when(is_hot, _count_below(points, cuts.size, position)).otherwise(0)
-            )
+            rows.withColumn("_position", position)
+            .withColumn("_cuts_passed", F.when(is_hot, _count_below(points, cuts.size, here)).otherwise(0))
             .withColumns({SLICE: passed * 2 + at_cut.cast("int"), LANE: or_zero(F.when(at_cut, lane))})
-            .drop("_cuts_passed")
+            .drop("_position", "_cuts_passed")
         )
         return cls(sliced, tuple(key), order, sliced.where(is_hot))
 
     @property
     def rows(self) -> DataFrame:
         """The input with the columns added so far."""
-        return self.frame.drop(SLICE, LANE)
+        rows = self.frame.withColumns({name: measure.within for name, measure in self.measures.items()})
+        if self.hot_rows and self.measures:
+            rows = self._carry_between_slices(rows)
+        return rows.drop(SLICE, LANE)
 
     def totals_through(self, **values: Column) -> "Timeline":
         """Sums over the row itself, the rows tied with it and all earlier ones."""
@@ -153,19 +156,28 @@ class Timeline:
     def first_seen(self, **columns: str) -> "Timeline":
         """For each column, the least order value at which the key had this row's value in it.
 
-        Call this before the other methods, which can then use its shuffle.
+        The result is null where the value is.
         """
         frame = self.frame.withColumn("_is_input", F.lit(True))
-        # A hot key may have any number of values, too many to broadcast. Instead, each slice
-        # gets one extra row per value that it holds, dated at that value's first sighting.
-        for column in columns.values() if self.hot_rows else ():
-            earliest = F.min(F.min(self.order)).over(Window.partitionBy(*self.key, column))
-            sightings = self.hot_rows.groupBy(*self._slice_key, column).agg(earliest.alias(self.order))
+        if self.hot_rows:
+            # A hot key may have any number of values, too many to broadcast. Instead, each slice
+            # gets one extra row per value that it holds, dated at that value's first sighting.
+            watched = list(columns.values())
+            one_by_one = [(*self._slice_key, column) for column in watched]
+            earliest = F.min(self.order).over(Window.partitionBy(*self.key, *watched))
+            sightings = (
+                self.hot_rows.groupingSets(one_by_one, *self._slice_key, *watched)
+                .agg(F.min(self.order).alias(self.order))
+                .dropna(how="all", subset=watched)
+                .withColumn(self.order, earliest)
+            )
             frame = frame.unionByName(sightings, allowMissingColumns=True)
-        firsts = {
-            name: F.min(self.order).over(Window.partitionBy(*self._slice_key, column))
-            for name, column in columns.items()
-        }
+
+        def first_sighting(column: str) -> Column:
+            same_value = Window.partitionBy(*self._slice_key, column)
+            return F.when(F.col(column).isNotNull(), F.min(self.order).over(same_value))
+
+        firsts = {name: first_sighting(column) for name, column in columns.items()}
         frame = frame.repartition(*self._slice_key).withColumns(firsts)
         return replace(self, frame=frame.where("_is_input").drop("_is_input"))
 
@@ -188,19 +200,18 @@ class Timeline:
         return Window.partitionBy(*self.key).orderBy(SLICE)
 
     def _with(self, measures: dict[str, _Measure]) -> "Timeline":
-        frame = self.frame.withColumns({name: m.within for name, m in measures.items()})
-        if not self.hot_rows:
-            return replace(self, frame=frame)
-        summaries = self.hot_rows.groupBy(*self._slice_key).agg(
-            *named({name: m.summary for name, m in measures.items()})
-        )
-        carries = {f"_carried_{name}": m.carry(F.col(name)) for name, m in measures.items()}
+        return replace(self, measures=self.measures | measures)
+
+    def _carry_between_slices(self, rows: DataFrame) -> DataFrame:
+        summaries, carries, merged = {}, {}, {}
+        for name, measure in self.measures.items():
+            summaries[name] = measure.summary
+            carries[f"_carried_{name}"] = measure.carry(F.col(name))
+            merged[name] = measure.merge(F.col(name), F.col(f"_carried_{name}"))
+        slices = self.hot_rows.groupBy(*self._slice_key).agg(*named(summaries))
         # One row per slice and lane: a few for each shuffle partition, whatever the data's size.
-        carried = F.broadcast(summaries.select(*self._slice_key, *named(carries)))
-        merged = join_null_safe(frame, carried, self._slice_key, "left").withColumns(
-            {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
-        )
-        return replace(self, frame=merged.drop(*carries))
+        carried = F.broadcast(slices.select(*self._slice_key, *named(carries)))
+        return join_null_safe(rows, carried, self._slice_key, "left").withColumns(merged).drop(*carries)
 
 
 def _find_cuts(positions: DataFrame) -> Row | None:

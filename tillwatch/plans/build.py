@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.models import marts
 from tillwatch.models.daily import daily_aggregates
@@ -14,100 +14,28 @@ from tillwatch.models.operational import operational_transactions
 from tillwatch.models.profiles import user_profiles
 from tillwatch.models.staging import publish_staged_view
 from tillwatch.operators.concurrency import run_together
+from tillwatch.plans.report import RAW, STAGED, BuildReport
 from tillwatch.quality.history import record_results
-from tillwatch.quality.rules import Rule, quality_report
-from tillwatch.sources.literals import literal_rows
-from tillwatch.sources.tables import PublishedTable
+from tillwatch.quality.rules import Rule
+from tillwatch.sources.scratch import ScratchTable
 from tillwatch.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RAW = "transactions_raw"
-STAGED = "staged_transactions"
-
-# The layer with which each relation is checked.
-LAYERS = {
-    RAW: 1,
-    STAGED: 1,
-    "operational_transactions": 2,
-    "daily_aggregates": 3,
-    "user_profiles": 3,
-    "fraud_analysis": 4,
-    "transaction_summary": 4,
-}
-
 
 class QualityGateError(RuntimeError):
     """A check failed, so the layers after it were not rebuilt."""
 
-    def __init__(self, report: "BuildReport"):
+    def __init__(self, report: BuildReport):
         failed = [rule.rule_id for rule in report.failed_rules()]
         super().__init__(f"the build stopped at layer {report.stopped_at}: rules {failed} failed")
         self.report = report
 
 
-@dataclass
-class BuildReport:
-    """What a build published and what its checks found. ``stopped_at`` is the layer that failed."""
-
-    spark: SparkSession
-    rules: Sequence[Rule]
-    outcomes: dict[int, Row] = field(default_factory=dict)
-    relation_rows: dict[str, int] = field(default_factory=dict)
-    stopped_at: int | None = None
-
-    def status(self, rule: Rule) -> str:
-        if rule.rule_id in self.outcomes:
-            return self.outcomes[rule.rule_id].status
-        return "skipped" if rule.relation in LAYERS else "invalid"
-
-    def failed_rules(self) -> list[Rule]:
-        return [rule for rule in self.rules if self.status(rule) == "fail"]
-
-    def by_rule(self) -> DataFrame:
-        """One row per rule. Those of layers that weren't reached are 'skipped'."""
-        failures = {rule_id: outcome.failures for rule_id, outcome in self.outcomes.items()}
-        rows = [
-            {
-                "rule_id": rule.rule_id,
-                "relation": rule.relation,
-                "layer": LAYERS.get(rule.relation),
-                "relation_rows": self.relation_rows.get(rule.relation),
-                "failures": failures.get(rule.rule_id),
-                "status": self.status(rule),
-            }
-            for rule in self.rules
-        ]
-        schema = "rule_id long, relation string, layer int, relation_rows long, failures long, status string"
-        return literal_rows(self.spark, rows, schema)
-
-    def by_relation(self, warehouse: Warehouse) -> DataFrame:
-        """One row per built relation, with the rows that a reader of ``warehouse`` now finds in it.
-
-        Rules on the raw table count under the staged view.
-        """
-        failed = [STAGED if rule.relation == RAW else rule.relation for rule in self.failed_rules()]
-
-        def describe(relation: str, layer: int) -> dict:
-            if relation in self.relation_rows:
-                state = "failed" if layer == self.stopped_at else "passed"
-                size = self.relation_rows[relation]
-                return {"state": state, "failed_rules": failed.count(relation), "relation_rows": size}
-            table = warehouse.published(relation)
-            return {"state": "skipped", "relation_rows": table.read().count() if table.exists() else None}
-
-        rows = [
-            {"relation": relation, "layer": layer, **describe(relation, layer)}
-            for relation, layer in LAYERS.items()
-            if relation != RAW
-        ]
-        schema = "relation string, layer int, state string, failed_rules long, relation_rows long"
-        return literal_rows(self.spark, rows, schema)
-
-
-def replace_marts(warehouse: Warehouse, fraud_threshold: float = marts.FRAUD_THRESHOLD) -> None:
-    """Rebuild both marts from the stored daily and profile tables."""
-    daily, profiles = warehouse.daily.read(), warehouse.profiles.read()
+def replace_marts(
+    warehouse: Warehouse, daily: DataFrame, profiles: DataFrame, fraud_threshold: float
+) -> None:
+    """Rebuild both marts from the daily and profile tables."""
     run_together(
         warehouse.spark,
         [
@@ -135,23 +63,26 @@ def _publish_layers(
             lambda: warehouse.profiles.replace(user_profiles(operational)),
         ],
     )
-    yield {"daily_aggregates": warehouse.daily.read(), "user_profiles": warehouse.profiles.read()}
+    daily, profiles = warehouse.daily.read(), warehouse.profiles.read()
+    yield {"daily_aggregates": daily, "user_profiles": profiles}
 
-    replace_marts(warehouse, fraud_threshold)
-    yield {"fraud_analysis": warehouse.fraud_mart.read(), "transaction_summary": warehouse.summary_mart.read()}
+    replace_marts(warehouse, daily, profiles, fraud_threshold)
+    yield {
+        "fraud_analysis": warehouse.fraud_mart.read(),
+        "transaction_summary": warehouse.summary_mart.read(),
+    }
 
 
-def violations_table(warehouse: Warehouse, rule_id: int) -> PublishedTable:
-    """The rows or values that broke a rule when it last failed."""
-    return warehouse.published(f"violations/rule_{rule_id}")
+def _store_violations(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]) -> None:
+    """Store what broke each of a relation's failed rules. One scan finds the rows for all of them."""
+    row_tests = [rule.is_broken_by_row() for rule in rules if rule.kind != "unique"]
+    with ScratchTable(rows.where(reduce(Column.__or__, row_tests, F.lit(False))), "suspects") as suspects:
 
+        def store(rule: Rule) -> None:
+            searched = rows if rule.kind == "unique" else suspects.rows
+            warehouse.violations(rule.rule_id).replace(rule.violations(searched))
 
-def _check_layer(relations: dict[str, DataFrame], report: BuildReport) -> None:
-    rules = [rule for rule in report.rules if rule.relation in relations]
-    checking = quality_report(report.spark, relations, rules)
-    outcomes, *sizes = run_together(report.spark, [checking.collect, *[rows.count for rows in relations.values()]])
-    report.outcomes |= {outcome.rule_id: outcome for outcome in outcomes}
-    report.relation_rows |= dict(zip(relations, sizes))
+        run_together(warehouse.spark, [partial(store, rule) for rule in rules])
 
 
 def build_warehouse(
@@ -167,20 +98,15 @@ def build_warehouse(
     their last good content, and :class:`QualityGateError` is raised. Every table is replaced in
     one step, so a build that was stopped is simply run again.
     """
-    report = BuildReport(warehouse.spark, rules)
-    for layer, relations in enumerate(_publish_layers(raw, warehouse, run_time, fraud_threshold), 1):
-        _check_layer(relations, report)
-        log.info("published and checked layer %d: %s", layer, ", ".join(relations))
-        if failed := report.failed_rules():
-            report.stopped_at = layer
-            run_together(
-                warehouse.spark,
-                [
-                    partial(violations_table(warehouse, rule.rule_id).replace, rule.violations(relations[rule.relation]))
-                    for rule in failed
-                ],
-            )
+    report = BuildReport(warehouse, rules)
+    for relations in _publish_layers(raw, warehouse, run_time, fraud_threshold):
+        report.check(relations)
+        log.info("published and checked %s", ", ".join(relations))
+        if report.stopped_at:
             break
+    for name, rows in report.published.items():
+        if failed := [rule for rule in report.failed_rules() if rule.relation == name]:
+            _store_violations(warehouse, rows, failed)
     if rules:
         record_results(report.by_rule(), warehouse.check_history, run_time)
     if report.stopped_at:

@@ -14,9 +14,10 @@ from datetime import datetime, timedelta
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillwatch.functions.measures import or_zero
 from tillwatch.functions.times import as_utc, moment
 from tillwatch.ingest.load import LoadReport, load_documents
 from tillwatch.models.daily import DAILY_INPUT, DAILY_KEY, daily_aggregates
@@ -25,12 +26,12 @@ from tillwatch.models.operational import stamp_load, valid_with_bands
 from tillwatch.models.profiles import PROFILE_INPUT, user_profiles
 from tillwatch.models.staging import latest_versions
 from tillwatch.operators.concurrency import run_together
-from tillwatch.operators.merge import join_null_safe, rows_with_keys
+from tillwatch.operators.merge import join_null_safe, key_bytes, key_list, rows_with_keys
 from tillwatch.plans.build import replace_marts
-from tillwatch.plans.changes import changed_users, stored_dates, touched_dates, version_changes
+from tillwatch.plans.changes import VERSION_CHANGE, changed_users, dates_among, version_changes
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.tables import PublishedTable
-from tillwatch.warehouse import BY_TRANSACTION_DATE, Warehouse
+from tillwatch.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,49 +39,67 @@ log = logging.getLogger(__name__)
 LOAD_OVERLAP = timedelta(hours=2)
 
 
+def _read_changes(warehouse: Warehouse, *folders: str) -> DataFrame:
+    return warehouse.spark.read.schema(VERSION_CHANGE).parquet(*map(warehouse.path, folders))
+
+
+def _merge_candidates(candidates: DataFrame, warehouse: Warehouse, notes: dict[str, str]) -> None:
+    table, key = warehouse.latest, "transaction_id"
+    replaces = F.col("old_partition").isNotNull()
+    folder, extent = f"latest_changes/{uuid4().hex}", Observation()
+    planned = version_changes(rows_with_keys(table.read(), candidates, key), candidates).observe(
+        extent,
+        dates_among("old_partition", "new_partition").alias("partitions"),
+        dates_among("old_date", "new_date").alias("touched_dates"),
+        or_zero(F.sum(F.when(replaces, key_bytes(key)))).alias("replaced_bytes"),
+    )
+    planned.write.parquet(warehouse.path(folder))
+    partitions, touched_dates = extent.get["partitions"], extent.get["touched_dates"]
+    log.info("the batch changes %d dates of the latest-version table", len(partitions))
+    if not partitions:
+        return
+
+    changes = _read_changes(warehouse, folder)
+    replaced = key_list(changes.where(replaces).select(key), extent.get["replaced_bytes"])
+    kept = join_null_safe(table.read(partitions), replaced, [key], "left_anti")
+    winners = join_null_safe(candidates, changes.select(key), [key], "left_semi")
+    merged = kept.unionByName(winners)
+    table.replace_partitions(merged, partitions, changes=folder, touched_dates=touched_dates, **notes)
+
+
 def upsert_latest(batch: DataFrame, warehouse: Warehouse, run_time: datetime, **notes: str) -> None:
     """Merge raw rows into the latest-version table. Batches may come in any order.
 
     A row replaces the stored version only if it is newer, and gets ``run_time`` as ``loaded_at``.
     """
-    table, key = warehouse.latest, ["transaction_id"]
     newest = stamp_load(latest_versions(batch, run_time), run_time)
-    if not table.exists():
-        table.replace(newest, **notes)
+    if not warehouse.latest.exists():
+        warehouse.latest.replace(newest, **notes)
         return
-
     with ScratchTable(newest, "candidates") as candidates:
-        planned = version_changes(rows_with_keys(table.read(), candidates.rows, *key), candidates.rows)
-        change_set = f"latest_changes/{uuid4().hex}"
-        planned.write.parquet(warehouse.path(change_set))
-        changes = warehouse.spark.read.schema(planned.schema).parquet(warehouse.path(change_set))
-        if dates := table.layout.partitions_of(stored_dates(changes)):
-            kept = join_null_safe(table.read(dates), changes.select(*key), key, "left_anti")
-            winners = join_null_safe(candidates.rows, changes.select(*key), key, "left_semi")
-            table.replace_partitions(kept.unionByName(winners), dates, changes=change_set, **notes)
-    log.info("merged a batch into %d dates of the latest-version table", len(dates))
+        _merge_candidates(candidates.rows, warehouse, notes)
 
 
-def _pending_changes(warehouse: Warehouse, reflected: int, current: int) -> DataFrame:
-    versions = range(reflected + 1, current + 1)
-    folders = [warehouse.path(warehouse.latest.notes(version)["changes"]) for version in versions]
-    return warehouse.spark.read.parquet(*folders)
+def _merges_since(warehouse: Warehouse, reflected: int, current: int) -> list[dict]:
+    """The notes of the latest-version table's versions after ``reflected``."""
+    return [warehouse.latest.notes(version) for version in range(reflected + 1, current + 1)]
 
 
-def _refresh_dates(warehouse: Warehouse, table: PublishedTable, model: Callable[[DataFrame], DataFrame]) -> None:
+def _refresh_dates(
+    warehouse: Warehouse, table: PublishedTable, model: Callable[[DataFrame], DataFrame]
+) -> None:
     reflected, current = table.notes().get("latest_version"), warehouse.latest.version
     if reflected is None:
         table.replace(model(warehouse.latest.read()), latest_version=current)
-    elif reflected < current:
-        changes = _pending_changes(warehouse, reflected, current)
-        dates = BY_TRANSACTION_DATE.partitions_of(touched_dates(changes))
+    elif merges := _merges_since(warehouse, reflected, current):
+        dates = {date for merge in merges for date in merge["touched_dates"]}
         table.replace_partitions(model(warehouse.latest.read(dates)), dates, latest_version=current)
         log.info("refreshed %d dates of %s", len(dates), table.path)
 
 
 def refresh_operational(warehouse: Warehouse) -> None:
     """Rewrite the touched dates of the operational table."""
-    _refresh_dates(warehouse, warehouse.operational, valid_with_bands)
+    _refresh_dates(warehouse, warehouse.operational.without_regrouping(), valid_with_bands)
 
 
 def refresh_daily(warehouse: Warehouse) -> None:
@@ -99,11 +118,13 @@ def refresh_profiles(warehouse: Warehouse) -> None:
         table.replace(user_profiles(operational), latest_version=current)
         return
 
+    folders = [merge["changes"] for merge in _merges_since(warehouse, reflected, current)]
+    changed = changed_users(_read_changes(warehouse, *folders))
     with (
-        ScratchTable(changed_users(_pending_changes(warehouse, reflected, current)), "users") as users,
+        ScratchTable(changed, "users", buckets=table.layout.partition_names()) as users,
         ScratchTable(rows_with_keys(operational, users.rows, "user_id"), "histories") as histories,
     ):
-        buckets = table.layout.partitions_of(users.rows)
+        buckets = users.measured["buckets"]
         kept = table.read(buckets).join(users.rows, "user_id", "left_anti")
         merged = kept.unionByName(user_profiles(histories.rows))
         table.replace_partitions(merged, buckets, latest_version=current)
@@ -121,16 +142,29 @@ def refresh_daily_from_high_water_mark(operational: DataFrame, table: PublishedT
         table.merge(daily_aggregates(recent.rows), DAILY_KEY)
 
 
-def refresh_warehouse(warehouse: Warehouse, run_time: datetime, fraud_threshold: float = FRAUD_THRESHOLD) -> None:
+def refresh_marts(warehouse: Warehouse, fraud_threshold: float = FRAUD_THRESHOLD) -> None:
+    """Rebuild both marts from the stored daily and profile tables."""
+    replace_marts(warehouse, warehouse.daily.read(), warehouse.profiles.read(), fraud_threshold)
+
+
+def _unread_raw(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    last_read = warehouse.latest.notes().get("raw_read_at")
+    if not last_read:
+        return warehouse.raw.read()
+    since = min(datetime.fromisoformat(last_read), run_time) - LOAD_OVERLAP
+    load_dates = [day for day in warehouse.raw.partitions() if day >= since.date().isoformat()]
+    return warehouse.raw.read(load_dates).where(F.col("created_at") >= moment(since))
+
+
+def refresh_warehouse(
+    warehouse: Warehouse, run_time: datetime, fraud_threshold: float = FRAUD_THRESHOLD
+) -> None:
     """Bring every layer up to date with the warehouse's raw table. The first run builds them."""
-    run_time, raw = as_utc(run_time), warehouse.raw.read()
-    if last_read := warehouse.latest.notes().get("raw_read_at"):
-        since = min(datetime.fromisoformat(last_read), run_time) - LOAD_OVERLAP
-        raw = raw.where(F.col("created_at") >= moment(since))
-    upsert_latest(raw, warehouse, run_time, raw_read_at=run_time.isoformat())
+    run_time = as_utc(run_time)
+    upsert_latest(_unread_raw(warehouse, run_time), warehouse, run_time, raw_read_at=run_time.isoformat())
     layers = (refresh_operational, refresh_daily, refresh_profiles)
     run_together(warehouse.spark, [partial(refresh, warehouse) for refresh in layers])
-    replace_marts(warehouse, fraud_threshold)
+    refresh_marts(warehouse, fraud_threshold)
 
 
 def load_and_refresh(

@@ -59,10 +59,10 @@ def build_warehouse_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame
     build.build_warehouse(earlier, warehouse, PREVIOUS_RUN_TIME, rules=[])
     blocking = [replace(rule, severity="error") for rule in read_rules(inputs.check_rules)]
     try:
-        return build.build_warehouse(inputs.raw, warehouse, RUN_TIME, blocking).by_relation(warehouse)
+        return build.build_warehouse(inputs.raw, warehouse, RUN_TIME, blocking).by_relation()
     except build.QualityGateError as failure:
         log.warning("%s", failure)
-        return failure.report.by_relation(warehouse)
+        return failure.report.by_relation()
 
 
 def documents_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:

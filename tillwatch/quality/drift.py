@@ -23,8 +23,9 @@ def _paths(line: str) -> Column:
     """The path and type of each non-null value at the top of an object, or one level down."""
 
     def with_children(member: Column) -> Column:
+        nested = F.when(json_type(member["value"]) == "object", member["value"].cast("map<string,variant>"))
         children = F.transform(
-            F.map_entries(member["value"].try_cast("map<string,variant>")),
+            F.map_entries(nested),
             lambda child: _typed(F.concat_ws(".", member["key"], child["key"]), child["value"]),
         )
         return F.array_append(F.coalesce(children, F.array()), _typed(member["key"], member["value"]))
@@ -68,7 +69,9 @@ def schema_drift(before: DataFrame, after: DataFrame, line: str = "line") -> Dat
 def column_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """The columns added, removed, retyped or unchanged between two versions of a typed table."""
     old, new = dict(before.dtypes), dict(after.dtypes)
-    columns = [{"path": name, "types_before": old.get(name), "types_after": new.get(name)} for name in old | new]
+    columns = [
+        {"path": name, "types_before": old.get(name), "types_after": new.get(name)} for name in old | new
+    ]
     schema = struct_of(path=TEXT, types_before=TEXT, types_after=TEXT)
     return literal_rows(before.sparkSession, columns, schema).select("path", _change(), *schema.names[1:])
 
@@ -82,10 +85,9 @@ def json_key_inventory(raw: DataFrame) -> DataFrame:
         .groupBy("column_name", keys.alias("keys"))
         .agg(row_count().alias("rows"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     )
-    staged = [f"{column}.{key}" for column, names in JSON_KEYS.items() for key in names]
-    return (
-        shapes.select("*", F.inline(F.array_distinct("keys")).alias("json_key", "json_type"))
-        .groupBy("column_name", "json_key", "json_type")
-        .agg(F.sum("rows").alias("row_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
-        .withColumn("is_staged", F.concat_ws(".", "column_name", "json_key").isin(staged))
+    listed = shapes.select("*", F.inline(F.array_distinct("keys")).alias("json_key", "json_type"))
+    inventory = listed.groupBy("column_name", "json_key", "json_type").agg(
+        F.sum("rows").alias("row_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
     )
+    staged = [f"{column}.{key}" for column, names in JSON_KEYS.items() for key in names]
+    return inventory.withColumn("is_staged", F.concat_ws(".", "column_name", "json_key").isin(staged))

@@ -1,7 +1,6 @@
 """Reports that show what is wrong with the input, and what cleaning did about it."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import is_filled, named
 from tillwatch.functions.measures import money_sum, row_count
 from tillwatch.models import staging
-from tillwatch.quality.checks import check_accepted_values, is_out_of_range
+from tillwatch.quality.checks import is_out_of_range, is_unaccepted
 from tillwatch.schemas import CURRENCIES, DOCUMENT, NESTED_OBJECTS, TRANSACTION_TYPES
 
 ACCEPTED_VALUES = {"currency": CURRENCIES, "transaction_type": TRANSACTION_TYPES}
@@ -34,11 +33,12 @@ def duplicate_transaction_ids(raw: DataFrame, run_time: datetime) -> DataFrame:
 
 def unaccepted_values(staged: DataFrame) -> DataFrame:
     """The currencies and transaction types that are outside their lists even after cleaning."""
-    findings = [
-        check_accepted_values(staged, column, accepted).select(F.lit(column).alias("column_name"), "*")
+    offending = {
+        column: F.when(is_unaccepted(column, accepted), F.col(column))
         for column, accepted in ACCEPTED_VALUES.items()
-    ]
-    return reduce(DataFrame.unionByName, findings)
+    }
+    findings = staged.unpivot([], named(offending), "column_name", "value").dropna()
+    return findings.groupBy("column_name", "value").agg(row_count().alias("row_count"))
 
 
 def document_field_violations(documents: DataFrame) -> DataFrame:

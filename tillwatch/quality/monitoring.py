@@ -6,10 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import fraud_rate, or_zero, ratio, row_count
-from tillwatch.functions.times import HOUR, SECOND, bucket_start, epoch_micros
+from tillwatch.functions.measures import fraud_count, fraud_rate, or_zero, percent, ratio, row_count
+from tillwatch.functions.times import SECOND, bucket_start, epoch_micros, micros_in
 from tillwatch.operators.quantiles import quantile, with_value_ranks
-from tillwatch.reports.dashboard import fraud_overview
 
 PROFILED_COLUMNS = (
     "transaction_id",
@@ -54,7 +53,7 @@ def freshness(raw: DataFrame, target: timedelta = timedelta(hours=1)) -> DataFra
         F.to_date("created_at").alias("load_date"),
         (epoch_micros("created_at") - epoch_micros("timestamp")).alias("lag"),
     )
-    on_time = F.count_if(F.col("lag") <= target // timedelta(microseconds=1))
+    on_time = F.count_if(F.col("lag") <= micros_in(target))
     return with_value_ranks(lags, ["load_date"], "lag", "source_id").groupBy("load_date").agg(
         row_count().alias("row_count"),
         F.count_if(F.col("lag") < 0).alias("future_rows"),
@@ -106,14 +105,17 @@ def metric_anomalies(metrics: DataFrame, baseline_days: int = 14, threshold: flo
     return scored.withColumn("is_anomaly", or_zero(F.abs("z_score")) > threshold)
 
 
-def fraud_rate_alerts(
-    rows: DataFrame,
-    bucket_micros: int = HOUR,
-    warning: float = WARNING_PERCENT,
-    critical: float = CRITICAL_PERCENT,
+def fraud_counts_per_bucket(rows: DataFrame, bucket: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Transactions, and fraudulent ones, per clock-aligned bucket of ``timestamp``."""
+    return rows.groupBy(bucket_start("timestamp", micros_in(bucket)).alias("window_start")).agg(
+        row_count().alias("total_transactions"), fraud_count().alias("fraud_transactions")
+    )
+
+
+def with_alert_level(
+    counts: DataFrame, warning: float = WARNING_PERCENT, critical: float = CRITICAL_PERCENT
 ) -> DataFrame:
-    """Label each hour, or other bucket, as ok, warning or critical by its rounded fraud percentage."""
-    buckets = rows.groupBy(bucket_start("timestamp", bucket_micros).alias("window_start"))
-    percentage = F.col("fraud_percentage")
+    """Label counted periods as ok, warning or critical by their rounded fraud percentage."""
+    percentage = percent("fraud_transactions", "total_transactions")
     level = F.when(percentage >= critical, "critical").when(percentage >= warning, "warning").otherwise("ok")
-    return buckets.agg(*fraud_overview()).withColumn("level", level)
+    return counts.withColumns({"fraud_percentage": percentage, "level": level})

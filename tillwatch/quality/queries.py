@@ -36,7 +36,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "fraud_analysis": marts.fraud_analysis(days, users),
         "transaction_summary": marts.transaction_summary(days, users),
     }
-    return rules.quality_report(spark, relations, rules.read_rules(inputs.check_rules))
+    return rules.quality_report(spark, relations, rules.read_rules(inputs.check_rules)).drop("relation_rows")
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour labelled ok, warning or critical by its fraud percentage."""
-    return monitoring.fraud_rate_alerts(Inputs(spark, data_dir).raw)
+    return monitoring.with_alert_level(monitoring.fraud_counts_per_bucket(Inputs(spark, data_dir).raw))
 
 
 def schema_drift(spark: SparkSession, data_dir: str, second_load_from: date = date(2023, 12, 28)) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import fraud_count, money_sum, percent, ratio, row_count
-from tillwatch.functions.times import bucket_start, full_time_text, moment
+from tillwatch.functions.times import bucket_start, full_time_text, micros_in, moment
 from tillwatch.operators.concurrency import run_together
 from tillwatch.operators.ranking import top, with_position
 from tillwatch.schemas import AMOUNT_SUM
@@ -45,25 +45,22 @@ class TimeRange:
         return F.col(column).between(moment(self.start), moment(self.end))
 
 
-def fraud_overview() -> list[Column]:
-    """Aggregates: transactions, fraudulent ones, and their share as a percentage."""
-    return [
+def headline_figures(raw: DataFrame) -> DataFrame:
+    """One row: transactions, fraudulent ones, their percentage and the total amount.
+
+    With no rows, all four are 0. It works on a stream too.
+    """
+    return raw.agg(
         row_count().alias("total_transactions"),
         fraud_count().alias("fraud_transactions"),
         percent(fraud_count(), row_count()).alias("fraud_percentage"),
-    ]
-
-
-def headline_figures(raw: DataFrame) -> DataFrame:
-    """One row with the fraud overview and the total amount; zeros for no rows. Works on streams."""
-    return raw.agg(*fraud_overview(), money_sum().alias("total_amount"))
+        money_sum().alias("total_amount"),
+    )
 
 
 def transactions_over_time(raw: DataFrame, period: TimeRange, bucket: timedelta | None = None) -> DataFrame:
     """Transactions per exact timestamp, or per ``bucket``, in ascending time."""
-    time = F.col("timestamp")
-    if bucket:
-        time = bucket_start(time, bucket // timedelta(microseconds=1))
+    time = bucket_start("timestamp", micros_in(bucket)) if bucket else F.col("timestamp")
     counts = raw.where(period.holds("timestamp")).groupBy(time.alias("time"))
     return counts.agg(row_count().alias("transactions")).orderBy("time")
 

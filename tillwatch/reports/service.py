@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import fraud_count, or_zero, percent, rounded_ratio, row_count
+from tillwatch.operators.merge import first_per_key
 from tillwatch.operators.ranking import top
 
 MAX_RECENT_DOCUMENTS = 100
+_ID_BUCKETS = 4 * MAX_RECENT_DOCUMENTS
 
 
 def transaction_stats(documents: DataFrame) -> DataFrame:
@@ -41,13 +43,24 @@ def transaction_stats(documents: DataFrame) -> DataFrame:
     )
 
 
+def _time_reached_by(documents: DataFrame, count: int) -> Column:
+    """A time that at least ``count`` different documents reach; null if none is found.
+
+    Copies share a bucket, so the newest times of different buckets belong to different documents.
+    """
+    bucket = F.pmod(F.xxhash64("_id"), F.lit(_ID_BUCKETS))
+    newest = documents.groupBy(bucket).agg(F.max("timestamp").alias("newest"))
+    leaders = newest.orderBy(F.desc("newest")).limit(count)
+    return leaders.agg(F.when(F.count("newest") == count, F.min("newest"))).scalar()
+
+
 def recent_documents(documents: DataFrame, limit: int = 10) -> DataFrame:
-    """The newest whole documents, without the store's own fields. Those without a time come last."""
+    """The newest whole documents, without the store's own fields. Those without a time come last.
+
+    Only the few documents that can make the list are shuffled to drop their copies.
+    """
     if not 1 <= limit <= MAX_RECENT_DOCUMENTS:
         raise ValueError(f"limit must be from 1 to {MAX_RECENT_DOCUMENTS}, not {limit}")
-    ids = documents.select("_id", "timestamp").distinct()
-    newest = top(ids, limit, F.desc_nulls_last("timestamp"), F.desc("_id")).drop("timestamp")
-    fields = [name for name in documents.columns if name not in ("_id", "stored_at")]
-    # Only ids are shuffled. The few that win are broadcast to fetch their documents.
-    fetched = documents.join(F.broadcast(newest), "_id").dropDuplicates(["position"])
-    return fetched.select("position", *fields).orderBy("position").limit(limit)
+    cutoff = _time_reached_by(documents, limit)
+    contenders = first_per_key(documents.where(cutoff.isNull() | (F.col("timestamp") >= cutoff)), ["_id"])
+    return top(contenders, limit, F.desc_nulls_last("timestamp"), F.desc("_id")).drop("_id", "stored_at")

@@ -15,6 +15,9 @@ from tillwatch.sources.literals import no_rows
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The name of the only partition of a table that has no partition column.
+WHOLE_TABLE = ""
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,12 +25,16 @@ class Layout:
 
     ``derived_from`` is the SQL expression for a partition that is not a column of the table.
     Partitions are dates or buckets, so there are few enough to list; they are named as text.
+
+    A write first shuffles rows by partition, which gives each partition few files and yet splits
+    a large one between tasks. Turn ``regroups`` off where rows come grouped that way already.
     """
 
     partition: str | None = None
     derived_from: str | None = None
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    regroups: bool = True
 
     @classmethod
     def bucketed(cls, key: str, buckets: int) -> "Layout":
@@ -37,10 +44,11 @@ class Layout:
     def _partition_value(self) -> Column:
         return F.expr(self.derived_from or self.partition)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        name = F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION))
-        return sorted(rows.agg(F.collect_set(name)).first()[0])
+    def partition_names(self) -> Column:
+        """An aggregate: the partitions that the rows belong to."""
+        if not self.partition:
+            return F.collect_set(F.lit(WHOLE_TABLE))
+        return F.collect_set(F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION)))
 
     def partition_folders(self, spark: SparkSession, path: str) -> dict[str, str]:
         """The partitions written under ``path``, each with the name of its folder."""
@@ -52,8 +60,8 @@ class Layout:
         """Add ``rows`` to the files under ``path`` and return their number."""
         partition = [self.partition] if self.partition else []
         if partition:
-            # Rebalancing gives each partition few files, yet splits a large one between tasks.
             rows = rows.withColumn(self.partition, self._partition_value())
+        if partition and self.regroups:
             rows = rows.hint("rebalance", self.partition)
         written = Observation()
         rows = rows.observe(written, row_count().alias("rows"))

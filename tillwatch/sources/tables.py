@@ -3,22 +3,21 @@
 Each table takes one writer at a time.
 """
 
+import dataclasses
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.merge import merge_by_key, unseen_rows
+from tillwatch.operators.merge import first_per_key, merge_by_key, unseen_rows
 from tillwatch.schemas import struct_of
 from tillwatch.sources import files
-from tillwatch.sources.layout import Layout, read_folders
+from tillwatch.sources.layout import WHOLE_TABLE, Layout, read_folders
 from tillwatch.sources.scratch import ScratchTable
 
-_WHOLE_TABLE = ""
-
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -30,13 +29,16 @@ class AppendTable:
     key: str
     layout: Layout = Layout()
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def partitions(self) -> list[str]:
         return list(self.layout.partition_folders(self.spark, self.path))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. An absent table has no rows."""
         if partitions is None:
-            folders = [_WHOLE_TABLE] if files.exists(self.spark, self.path) else []
+            folders = [WHOLE_TABLE] if self.exists() else []
         else:
             stored = self.layout.partition_folders(self.spark, self.path)
             folders = [stored[name] for name in partitions if name in stored]
@@ -46,16 +48,18 @@ class AppendTable:
         """Add rows whose keys are known to be new and distinct, and return their number."""
         return self.layout.write(rows.to(self.schema), self.path)
 
-    def append_new(self, rows: DataFrame) -> int:
+    def append_new(self, rows: DataFrame, *order: Column, distinct: bool = False) -> int:
         """Add one row for each key that the table lacks, and return their number.
 
-        The first write wins, so a repeated or half-finished call can simply be run again.
-        Rows that share a key are taken to be copies.
+        The first write wins, so a repeated or half-finished call can simply be run again. Of rows
+        that share a key, the first in ``order`` is taken; without one, they count as copies.
+        ``distinct`` promises that no key repeats, which spares a new table the shuffle.
         """
-        fresh = rows.dropDuplicates([self.key])
-        if files.exists(self.spark, self.path):
-            fresh = unseen_rows(fresh, self.read(), self.key)
-        return self.append(fresh)
+        if self.exists():
+            rows = unseen_rows(rows, self.read(), self.key, *order)
+        elif not distinct:
+            rows = first_per_key(rows, [self.key], *order)
+        return self.append(rows)
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,10 @@ class PublishedTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    def without_regrouping(self) -> "PublishedTable":
+        """The same table, for writing rows that were read from one with the same partitions."""
+        return dataclasses.replace(self, layout=dataclasses.replace(self.layout, regroups=False))
+
     def notes(self, version: int | None = None) -> dict:
         """What the writer recorded with a version, such as how far it had read its source."""
         return self._listing(version)["notes"] if self.exists() else {}
@@ -117,8 +125,8 @@ class PublishedTable:
         if not self.exists():
             self.replace(updates)
             return
-        with ScratchTable(updates, "updates") as batch:
-            touched = self.layout.partitions_of(batch.rows) if self.layout.partition else [_WHOLE_TABLE]
+        with ScratchTable(updates, "updates", touched=self.layout.partition_names()) as batch:
+            touched = batch.measured["touched"]
             self.replace_partitions(merge_by_key(self.read(touched), batch.rows, key), touched)
 
     def obsolete_folders(self) -> list[str]:
@@ -146,7 +154,7 @@ class PublishedTable:
         version = self.version + 1
         write = f"write=v{version}-{uuid4().hex[:12]}"
         self.layout.write(rows, f"{self.path}/{write}")
-        written = {_WHOLE_TABLE: write}
+        written = {WHOLE_TABLE: write}
         if self.layout.partition:
             folders = self.layout.partition_folders(self.spark, f"{self.path}/{write}")
             written = {name: f"{write}/{folder}" for name, folder in folders.items()}

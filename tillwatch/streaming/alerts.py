@@ -10,14 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.models.marts import is_high_risk
 from tillwatch.operators.skew import HotKeys
-from tillwatch.quality.monitoring import fraud_rate_alerts
-from tillwatch.schemas import FLAG, NUMBER, RISK_SCORE, TEXT, TIME, struct_of
+from tillwatch.quality.monitoring import fraud_counts_per_bucket, with_alert_level
+from tillwatch.schemas import FLAG, NUMBER, RISK_SCORE, TEXT, TIME, WHOLE, struct_of
+from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.tables import AppendTable, PublishedTable
 from tillwatch.streaming.runner import StreamRun
-from tillwatch.warehouse import BY_EVENT_DATE, Warehouse
+from tillwatch.warehouse import Warehouse
 
-_COUNTED_DOCUMENT = struct_of(_id=TEXT, timestamp=TIME, is_fraud=FLAG)
+_COUNTED_DOCUMENT = struct_of(_id=TEXT, timestamp=TIME, is_fraud=FLAG, counted_in=WHOLE)
+_BY_VERSION = Layout("counted_in", regroups=False)
 _USER_ALERT = struct_of(
     source_id=TEXT,
     user_id=TEXT,
@@ -38,22 +40,33 @@ def user_alerts(warehouse: Warehouse) -> AppendTable:
     return warehouse.appended("alerts/high_risk_users", _USER_ALERT, "source_id")
 
 
+def count_documents_by_hour(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the documents not counted before to the stored hourly counts, and return all counts.
+
+    New ids are filed under the version of the counts that is to include them. If the job stops
+    before that version is published, its rerun finds them there and still counts each once.
+    """
+    totals = warehouse.published("alerts/hourly_counts")
+    counted = warehouse.appended("alerts/counted_documents", _COUNTED_DOCUMENT, "_id", _BY_VERSION)
+    version = totals.version + 1
+    counted.append_new(documents.withColumn("counted_in", F.lit(version)))
+    counts = fraud_counts_per_bucket(counted.read([str(version)]))
+    if totals.exists():
+        sums = [F.sum(name).alias(name) for name in ("total_transactions", "fraud_transactions")]
+        counts = counts.unionByName(totals.read()).groupBy("window_start").agg(*sums)
+    totals.replace(counts)
+    return totals.read()
+
+
 def watch_fraud_rate(documents: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
-    """Raise, update and withdraw hourly alerts, by recounting the dates that each batch touches."""
-    counted = warehouse.appended("alerts/counted_documents", _COUNTED_DOCUMENT, "_id", BY_EVENT_DATE)
-    table = hour_alerts(warehouse)
+    """Raise, update and withdraw hourly alerts. A late document counts in its own hour."""
 
     def update(batch: DataFrame) -> None:
         with ScratchTable(batch, "batch") as stored:
-            counted.append_new(stored.rows)
-            dates = counted.layout.partitions_of(stored.rows)
-        alerts = fraud_rate_alerts(counted.read(dates)).where(F.col("level") != "ok")
-        if table.exists():
-            was_recounted = F.to_date("window_start").cast("string").isin(dates)
-            alerts = alerts.unionByName(table.read().where(~was_recounted))
-        table.replace(alerts)
-
-    timed = documents.select(*_COUNTED_DOCUMENT.names).dropna(subset="timestamp")
+            hours = count_documents_by_hour(stored.rows, warehouse)
+        hour_alerts(warehouse).replace(with_alert_level(hours).where(F.col("level") != "ok"))
+
+    timed = documents.select("_id", "timestamp", "is_fraud").dropna(subset="timestamp")
     return run.each_batch(timed, update)
 
 
@@ -66,7 +79,9 @@ def watch_list(profiles: DataFrame) -> DataFrame:
     )
 
 
-def watch_users(documents: DataFrame, run: StreamRun, warehouse: Warehouse, watched: DataFrame) -> StreamingQuery:
+def watch_users(
+    documents: DataFrame, run: StreamRun, warehouse: Warehouse, watched: DataFrame
+) -> StreamingQuery:
     """Append one alert for each document of a user on the stored watch list ``watched``."""
 
     def alert(batch: DataFrame) -> None:

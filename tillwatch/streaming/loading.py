@@ -48,7 +48,8 @@ def refresh(
 def drop_redeliveries(documents: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Each document once. An id is forgotten when the stream is ``delay`` past its ``stored_at``.
 
-    The watermark follows storage time, so no event time is too old, too new or missing.
+    Copies share their storage time, and the watermark follows it. So no event time is too old,
+    too new or missing.
     """
 
     # Spark sends every copy of an id to one task. Thinning them out first keeps a flood in check.
@@ -61,6 +62,6 @@ def drop_redeliveries(documents: DataFrame, delay: str = "2 hours") -> DataFrame
         documents.mapInArrow(thin_out, documents.schema)
         .withColumn("_stored", to_instant("stored_at"))
         .withWatermark("_stored", delay)
-        .dropDuplicatesWithinWatermark(["_id"])
+        .dropDuplicates(["_id", "_stored"])
         .drop("_stored")
     )

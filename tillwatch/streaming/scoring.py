@@ -35,8 +35,8 @@ def score_documents(
 
     def score_batch(batch: DataFrame) -> None:
         now = utc_now()
-        fresh = unseen_rows(to_raw(batch, now).dropDuplicates(["source_id"]), known_raw, "source_id")
+        fresh = unseen_rows(to_raw(batch, now), known_raw, "source_id")
         with ScratchTable(clean_fields(identify_versions(fresh, now)), "batch") as events:
-            live_scores(warehouse).append_new(score(model, snapshot.add_signals(events)))
+            live_scores(warehouse).append_new(score(model, snapshot.add_signals(events)), distinct=True)
 
     return run.each_batch(documents, score_batch)

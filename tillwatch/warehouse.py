@@ -17,6 +17,9 @@ BY_EVENT_DATE = Layout("event_date", "to_date(timestamp)")
 BY_TRANSACTION_DATE = Layout("transaction_date")
 BY_USER = Layout.bucketed("user_id", 16)
 
+# A load writes to one folder however late its events are, and a refresh opens only the newest.
+BY_LOAD_DATE = Layout("load_date", "to_date(created_at)", regroups=False)
+
 # Serves four kinds of look-up. Folders narrow a time range, the sort order lets file statistics
 # find the fraud rows and a user's rows, and Bloom filters rule out row groups for an id.
 FOR_LOOKUPS = Layout(
@@ -58,7 +61,7 @@ class Warehouse:
     @property
     def raw(self) -> AppendTable:
         """One row per loaded document, as it came."""
-        return self.appended("transactions_raw", schemas.RAW, "source_id", BY_EVENT_DATE)
+        return self.appended("transactions_raw", schemas.RAW, "source_id", BY_LOAD_DATE)
 
     @property
     def refused_documents(self) -> AppendTable:
@@ -104,6 +107,10 @@ class Warehouse:
         """The outcome of every data check of every build."""
         return self.appended("check_results", schemas.CHECK_RESULT, "result_id")
 
+    def violations(self, rule_id: int) -> PublishedTable:
+        """The rows or values that broke a rule when it last failed."""
+        return self.published(f"violations/rule_{rule_id}")
+
     def create_views(self, run_time: datetime) -> None:
         """Let SQL in this session query raw, the staging layer, the stored layers and the check log."""
         raw = self.raw.read()
