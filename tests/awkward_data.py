@@ -67,7 +67,9 @@ def _raw(rng: random.Random) -> list[dict]:
             "longitude": rng.choice([-1.5, 151.2000005, -180]),
             "device_type": rng.choice(["mobile", " Desktop", None]),
             "os": rng.choice(["iOS", "ios", None]),
-            "ip_address": rng.choice([f"10.0.{rng.randrange(20)}.{rng.randrange(99)}", "192.0.2.1", "", None]),
+            "ip_address": rng.choice(
+                [f"10.0.{rng.randrange(20)}.{rng.randrange(99)}", "192.0.2.1", "", None]
+            ),
             "session_id": rng.choice([f"S{rng.randrange(50)}", 7, None]),
         }
         if number % 20 == 1:

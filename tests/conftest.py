@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.awkward_data import write_awkward_folder
 from tillwatch.operators.skew import MIN_SLICE_ROWS
 from tillwatch.session import build_session
 from tillwatch.warehouse import Warehouse
@@ -10,15 +11,15 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +36,11 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,27 +1,14 @@
 """Every ready-made query that has a plain SQL statement must return what the statement does."""
 
-import importlib
-
 import pytest
 
-from tests.awkward_data import write_awkward_folder
 from tests.comparison import assert_matches_sql
+from tillwatch.catalog import ready_made_queries
 from tillwatch.plain_sql import statement, statement_files
 
-
-def _queries_with_sql():
-    for name, path in sorted(statement_files().items()):
-        queries = importlib.import_module(f"tillwatch.{path.parent.parent.name}.queries")
-        query = getattr(queries, name, None)
-        if query and query.__module__ == queries.__name__:
-            yield pytest.param(query, id=name)
-
-
-@pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+QUERIES = {name: query for name, query in ready_made_queries().items() if name in statement_files()}
 
 
-@pytest.mark.parametrize("query", list(_queries_with_sql()))
-def test_on_dirty_and_skewed_rows(spark, tiny_slices, awkward_data, query):
-    assert_matches_sql(query(spark, awkward_data), statement(query.__name__), awkward_data)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_dirty_and_skewed_rows(spark, tiny_slices, awkward_data, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_data), statement(name), awkward_data)

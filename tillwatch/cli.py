@@ -1,7 +1,6 @@
 """The command line: one subcommand for each job that a scheduler would run."""
 
 import argparse
-import importlib
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -11,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
+from tillwatch.catalog import ready_made_queries
 from tillwatch.functions.times import utc_now
 from tillwatch.ingest import load as loading
 from tillwatch.ingest import submissions
@@ -18,6 +18,7 @@ from tillwatch.ingest.archive import Archive
 from tillwatch.models.marts import FRAUD_THRESHOLD
 from tillwatch.plans.build import QualityGateError, build_warehouse
 from tillwatch.plans.incremental import refresh_warehouse
+from tillwatch.plans.staleness import stale_daily_dates
 from tillwatch.quality.default_rules import default_rules
 from tillwatch.quality.rules import read_rules
 from tillwatch.reports.dashboard import TimeRange, refresh_dashboard
@@ -47,7 +48,8 @@ _OPTIONS = {
     "--rules": {"help": "a Parquet table of checks; by default, the built-in ones"},
     "--fraud-threshold": {"type": float, "default": FRAUD_THRESHOLD, "help": "for high-risk users"},
     "--count": {"type": int, "required": True, "help": "how many documents to make"},
-    "--seed": {"type": int, "default": 0},
+    "--seed": {"type": int, "default": 0, "help": "the same seed and time give the same documents"},
+    "--fill-seed": {"type": int, "help": "generate the fields that a request lacks, for test systems"},
     "--archive": {"required": True, "help": "the archive's folder"},
     "--url": {"required": True, "help": "a JDBC address; DATABASE_USER and DATABASE_PASSWORD log in"},
     "--checkpoint": {"required": True, "help": "the folder that records the stream's progress"},
@@ -56,7 +58,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result as Parquet; by default, print some rows"},
     "job": {"choices": STREAM_JOBS},
     "statement": {"help": "Spark SQL"},
-    "name": {"help": "a package and one of its queries, such as reports.top_users"},
+    "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "see the command 'queries'"},
 }
 
 
@@ -84,12 +86,13 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def submit(spark: SparkSession, args: Arguments) -> None:
     """Turn a Parquet table of requests into documents."""
     requests = spark.read.schema(schemas.SUBMISSION).parquet(args.source)
-    print(submissions.accept_submissions(requests, Warehouse(spark, args.warehouse)))
+    print(submissions.accept_submissions(requests, Warehouse(spark, args.warehouse), args.fill_seed))
 
 
 def generate(spark: SparkSession, args: Arguments) -> None:
     """Add labelled test transactions to the warehouse's folder 'documents'."""
-    print(submissions.generate_documents(Warehouse(spark, args.warehouse), args.count, args.seed, args.run_time))
+    warehouse = Warehouse(spark, args.warehouse)
+    print(submissions.generate_documents(warehouse, args.count, args.seed, args.run_time))
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
@@ -107,6 +110,20 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     refresh_warehouse(Warehouse(spark, args.warehouse), args.run_time, args.fraud_threshold)
 
 
+def audit(spark: SparkSession, args: Arguments) -> None:
+    """List the dates on which the daily table disagrees with the operational table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(stale_daily_dates(warehouse.daily.read(), warehouse.operational.read()), args)
+
+
+def obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that only earlier versions of the layers use. Nothing is removed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (warehouse.latest, *warehouse.layers):
+        for folder in table.obsolete_folders() if table.exists() else ():
+            print(folder)
+
+
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Store the dashboard's panels. The time series covers the last 24 hours by default."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -142,7 +159,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     schema, start = STREAM_JOBS[args.job]
     rows = file_stream(spark, args.source, schema, args.format)
-    start(rows, StreamRun(args.checkpoint, args.interval), Warehouse(spark, args.warehouse)).awaitTermination()
+    run = StreamRun(args.checkpoint, args.interval)
+    start(rows, run, Warehouse(spark, args.warehouse)).awaitTermination()
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -153,9 +171,13 @@ def sql(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of input tables."""
-    package, _, name = args.name.partition(".")
-    ready_made = getattr(importlib.import_module(f"tillwatch.{package}.queries"), name)
-    _deliver(ready_made(spark, args.data), args)
+    _deliver(ready_made_queries()[args.name](spark, args.data), args)
+
+
+def queries(spark: SparkSession, args: Arguments) -> None:
+    """List the ready-made queries."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
@@ -165,6 +187,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     generate: "--warehouse --count --seed --run-time",
     build: "--warehouse --rules --strict --fraud-threshold --run-time",
     refresh: "--warehouse --fraud-threshold --run-time",
+    audit: "--warehouse --output",
+    obsolete: "--warehouse",
     dashboard: "--warehouse --since --run-time",
     archive: "--warehouse --archive",
     publish: "--warehouse --url",
@@ -172,6 +196,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     stream: "job --warehouse --source --format --checkpoint --interval",
     sql: "statement --warehouse --output --run-time",
     query: "name --data --output",
+    queries: "",
 }
 
 

@@ -29,9 +29,11 @@ def address_links(operational: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS
 def linked_accounts(operational: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS) -> DataFrame:
     """Each user with the size and fraud of their network, which is named after its smallest id."""
     components = connected_components(address_links(operational, max_users)).toDF("user_id", "component")
-    users = operational.groupBy("user_id").agg(row_count().alias("transactions"), fraud_count().alias("frauds"))
-    placed = users.join(components, "user_id", "left").withColumn("component", F.coalesce("component", "user_id"))
-    members = ScratchTable(placed, "members")
+    users = operational.groupBy("user_id").agg(
+        row_count().alias("transactions"), fraud_count().alias("frauds")
+    )
+    placed = users.join(components, "user_id", "left")
+    members = ScratchTable(placed.withColumn("component", F.coalesce("component", "user_id")), "members")
     networks = members.rows.groupBy("component").agg(
         F.min("user_id").alias("network_id"),
         row_count().alias("network_users"),

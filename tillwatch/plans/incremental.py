@@ -142,8 +142,10 @@ def refresh_daily_from_high_water_mark(operational: DataFrame, table: PublishedT
         table.merge(daily_aggregates(recent.rows), DAILY_KEY)
 
 
-def refresh_marts(warehouse: Warehouse, fraud_threshold: float = FRAUD_THRESHOLD) -> None:
-    """Rebuild both marts from the stored daily and profile tables."""
+def refresh_layers(warehouse: Warehouse, fraud_threshold: float = FRAUD_THRESHOLD) -> None:
+    """Bring every layer up to date with the latest-version table. The marts are rebuilt."""
+    tables = (refresh_operational, refresh_daily, refresh_profiles)
+    run_together(warehouse.spark, [partial(refresh, warehouse) for refresh in tables])
     replace_marts(warehouse, warehouse.daily.read(), warehouse.profiles.read(), fraud_threshold)
 
 
@@ -162,9 +164,7 @@ def refresh_warehouse(
     """Bring every layer up to date with the warehouse's raw table. The first run builds them."""
     run_time = as_utc(run_time)
     upsert_latest(_unread_raw(warehouse, run_time), warehouse, run_time, raw_read_at=run_time.isoformat())
-    layers = (refresh_operational, refresh_daily, refresh_profiles)
-    run_together(warehouse.spark, [partial(refresh, warehouse) for refresh in layers])
-    refresh_marts(warehouse, fraud_threshold)
+    refresh_layers(warehouse, fraud_threshold)
 
 
 def load_and_refresh(

@@ -17,13 +17,13 @@ from tillwatch.functions.times import moment
 from tillwatch.models.operational import operational_transactions, stamp_load
 from tillwatch.models.staging import is_valid, latest_versions
 from tillwatch.operators.merge import rows_with_keys
-from tillwatch.plans import build, incremental
+from tillwatch.plans import build, incremental, staleness
 from tillwatch.plans.changes import operational_changes, version_changes
 from tillwatch.quality.rules import read_rules
 from tillwatch.run_times import LOAD_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from tillwatch.sources.inputs import Inputs, split_at
 from tillwatch.sources.scratch import materialize
-from tillwatch.starting_points import warehouse_with_raw
+from tillwatch.starting_points import operational_view, warehouse_with_raw
 from tillwatch.warehouse import BY_USER, Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,6 +84,12 @@ def refresh_daily_high_water_mark(spark: SparkSession, data_dir: str) -> DataFra
     return table.read()
 
 
+def stale_daily_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that the refresh from the last stored date leaves wrong, and by how much."""
+    stored = refresh_daily_high_water_mark(spark, data_dir)
+    return staleness.stale_daily_dates(stored, operational_view(spark, data_dir))
+
+
 def refresh_daily_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table when the second run recomputes every date that its rows touch."""
     return _refresh_twice(Inputs(spark, data_dir), incremental.refresh_daily).daily.read()

@@ -82,7 +82,8 @@ def layer_reconciliation(raw: DataFrame, run_time: datetime) -> DataFrame:
     superseded = F.lit("superseded").alias("outcome")
     outcome = F.when(staging.is_valid(), "kept").otherwise("rejected").alias("outcome")
 
-    everything = staging.identify_versions(rows, run_time).groupBy(event_date, superseded).agg(*named(measures))
+    versions = staging.identify_versions(rows, run_time)
+    everything = versions.groupBy(event_date, superseded).agg(*named(measures))
     winners = staging.latest_versions(rows, run_time).groupBy(event_date, outcome).agg(*named(measures))
     deductions = winners.select("event_date", superseded, *named({name: -F.col(name) for name in measures}))
     totals = {name: F.sum(name).cast(winners.schema[name].dataType) for name in measures}

@@ -3,11 +3,18 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import fraud_count, fraud_rate, or_zero, percent, ratio, row_count
-from tillwatch.functions.times import SECOND, bucket_start, epoch_micros, micros_in
+from tillwatch.functions.times import (
+    SECOND,
+    bucket_start,
+    epoch_micros,
+    from_epoch_micros,
+    micros_in,
+    round_down,
+)
 from tillwatch.operators.quantiles import quantile, with_value_ranks
 
 PROFILED_COLUMNS = (
@@ -46,13 +53,13 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) ->
     )
 
 
+def _load_lag() -> Column:
+    return epoch_micros("created_at") - epoch_micros("timestamp")
+
+
 def freshness(raw: DataFrame, target: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per load date, the lag from event to load, with exact quantiles. A negative lag is kept."""
-    lags = raw.select(
-        "source_id",
-        F.to_date("created_at").alias("load_date"),
-        (epoch_micros("created_at") - epoch_micros("timestamp")).alias("lag"),
-    )
+    lags = raw.select("source_id", F.to_date("created_at").alias("load_date"), _load_lag().alias("lag"))
     on_time = F.count_if(F.col("lag") <= micros_in(target))
     return with_value_ranks(lags, ["load_date"], "lag", "source_id").groupBy("load_date").agg(
         row_count().alias("row_count"),
@@ -64,6 +71,23 @@ def freshness(raw: DataFrame, target: timedelta = timedelta(hours=1)) -> DataFra
     )
 
 
+def load_gaps(raw: DataFrame, interval: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The stretches in which scheduled loads brought no row, with the backlog of the next load."""
+    step = micros_in(interval)
+    loads = raw.groupBy(round_down(epoch_micros("created_at"), step).alias("slot")).agg(
+        row_count().alias("backlog_rows"), (F.max(_load_lag()) / SECOND).alias("backlog_max_lag_seconds")
+    )
+    # There is one row per slot of the schedule, however much data there is.
+    timed = loads.withColumn("due", F.lag("slot").over(Window.orderBy("slot")) + step)
+    return timed.where(F.col("due") < F.col("slot")).select(
+        from_epoch_micros("due").alias("gap_start"),
+        from_epoch_micros("slot").alias("gap_end"),
+        F.expr(f"(slot - due) div {step}").alias("missed_loads"),
+        "backlog_rows",
+        "backlog_max_lag_seconds",
+    )
+
+
 def daily_metrics(operational: DataFrame) -> DataFrame:
     """Volume, amount and fraud rate of every day from the first to the last, empty ones included."""
     days = operational.groupBy(F.col("transaction_date").alias("day")).agg(

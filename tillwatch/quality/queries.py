@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.models import daily, marts, profiles, staging
 from tillwatch.models.operational import operational_transactions
 from tillwatch.operators.concurrency import run_together
-from tillwatch.quality import drift, evidence, history, monitoring, rules
+from tillwatch.quality import corrections, drift, evidence, history, monitoring, rules
 from tillwatch.run_times import RUN_TIME
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.scratch import materialize
@@ -44,6 +44,11 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.duplicate_transaction_ids(Inputs(spark, data_dir).raw, RUN_TIME)
 
 
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later version of a transaction, with what it changed in the version before it."""
+    return corrections.transaction_corrections(Inputs(spark, data_dir).raw, RUN_TIME)
+
+
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies and transaction types that are outside their lists after cleaning."""
     return evidence.unaccepted_values(staging.staged_transactions(Inputs(spark, data_dir).raw, RUN_TIME))
@@ -69,6 +74,11 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.freshness(Inputs(spark, data_dir).raw)
 
 
+def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the half-hourly load brought nothing, and how large a backlog the next one carried."""
+    return monitoring.load_gaps(Inputs(spark, data_dir).raw)
+
+
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume, amount and fraud rate, flagged if it departs from the two weeks before."""
     return monitoring.metric_anomalies(monitoring.daily_metrics(operational_view(spark, data_dir)))
@@ -79,7 +89,9 @@ def fraud_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.with_alert_level(monitoring.fraud_counts_per_bucket(Inputs(spark, data_dir).raw))
 
 
-def schema_drift(spark: SparkSession, data_dir: str, second_load_from: date = date(2023, 12, 28)) -> DataFrame:
+def schema_drift(
+    spark: SparkSession, data_dir: str, second_load_from: date = date(2023, 12, 28)
+) -> DataFrame:
     """The fields added, removed or retyped between the earlier and the later exports."""
     lines = Inputs(spark, data_dir).export_lines
     is_later = F.col("export_date") >= second_load_from

@@ -71,6 +71,15 @@ def amount_trend(operational: DataFrame) -> DataFrame:
     )
 
 
+def fraud_by_band(operational: DataFrame) -> DataFrame:
+    """Volume and fraud in each of the nine pairs of an amount band and a risk band that has any rows."""
+    cells = operational.groupBy("amount_category", "risk_category").agg(
+        *_totals(), fraud_rate().alias("fraud_rate")
+    )
+    all_fraud = F.sum("fraud_transactions").over(Window.partitionBy())
+    return cells.withColumn("share_of_all_fraud", ratio("fraud_transactions", all_fraud))
+
+
 def geography_rollup(operational: DataFrame) -> DataFrame:
     """Volume, users and fraud per city, per country and in all. ``level`` tells them apart."""
     by_user = operational.groupBy("country", "city", "user_id").agg(*_totals())

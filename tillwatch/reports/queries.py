@@ -79,6 +79,11 @@ def amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.amount_trend(operational_view(spark, data_dir))
 
 
+def fraud_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fraud is spread over the amount and risk bands, which shows whether their limits fit."""
+    return analysis.fraud_by_band(operational_view(spark, data_dir))
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, users and fraud per city, with country and grand totals."""
     return analysis.geography_rollup(operational_view(spark, data_dir))

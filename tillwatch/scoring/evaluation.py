@@ -6,7 +6,6 @@ on a table of bounded size.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window

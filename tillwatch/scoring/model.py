@@ -97,9 +97,14 @@ def backtest(examples: DataFrame, week_starts: Sequence[date]) -> DataFrame:
 
     counted = examples.agg(F.array(*map(sizes, week_starts)).alias("weeks")).select(F.inline("weeks"))
     weeks = counted.collect()
-    usable = [w.week_start for w in weeks if 0 < w.train_fraud < w.train_rows and 0 < w.test_fraud < w.test_rows]
+    usable = [
+        week.week_start
+        for week in weeks
+        if 0 < week.train_fraud < week.train_rows and 0 < week.test_fraud < week.test_rows
+    ]
     metrics = no_rows(spark, struct_of(week_start=DATE, auc=NUMBER, precision=NUMBER, recall=NUMBER))
     if usable:
         scored = run_together(spark, [partial(score_week, start) for start in usable])
         metrics = model_metrics(reduce(DataFrame.unionByName, scored), ["week_start"])
-    return literal_rows(spark, [week.asDict() for week in weeks], counted.schema).join(metrics, "week_start", "left")
+    set_sizes = literal_rows(spark, [week.asDict() for week in weeks], counted.schema)
+    return set_sizes.join(metrics, "week_start", "left")

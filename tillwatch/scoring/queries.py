@@ -35,7 +35,9 @@ def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibrate_risk_score(operational_view(spark, data_dir))
 
 
-def risk_score_drift(spark: SparkSession, data_dir: str, baseline_until: date = date(2024, 2, 1)) -> DataFrame:
+def risk_score_drift(
+    spark: SparkSession, data_dir: str, baseline_until: date = date(2024, 2, 1)
+) -> DataFrame:
     """How far each week's distribution of risk scores has moved from the baseline's."""
     return evaluation.risk_score_drift(operational_view(spark, data_dir), baseline_until)
 
@@ -47,7 +49,9 @@ def fraud_rule_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_ab_test(operational_view(spark, data_dir), rules)
 
 
-def fraud_model_scores(spark: SparkSession, data_dir: str, first_scored: date = date(2024, 2, 15)) -> DataFrame:
+def fraud_model_scores(
+    spark: SparkSession, data_dir: str, first_scored: date = date(2024, 2, 15)
+) -> DataFrame:
     """A fraud probability and band for later transactions, from a model of the earlier ones.
 
     How the model fares against its targets is logged, and stored beside it.
@@ -68,7 +72,9 @@ def fraud_model_backtest(
     return model.backtest(_examples(spark, data_dir), starts)
 
 
-def fraud_model_promotion(spark: SparkSession, data_dir: str, in_service_since: date = date(2024, 1, 22)) -> DataFrame:
+def fraud_model_promotion(
+    spark: SparkSession, data_dir: str, in_service_since: date = date(2024, 1, 22)
+) -> DataFrame:
     """The model registry after retrained candidates have challenged an older model in service."""
     examples, models = _examples(spark, data_dir), registry.ModelRegistry(Warehouse.scratch(spark))
     registry.retrain(examples, models, in_service_since, {"logistic_light": model.logistic_regression()})

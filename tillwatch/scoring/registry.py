@@ -116,7 +116,8 @@ def retrain(
         models[_SERVING] = PipelineModel.load(serving_path)
 
     period = F.when(day < holdout_from, "tuning").otherwise("holdout")
-    metrics = _measure(models, examples.where((day >= tuning_from) & (day < run_date)).withColumn("period", period))
+    unseen = examples.where((day >= tuning_from) & (day < run_date))
+    metrics = _measure(models, unseen.withColumn("period", period))
 
     def measure(model: str, period: str, metric: str = "auc") -> float | None:
         return metrics[model, period][metric] if (model, period) in metrics else None

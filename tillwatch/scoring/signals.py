@@ -78,12 +78,14 @@ def all_signals() -> dict[str, Column]:
 
 def with_history(operational: DataFrame) -> DataFrame:
     """Add what the signals need to know of each user's strictly earlier transactions."""
-    return with_user_history(operational, NOVELTIES, prior_transactions=F.lit(1), prior_log_amount=log_amount())
+    totals = {"prior_transactions": F.lit(1), "prior_log_amount": log_amount()}
+    return with_user_history(operational, NOVELTIES, **totals)
 
 
 def labelled_examples(operational: DataFrame) -> DataFrame:
     """Each transaction's id, date, label and signals, as they stood when it happened."""
-    return with_history(operational).select("transaction_id", "transaction_date", "is_fraud", *named(all_signals()))
+    history = with_history(operational)
+    return history.select("transaction_id", "transaction_date", "is_fraud", *named(all_signals()))
 
 
 @dataclass(frozen=True)
@@ -113,16 +115,13 @@ class UserSnapshot:
     def add_signals(self, events: ScratchTable) -> DataFrame:
         """Add the standing signals to cleaned rows with distinct source ids."""
         busy = HotKeys.find(events.rows, "user_id", events.size)
-        totals, known = [
-            rows_with_keys(table.read(), events.rows, "user_id") for table in (self._totals, self._known_values)
-        ]
+        totals = rows_with_keys(self._totals.read(), events.rows, "user_id")
+        known = rows_with_keys(self._known_values.read(), events.rows, "user_id")
         values = _attribute_values(events.rows, "source_id", "user_id")
-        familiar = (
-            busy.join(values, known, spread_by="source_id")
-            .groupBy("source_id")
-            .agg(*[(F.count_if(F.col("attribute") == name) == 0).alias(f"is_new_{name}") for name in NOVELTIES])
-        )
-        history = busy.join(events.rows, totals, spread_by="source_id", how="left").join(familiar, "source_id", "left")
+        is_new = {f"is_new_{name}": F.count_if(F.col("attribute") == name) == 0 for name in NOVELTIES}
+        familiar = busy.join(values, known, spread_by="source_id").groupBy("source_id").agg(*named(is_new))
+        history = busy.join(events.rows, totals, spread_by="source_id", how="left")
+        history = history.join(familiar, "source_id", "left")
         filled = {name: or_zero(name) for name in ("prior_transactions", "prior_log_amount")}
         for name in NOVELTIES:
             filled[f"is_new_{name}"] = F.col(name).isNotNull() & F.coalesce(f"is_new_{name}", F.lit(True))

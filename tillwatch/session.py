@@ -11,6 +11,12 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, splits skewed ones and evens out partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state has a row per user, so it belongs on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Listing a few months of date folders takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A warehouse build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column makes wide plans slow to build.

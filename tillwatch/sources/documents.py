@@ -12,7 +12,7 @@ from tillwatch.schemas import DOCUMENT, STORED_DOCUMENT, TEXT, struct_of
 from tillwatch.sources import files
 
 # Spark's own format for times in JSON stops at milliseconds.
-_LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def write_documents(documents: DataFrame, folder: str, file_format: str = "json"
     earlier = set(files.list_names(spark, folder))
     offered = Observation()
     writer = documents.observe(offered, row_count().alias("rows")).write.format(file_format)
-    writer.options(**_LOSSLESS, **files.fresh_attempt()).mode("append").save(folder)
+    writer.options(**LOSSLESS_JSON, **files.fresh_attempt()).mode("append").save(folder)
     added = [
         f"{folder}/{name}"
         for name in files.list_names(spark, folder)

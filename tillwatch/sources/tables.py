@@ -5,6 +5,7 @@ Each table takes one writer at a time.
 
 import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -78,12 +79,15 @@ class PublishedTable:
     @property
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=0)
+        # A stream publishes thousands of versions a day, so the last is searched for and not listed.
+        absent = 1
+        while self._has_version(absent):
+            absent *= 2
+        present = absent // 2
+        return present + bisect_left(range(present + 1, absent), True, key=lambda v: not self._has_version(v))
 
     def exists(self) -> bool:
-        return self.version > 0
+        return self._has_version(1)
 
     def without_regrouping(self) -> "PublishedTable":
         """The same table, for writing rows that were read from one with the same partitions."""
@@ -144,6 +148,9 @@ class PublishedTable:
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
+    def _has_version(self, version: int) -> bool:
+        return files.exists(self.spark, self._listing_path(version))
+
     def _listing(self, version: int | None = None) -> dict:
         version = version or self.version
         if not version:

@@ -30,6 +30,11 @@ _USER_ALERT = struct_of(
 )
 
 
+def hourly_counts(warehouse: Warehouse) -> PublishedTable:
+    """The distinct documents seen so far for each hour, and the fraudulent ones among them."""
+    return warehouse.published("alerts/hourly_counts")
+
+
 def hour_alerts(warehouse: Warehouse) -> PublishedTable:
     """The hours whose fraud percentage is now at the warning level or above."""
     return warehouse.published("alerts/fraud_rate")
@@ -46,7 +51,7 @@ def count_documents_by_hour(documents: DataFrame, warehouse: Warehouse) -> DataF
     New ids are filed under the version of the counts that is to include them. If the job stops
     before that version is published, its rerun finds them there and still counts each once.
     """
-    totals = warehouse.published("alerts/hourly_counts")
+    totals = hourly_counts(warehouse)
     counted = warehouse.appended("alerts/counted_documents", _COUNTED_DOCUMENT, "_id", _BY_VERSION)
     version = totals.version + 1
     counted.append_new(documents.withColumn("counted_in", F.lit(version)))

@@ -1,12 +1,13 @@
 """Live figures from a stream of raw rows. Rows are aggregated in each task before the shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.measures import distinct_sketch, fraud_count, money_sum, row_count
 from tillwatch.functions.times import HOUR, bucket_start, from_instant, to_instant, utc_now
 from tillwatch.models import staging
+from tillwatch.operators.merge import first_per_key
 from tillwatch.reports.dashboard import headline_figures
 from tillwatch.sources.tables import PublishedTable
 from tillwatch.streaming.runner import StreamRun
@@ -31,7 +32,9 @@ def hourly_activity(raw: DataFrame, run: StreamRun, folder: str, delay: str = "2
     return run.append_files(hours, folder)
 
 
-def sliding_activity(raw: DataFrame, run: StreamRun, table: PublishedTable, hours: int = 24) -> StreamingQuery:
+def sliding_activity(
+    raw: DataFrame, run: StreamRun, table: PublishedTable, hours: int = 24
+) -> StreamingQuery:
     """Publish activity over windows of ``hours`` that start every hour. No row is too late.
 
     The state is one row per clock hour. The windows are added up from those rows, so the stream
@@ -64,10 +67,12 @@ def daily_users(raw: DataFrame, run: StreamRun, table: PublishedTable) -> Stream
     return run.each_batch(days, lambda changed: table.merge(changed, ["event_date"]), "update")
 
 
-def user_features(raw: DataFrame, run: StreamRun, table: PublishedTable) -> StreamingQuery:
-    """Merge each changed user's running totals and last whereabouts. The state is one row per user.
+def user_features(raw: DataFrame, run: StreamRun, folder: str) -> StreamingQuery:
+    """Append each changed user's running totals and last whereabouts. The state is one row per user.
 
-    Every valid row is an event, so the versions of a transaction all count.
+    The folder is a feed of changes, so a batch costs the same however many users there are. Read
+    it with :func:`current_user_features`. Every valid row is an event, so the versions of a
+    transaction all count.
     """
     events = staging.clean_fields(staging.identify_versions(raw, utc_now())).where(staging.is_valid())
     newest = F.max(F.struct(staging.version_order(), *_WHEREABOUTS))
@@ -80,4 +85,9 @@ def user_features(raw: DataFrame, run: StreamRun, table: PublishedTable) -> Stre
         F.max("transaction_timestamp").alias("last_seen"),
         *[newest[field].alias(f"last_{field}") for field in _WHEREABOUTS],
     )
-    return run.each_batch(users, lambda changed: table.merge(changed, ["user_id"]), "update")
+    return run.each_batch(users, lambda changed: changed.write.parquet(folder, "append"), "update")
+
+
+def current_user_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's last entry in the feed. The event count only rises, so it orders the entries."""
+    return first_per_key(spark.read.parquet(folder), ["user_id"], F.desc("event_count"))

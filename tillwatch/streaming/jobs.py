@@ -8,20 +8,19 @@ from pyspark.sql.types import StructType
 
 from tillwatch.schemas import RAW, STORED_DOCUMENT
 from tillwatch.scoring.registry import ModelRegistry
-from tillwatch.sources.layout import Layout
 from tillwatch.streaming import alerts, figures, loading, scoring
 from tillwatch.streaming.runner import StreamRun
-from tillwatch.warehouse import BY_USER, Warehouse
+from tillwatch.warehouse import Warehouse
 
 WarehouseJob = Callable[[DataFrame, StreamRun, Warehouse], StreamingQuery]
 
 
-def _publishing(job: Callable[..., StreamingQuery], layout: Layout = Layout()) -> WarehouseJob:
-    return lambda raw, run, warehouse: job(raw, run, warehouse.published(f"live/{job.__name__}", layout))
+def _publishing(job: Callable[..., StreamingQuery]) -> WarehouseJob:
+    return lambda raw, run, warehouse: job(raw, run, warehouse.published(f"live/{job.__name__}"))
 
 
-def _hourly_activity(raw: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
-    return figures.hourly_activity(raw, run, warehouse.path("live/hourly_activity"))
+def _appending(job: Callable[..., StreamingQuery]) -> WarehouseJob:
+    return lambda raw, run, warehouse: job(raw, run, warehouse.path(f"live/{job.__name__}"))
 
 
 def _distinct_documents(documents: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
@@ -48,8 +47,8 @@ STREAM_JOBS: dict[str, tuple[StructType, WarehouseJob]] = {
     "score": (STORED_DOCUMENT, _score),
     "refresh": (RAW, loading.refresh),
     "headline": (RAW, _publishing(figures.headline)),
-    "hourly-activity": (RAW, _hourly_activity),
+    "hourly-activity": (RAW, _appending(figures.hourly_activity)),
     "sliding-activity": (RAW, _publishing(figures.sliding_activity)),
     "daily-users": (RAW, _publishing(figures.daily_users)),
-    "user-features": (RAW, _publishing(figures.user_features, BY_USER)),
+    "user-features": (RAW, _appending(figures.user_features)),
 }

@@ -1,7 +1,6 @@
 """Streams that keep the warehouse's own tables current."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import to_instant, utc_now
 from tillwatch.ingest.load import load_documents
-from tillwatch.operators.concurrency import run_together
-from tillwatch.plans.incremental import refresh_daily, refresh_profiles, upsert_latest
+from tillwatch.plans.incremental import refresh_layers, upsert_latest
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.streaming.runner import StreamRun
 from tillwatch.warehouse import Warehouse
@@ -31,7 +29,7 @@ def refresh(
     raw: DataFrame,
     run: StreamRun,
     warehouse: Warehouse,
-    tables: Sequence[Callable[[Warehouse], None]] = (refresh_daily, refresh_profiles),
+    refresh_tables: Callable[[Warehouse], None] = refresh_layers,
 ) -> StreamingQuery:
     """Merge each batch of raw rows into the latest-version table, then refresh what it touches.
 
@@ -40,7 +38,7 @@ def refresh(
 
     def merge(batch: DataFrame) -> None:
         upsert_latest(batch, warehouse, utc_now())
-        run_together(warehouse.spark, [partial(refresh_table, warehouse) for refresh_table in tables])
+        refresh_tables(warehouse)
 
     return run.each_batch(raw, merge)
 

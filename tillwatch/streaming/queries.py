@@ -14,16 +14,15 @@ from tillwatch.plans.incremental import refresh_daily, refresh_profiles
 from tillwatch.scoring import signals
 from tillwatch.scoring.model import train
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import materialize, scratch_folder
 from tillwatch.starting_points import operational_copy, operational_view, warehouse_with_raw
 from tillwatch.streaming import alerts, figures, loading, scoring
 from tillwatch.streaming.runner import StreamRun, replay
-from tillwatch.warehouse import BY_USER, Warehouse
+from tillwatch.warehouse import Warehouse
 
 
-def _published_by(job: Callable[..., StreamingQuery], raw: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    table = Warehouse.scratch(raw.sparkSession).published(job.__name__, layout)
+def _published_by(job: Callable[..., StreamingQuery], raw: DataFrame) -> DataFrame:
+    table = Warehouse.scratch(raw.sparkSession).published(job.__name__)
     replay(raw, "created_at", partial(job, table=table))
     return table.read()
 
@@ -55,7 +54,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, kept current from a stream of raw rows."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(loading.refresh, warehouse=warehouse, tables=[refresh_daily])
+    job = partial(loading.refresh, warehouse=warehouse, refresh_tables=refresh_daily)
     replay(Inputs(spark, data_dir).raw, "created_at", job)
     return warehouse.daily.read().drop("last_loaded_at")
 
@@ -63,7 +62,7 @@ def stream_refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table, kept current from a stream of raw rows."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(loading.refresh, warehouse=warehouse, tables=[refresh_profiles])
+    job = partial(loading.refresh, warehouse=warehouse, refresh_tables=refresh_profiles)
     replay(Inputs(spark, data_dir).raw, "created_at", job)
     return warehouse.profiles.read().drop("last_loaded_at")
 
@@ -92,7 +91,9 @@ def stream_daily_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's running totals and last known country, device and address."""
-    return _published_by(figures.user_features, Inputs(spark, data_dir).raw, BY_USER)
+    feed = scratch_folder(spark, "user-features")
+    replay(Inputs(spark, data_dir).raw, "created_at", partial(figures.user_features, folder=feed))
+    return figures.current_user_features(spark, feed)
 
 
 def stream_fraud_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,8 @@ FOR_LOOKUPS = Layout(
     "transaction_date", sort_by=("is_fraud", "user_id"), bloom_filters=("transaction_id", "user_id")
 )
 
-_REFUSED_DOCUMENT = struct_of(
-    schemas.STORED_DOCUMENT, reasons=ArrayType(struct_of(field=TEXT, reason=TEXT)), refused_at=TIME
-)
+_REASONS = ArrayType(struct_of(field=TEXT, reason=TEXT))
+_REFUSED_DOCUMENT = struct_of(schemas.STORED_DOCUMENT, reasons=_REASONS, refused_at=TIME, digest=TEXT)
 _REFUSED_LINE = struct_of(schemas.EXPORT_LINE, reason=TEXT, refused_at=TIME, digest=TEXT)
 
 
@@ -66,7 +65,7 @@ class Warehouse:
     @property
     def refused_documents(self) -> AppendTable:
         """Documents that don't fit the raw table, whole and with the reasons."""
-        return self.appended("quarantine/documents", _REFUSED_DOCUMENT, "_id")
+        return self.appended("quarantine/documents", _REFUSED_DOCUMENT, "digest")
 
     @property
     def refused_lines(self) -> AppendTable:
@@ -111,12 +110,21 @@ class Warehouse:
         """The rows or values that broke a rule when it last failed."""
         return self.published(f"violations/rule_{rule_id}")
 
+    @property
+    def layers(self) -> tuple[PublishedTable, ...]:
+        """The tables that a build or a refresh stores."""
+        return self.operational, self.daily, self.profiles, self.fraud_mart, self.summary_mart
+
     def create_views(self, run_time: datetime) -> None:
-        """Let SQL in this session query raw, the staging layer, the stored layers and the check log."""
+        """Let SQL in this session query raw, the staging layer, the stored layers and the check log.
+
+        Raw also goes by ``transactions``, the name that dashboards use for it.
+        """
         raw = self.raw.read()
         raw.createOrReplaceTempView("transactions_raw")
+        raw.createOrReplaceTempView("transactions")
         publish_staged_view(raw, run_time)
         self.check_history.read().createOrReplaceTempView("check_results")
-        for table in (self.operational, self.daily, self.profiles, self.fraud_mart, self.summary_mart):
+        for table in self.layers:
             if table.exists():
                 table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
