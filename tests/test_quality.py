@@ -156,7 +156,7 @@ def test_corrections_name_what_each_version_changed(spark):
         spark,
         raw_row("first", transaction_id="T"),
         raw_row("resent", transaction_id=" T", currency="usd"),
-        raw_row("fixed", transaction_id="T", timestamp=after(seconds=2), created_at=NOON, amount=4, user_id="U2"),
+        raw_row("fixed", transaction_id="T", timestamp=RUN, created_at=NOON, amount=4, user_id="U2"),
         raw_row("alone"),
     )
     shown = "previous_source_id", "changed_fields", "amount_change", "overtook_previous"

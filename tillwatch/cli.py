@@ -128,7 +128,7 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Store the dashboard's panels. The time series covers the last 24 hours by default."""
     warehouse = Warehouse(spark, args.warehouse)
     period = TimeRange(args.since, args.run_time) if args.since else TimeRange.up_to(args.run_time)
-    refresh_dashboard(warehouse.raw.read(), warehouse, period)["headline_figures"].show()
+    refresh_dashboard(warehouse.raw.read(), warehouse, period)["headline_figures"].show(truncate=False)
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
@@ -183,7 +183,7 @@ def queries(spark: SparkSession, args: Arguments) -> None:
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     load: "--warehouse --source --format --option --since --strict --run-time",
     backfill: "--warehouse --source --run-time",
-    submit: "--warehouse --source",
+    submit: "--warehouse --source --fill-seed",
     generate: "--warehouse --count --seed --run-time",
     build: "--warehouse --rules --strict --fraud-threshold --run-time",
     refresh: "--warehouse --fraud-threshold --run-time",
