@@ -1,9 +1,11 @@
-"""Stopping a job midway, as a crash would."""
+"""Stopping a job or its tasks midway, as a crash would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from tillwatch.sources import files
 from tillwatch.sources.tables import PublishedTable
@@ -22,3 +24,14 @@ def crash_before_publishing(table: PublishedTable) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
         patch.setattr(files, "create_text", create_or_crash)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of each task fails after it has passed them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)

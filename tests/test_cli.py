@@ -4,7 +4,8 @@ from dataclasses import asdict
 
 import pytest
 
-from tests.builders import document, document_frame, frame
+from tests.builders import RUN, document, document_frame, frame, raw_frame, raw_row
+from tests.comparison import assert_same_rows
 from tillwatch import schemas
 from tillwatch.cli import main
 from tillwatch.quality.rules import Rule
@@ -35,6 +36,7 @@ def test_from_generated_documents_to_published_marts(spark, warehouse, run, tmp_
     assert "200 rows archived" in run("archive", "--archive", str(tmp_path / "archive"))
     assert "2024-02-29" in run("sql", "SELECT min(transaction_date) FROM daily_aggregates")
     assert "|200 " in run("sql", "SELECT count(*)::bigint AS value FROM transactions")
+    assert run("report", "amount_trend").count("USD") >= 1
 
     database = Database.embedded(spark)
     run("publish", "--url", database.url)
@@ -60,6 +62,17 @@ def test_requests_and_exports_are_taken_in(warehouse, run, small_data):
     assert f"inserted={warehouse.raw.read().count()}," in printed and warehouse.raw.exists()
 
 
+def test_a_landing_table_is_adopted_from_a_database(spark, warehouse, run):
+    raw = raw_frame(spark, raw_row("a", merchant_name="Köln "), raw_row("b", amount=None, created_at=RUN))
+    database = Database.embedded(spark)
+    numbered = raw.selectExpr("*", "ascii(source_id) AS id")
+    database.replace("landing", numbered.withColumnRenamed("source_id", "doc"))
+    options = "--url", database.url, "--table", "landing", "--id-column", "doc", "--split-by", "id"
+    assert "2 rows adopted" in run("adopt", *options)
+    assert "0 rows adopted" in run("adopt", *options)
+    assert_same_rows(warehouse.raw.read(), raw)
+
+
 def test_ready_made_queries_are_listed_and_run(spark, small_data, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "top_users: The ten users" in capsys.readouterr().out

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import by_key, frame
 from tillwatch.functions import times
-from tillwatch.functions.json_text import is_object, json_type, object_members, parse_object
+from tillwatch.functions.json_text import blank_values, is_object, json_type, object_members, parse_object
 from tillwatch.functions.measures import percent, ratio
 from tillwatch.schemas import NUMBER, TEXT, struct_of
 
@@ -51,6 +51,19 @@ def test_json_types(spark):
     assert applied(spark, json_type(object_members("x")["a"]), expected) == expected
 
 
+def test_blanking_values_keeps_keys_types_and_faults(spark):
+    # The broken JSON is made up for the test.
+    expected = {
+        '{"a1": "x\\":1", "b\\"": [-12.5, true, {"c": 7}]}': '{"a1": "0", "b\\"": [-0, true, {"c": 0}]}',
+        '{"a": 5, "b": 1e3, "c": 5}': '{"a": 0, "b": 1e3, "c": 5}',
+        '{"a": 007}': '{"a": 007}',
+        '{"a": "bad \\q escape", "b": 5}': '{"a": "bad \\q escape", "b": 5}',
+        '{"a": "x", "b": "cut 5,': '{"a": "0", "b": "cut 5,',
+        '{"a": "' + "long\\n" * 50_000 + '"}': '{"a": "0"}',
+    }
+    assert applied(spark, blank_values("x"), expected) == expected
+
+
 def test_iso_times_are_read_as_utc(spark):
     expected = {
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),

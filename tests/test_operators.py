@@ -45,7 +45,7 @@ def test_timeline_equals_a_scan_of_each_history(spark, any_slices):
     events = skewed_events()
     found = (
         Timeline.of(frame(spark, events, EVENT), ["key"], "at", "id")
-        .first_seen(tag_since="tag", value_since="value")
+        .earlier_uses(tag_uses="tag", value_uses="value")
         .totals_through(through=F.col("value"))
         .totals_before(before=F.col("value"))
         .previous("previous")
@@ -56,14 +56,14 @@ def test_timeline_equals_a_scan_of_each_history(spark, any_slices):
         own = [other for other in events if other[1] == key]
         return (
             number,
-            min(other[2] for other in own if other[4] == tag) if tag else None,
-            min(other[2] for other in own if other[3] == value) if value else None,
+            sum(other[2] < at for other in own if other[4] == tag) if tag else None,
+            sum(other[2] < at for other in own if other[3] == value) if value else None,
             sum(other[3] or 0 for other in own if other[2] <= at),
             sum(other[3] or 0 for other in own if other[2] < at),
             max((other[2] for other in own if other[2] < at), default=None),
         )
 
-    shown = found.select("id", "tag_since", "value_since", "through", "before", "previous")
+    shown = found.select("id", "tag_uses", "value_uses", "through", "before", "previous")
     assert_same_rows(shown, [expected(*event) for event in events])
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import NOON, frame
 from tests.comparison import assert_same_rows
-from tests.failures import crash_before_publishing
+from tests.failures import crash_before_publishing, failing_once
 from tillwatch.schemas import TEXT, WHOLE, struct_of
 from tillwatch.sources import files
 from tillwatch.sources.database import VARCHAR_WIDTH, Database
@@ -100,6 +100,12 @@ def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_rows_of_retried_tasks_are_written_and_counted_once(spark, warehouse):
+    table = warehouse.appended("keyed", KEYED, "key")
+    rows = spark.range(50_000, numPartitions=2).selectExpr("CAST(id AS string) AS key", "id AS n")
+    assert table.append(failing_once(rows)) == table.read().count() == 50_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     with ScratchTable(spark.range(5), "numbers") as numbers:
         stored = Path(urlparse(numbers.rows.inputFiles()[0]).path)

@@ -1,7 +1,7 @@
 """Streaming jobs, fed batch by batch. Each is stopped in between and resumes from its checkpoint."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -49,13 +49,11 @@ def test_copies_in_later_batches_are_dropped_and_old_ids_forgotten(spark, feed,
 
     timeless = document("timeless", timestamp=None, stored_at=NOON)
     almost_later = document("almost two hours on", stored_at=after(hours=2, seconds=-1))
-    feed(job, document_frame(spark, timeless, timeless, almost_later))
+    unset_clock = document("unset clock", stored_at=datetime(1970, 1, 1))
+    feed(job, document_frame(spark, unset_clock, timeless, timeless, almost_later))
     query = feed(job, document_frame(spark, timeless, document("later", stored_at=after(hours=2, seconds=1))))
-    assert sorted(row["_id"] for row in spark.read.parquet(sink).collect()) == [
-        "almost two hours on",
-        "later",
-        "timeless",
-    ]
+    passed = sorted(row["_id"] for row in spark.read.parquet(sink).collect())
+    assert passed == ["almost two hours on", "later", "timeless", "unset clock"]
     assert state_rows(query) == 2
 
 

@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a folder of input tables."""
+"""What the command line can run by name: reports on a warehouse, and ready-made queries."""
 
 import importlib
 import inspect
@@ -6,10 +6,58 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.features.history import user_history_features
+from tillwatch.features.travel import travel_features
+from tillwatch.features.velocity import velocity_features
+from tillwatch.graph.networks import linked_accounts
+from tillwatch.quality import drift, history, monitoring
+from tillwatch.reports import analysis, dashboard, estimates, service
+from tillwatch.scoring import anomalies, evaluation
+from tillwatch.warehouse import Warehouse
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("ingest", "models", "plans", "reports", "quality", "features", "graph", "scoring", "streaming")
 
+# The reports that need nothing but one table, under that table's name in the warehouse.
+_REPORTS_BY_TABLE = {
+    "documents": (service.transaction_stats, service.recent_documents),
+    "raw": (
+        dashboard.top_users,
+        dashboard.risk_by_category,
+        monitoring.column_profile,
+        monitoring.freshness,
+        monitoring.load_gaps,
+        drift.json_key_inventory,
+    ),
+    "operational": (
+        analysis.fraud_report,
+        analysis.amount_trend,
+        analysis.fraud_by_band,
+        analysis.geography_rollup,
+        analysis.merchant_fraud_ranking,
+        analysis.hour_weekday_patterns,
+        estimates.amount_quantiles,
+        estimates.frequent_values,
+        evaluation.threshold_table,
+        evaluation.risk_score_auc,
+        evaluation.calibrate_risk_score,
+        anomalies.anomaly_scores,
+        user_history_features,
+        velocity_features,
+        travel_features,
+        linked_accounts,
+    ),
+    "check_history": (history.failure_incidents,),
+}
+REPORTS = {job.__name__: (table, job) for table, jobs in _REPORTS_BY_TABLE.items() for job in jobs}
+
+
+def run_report(name: str, warehouse: Warehouse) -> DataFrame:
+    """One of ``REPORTS``, over the table that the warehouse has stored."""
+    table, job = REPORTS[name]
+    return job(getattr(warehouse, table).read())
+
 
 def ready_made_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module."""

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
-from tillwatch.catalog import ready_made_queries
+from tillwatch.catalog import REPORTS, ready_made_queries, run_report
 from tillwatch.functions.times import utc_now
 from tillwatch.ingest import load as loading
 from tillwatch.ingest import submissions
@@ -56,7 +56,11 @@ _OPTIONS = {
     "--interval": {"help": "such as '30 seconds'; without it, take what has arrived and stop"},
     "--data": {"required": True, "help": "a folder of input tables"},
     "--output": {"help": "a new folder for the result as Parquet; by default, print some rows"},
+    "--table": {"required": True, "help": "the name of the table in the database"},
+    "--id-column": {"default": "source_id", "help": "the column that holds the document's id"},
+    "--split-by": {"help": "a numeric or date column by which to read over several connections"},
     "job": {"choices": STREAM_JOBS},
+    "report": {"choices": REPORTS},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "see the command 'queries'"},
 }
@@ -69,6 +73,12 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(100, truncate=False)
 
 
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    variables = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return Database(spark, args.url, login)
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append new documents to the raw table."""
     options = dict(option.split("=", 1) for option in args.option)
@@ -83,6 +93,12 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     print(loading.backfill_from_export(lines, Warehouse(spark, args.warehouse), args.run_time))
 
 
+def adopt(spark: SparkSession, args: Arguments) -> None:
+    """Copy a landing table from a relational database into the raw table."""
+    rows = _database(spark, args).read(args.table, args.split_by)
+    print(loading.adopt_raw_rows(rows, Warehouse(spark, args.warehouse), args.id_column), "rows adopted")
+
+
 def submit(spark: SparkSession, args: Arguments) -> None:
     """Turn a Parquet table of requests into documents."""
     requests = spark.read.schema(schemas.SUBMISSION).parquet(args.source)
@@ -138,9 +154,7 @@ def archive(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replace both marts in a relational database."""
-    variables = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
-    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    warehouse, database = Warehouse(spark, args.warehouse), Database(spark, args.url, login)
+    warehouse, database = Warehouse(spark, args.warehouse), _database(spark, args)
     database.replace("fraud_analysis", warehouse.fraud_mart.read())
     database.replace("transaction_summary", warehouse.summary_mart.read())
 
@@ -163,6 +177,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     start(rows, run, Warehouse(spark, args.warehouse)).awaitTermination()
 
 
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Run a report or a feature job over the warehouse's stored tables."""
+    _deliver(run_report(args.report, Warehouse(spark, args.warehouse)), args)
+
+
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a statement over the warehouse's tables."""
     Warehouse(spark, args.warehouse).create_views(args.run_time)
@@ -183,6 +202,7 @@ def queries(spark: SparkSession, args: Arguments) -> None:
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     load: "--warehouse --source --format --option --since --strict --run-time",
     backfill: "--warehouse --source --run-time",
+    adopt: "--warehouse --url --table --id-column --split-by",
     submit: "--warehouse --source --fill-seed",
     generate: "--warehouse --count --seed --run-time",
     build: "--warehouse --rules --strict --fraud-threshold --run-time",
@@ -194,6 +214,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     publish: "--warehouse --url",
     retrain: "--warehouse --run-time",
     stream: "job --warehouse --source --format --checkpoint --interval",
+    report: "report --warehouse --output",
     sql: "statement --warehouse --output --run-time",
     query: "name --data --output",
     queries: "",

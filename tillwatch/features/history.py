@@ -16,20 +16,27 @@ _NOVELTIES = ("country", "device_type", "ip_address")
 HISTORY_INPUT = (*IDENTITY, "amount", "is_fraud", *_NOVELTIES)
 
 
-def with_user_history(operational: DataFrame, novelties: Sequence[str], **totals: Column) -> DataFrame:
+def prior_uses(attribute: str) -> str:
+    """The column that says how often the user had this row's value of ``attribute`` before."""
+    return f"prior_{attribute}_uses"
+
+
+def with_user_history(operational: DataFrame, attributes: Sequence[str], **totals: Column) -> DataFrame:
     """Add sums over the user's strictly earlier rows; rows tied in time don't see each other.
 
-    Also adds ``seconds_since_previous``, and for each column in ``novelties`` a flag
-    ``is_new_<column>``, which is null where the value is.
+    Also adds ``seconds_since_previous``, and the :func:`prior_uses` of each of ``attributes``,
+    which are null where the value is.
     """
     timed = operational.withColumn("_micros", epoch_micros("transaction_timestamp"))
-    firsts = {f"_first_{column}": column for column in novelties}
-    timeline = Timeline.of(timed, ["user_id"], "_micros", "transaction_id")
-    rows = timeline.first_seen(**firsts).totals_before(**totals).previous("_previous").rows
-    now = F.col("_micros")
-    added = {f"is_new_{column}": F.col(first) == now for first, column in firsts.items()}
-    added["seconds_since_previous"] = (now - F.col("_previous")) / SECOND
-    return rows.withColumns(added).drop("_micros", "_previous", *firsts)
+    rows = (
+        Timeline.of(timed, ["user_id"], "_micros", "transaction_id")
+        .earlier_uses(**{prior_uses(attribute): attribute for attribute in attributes})
+        .totals_before(**totals)
+        .previous("_previous")
+        .rows
+    )
+    pause = (F.col("_micros") - F.col("_previous")) / SECOND
+    return rows.withColumn("seconds_since_previous", pause).drop("_micros", "_previous")
 
 
 def user_history_features(operational: DataFrame) -> DataFrame:
@@ -48,5 +55,5 @@ def user_history_features(operational: DataFrame) -> DataFrame:
         F.col("prior_amount").cast(AMOUNT_SUM),
         ratio("amount", ratio("prior_amount", "prior_transactions")).alias("amount_to_prior_avg"),
         "seconds_since_previous",
-        *[f"is_new_{column}" for column in _NOVELTIES],
+        *[(F.col(prior_uses(column)) == 0).alias(f"is_new_{column}") for column in _NOVELTIES],
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How each type of JSON value begins. Anything else is a number.
 _TYPE_BY_FIRST_CHARACTER = {
@@ -16,16 +16,27 @@ _TYPE_BY_FIRST_CHARACTER = {
     "n": "null",
 }
 
+_KEY = r'"(?:[^"\\]++|\\.)*+"(?=\s*+:)'
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_PLAIN_NUMBER = r"(?:0|[1-9]\d*+)(?:\.\d++)?(?=[\s,}\]])"
+# \G ties each match to the end of the one before, so none can begin inside a string.
+_NEXT_VALUE = rf'\G((?:[^"\d]++|{_KEY})*+)(?:("){_STRING_CONTENT}"|{_PLAIN_NUMBER})'
 
-def parse_object(text: Column | str, schema: DataType) -> Column:
-    """Read text that is one JSON object; anything else gives null.
 
-    A field whose value doesn't fit its type is null, and the other fields are kept.
+def blank_values(text: Column | str) -> Column:
+    """The text with its strings and numbers replaced by "0" and 0, up to the first irregular one.
+
+    Keys, types and validity stay as they were, so documents of one shape become equal.
     """
+    return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
+
+
+def parse_object(text: Column | str, schema: DataType) -> Column:
+    """Read text that is one JSON object; anything else gives null."""
     # from_json ignores whatever follows the first value. Inside an array it has to read on, and
     # reaches the closing null only if nothing stands in between.
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(wrapped, ArrayType(schema), _STRICT)
+    values = F.from_json(wrapped, ArrayType(schema), STRICT_JSON)
     is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
     return F.get(values, F.when(is_alone, 0))
 

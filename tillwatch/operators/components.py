@@ -19,7 +19,9 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("id"))
+        # The first step goes by id alone, which folds up a star around its least node at once.
+        shuffled = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
+        return F.struct(shuffled.alias("hash"), F.col(node).alias("id"))
 
     both_ways = edges.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
     best = F.min(F.least(priority("node"), priority("neighbour")))

@@ -153,33 +153,39 @@ class Timeline:
             }
         )
 
-    def first_seen(self, **columns: str) -> "Timeline":
-        """For each column, the least order value at which the key had this row's value in it.
+    def earlier_uses(self, **columns: str) -> "Timeline":
+        """For each column, how many strictly earlier rows of the key have this row's value in it.
 
-        The result is null where the value is.
+        The count is null where the value is. The order must be a whole number.
         """
-        frame = self.frame.withColumn("_is_input", F.lit(True))
+        frame = self.frame.withColumn("_carried_uses", F.lit(None).cast("long"))
         if self.hot_rows:
-            # A hot key may have any number of values, too many to broadcast. Instead, each slice
-            # gets one extra row per value that it holds, dated at that value's first sighting.
-            watched = list(columns.values())
-            one_by_one = [(*self._slice_key, column) for column in watched]
-            earliest = F.min(self.order).over(Window.partitionBy(*self.key, *watched))
-            sightings = (
-                self.hot_rows.groupingSets(one_by_one, *self._slice_key, *watched)
-                .agg(F.min(self.order).alias(self.order))
-                .dropna(how="all", subset=watched)
-                .withColumn(self.order, earliest)
-            )
-            frame = frame.unionByName(sightings, allowMissingColumns=True)
-
-        def first_sighting(column: str) -> Column:
-            same_value = Window.partitionBy(*self._slice_key, column)
-            return F.when(F.col(column).isNotNull(), F.min(self.order).over(same_value))
-
-        firsts = {name: first_sighting(column) for name, column in columns.items()}
-        frame = frame.repartition(*self._slice_key).withColumns(firsts)
-        return replace(self, frame=frame.where("_is_input").drop("_is_input"))
+            frame = frame.unionByName(self._carried_uses(list(columns.values())), allowMissingColumns=True)
+
+        def uses(column: str) -> Column:
+            same_value = Window.partitionBy(*self._slice_key, column).orderBy(self.order)
+            earlier = F.sum(F.coalesce("_carried_uses", F.lit(1))).over(same_value.rangeBetween(_START, -1))
+            return F.when(F.col(column).isNotNull(), or_zero(earlier))
+
+        counts = {name: uses(column) for name, column in columns.items()}
+        frame = frame.repartition(*self._slice_key).withColumns(counts)
+        return replace(self, frame=frame.where("_carried_uses IS NULL").drop("_carried_uses"))
+
+    def _carried_uses(self, columns: list[str]) -> DataFrame:
+        """For each slice and each value in it, an extra row with that value's uses in earlier slices.
+
+        A hot key may have any number of values, too many to broadcast. These rows have no order,
+        so they are shuffled to the head of their slice instead.
+        """
+        one_by_one = [(*self._slice_key, column) for column in columns]
+        earlier_slices = Window.partitionBy(*self.key, *columns).orderBy(SLICE).rangeBetween(_START, -1)
+        return (
+            self.hot_rows.groupingSets(one_by_one, *self._slice_key, *columns)
+            .count()
+            .dropna(how="all", subset=columns)
+            .select(*self._slice_key, *columns, F.sum("count").over(earlier_slices).alias("_carried_uses"))
+            .dropna(subset="_carried_uses")
+        )
 
     @property
     def _slice_key(self) -> tuple[str, ...]:

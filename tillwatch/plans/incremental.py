@@ -98,8 +98,8 @@ def _refresh_dates(
 
 
 def refresh_operational(warehouse: Warehouse) -> None:
-    """Rewrite the touched dates of the operational table."""
-    _refresh_dates(warehouse, warehouse.operational.without_regrouping(), valid_with_bands)
+    """Rewrite the touched dates of the operational table. Its source lies by date too: no shuffle."""
+    _refresh_dates(warehouse, warehouse.operational.regrouping(False), valid_with_bands)
 
 
 def refresh_daily(warehouse: Warehouse) -> None:

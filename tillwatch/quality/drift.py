@@ -1,12 +1,12 @@
 """Changes in the shape of schemaless data.
 
-Documents come in few shapes, so each report first counts rows per shape and then lists the keys.
+Documents come in few shapes, so each report first counts rows per shape and parses only those.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_text import json_type, object_members
+from tillwatch.functions.json_text import blank_values, json_type, object_members
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.models.staging import JSON_KEYS
 from tillwatch.schemas import TEXT, struct_of
@@ -48,21 +48,22 @@ def _change() -> Column:
 def schema_drift(before: DataFrame, after: DataFrame, line: str = "line") -> DataFrame:
     """The fields added, removed, retyped or unchanged between two loads of JSON lines."""
     lines = before.select(line, F.lit("before").alias("load")).union(after.select(line, F.lit("after")))
-    shapes = lines.groupBy("load", _paths(line).alias("paths")).count()
+    shapes = lines.groupBy("load", blank_values(line).alias("shape")).count()
+    parsed = shapes.withColumn("paths", _paths("shape"))
+    # From an inner explode Spark would infer a filter, and parse every line for it before counting.
+    sightings = parsed.select("*", F.posexplode_outer("paths").alias("place", "at")).dropna(subset="place")
     # A path counts once per line, even if a repeated or dotted key gives it two types there.
-    present = shapes.select("load", "count", F.explode(F.array_distinct("paths.path")).alias("path"))
-    typed = shapes.select("load", "count", F.inline("paths"))
+    is_first = F.array_position("paths.path", F.col("at.path")) == F.col("place") + 1
 
     def types_in(load: str) -> Column:
-        seen = F.collect_set(F.when(F.col("load") == load, F.col("type")))
+        seen = F.collect_set(F.when(F.col("load") == load, F.col("at.type")))
         return F.nullif(F.array_join(F.sort_array(seen), ","), F.lit("")).alias(f"types_{load}")
 
     def lines_in(load: str) -> Column:
-        counted = F.when((F.col("load") == load) & F.col("type").isNull(), F.col("count"))
+        counted = F.when((F.col("load") == load) & is_first, F.col("count"))
         return or_zero(F.sum(counted)).alias(f"lines_{load}")
 
-    sightings = present.unionByName(typed, allowMissingColumns=True)
-    paths = sightings.groupBy("path").agg(*map(types_in, _LOADS), *map(lines_in, _LOADS))
+    paths = sightings.groupBy("at.path").agg(*map(types_in, _LOADS), *map(lines_in, _LOADS))
     return paths.select("path", _change(), *paths.columns[1:])
 
 
@@ -78,14 +79,14 @@ def column_drift(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def json_key_inventory(raw: DataFrame) -> DataFrame:
     """Every top-level key and type in the raw table's JSON columns, and whether staging reads it."""
-    members = F.map_entries(object_members("text"))
+    members = F.map_entries(object_members("shape"))
     keys = F.transform(members, lambda member: _typed(member["key"], member["value"]))
     shapes = (
         raw.unpivot("created_at", list(JSON_KEYS), "column_name", "text")
-        .groupBy("column_name", keys.alias("keys"))
+        .groupBy("column_name", blank_values("text").alias("shape"))
         .agg(row_count().alias("rows"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     )
-    listed = shapes.select("*", F.inline(F.array_distinct("keys")).alias("json_key", "json_type"))
+    listed = shapes.select("*", F.inline(F.array_distinct(keys)).alias("json_key", "json_type"))
     inventory = listed.groupBy("column_name", "json_key", "json_type").agg(
         F.sum("rows").alias("row_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
     )

@@ -3,49 +3,50 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.operators.timeline import Timeline
-from tillwatch.scoring.signals import NOVELTIES, log_amount, novelty, with_history
+from tillwatch.scoring.signals import WHEREABOUTS, haste, log_amount, rarity, with_history
 from tillwatch.sources.scratch import ScratchTable
 
 # A user's usual amount starts at everyone's, which weighs as much as this many transactions.
 _PRIOR_WEIGHT = 3
+_LEAST_SPREAD = 0.1
 
+# Busy accounts are always in haste, so it counts for less than the other traits.
+_HASTE_WEIGHT = 0.5
 
-def anomaly_scores(operational: DataFrame) -> ScratchTable:
-    """Each transaction's surprise: the sum of how unlikely each of its traits is, in nats.
 
-    The traits are an amount above the user's usual, the hour of the day, and values that are new
-    to the user. How common each is gets learnt from all the rows.
+def _what_is_usual(operational: DataFrame) -> Row:
+    """The mean ``size`` and ``spread`` of log amounts, and how surprising each of the 24 ``hours`` is."""
+    hours = [F.count_if(F.col("transaction_hour") == hour) for hour in range(24)]
+    return operational.agg(
+        or_zero(F.avg(log_amount())).alias("size"),
+        F.greatest(F.stddev_pop(log_amount()), F.lit(_LEAST_SPREAD)).alias("spread"),
+        F.array(*[-F.log((rows + 1) / (row_count() + 24)) for rows in hours]).alias("hours"),
+    ).first()
+
+
+def anomaly_scores(operational: DataFrame) -> DataFrame:
+    """Each transaction's surprise: the sum of how unlikely each of its traits is, on a log scale.
+
+    The traits are an amount above the user's usual, a quiet hour, whereabouts that are rare for
+    the user, and haste. Whereabouts mostly change together, so they count as one trait.
     """
-    traits = with_history(operational).select(
-        "transaction_id",
-        "is_fraud",
-        "transaction_hour",
-        "prior_transactions",
-        "prior_log_amount",
-        log_amount().alias("size"),
-        *[novelty(attribute).alias(attribute) for attribute in NOVELTIES],
+    usual = _what_is_usual(operational)
+    own_total, own_count = F.col("prior_log_amount"), F.col("prior_transactions")
+    expected = (own_total + _PRIOR_WEIGHT * usual.size) / (own_count + _PRIOR_WEIGHT)
+    excess = F.greatest((log_amount() - expected) / usual.spread, F.lit(0.0))
+    surprise = (
+        excess**2 / 2
+        + F.get(F.lit(usual.hours), "transaction_hour")
+        + sum(map(rarity, WHEREABOUTS)) / len(WHEREABOUTS)
+        + _HASTE_WEIGHT * haste()
     )
-    hours = [F.count_if(F.col("transaction_hour") == hour) for hour in range(24)]
-    with ScratchTable(traits, "traits") as stored:
-        usual = stored.rows.agg(
-            or_zero(F.avg("size")).alias("size"),
-            F.greatest(F.stddev_pop("size"), F.lit(0.1)).alias("spread"),
-            F.array(*[-F.log((rows + 1) / (row_count() + 24)) for rows in hours]).alias("hours"),
-            *[(-F.log((or_zero(F.sum(name)) + 1) / (row_count() + 2))).alias(name) for name in NOVELTIES],
-        ).first()
-        expected = (F.col("prior_log_amount") + _PRIOR_WEIGHT * usual.size) / (
-            F.col("prior_transactions") + _PRIOR_WEIGHT
-        )
-        excess = F.greatest((F.col("size") - expected) / usual.spread, F.lit(0.0))
-        surprise = excess**2 / 2 + F.get(F.lit(usual.hours), "transaction_hour")
-        surprise += sum(F.col(attribute) * usual[attribute] for attribute in NOVELTIES)
-        scores = stored.rows.select("transaction_id", "is_fraud", F.round(surprise, 9).alias("anomaly_score"))
-        return ScratchTable(scores, "anomaly-scores")
+    score = F.round(surprise, 9).alias("anomaly_score")
+    return with_history(operational).select("transaction_id", "is_fraud", score)
 
 
 def flag_most_unusual(scores: ScratchTable, share: Fraction = Fraction(1, 100)) -> DataFrame:

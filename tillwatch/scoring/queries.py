@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.run_times import RUN_TIME
 from tillwatch.scoring import anomalies, evaluation, model, registry
 from tillwatch.scoring.signals import SIGNAL_INPUT, labelled_examples
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import ScratchTable, materialize
 from tillwatch.starting_points import operational_copy, operational_view
 from tillwatch.warehouse import Warehouse
 
@@ -85,4 +85,4 @@ def fraud_model_promotion(
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is, with the most unusual one percent flagged for review."""
     scores = anomalies.anomaly_scores(operational_copy(spark, data_dir, SIGNAL_INPUT))
-    return anomalies.flag_most_unusual(scores)
+    return anomalies.flag_most_unusual(ScratchTable(scores, "anomaly-scores"))

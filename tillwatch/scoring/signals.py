@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.history import IDENTITY, with_user_history
+from tillwatch.features.history import IDENTITY, prior_uses, with_user_history
 from tillwatch.functions import named
 from tillwatch.functions.measures import or_zero, row_count
-from tillwatch.operators.concurrency import run_together
 from tillwatch.operators.merge import rows_with_keys
 from tillwatch.operators.skew import HotKeys
 from tillwatch.schemas import MERCHANT_CATEGORIES, TRANSACTION_TYPES
@@ -21,11 +20,15 @@ from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.tables import PublishedTable
 from tillwatch.warehouse import Warehouse
 
-NOVELTIES = ("country", "device_type", "os", "ip_address")
+# Where a transaction comes from, which a thief seldom shares with the account's owner.
+WHEREABOUTS = ("country", "city", "device_type", "os", "ip_address")
+
+# An attribute that has the same value on every row, so that its totals are the user's own.
+_ANY = "any"
 
 SIGNAL_INPUT = (
     *IDENTITY,
-    *NOVELTIES,
+    *WHEREABOUTS,
     "transaction_date",
     "transaction_hour",
     "transaction_type",
@@ -42,7 +45,21 @@ def log_amount() -> Column:
 def novelty(attribute: str) -> Column:
     """Near 1 if the value is new to a user with a long history; 0 if it is known, or they are new."""
     earlier = F.col("prior_transactions")
-    return F.when(F.col(f"is_new_{attribute}"), earlier / (earlier + 2)).otherwise(0.0)
+    return F.when(F.col(prior_uses(attribute)) == 0, earlier / (earlier + 2)).otherwise(0.0)
+
+
+def rarity(attribute: str) -> Column:
+    """0 for the value that the user always has, and at most 3 for one that they hardly ever have.
+
+    Unlike novelty, it stays high through a whole burst of transactions from one strange place.
+    """
+    share = (F.col(prior_uses(attribute)) + 1) / (F.col("prior_transactions") + 1)
+    return F.least(or_zero(-F.log(share)), F.lit(3.0))
+
+
+def haste() -> Column:
+    """The sooner a transaction follows the user's last, the greater; 0 from an hour on."""
+    return F.greatest(math.log1p(3600) - F.log1p("seconds_since_previous"), F.lit(0.0))
 
 
 def standing_signals() -> dict[str, Column]:
@@ -63,7 +80,8 @@ def standing_signals() -> dict[str, Column]:
         "at_night": hour < 6,
         "hour_cosine": F.cos(hour * math.tau / 24),
         "hour_sine": F.sin(hour * math.tau / 24),
-        **{f"new_{attribute}": novelty(attribute) for attribute in NOVELTIES},
+        **{f"new_{attribute}": novelty(attribute) for attribute in WHEREABOUTS},
+        **{f"rare_{attribute}": rarity(attribute) for attribute in WHEREABOUTS},
         **{f"type_{name}": F.col("transaction_type") == name for name in TRANSACTION_TYPES},
         **{f"category_{name}": F.col("merchant_category") == name for name in MERCHANT_CATEGORIES},
     }
@@ -71,15 +89,14 @@ def standing_signals() -> dict[str, Column]:
 
 
 def all_signals() -> dict[str, Column]:
-    """The standing signals, and how soon within an hour a transaction follows the user's last."""
-    haste = F.greatest(math.log1p(3600) - F.log1p("seconds_since_previous"), F.lit(0.0))
-    return standing_signals() | {"haste": haste}
+    """The standing signals, and the one that needs the user's very last transaction."""
+    return standing_signals() | {"haste": haste()}
 
 
 def with_history(operational: DataFrame) -> DataFrame:
     """Add what the signals need to know of each user's strictly earlier transactions."""
     totals = {"prior_transactions": F.lit(1), "prior_log_amount": log_amount()}
-    return with_user_history(operational, NOVELTIES, **totals)
+    return with_user_history(operational, WHEREABOUTS, **totals)
 
 
 def labelled_examples(operational: DataFrame) -> DataFrame:
@@ -95,38 +112,32 @@ class UserSnapshot:
     warehouse: Warehouse
 
     @property
-    def _totals(self) -> PublishedTable:
-        return self.warehouse.published("user_snapshot/totals")
-
-    @property
-    def _known_values(self) -> PublishedTable:
-        return self.warehouse.published("user_snapshot/known_values")
+    def _table(self) -> PublishedTable:
+        return self.warehouse.published("user_snapshot")
 
     def take(self, operational: DataFrame) -> None:
-        totals = operational.groupBy("user_id").agg(
-            row_count().alias("prior_transactions"), F.sum(log_amount()).alias("prior_log_amount")
-        )
-        known = _attribute_values(operational, "user_id").distinct()
-        run_together(
-            self.warehouse.spark,
-            [lambda: self._totals.replace(totals), lambda: self._known_values.replace(known)],
-        )
+        """Store each user's totals for every value that they have used."""
+        totals = _attribute_values(operational, "amount").groupBy("user_id", "attribute", "value")
+        self._table.replace(totals.agg(row_count().alias("uses"), F.sum(log_amount()).alias("log_amount")))
 
     def add_signals(self, events: ScratchTable) -> DataFrame:
         """Add the standing signals to cleaned rows with distinct source ids."""
+        known = rows_with_keys(self._table.read(), events.rows, "user_id")
         busy = HotKeys.find(events.rows, "user_id", events.size)
-        totals = rows_with_keys(self._totals.read(), events.rows, "user_id")
-        known = rows_with_keys(self._known_values.read(), events.rows, "user_id")
-        values = _attribute_values(events.rows, "source_id", "user_id")
-        is_new = {f"is_new_{name}": F.count_if(F.col("attribute") == name) == 0 for name in NOVELTIES}
-        familiar = busy.join(values, known, spread_by="source_id").groupBy("source_id").agg(*named(is_new))
-        history = busy.join(events.rows, totals, spread_by="source_id", how="left")
-        history = history.join(familiar, "source_id", "left")
-        filled = {name: or_zero(name) for name in ("prior_transactions", "prior_log_amount")}
-        for name in NOVELTIES:
-            filled[f"is_new_{name}"] = F.col(name).isNotNull() & F.coalesce(f"is_new_{name}", F.lit(True))
-        return history.withColumns(filled).withColumns(standing_signals())
-
-
-def _attribute_values(rows: DataFrame, *ids: str) -> DataFrame:
-    return rows.unpivot(list(ids), list(NOVELTIES), "attribute", "value").dropna(subset="value")
+        values = busy.join(_attribute_values(events.rows, "source_id"), known, "source_id", how="left")
+
+        def of(attribute: str, value: Column) -> Column:
+            return F.max(F.when(F.col("attribute") == attribute, value))
+
+        history = {
+            "prior_transactions": or_zero(of(_ANY, F.col("uses"))),
+            "prior_log_amount": or_zero(of(_ANY, F.col("log_amount"))),
+            **{prior_uses(name): of(name, or_zero("uses")) for name in WHEREABOUTS},
+        }
+        histories = values.groupBy("source_id").agg(*named(history))
+        return events.rows.join(histories, "source_id").withColumns(standing_signals())
+
+
+def _attribute_values(rows: DataFrame, also: str) -> DataFrame:
+    attributes = [*WHEREABOUTS, F.lit("").alias(_ANY)]
+    return rows.unpivot(["user_id", also], attributes, "attribute", "value").dropna(subset="value")

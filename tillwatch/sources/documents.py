@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_text import is_object, parse_object
+from tillwatch.functions.json_text import STRICT_JSON, is_object
 from tillwatch.functions.measures import row_count
 from tillwatch.functions.times import parse_iso_time
 from tillwatch.schemas import DOCUMENT, STORED_DOCUMENT, TEXT, struct_of
@@ -63,7 +63,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     A line that is not one JSON object is kept in ``corrupt_line``. In any other line, a value of
     the wrong type or an unreadable time makes only that field null.
     """
-    document = parse_object("line", struct_of(DOCUMENT, timestamp=TEXT))
+    document = F.from_json("line", struct_of(DOCUMENT, timestamp=TEXT), STRICT_JSON)
     fields = {name: F.col("_document")[name] for name in DOCUMENT.names}
     fields["timestamp"] = parse_iso_time(fields["timestamp"])
     fields["corrupt_line"] = F.when(F.col("_document").isNull(), F.col("line"))

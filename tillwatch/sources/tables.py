@@ -8,6 +8,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,16 @@ from tillwatch.sources.layout import WHOLE_TABLE, Layout, read_folders
 from tillwatch.sources.scratch import ScratchTable
 
 
+class _LaidOut:
+    layout: Layout
+
+    def regrouping(self, regroups: bool) -> Self:
+        """The same table, for a write whose rows do, or don't, need to be shuffled by partition."""
+        return dataclasses.replace(self, layout=dataclasses.replace(self.layout, regroups=regroups))
+
+
 @dataclass(frozen=True)
-class AppendTable:
+class AppendTable(_LaidOut):
     """An ordinary Parquet folder that only grows, with one row per ``key``."""
 
     spark: SparkSession
@@ -64,7 +73,7 @@ class AppendTable:
 
 
 @dataclass(frozen=True)
-class PublishedTable:
+class PublishedTable(_LaidOut):
     """A table whose content is replaced, in full or by partition, in one atomic step.
 
     Plain Parquet has no atomic overwrite: a job that stops halfway loses rows. So new rows go to
@@ -89,10 +98,6 @@ class PublishedTable:
     def exists(self) -> bool:
         return self._has_version(1)
 
-    def without_regrouping(self) -> "PublishedTable":
-        """The same table, for writing rows that were read from one with the same partitions."""
-        return dataclasses.replace(self, layout=dataclasses.replace(self.layout, regroups=False))
-
     def notes(self, version: int | None = None) -> dict:
         """What the writer recorded with a version, such as how far it had read its source."""
         return self._listing(version)["notes"] if self.exists() else {}

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import to_instant, utc_now
@@ -56,9 +57,11 @@ def drop_redeliveries(documents: DataFrame, delay: str = "2 hours") -> DataFrame
             codes = batch["_id"].dictionary_encode(null_encoding="encode").indices
             yield batch.take(np.unique(codes, return_index=True)[1])
 
+    # A watermark starts at 1970, and would count a document with an unset clock as late.
+    stored, earliest = to_instant("stored_at"), F.timestamp_seconds(F.lit(1))
     return (
         documents.mapInArrow(thin_out, documents.schema)
-        .withColumn("_stored", to_instant("stored_at"))
+        .withColumn("_stored", F.when(stored < earliest, earliest).otherwise(stored))
         .withWatermark("_stored", delay)
         .dropDuplicates(["_id", "_stored"])
         .drop("_stored")

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch import schemas
-from tillwatch.models.staging import publish_staged_view
+from tillwatch.models.operational import rejected_transactions
+from tillwatch.models.staging import latest_versions, publish_staged_view
 from tillwatch.schemas import TEXT, TIME, struct_of
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import scratch_folder
@@ -116,7 +117,7 @@ class Warehouse:
         return self.operational, self.daily, self.profiles, self.fraud_mart, self.summary_mart
 
     def create_views(self, run_time: datetime) -> None:
-        """Let SQL in this session query raw, the staging layer, the stored layers and the check log.
+        """Let SQL in this session query raw, staging and its rejects, the stored layers and the check log.
 
         Raw also goes by ``transactions``, the name that dashboards use for it.
         """
@@ -124,6 +125,7 @@ class Warehouse:
         raw.createOrReplaceTempView("transactions_raw")
         raw.createOrReplaceTempView("transactions")
         publish_staged_view(raw, run_time)
+        rejected_transactions(latest_versions(raw, run_time)).createOrReplaceTempView("rejected_transactions")
         self.check_history.read().createOrReplaceTempView("check_results")
         for table in self.layers:
             if table.exists():
