@@ -1,14 +1,11 @@
 """The commands, run one after another as an operator would."""
 
-from dataclasses import asdict
-
 import pytest
 
-from tests.builders import RUN, document, document_frame, frame, raw_frame, raw_row
+from tests.builders import RUN, document, document_frame, raw_frame, raw_row
 from tests.comparison import assert_same_rows
-from tillwatch import schemas
 from tillwatch.cli import main
-from tillwatch.quality.rules import Rule
+from tillwatch.quality.rules import Rule, rule_table
 from tillwatch.sources.database import Database
 
 
@@ -49,7 +46,7 @@ def test_bad_data_gives_exit_status_1(spark, warehouse, run, tmp_path):
     run("load", "--source", source, "--format", "json", "--strict", status=1)
     run("stream", "ingest", "--source", source, "--format", "json", "--checkpoint", progress)
     rule = Rule(1, "staged_transactions", "currency", "not_null", severity="warn")
-    frame(spark, [asdict(rule)], schemas.CHECK_RULE).write.parquet(rules)
+    rule_table(spark, [rule]).write.parquet(rules)
     run("build", "--rules", rules, "--strict", status=1)
     assert warehouse.violations(1).read().count() == 1
 

@@ -102,6 +102,14 @@ def test_matching_a_batch_by_key(spark, monkeypatch, broadcast_limit):
     assert merge.rows_with_keys(stored, batch.limit(0), "key").isEmpty()
 
 
+def test_a_batch_too_large_to_broadcast_still_finds_hot_keys(spark, monkeypatch, tiny_slices):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", 0)
+    events, wanted = skewed_events(), ["k1", None, None, "absent"]
+    batch = frame(spark, [(key,) for key in wanted], "key string")
+    found = merge.rows_with_keys(frame(spark, events, EVENT), batch, "key", may_be_hot=True)
+    assert_same_rows(found, [event for event in events if event[1] in wanted])
+
+
 def test_a_merge_adds_new_columns_and_keeps_retired_ones(spark):
     target = frame(spark, [("kept", 1, 10), (None, 2, 20)], "key string, n int, retired int")
     updates = frame(spark, [(None, 3, "x"), ("new", 4, "y")], "key string, n int, added string")

@@ -70,7 +70,8 @@ def circular_transfers(transfers: DataFrame, within: timedelta = timedelta(hours
     with ScratchTable(spanned.groupBy(*_PAIR).agg(*extent), "pairs") as pairs:
         routes = materialize(_feasible_routes(_triangles(pairs), window), "routes")
     used_pairs = routes.select("span", F.inline(F.array(*_LEGS)))
-    candidates = materialize(spanned.join(used_pairs, _PAIR, "left_semi").distinct(), "transfers")
+    # No step builds on the partitioning of a join by pair, so Spark is free to split a busy pair.
+    candidates = materialize(spanned.distinct().join(used_pairs, _PAIR, "left_semi"), "transfers")
 
     began, passed, ended = [F.col(f"{leg}_micros") for leg in _LEGS]
     first, third = F.col("first"), F.col("third")

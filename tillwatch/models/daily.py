@@ -12,8 +12,8 @@ from tillwatch.functions.measures import (
     money_sum,
     row_count,
 )
-from tillwatch.operators.merge import join_null_safe
 from tillwatch.operators.quantiles import quantile, with_value_ranks
+from tillwatch.operators.skew import shuffle_partitions
 
 DAILY_KEY = ("transaction_date", "currency", "transaction_type", "merchant_category", "country")
 
@@ -89,10 +89,14 @@ def readable_key() -> Column:
 def daily_aggregates(operational: DataFrame) -> DataFrame:
     """One row per date and segment; ``fraud_rate`` is a fraction.
 
-    The three parts are aggregated apart and joined once they are small. In a single aggregate,
-    every distinct user would carry the buffers of all other measures through the shuffle.
+    The three parts are aggregated apart and put together once they are small. In a single
+    aggregate, every distinct user would carry the buffers of all other measures through the shuffle.
+    The result comes grouped by date, so many tasks can write its many small folders at once.
     """
-    daily = daily_totals(operational)
+    parts = daily_totals(operational)
     for part in (daily_distinct_counts(operational), daily_medians(operational)):
-        daily = join_null_safe(daily, part, DAILY_KEY, "inner")
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    by_date = parts.repartition(shuffle_partitions(operational.sparkSession), "transaction_date")
+    measures = {column: F.max(column) for column in parts.columns if column not in DAILY_KEY}
+    daily = by_date.groupBy(*DAILY_KEY).agg(*named(measures))
     return daily.withColumn("unique_key", readable_key()).select(*DAILY_COLUMNS)

@@ -1,7 +1,6 @@
 """The two marts that analysts read, both made from the daily and profile tables."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,14 +104,9 @@ def summary_by(daily: DataFrame, dimensions: Sequence[str], weighted: bool = Fal
     Averages are means of the daily rows' averages, where a quiet segment counts as much as a
     busy one. With ``weighted``, every transaction counts the same instead.
     """
-    measures = named(_summary_measures(weighted))
-    breakdowns = [
-        daily.groupBy(
-            F.lit(f"by_{dimension}").alias("summary_type"), F.col(dimension).alias("period")
-        ).agg(*measures)
-        for dimension in dimensions
-    ]
-    return reduce(DataFrame.unionByName, breakdowns)
+    breakdowns = named({f"by_{dimension}": F.col(dimension) for dimension in dimensions})
+    listed = daily.unpivot(daily.columns, breakdowns, "summary_type", "period")
+    return listed.groupBy("summary_type", "period").agg(*named(_summary_measures(weighted)))
 
 
 def summary_overall(daily: DataFrame, profiles: DataFrame, weighted: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import window_by
 from tillwatch.functions.measures import or_zero
+from tillwatch.operators.skew import HotKeys
 
 # A key list is broadcast only up to this size, counting the hash table's overhead for each key.
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -40,20 +41,31 @@ def key_bytes(key: str) -> Column:
     return or_zero(F.octet_length(F.col(key).cast("string"))) + _OVERHEAD_BYTES_PER_KEY
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= MAX_BROADCAST_BYTES
+
+
 def key_list(keys: DataFrame, measured_bytes: int) -> DataFrame:
     """Keys ready for a semi or anti join: broadcast if they measured small enough, else distinct."""
-    return F.broadcast(keys) if measured_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
+    return F.broadcast(keys) if fits_broadcast(measured_bytes) else keys.distinct()
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str, may_be_hot: bool = False) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in a much smaller batch.
 
     The batch's key range goes into the scan, which skips most files when keys rise over time.
-    If the keys can be broadcast, the table isn't shuffled at all.
+    If the keys can be broadcast, the table isn't shuffled at all. Otherwise, where a key
+    ``may_be_hot``, at least the rows of the few hot keys stay where they are.
     """
     low, high, size = batch.agg(F.min(key), F.max(key), or_zero(F.sum(key_bytes(key)))).first()
     in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
-    return join_null_safe(in_range, key_list(batch.select(key), size), [key], "left_semi")
+    keys = key_list(batch.select(key), size)
+    hot = may_be_hot and not fits_broadcast(size) and HotKeys.find(in_range, key)
+    if not hot:
+        return join_null_safe(in_range, keys, [key], "left_semi")
+    hot_keys = F.broadcast(keys.where(hot.is_hot))
+    in_place = join_null_safe(in_range.where(hot.is_hot), hot_keys, [key], "left_semi")
+    return join_null_safe(in_range.where(~hot.is_hot), keys, [key], "left_semi").union(in_place)
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, *order: Column) -> DataFrame:

@@ -24,7 +24,7 @@ _UNDIVIDED_SLICES = 5
 LANE = "_lane"
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -34,7 +34,7 @@ def _min_slice_rows(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, size: int) -> int:
     """A partition count for ``size`` rows where Spark can't adapt it: caches and stream state."""
-    return min(size // _min_slice_rows(spark) + 1, _shuffle_partitions(spark))
+    return min(size // _min_slice_rows(spark) + 1, shuffle_partitions(spark))
 
 
 def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
@@ -46,7 +46,7 @@ def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
     """
     spark = rows.sparkSession
     size = rows.count() if size is None else size
-    slices = max(_SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(spark), _FEWEST_SLICES)
+    slices = max(_SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark), _FEWEST_SLICES)
     slice_rows = max(size / slices, _min_slice_rows(spark), SAMPLES_PER_SLICE)
     if size <= _UNDIVIDED_SLICES * slice_rows:
         return None

@@ -26,9 +26,15 @@ from tillwatch.models.operational import stamp_load, valid_with_bands
 from tillwatch.models.profiles import PROFILE_INPUT, user_profiles
 from tillwatch.models.staging import latest_versions
 from tillwatch.operators.concurrency import run_together
-from tillwatch.operators.merge import join_null_safe, key_bytes, key_list, rows_with_keys
+from tillwatch.operators.merge import fits_broadcast, join_null_safe, key_bytes, key_list, rows_with_keys
 from tillwatch.plans.build import replace_marts
-from tillwatch.plans.changes import VERSION_CHANGE, changed_users, dates_among, version_changes
+from tillwatch.plans.changes import (
+    VERSION_CHANGE,
+    changed_dates,
+    changed_users,
+    histories_of,
+    version_changes,
+)
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.tables import PublishedTable
 from tillwatch.warehouse import Warehouse
@@ -44,27 +50,33 @@ def _read_changes(warehouse: Warehouse, *folders: str) -> DataFrame:
 
 
 def _merge_candidates(candidates: DataFrame, warehouse: Warehouse, notes: dict[str, str]) -> None:
-    table, key = warehouse.latest, "transaction_id"
-    replaces = F.col("old_partition").isNotNull()
-    folder, extent = f"latest_changes/{uuid4().hex}", Observation()
-    planned = version_changes(rows_with_keys(table.read(), candidates, key), candidates).observe(
-        extent,
-        dates_among("old_partition", "new_partition").alias("partitions"),
-        dates_among("old_date", "new_date").alias("touched_dates"),
-        or_zero(F.sum(F.when(replaces, key_bytes(key)))).alias("replaced_bytes"),
-    )
-    planned.write.parquet(warehouse.path(folder))
-    partitions, touched_dates = extent.get["partitions"], extent.get["touched_dates"]
-    log.info("the batch changes %d dates of the latest-version table", len(partitions))
-    if not partitions:
+    """Store the change set, and rewrite the dates in it.
+
+    Only the few ids that both sides hold have a loser to remove. If their list can be broadcast,
+    the stored rows pass from the old files to the new ones without a shuffle.
+    """
+    table, key, is_contested = warehouse.latest, "transaction_id", F.col("old_partition").isNotNull()
+    folder, observation = f"latest_changes/{uuid4().hex}", Observation()
+    version_changes(rows_with_keys(table.read(), candidates, key), candidates).observe(
+        observation,
+        changed_dates("old_partition", "new_partition").alias("partitions"),
+        changed_dates("old_date", "new_date").alias("touched_dates"),
+        or_zero(F.sum(F.when(is_contested, key_bytes(key)))).alias("contested_bytes"),
+    ).write.parquet(warehouse.path(folder))
+    extent = observation.get
+    log.info("the batch changes %d dates of the latest-version table", len(extent["partitions"]))
+    if not extent["partitions"]:
         return
 
-    changes = _read_changes(warehouse, folder)
-    replaced = key_list(changes.where(replaces).select(key), extent.get["replaced_bytes"])
-    kept = join_null_safe(table.read(partitions), replaced, [key], "left_anti")
-    winners = join_null_safe(candidates, changes.select(key), [key], "left_semi")
-    merged = kept.unionByName(winners)
-    table.replace_partitions(merged, partitions, changes=folder, touched_dates=touched_dates, **notes)
+    def without(rows: DataFrame, loses: str) -> DataFrame:
+        losers = _read_changes(warehouse, folder).where(is_contested).where(loses).select(key)
+        return join_null_safe(rows, key_list(losers, extent["contested_bytes"]), [key], "left_anti")
+
+    kept, winners = without(table.read(extent["partitions"]), "is_newer"), without(candidates, "NOT is_newer")
+    if fits_broadcast(extent["contested_bytes"]):
+        table, winners = table.regrouping(False), winners.hint("rebalance", "transaction_date")
+    notes = notes | {"changes": folder, "touched_dates": extent["touched_dates"]}
+    table.replace_partitions(kept.unionByName(winners), extent["partitions"], **notes)
 
 
 def upsert_latest(batch: DataFrame, warehouse: Warehouse, run_time: datetime, **notes: str) -> None:
@@ -122,7 +134,7 @@ def refresh_profiles(warehouse: Warehouse) -> None:
     changed = changed_users(_read_changes(warehouse, *folders))
     with (
         ScratchTable(changed, "users", buckets=table.layout.partition_names()) as users,
-        ScratchTable(rows_with_keys(operational, users.rows, "user_id"), "histories") as histories,
+        ScratchTable(histories_of(users.rows, operational), "histories") as histories,
     ):
         buckets = users.measured["buckets"]
         kept = table.read(buckets).join(users.rows, "user_id", "left_anti")

@@ -16,9 +16,8 @@ from tillwatch.functions.measures import money_sum, row_count
 from tillwatch.functions.times import moment
 from tillwatch.models.operational import operational_transactions, stamp_load
 from tillwatch.models.staging import is_valid, latest_versions
-from tillwatch.operators.merge import rows_with_keys
 from tillwatch.plans import build, incremental, staleness
-from tillwatch.plans.changes import operational_changes, version_changes
+from tillwatch.plans.changes import histories_of, operational_changes, version_changes
 from tillwatch.quality.rules import read_rules
 from tillwatch.run_times import LOAD_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from tillwatch.sources.inputs import Inputs, split_at
@@ -140,6 +139,6 @@ def merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = latest_versions(raw, RUN_TIME).where(is_valid())
     current = materialize(valid.select("user_id", "amount", "session_id", "created_at"), "operational")
     news = current.where(F.col("created_at") >= moment(PREVIOUS_RUN_TIME))
-    by_user = rows_with_keys(current, news, "user_id").groupBy("user_id")
+    by_user = histories_of(news, current).groupBy("user_id")
     table.merge(by_user.agg(*totals, F.count_distinct("session_id").alias("sessions_used")), ["user_id"])
     return table.read()

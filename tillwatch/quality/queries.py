@@ -106,7 +106,7 @@ def json_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass rate of the data checks per run and relation, against the 95% target."""
     inputs = Inputs(spark, data_dir)
-    return history.quality_history(inputs.check_results, inputs.check_rules)
+    return history.quality_history(inputs.check_results, rules.read_rules(inputs.check_rules))
 
 
 def check_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ class UserSnapshot:
 
     def add_signals(self, events: ScratchTable) -> DataFrame:
         """Add the standing signals to cleaned rows with distinct source ids."""
-        known = rows_with_keys(self._table.read(), events.rows, "user_id")
+        known = rows_with_keys(self._table.read(), events.rows, "user_id", may_be_hot=True)
         busy = HotKeys.find(events.rows, "user_id", events.size)
         values = busy.join(_attribute_values(events.rows, "source_id"), known, "source_id", how="left")
 

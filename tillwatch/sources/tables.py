@@ -58,18 +58,19 @@ class AppendTable(_LaidOut):
         """Add rows whose keys are known to be new and distinct, and return their number."""
         return self.layout.write(rows.to(self.schema), self.path)
 
+    def unseen(self, rows: DataFrame, *order: Column) -> DataFrame:
+        """One row for each key that the table lacks: the first in ``order``, or any if they are copies."""
+        if self.exists():
+            return unseen_rows(rows, self.read(), self.key, *order)
+        return first_per_key(rows, [self.key], *order)
+
     def append_new(self, rows: DataFrame, *order: Column, distinct: bool = False) -> int:
-        """Add one row for each key that the table lacks, and return their number.
+        """Add the :meth:`unseen` rows, and return their number.
 
-        The first write wins, so a repeated or half-finished call can simply be run again. Of rows
-        that share a key, the first in ``order`` is taken; without one, they count as copies.
+        The first write wins, so a repeated or half-finished call can simply be run again.
         ``distinct`` promises that no key repeats, which spares a new table the shuffle.
         """
-        if self.exists():
-            rows = unseen_rows(rows, self.read(), self.key, *order)
-        elif not distinct:
-            rows = first_per_key(rows, [self.key], *order)
-        return self.append(rows)
+        return self.append(rows if distinct and not self.exists() else self.unseen(rows, *order))
 
 
 @dataclass(frozen=True)

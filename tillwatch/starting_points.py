@@ -27,6 +27,8 @@ def operational_copy(spark: SparkSession, data_dir: str, columns: Sequence[str])
 
 def warehouse_with_raw(inputs: Inputs) -> Warehouse:
     """A scratch warehouse whose raw table starts as a copy of the data folder's."""
-    warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.raw.append(inputs.raw)
+    warehouse, raw = Warehouse.scratch(inputs.spark), inputs.raw
+    # A landing table lies in load order, so it is shuffled only if it would leave cores idle.
+    has_few_splits = raw.rdd.getNumPartitions() < inputs.spark.sparkContext.defaultParallelism
+    warehouse.raw.regrouping(has_few_splits).append(raw)
     return warehouse

@@ -88,11 +88,12 @@ def watch_users(
     documents: DataFrame, run: StreamRun, warehouse: Warehouse, watched: DataFrame
 ) -> StreamingQuery:
     """Append one alert for each document of a user on the stored watch list ``watched``."""
+    table = user_alerts(warehouse)
 
     def alert(batch: DataFrame) -> None:
-        with ScratchTable(batch, "batch") as stored:
-            busy = HotKeys.find(stored.rows, "user_id", stored.size)
-            user_alerts(warehouse).append_new(busy.join(stored.rows, watched, spread_by="source_id"))
+        with ScratchTable(table.unseen(batch), "batch") as fresh:
+            busy = HotKeys.find(fresh.rows, "user_id", fresh.size)
+            table.append(busy.join(fresh.rows, watched, spread_by="source_id"))
 
     events = documents.select(
         F.col("_id").alias("source_id"), F.trim("user_id").alias("user_id"), "timestamp", "amount"

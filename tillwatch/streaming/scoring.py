@@ -31,12 +31,14 @@ def score_documents(
     The model must have been trained on the standing signals, and the warehouse must hold a
     :class:`UserSnapshot`. Documents are cleaned just as the training rows were.
     """
-    model, snapshot = PipelineModel.load(model_path), UserSnapshot(warehouse)
+    model, snapshot, scores = PipelineModel.load(model_path), UserSnapshot(warehouse), live_scores(warehouse)
 
     def score_batch(batch: DataFrame) -> None:
         now = utc_now()
-        fresh = unseen_rows(to_raw(batch, now), known_raw, "source_id")
-        with ScratchTable(clean_fields(identify_versions(fresh, now)), "batch") as events:
-            live_scores(warehouse).append_new(score(model, snapshot.add_signals(events)), distinct=True)
+        known = known_raw.select("source_id").union(scores.read().select("source_id"))
+        with ScratchTable(to_raw(batch, now), "batch") as delivered:
+            fresh = unseen_rows(delivered.rows, known, "source_id")
+            with ScratchTable(clean_fields(identify_versions(fresh, now)), "events") as events:
+                scores.append(score(model, snapshot.add_signals(events)))
 
     return run.each_batch(documents, score_batch)

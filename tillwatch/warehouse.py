@@ -80,26 +80,32 @@ class Warehouse:
 
     @property
     def operational(self) -> PublishedTable:
+        """The valid, current transactions."""
         return self.published("operational_transactions", FOR_LOOKUPS)
 
     @property
     def rejected(self) -> PublishedTable:
+        """The newest versions that are not valid, with the reasons."""
         return self.published("rejected_transactions")
 
     @property
     def daily(self) -> PublishedTable:
-        return self.published("daily_aggregates", BY_TRANSACTION_DATE)
+        """One row per date and segment. Its model delivers the rows grouped by date."""
+        return self.published("daily_aggregates", BY_TRANSACTION_DATE).regrouping(False)
 
     @property
     def profiles(self) -> PublishedTable:
+        """One row per user."""
         return self.published("user_profiles", BY_USER)
 
     @property
     def fraud_mart(self) -> PublishedTable:
+        """Segments that had fraud, and high-risk users."""
         return self.published("fraud_analysis")
 
     @property
     def summary_mart(self) -> PublishedTable:
+        """Totals overall, per currency and per country."""
         return self.published("transaction_summary")
 
     @property
