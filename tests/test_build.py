@@ -9,7 +9,8 @@ from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.failures import crash_before_publishing
 from tillwatch.plain_sql import statement
 from tillwatch.plans import queries
-from tillwatch.plans.build import QualityGateError, build_warehouse
+from tillwatch.plans.build import build_warehouse
+from tillwatch.plans.gate import QualityGateError
 from tillwatch.quality.default_rules import default_rules
 from tillwatch.quality.rules import Rule
 from tillwatch.sources.inputs import Inputs
@@ -25,9 +26,8 @@ def test_a_stopped_build_is_completed_by_running_it_again(spark, awkward_data, w
     assert warehouse.check_history.read().count() == len(outcomes) == 56
     sizes = {outcome.relation: outcome.relation_rows for outcome in outcomes}
     for table in warehouse.layers:
-        name = table.path.rpartition("/")[2]
-        assert_matches_sql(table.read(), statement(name), awkward_data)
-        assert sizes[name] == table.read().count()
+        assert_matches_sql(table.read(), statement(table.name), awkward_data)
+        assert sizes[table.name] == table.read().count()
 
 
 def test_a_failed_check_stops_later_layers_and_keeps_the_evidence(spark, warehouse):

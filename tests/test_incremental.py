@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
@@ -20,8 +21,12 @@ from tests.comparison import assert_same_rows
 from tests.failures import crash_before_publishing
 from tillwatch.models.daily import daily_aggregates
 from tillwatch.models.profiles import user_profiles
+from tillwatch.operators import merge
 from tillwatch.plans import incremental
+from tillwatch.plans.gate import QualityGateError
+from tillwatch.plans.latest import upsert_latest
 from tillwatch.plans.staleness import stale_daily_dates
+from tillwatch.quality.rules import Rule
 from tillwatch.warehouse import Warehouse
 
 LATER = RUN + timedelta(days=1)
@@ -51,7 +56,7 @@ def test_any_batching_gives_the_same_latest_versions(spark, versions):
         batches[batch].append(raw_row(source_id, transaction_id=transaction_id, timestamp=after(days=day)))
         newest[key] = max(newest.get(key, ()), (after(days=day), source_id))
     for batch in batches:
-        incremental.upsert_latest(raw_frame(spark, *batch), warehouse, RUN)
+        upsert_latest(raw_frame(spark, *batch), warehouse, RUN)
     assert by_key(warehouse.latest.read(), "transaction_id", "transaction_timestamp", "source_id") == newest
 
 
@@ -63,7 +68,7 @@ def test_refreshes_catch_up_after_stops_and_touch_nothing_else(spark, warehouse)
     }
 
     def merge_and_refresh(batch, run_time):
-        incremental.upsert_latest(raw_frame(spark, *batch), warehouse, run_time)
+        upsert_latest(raw_frame(spark, *batch), warehouse, run_time)
         for refresh in refreshes.values():
             refresh(warehouse)
 
@@ -112,3 +117,25 @@ def test_a_correction_reaches_the_marts_though_its_run_stopped_after_loading(spa
     incremental.refresh_warehouse(warehouse, LATER + timedelta(days=7))
     assert warehouse.fraud_mart.read().isEmpty()
     assert set(by_key(warehouse.summary_mart.read(), "summary_type", "total_transactions").values()) == {1}
+
+
+def test_a_failed_check_holds_a_refresh_back_until_a_backfill_corrects_the_row(spark, warehouse):
+    rules = [Rule(1, "staged_transactions", "amount", "range", max_value=50.0)]
+    incremental.refresh_warehouse(warehouse, NOON, rules)
+    warehouse.raw.append(raw_frame(spark, raw_row("fine"), raw_row("typo", amount=900)))
+    with pytest.raises(QualityGateError):
+        incremental.refresh_warehouse(warehouse, RUN, rules)
+    assert warehouse.operational.read().isEmpty()
+
+    loaded_long_ago = raw_row("with fix", transaction_id="T-typo", amount=9, created_at=after(days=-400))
+    warehouse.raw.append(raw_frame(spark, loaded_long_ago))
+    incremental.refresh_warehouse(warehouse, LATER, rules)
+    assert by_key(warehouse.daily.read(), "transaction_date", "total_amount") == {NOON.date(): 19}
+
+
+def test_versions_are_merged_alike_when_their_ids_are_too_many_to_broadcast(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", 0)
+    for batch in (FIRST_BATCH, SECOND_BATCH):
+        upsert_latest(raw_frame(spark, *batch), warehouse, RUN)
+    kept = by_key(warehouse.latest.read(), "transaction_id", "source_id")
+    assert kept == {"T-stays": "stays", "T-moves": "moved", "T-voided": "void", "T-remains": "remains"}

@@ -16,11 +16,12 @@ from tillwatch.ingest import load as loading
 from tillwatch.ingest import submissions
 from tillwatch.ingest.archive import Archive
 from tillwatch.models.marts import FRAUD_THRESHOLD
-from tillwatch.plans.build import QualityGateError, build_warehouse
+from tillwatch.plans.build import build_warehouse
+from tillwatch.plans.gate import QualityGateError
 from tillwatch.plans.incremental import refresh_warehouse
 from tillwatch.plans.staleness import stale_daily_dates
 from tillwatch.quality.default_rules import default_rules
-from tillwatch.quality.rules import read_rules
+from tillwatch.quality.rules import Rule, read_rules
 from tillwatch.reports.dashboard import TimeRange, refresh_dashboard
 from tillwatch.scoring import registry
 from tillwatch.scoring.signals import UserSnapshot, labelled_examples
@@ -79,6 +80,11 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
     return Database(spark, args.url, login)
 
 
+def _rules(spark: SparkSession, args: Arguments) -> list[Rule]:
+    rules = read_rules(spark.read.parquet(args.rules)) if args.rules else default_rules()
+    return [replace(rule, severity="error") for rule in rules] if args.strict else rules
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append new documents to the raw table."""
     options = dict(option.split("=", 1) for option in args.option)
@@ -113,17 +119,16 @@ def generate(spark: SparkSession, args: Arguments) -> None:
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Rebuild and check every layer from the raw table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    rules = read_rules(spark.read.parquet(args.rules)) if args.rules else default_rules()
-    if args.strict:
-        rules = [replace(rule, severity="error") for rule in rules]
-    report = build_warehouse(warehouse.raw.read(), warehouse, args.run_time, rules, args.fraud_threshold)
-    report.by_relation().show(truncate=False)
+    warehouse, rules = Warehouse(spark, args.warehouse), _rules(spark, args)
+    built = build_warehouse(warehouse.raw.read(), warehouse, args.run_time, rules, args.fraud_threshold)
+    built.by_relation().show(truncate=False)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Update every layer with what has been loaded since the last refresh."""
-    refresh_warehouse(Warehouse(spark, args.warehouse), args.run_time, args.fraud_threshold)
+    """Update and check every layer with what has been loaded since the last refresh."""
+    warehouse, rules = Warehouse(spark, args.warehouse), _rules(spark, args)
+    refreshed = refresh_warehouse(warehouse, args.run_time, rules, args.fraud_threshold)
+    refreshed.by_relation().show(truncate=False)
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
@@ -206,7 +211,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     submit: "--warehouse --source --fill-seed",
     generate: "--warehouse --count --seed --run-time",
     build: "--warehouse --rules --strict --fraud-threshold --run-time",
-    refresh: "--warehouse --fraud-threshold --run-time",
+    refresh: "--warehouse --rules --strict --fraud-threshold --run-time",
     audit: "--warehouse --output",
     obsolete: "--warehouse",
     dashboard: "--warehouse --since --run-time",

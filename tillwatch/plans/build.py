@@ -1,12 +1,9 @@
 """The full build: every layer rebuilt from raw and checked before the next is begun."""
 
-import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillwatch.models import marts
 from tillwatch.models.daily import daily_aggregates
@@ -14,28 +11,15 @@ from tillwatch.models.operational import operational_transactions
 from tillwatch.models.profiles import user_profiles
 from tillwatch.models.staging import publish_staged_view
 from tillwatch.operators.concurrency import run_together
+from tillwatch.plans.gate import Layer, conclude, publish_checked, stored_layer
 from tillwatch.plans.report import RAW, STAGED, BuildReport
-from tillwatch.quality.history import record_results
 from tillwatch.quality.rules import Rule
-from tillwatch.sources.scratch import ScratchTable
 from tillwatch.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
-
-class QualityGateError(RuntimeError):
-    """A check failed, so the layers after it were not rebuilt."""
-
-    def __init__(self, report: BuildReport):
-        failed = [rule.rule_id for rule in report.failed_rules()]
-        super().__init__(f"the build stopped at layer {report.stopped_at}: rules {failed} failed")
-        self.report = report
-
-
-def replace_marts(
-    warehouse: Warehouse, daily: DataFrame, profiles: DataFrame, fraud_threshold: float
-) -> None:
-    """Rebuild both marts from the daily and profile tables."""
+def replace_marts(warehouse: Warehouse, fraud_threshold: float = marts.FRAUD_THRESHOLD) -> None:
+    """Rebuild both marts from the stored daily and profile tables."""
+    daily, profiles = warehouse.daily.read(), warehouse.profiles.read()
     run_together(
         warehouse.spark,
         [
@@ -45,17 +29,16 @@ def replace_marts(
     )
 
 
-def _publish_layers(
+def _rebuilt_layers(
     raw: DataFrame, warehouse: Warehouse, run_time: datetime, fraud_threshold: float
-) -> Iterator[dict[str, DataFrame]]:
-    """Publish one layer at a time, and yield its relations. The next waits until it is asked for."""
+) -> Iterator[Layer]:
     staged = publish_staged_view(raw, run_time, STAGED)
-    yield {RAW: raw, STAGED: staged}
+    yield {RAW: lambda: raw, STAGED: lambda: staged}
 
     warehouse.operational.replace(operational_transactions(staged, run_time))
-    operational = warehouse.operational.read()
-    yield {"operational_transactions": operational}
+    yield stored_layer(warehouse.operational)
 
+    operational = warehouse.operational.read()
     run_together(
         warehouse.spark,
         [
@@ -63,26 +46,10 @@ def _publish_layers(
             lambda: warehouse.profiles.replace(user_profiles(operational)),
         ],
     )
-    daily, profiles = warehouse.daily.read(), warehouse.profiles.read()
-    yield {"daily_aggregates": daily, "user_profiles": profiles}
-
-    replace_marts(warehouse, daily, profiles, fraud_threshold)
-    yield {
-        "fraud_analysis": warehouse.fraud_mart.read(),
-        "transaction_summary": warehouse.summary_mart.read(),
-    }
-
-
-def _store_violations(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]) -> None:
-    """Store what broke each of a relation's failed rules. One scan finds the rows for all of them."""
-    row_tests = [rule.is_broken_by_row() for rule in rules if rule.kind != "unique"]
-    with ScratchTable(rows.where(reduce(Column.__or__, row_tests, F.lit(False))), "suspects") as suspects:
-
-        def store(rule: Rule) -> None:
-            searched = rows if rule.kind == "unique" else suspects.rows
-            warehouse.violations(rule.rule_id).replace(rule.violations(searched))
+    yield stored_layer(warehouse.daily, warehouse.profiles)
 
-        run_together(warehouse.spark, [partial(store, rule) for rule in rules])
+    replace_marts(warehouse, fraud_threshold)
+    yield stored_layer(warehouse.fraud_mart, warehouse.summary_mart)
 
 
 def build_warehouse(
@@ -98,17 +65,5 @@ def build_warehouse(
     their last good content, and :class:`QualityGateError` is raised. Every table is replaced in
     one step, so a build that was stopped is simply run again.
     """
-    report = BuildReport(warehouse, rules)
-    for relations in _publish_layers(raw, warehouse, run_time, fraud_threshold):
-        report.check(relations)
-        log.info("published and checked %s", ", ".join(relations))
-        if report.stopped_at:
-            break
-    for name, rows in report.published.items():
-        if failed := [rule for rule in report.failed_rules() if rule.relation == name]:
-            _store_violations(warehouse, rows, failed)
-    if rules:
-        record_results(report.by_rule(), warehouse.check_history, run_time)
-    if report.stopped_at:
-        raise QualityGateError(report)
-    return report
+    layers = _rebuilt_layers(raw, warehouse, run_time, fraud_threshold)
+    return conclude(publish_checked(layers, warehouse, rules), run_time)

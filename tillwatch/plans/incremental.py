@@ -1,101 +1,37 @@
 """Keeping a warehouse current by recomputing only what new raw rows touch.
 
-A batch is first merged into the latest-version table, and its change set is stored with that
-table's new version. Each later table notes the version that it reflects, and catches up from the
-change sets since. So after a stop at any point, the next run finishes the work, and a batch
-that comes twice changes nothing.
+Each table notes the version of the latest-version table that it reflects, and catches up from
+there. So after a stop at any point, or a failed check, the next run finishes the work.
 
 Medians, modes and distinct counts can't be adjusted, so touched dates and users are recomputed.
 """
 
 import logging
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import or_zero
-from tillwatch.functions.times import as_utc, moment
 from tillwatch.ingest.load import LoadReport, load_documents
 from tillwatch.models.daily import DAILY_INPUT, DAILY_KEY, daily_aggregates
 from tillwatch.models.marts import FRAUD_THRESHOLD
-from tillwatch.models.operational import stamp_load, valid_with_bands
+from tillwatch.models.operational import valid_with_bands
 from tillwatch.models.profiles import PROFILE_INPUT, user_profiles
-from tillwatch.models.staging import latest_versions
 from tillwatch.operators.concurrency import run_together
-from tillwatch.operators.merge import fits_broadcast, join_null_safe, key_bytes, key_list, rows_with_keys
 from tillwatch.plans.build import replace_marts
-from tillwatch.plans.changes import (
-    VERSION_CHANGE,
-    changed_dates,
-    changed_users,
-    histories_of,
-    version_changes,
-)
+from tillwatch.plans.changes import histories_of
+from tillwatch.plans.gate import Layer, conclude, publish_checked, stored_layer
+from tillwatch.plans.latest import dates_touched_since, upsert_latest, users_touched_since
+from tillwatch.plans.report import RAW, STAGED, BuildReport
+from tillwatch.quality.rules import Rule
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.tables import PublishedTable
 from tillwatch.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A refresh rereads the loads of this long before the last one, in case one was still running.
-LOAD_OVERLAP = timedelta(hours=2)
-
-
-def _read_changes(warehouse: Warehouse, *folders: str) -> DataFrame:
-    return warehouse.spark.read.schema(VERSION_CHANGE).parquet(*map(warehouse.path, folders))
-
-
-def _merge_candidates(candidates: DataFrame, warehouse: Warehouse, notes: dict[str, str]) -> None:
-    """Store the change set, and rewrite the dates in it.
-
-    Only the few ids that both sides hold have a loser to remove. If their list can be broadcast,
-    the stored rows pass from the old files to the new ones without a shuffle.
-    """
-    table, key, is_contested = warehouse.latest, "transaction_id", F.col("old_partition").isNotNull()
-    folder, observation = f"latest_changes/{uuid4().hex}", Observation()
-    version_changes(rows_with_keys(table.read(), candidates, key), candidates).observe(
-        observation,
-        changed_dates("old_partition", "new_partition").alias("partitions"),
-        changed_dates("old_date", "new_date").alias("touched_dates"),
-        or_zero(F.sum(F.when(is_contested, key_bytes(key)))).alias("contested_bytes"),
-    ).write.parquet(warehouse.path(folder))
-    extent = observation.get
-    log.info("the batch changes %d dates of the latest-version table", len(extent["partitions"]))
-    if not extent["partitions"]:
-        return
-
-    def without(rows: DataFrame, loses: str) -> DataFrame:
-        losers = _read_changes(warehouse, folder).where(is_contested).where(loses).select(key)
-        return join_null_safe(rows, key_list(losers, extent["contested_bytes"]), [key], "left_anti")
-
-    kept, winners = without(table.read(extent["partitions"]), "is_newer"), without(candidates, "NOT is_newer")
-    if fits_broadcast(extent["contested_bytes"]):
-        table, winners = table.regrouping(False), winners.hint("rebalance", "transaction_date")
-    notes = notes | {"changes": folder, "touched_dates": extent["touched_dates"]}
-    table.replace_partitions(kept.unionByName(winners), extent["partitions"], **notes)
-
-
-def upsert_latest(batch: DataFrame, warehouse: Warehouse, run_time: datetime, **notes: str) -> None:
-    """Merge raw rows into the latest-version table. Batches may come in any order.
-
-    A row replaces the stored version only if it is newer, and gets ``run_time`` as ``loaded_at``.
-    """
-    newest = stamp_load(latest_versions(batch, run_time), run_time)
-    if not warehouse.latest.exists():
-        warehouse.latest.replace(newest, **notes)
-        return
-    with ScratchTable(newest, "candidates") as candidates:
-        _merge_candidates(candidates.rows, warehouse, notes)
-
-
-def _merges_since(warehouse: Warehouse, reflected: int, current: int) -> list[dict]:
-    """The notes of the latest-version table's versions after ``reflected``."""
-    return [warehouse.latest.notes(version) for version in range(reflected + 1, current + 1)]
-
 
 def _refresh_dates(
     warehouse: Warehouse, table: PublishedTable, model: Callable[[DataFrame], DataFrame]
@@ -103,10 +39,10 @@ def _refresh_dates(
     reflected, current = table.notes().get("latest_version"), warehouse.latest.version
     if reflected is None:
         table.replace(model(warehouse.latest.read()), latest_version=current)
-    elif merges := _merges_since(warehouse, reflected, current):
-        dates = {date for merge in merges for date in merge["touched_dates"]}
+    elif reflected < current:
+        dates = dates_touched_since(warehouse, reflected)
         table.replace_partitions(model(warehouse.latest.read(dates)), dates, latest_version=current)
-        log.info("refreshed %d dates of %s", len(dates), table.path)
+        log.info("refreshed %d dates of %s", len(dates), table.name)
 
 
 def refresh_operational(warehouse: Warehouse) -> None:
@@ -130,10 +66,9 @@ def refresh_profiles(warehouse: Warehouse) -> None:
         table.replace(user_profiles(operational), latest_version=current)
         return
 
-    folders = [merge["changes"] for merge in _merges_since(warehouse, reflected, current)]
-    changed = changed_users(_read_changes(warehouse, *folders))
+    touched = users_touched_since(warehouse, reflected)
     with (
-        ScratchTable(changed, "users", buckets=table.layout.partition_names()) as users,
+        ScratchTable(touched, "users", buckets=table.layout.partition_names()) as users,
         ScratchTable(histories_of(users.rows, operational), "histories") as histories,
     ):
         buckets = users.measured["buckets"]
@@ -154,38 +89,52 @@ def refresh_daily_from_high_water_mark(operational: DataFrame, table: PublishedT
         table.merge(daily_aggregates(recent.rows), DAILY_KEY)
 
 
-def refresh_layers(warehouse: Warehouse, fraud_threshold: float = FRAUD_THRESHOLD) -> None:
-    """Bring every layer up to date with the latest-version table. The marts are rebuilt."""
-    tables = (refresh_operational, refresh_daily, refresh_profiles)
-    run_together(warehouse.spark, [partial(refresh, warehouse) for refresh in tables])
-    replace_marts(warehouse, warehouse.daily.read(), warehouse.profiles.read(), fraud_threshold)
+def _refreshed_layers(warehouse: Warehouse, fraud_threshold: float) -> Iterator[Layer]:
+    yield {RAW: warehouse.raw.read, STAGED: warehouse.latest.read}
+
+    refresh_operational(warehouse)
+    yield stored_layer(warehouse.operational)
+
+    run_together(warehouse.spark, [partial(refresh_daily, warehouse), partial(refresh_profiles, warehouse)])
+    yield stored_layer(warehouse.daily, warehouse.profiles)
+
+    replace_marts(warehouse, fraud_threshold)
+    yield stored_layer(warehouse.fraud_mart, warehouse.summary_mart)
 
 
-def _unread_raw(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    last_read = warehouse.latest.notes().get("raw_read_at")
-    if not last_read:
-        return warehouse.raw.read()
-    since = min(datetime.fromisoformat(last_read), run_time) - LOAD_OVERLAP
-    load_dates = [day for day in warehouse.raw.partitions() if day >= since.date().isoformat()]
-    return warehouse.raw.read(load_dates).where(F.col("created_at") >= moment(since))
+def refresh_layers(
+    warehouse: Warehouse, rules: Sequence[Rule] = (), fraud_threshold: float = FRAUD_THRESHOLD
+) -> BuildReport:
+    """Bring every layer up to date with the latest-version table, as far as its checks allow."""
+    return publish_checked(_refreshed_layers(warehouse, fraud_threshold), warehouse, rules)
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, run_time: datetime, fraud_threshold: float = FRAUD_THRESHOLD
-) -> None:
-    """Bring every layer up to date with the warehouse's raw table. The first run builds them."""
-    run_time = as_utc(run_time)
-    upsert_latest(_unread_raw(warehouse, run_time), warehouse, run_time, raw_read_at=run_time.isoformat())
-    refresh_layers(warehouse, fraud_threshold)
+    warehouse: Warehouse,
+    run_time: datetime,
+    rules: Sequence[Rule] = (),
+    fraud_threshold: float = FRAUD_THRESHOLD,
+) -> BuildReport:
+    """Bring every layer up to date with the warehouse's raw table. The first run builds them.
+
+    New rows are found by their files and not by their times, so a slow load or a backfill is never
+    missed. ``rules`` gate the layers as they do in a full build.
+    """
+    merge = partial(upsert_latest, warehouse=warehouse, run_time=run_time)
+    warehouse.raw.follow(warehouse.path("refresh_progress"), merge)
+    if not warehouse.latest.exists():
+        merge(warehouse.raw.read())
+    return conclude(refresh_layers(warehouse, rules, fraud_threshold), run_time)
 
 
 def load_and_refresh(
     documents: DataFrame,
     warehouse: Warehouse,
     run_time: datetime,
+    rules: Sequence[Rule] = (),
     fraud_threshold: float = FRAUD_THRESHOLD,
 ) -> LoadReport:
     """Take documents into the raw table, however late they are, and on through to the marts."""
     report = load_documents(documents, warehouse, run_time)
-    refresh_warehouse(warehouse, run_time, fraud_threshold)
+    refresh_warehouse(warehouse, run_time, rules, fraud_threshold)
     return report

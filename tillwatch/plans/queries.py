@@ -18,6 +18,8 @@ from tillwatch.models.operational import operational_transactions, stamp_load
 from tillwatch.models.staging import is_valid, latest_versions
 from tillwatch.plans import build, incremental, staleness
 from tillwatch.plans.changes import histories_of, operational_changes, version_changes
+from tillwatch.plans.gate import QualityGateError
+from tillwatch.plans.latest import upsert_latest
 from tillwatch.quality.rules import read_rules
 from tillwatch.run_times import LOAD_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from tillwatch.sources.inputs import Inputs, split_at
@@ -35,7 +37,7 @@ def _earlier_and_new(raw: DataFrame) -> list[DataFrame]:
 def _refresh_twice(inputs: Inputs, refresh: Callable[[Warehouse], None]) -> Warehouse:
     warehouse = Warehouse.scratch(inputs.spark)
     for batch, run_time in zip(_earlier_and_new(inputs.raw), (PREVIOUS_RUN_TIME, RUN_TIME)):
-        incremental.upsert_latest(batch, warehouse, run_time)
+        upsert_latest(batch, warehouse, run_time)
         refresh(warehouse)
     return warehouse
 
@@ -46,7 +48,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_rules(inputs.check_rules)
     try:
         return build.build_warehouse(inputs.raw, Warehouse.scratch(spark), RUN_TIME, rules).by_rule()
-    except build.QualityGateError as failure:
+    except QualityGateError as failure:
         log.warning("%s", failure)
         return failure.report.by_rule()
 
@@ -59,7 +61,7 @@ def build_warehouse_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame
     blocking = [replace(rule, severity="error") for rule in read_rules(inputs.check_rules)]
     try:
         return build.build_warehouse(inputs.raw, warehouse, RUN_TIME, blocking).by_relation()
-    except build.QualityGateError as failure:
+    except QualityGateError as failure:
         log.warning("%s", failure)
         return failure.report.by_relation()
 
@@ -105,7 +107,7 @@ def upsert_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     run_times = (datetime(2024, 2, 1), PREVIOUS_RUN_TIME, RUN_TIME)
     batches = split_at(Inputs(spark, data_dir).raw, "created_at", run_times[:-1])
     for batch, run_time in zip(batches, run_times):
-        incremental.upsert_latest(batch, warehouse, run_time)
+        upsert_latest(batch, warehouse, run_time)
     return warehouse.latest.read().select(
         "transaction_id",
         "source_id",

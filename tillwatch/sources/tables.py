@@ -6,7 +6,7 @@ Each table takes one writer at a time.
 import dataclasses
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 from uuid import uuid4
@@ -21,16 +21,21 @@ from tillwatch.sources.layout import WHOLE_TABLE, Layout, read_folders
 from tillwatch.sources.scratch import ScratchTable
 
 
-class _LaidOut:
+class _Table:
+    path: str
     layout: Layout
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def regrouping(self, regroups: bool) -> Self:
         """The same table, for a write whose rows do, or don't, need to be shuffled by partition."""
         return dataclasses.replace(self, layout=dataclasses.replace(self.layout, regroups=regroups))
 
 
 @dataclass(frozen=True)
-class AppendTable(_LaidOut):
+class AppendTable(_Table):
     """An ordinary Parquet folder that only grows, with one row per ``key``."""
 
     spark: SparkSession
@@ -54,6 +59,16 @@ class AppendTable(_LaidOut):
             folders = [stored[name] for name in partitions if name in stored]
         return read_folders(self.spark, self.path, folders, self.schema)
 
+    def follow(self, progress: str, handle: Callable[[DataFrame], object]) -> None:
+        """Hand ``handle`` the rows that were added since the last call with the folder ``progress``.
+
+        If it fails, the next call hands it the same rows again.
+        """
+        if self.exists():
+            added = self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+            writer = added.writeStream.foreachBatch(lambda batch, _: handle(batch))
+            writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new and distinct, and return their number."""
         return self.layout.write(rows.to(self.schema), self.path)
@@ -74,7 +89,7 @@ class AppendTable(_LaidOut):
 
 
 @dataclass(frozen=True)
-class PublishedTable(_LaidOut):
+class PublishedTable(_Table):
     """A table whose content is replaced, in full or by partition, in one atomic step.
 
     Plain Parquet has no atomic overwrite: a job that stops halfway loses rows. So new rows go to
@@ -140,7 +155,7 @@ class PublishedTable(_LaidOut):
             self.replace_partitions(merge_by_key(self.read(touched), batch.rows, key), touched)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that the current version doesn't use, for a retention job to clear."""
+        """Folders that the current version doesn't use, including those of a write still under way."""
         written = [name for name in files.list_names(self.spark, self.path) if "=" in name]
         if self.layout.partition:
             written = [

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import to_instant, utc_now
 from tillwatch.ingest.load import load_documents
-from tillwatch.plans.incremental import refresh_layers, upsert_latest
+from tillwatch.plans.incremental import refresh_layers
+from tillwatch.plans.latest import upsert_latest
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.streaming.runner import StreamRun
 from tillwatch.warehouse import Warehouse
@@ -30,7 +31,7 @@ def refresh(
     raw: DataFrame,
     run: StreamRun,
     warehouse: Warehouse,
-    refresh_tables: Callable[[Warehouse], None] = refresh_layers,
+    refresh_tables: Callable[[Warehouse], object] = refresh_layers,
 ) -> StreamingQuery:
     """Merge each batch of raw rows into the latest-version table, then refresh what it touches.
 

@@ -18,7 +18,7 @@ BY_EVENT_DATE = Layout("event_date", "to_date(timestamp)")
 BY_TRANSACTION_DATE = Layout("transaction_date")
 BY_USER = Layout.bucketed("user_id", 16)
 
-# A load writes to one folder however late its events are, and a refresh opens only the newest.
+# A load writes to one folder however late its events are, so it needs no shuffle and few files.
 BY_LOAD_DATE = Layout("load_date", "to_date(created_at)", regroups=False)
 
 # Serves four kinds of look-up. Folders narrow a time range, the sort order lets file statistics
@@ -135,4 +135,4 @@ class Warehouse:
         self.check_history.read().createOrReplaceTempView("check_results")
         for table in self.layers:
             if table.exists():
-                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+                table.read().createOrReplaceTempView(table.name)
