@@ -49,6 +49,7 @@ def test_bad_data_gives_exit_status_1(spark, warehouse, run, tmp_path):
     rule_table(spark, [rule]).write.parquet(rules)
     run("build", "--rules", rules, "--strict", status=1)
     assert warehouse.violations(1).read().count() == 1
+    run("report", "amount_trend", status=1)
 
 
 def test_requests_and_exports_are_taken_in(warehouse, run, small_data):

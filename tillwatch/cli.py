@@ -238,13 +238,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if bad data stopped it."""
+    """Run one command. The exit status is 1 if bad data or a missing table stopped it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (QualityGateError, loading.RefusedDocumentError) as error:
+    except (QualityGateError, loading.RefusedDocumentError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
