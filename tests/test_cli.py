@@ -7,6 +7,8 @@ from tests.comparison import assert_same_rows
 from tillwatch.cli import main
 from tillwatch.quality.rules import Rule, rule_table
 from tillwatch.sources.database import Database
+from tillwatch.streaming.jobs import STREAM_JOBS
+from tillwatch.streaming.scoring import live_scores
 
 
 @pytest.fixture
@@ -40,6 +42,24 @@ def test_from_generated_documents_to_published_marts(spark, warehouse, run, tmp_
     assert database.read("fraud_analysis").count() == warehouse.fraud_mart.read().count() > 0
 
 
+def test_every_streaming_job_runs_on_the_warehouses_own_folders(spark, warehouse, run, tmp_path):
+    def stream(job: str, status: int = 0) -> None:
+        source = warehouse.raw if STREAM_JOBS[job][0] == warehouse.raw.schema else warehouse.documents
+        run("stream", job, "--source", source.path, "--checkpoint", str(tmp_path / job), status=status)
+
+    run("generate", "--count", "100", "--run-time", "2024-03-01")
+    stream("score", status=1)
+    stream("ingest")
+    stream("refresh")
+    assert "promoted" in run("retrain", "--run-time", "2024-04-01")
+    run("generate", "--count", "30", "--run-time", "2024-04-01")
+    for job in sorted(STREAM_JOBS.keys() - {"ingest", "refresh"}):
+        stream(job)
+    assert warehouse.published("live/headline").read().first().total_transactions == 100
+    assert spark.read.parquet(warehouse.path("live/documents")).count() == 130
+    assert live_scores(warehouse).read().count() == 30
+
+
 def test_bad_data_gives_exit_status_1(spark, warehouse, run, tmp_path):
     source, rules, progress = [str(tmp_path / name) for name in ("source", "rules", "progress")]
     document_frame(spark, document("good", currency=None), document("bad", timestamp=None)).write.json(source)

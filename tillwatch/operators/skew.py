@@ -63,10 +63,10 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str, size: int | None = None) -> "HotKeys":
         """Find them in a sample. There can't be more of them than there are slices."""
-        sample = slice_sample(rows.select(F.xxhash64(key).alias("hash")), size)
+        sample = slice_sample(rows, size)
         if sample is None:
             return cls(key, {})
-        hot = sample.groupBy("hash").count().where(F.col("count") > SAMPLES_PER_SLICE)
+        hot = sample.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > SAMPLES_PER_SLICE)
         lanes = hot.select("hash", F.ceil(F.col("count") / SAMPLES_PER_SLICE).alias("lanes"))
         return cls(key, dict(sorted(lanes.collect(), key=lambda row: -row.lanes)))
 

@@ -72,22 +72,19 @@ class Timeline:
         """
         key_hash = F.xxhash64(F.lit(0), *key)
         position = F.struct(key_hash.alias("key"), F.col(order).alias("order"))
-        positions = (sample_from or rows).select(position.alias("position"))
-        cuts = _find_cuts(positions)
-        if cuts is None:
+        cuts = _find_cuts(sample_from or rows, position)
+        if not cuts:
             return cls(rows, tuple(key), order, None)
 
-        points = literal_array(cuts.points, positions.schema["position"].dataType)
-        lanes = literal_array(cuts.lanes, IntegerType())
-        is_hot, here, passed = key_hash.isin(cuts.keys), F.col("_position"), F.col("_cuts_passed")
-        at_cut = F.get(points, passed).eqNullSafe(here)
-        lane = F.pmod(F.xxhash64(spread_ties_by), F.get(lanes, passed))
-        sliced = (
-            rows.withColumn("_position", position)
-            .withColumn("_cuts_passed", F.when(is_hot, _count_below(points, cuts.size, here)).otherwise(0))
-            .withColumns({SLICE: passed * 2 + at_cut.cast("int"), LANE: or_zero(F.when(at_cut, lane))})
-            .drop("_position", "_cuts_passed")
-        )
+        is_hot = key_hash.isin(list({cut.key for cut in cuts}))
+        lanes = literal_array(str([cut.lanes for cut in cuts]), IntegerType())
+        passed, at_cut = F.col("_cuts_passed"), F.col("_at_cut")
+        placement = {
+            SLICE: F.when(is_hot, passed * 2 + at_cut.cast("int")).otherwise(0),
+            LANE: F.when(at_cut, F.pmod(F.xxhash64(spread_ties_by), F.get(lanes, passed))).otherwise(0),
+        }
+        located = _locate(rows, position, [cut.point for cut in cuts])
+        sliced = located.withColumns(placement).drop("_cuts_passed", "_at_cut")
         return cls(sliced, tuple(key), order, sliced.where(is_hot))
 
     @property
@@ -220,32 +217,35 @@ class Timeline:
         return join_null_safe(rows, carried, self._slice_key, "left").withColumns(merged).drop(*carries)
 
 
-def _find_cuts(positions: DataFrame) -> Row | None:
-    """Where to cut the hot keys; None if there is none.
+def _find_cuts(rows: DataFrame, position: Column) -> list[Row]:
+    """Where to cut the hot keys, in ascending order. There is at most one cut per slice.
 
-    ``points`` are the sorted cuts and ``lanes`` the slices' worth of rows tied at each, both as
-    JSON. ``size`` is their number, and ``keys`` are the hashes of the keys that they cut.
+    Each has its ``point`` as JSON, its ``key``'s hash, and as ``lanes`` the slices' worth of rows
+    that tie at it.
     """
-    sample = slice_sample(positions)
+    sample = slice_sample(rows)
     if sample is None:
-        return None
+        return []
     place = F.row_number().over(Window.partitionBy("position.key").orderBy("position.order"))
-    chosen = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
-    cuts = F.sort_array(F.collect_list(F.struct("position", "count")))
-    found = chosen.groupBy("position").count().agg(
-        F.to_json(cuts["position"]).alias("points"),
-        F.to_json(cuts["count"]).alias("lanes"),
-        F.collect_set("position.key").alias("keys"),
-        row_count().alias("size"),
-    ).first()
-    return found if found.size else None
+    placed = sample.select(position.alias("position")).withColumn("place", place)
+    chosen = placed.where(F.col("place") % SAMPLES_PER_SLICE == 0).groupBy("position").count()
+    cuts = chosen.coalesce(1).sortWithinPartitions("position")
+    return cuts.selectExpr("to_json(position) AS point", "position.key", "count AS lanes").collect()
+
 
+def _locate(rows: DataFrame, position: Column, points: list[str]) -> DataFrame:
+    """Add how many of the sorted points lie below each row's position, and whether one equals it.
 
-def _count_below(sorted_values: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, by binary search."""
+    This is a binary search with one projection per step. Unlike a loop in a higher-order function,
+    those are compiled, which makes them several times faster.
+    """
+    rows = rows.withColumns({"_position": position, "_cuts_passed": F.lit(0)})
+    here, passed, kind = F.col("_position"), F.col("_cuts_passed"), rows.schema["_position"].dataType
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, below + step - 1) < value, below + step).otherwise(below)
+    def next_among(candidates: list[str]) -> Column:
+        return F.get(literal_array(f"[{','.join(candidates)}]", kind), passed)
 
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance)
+    for bit in reversed(range(len(points).bit_length())):
+        midpoint = next_among(points[2**bit - 1 :: 2 ** (bit + 1)])
+        rows = rows.withColumn("_cuts_passed", passed * 2 + F.when(midpoint < here, 1).otherwise(0))
+    return rows.withColumn("_at_cut", next_among(points).eqNullSafe(here)).drop("_position")

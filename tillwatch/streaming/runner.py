@@ -20,7 +20,8 @@ def file_stream(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The rows of the files that appear in a folder, read with a declared schema."""
-    return spark.readStream.schema(schema).format(file_format).options(**options).load(folder)
+    reader = spark.readStream.schema(schema).format(file_format).options(**options)
+    return reader.load(folder).select(*schema.names)
 
 
 @dataclass(frozen=True)
