@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.sources import files
 from tillwatch.sources.tables import PublishedTable
+from tillwatch.streaming.runner import StreamRun
 
 
 @contextmanager
@@ -26,6 +27,23 @@ def crash_before_publishing(table: PublishedTable) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def crash_after_batch() -> Iterator[None]:
+    """The stream inside must fail once it has handled a batch, but not yet recorded that in its checkpoint."""
+    start = StreamRun.each_numbered_batch
+
+    def start_doomed(run, stream, handle, mode="append"):
+        def handle_and_crash(batch, number):
+            handle(batch, number)
+            raise OSError("planned crash")
+
+        return start(run, stream, handle_and_crash, mode)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
+        patch.setattr(StreamRun, "each_numbered_batch", start_doomed)
+        yield
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, but the first attempt of each task fails after it has passed them on."""
 

@@ -28,11 +28,14 @@ def test_from_generated_documents_to_published_marts(spark, warehouse, run, tmp_
     assert "inserted=0" in run("load", "--source", warehouse.documents.path)
     assert run("build").count("passed") == 6
     assert not run("obsolete")
-    run("refresh")
-    assert "daily_aggregates" in run("obsolete")
+    versions = [table.version for table in warehouse.tables]
+    assert run("refresh").count("passed") == 6
+    assert [table.version for table in warehouse.tables] == versions
     assert "2024" not in run("audit")
     assert "|200 " in run("dashboard")
     assert "200 rows archived" in run("archive", "--archive", str(tmp_path / "archive"))
+    assert run("archive", "--archive", str(tmp_path / "archive")).startswith("0 rows archived")
+    assert run("compact").startswith("0 dates compacted")
     assert "2024-02-29" in run("sql", "SELECT min(transaction_date) FROM daily_aggregates")
     assert "|200 " in run("sql", "SELECT count(*)::bigint AS value FROM transactions")
     assert run("report", "amount_trend").count("USD") >= 1
@@ -41,13 +44,20 @@ def test_from_generated_documents_to_published_marts(spark, warehouse, run, tmp_
     run("publish", "--url", database.url)
     assert database.read("fraud_analysis").count() == warehouse.fraud_mart.read().count() > 0
 
+    run("expose", "--database", "bank")
+    assert spark.table("bank.operational_transactions").count() == warehouse.operational.read().count() > 0
+    run("expire", "--archive", str(tmp_path / "archive"), "--keep-from", "2024-04-01")
+    assert spark.table("bank.operational_transactions").isEmpty()
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 200
+
 
 def test_every_streaming_job_runs_on_the_warehouses_own_folders(spark, warehouse, run, tmp_path):
     def stream(job: str, status: int = 0) -> None:
         source = warehouse.raw if STREAM_JOBS[job][0] == warehouse.raw.schema else warehouse.documents
         run("stream", job, "--source", source.path, "--checkpoint", str(tmp_path / job), status=status)
 
-    run("generate", "--count", "100", "--run-time", "2024-03-01")
+    for day in ("2024-03-01", "2024-03-30"):
+        run("generate", "--count", "300", "--run-time", day)
     stream("score", status=1)
     stream("ingest")
     stream("refresh")
@@ -55,8 +65,8 @@ def test_every_streaming_job_runs_on_the_warehouses_own_folders(spark, warehouse
     run("generate", "--count", "30", "--run-time", "2024-04-01")
     for job in sorted(STREAM_JOBS.keys() - {"ingest", "refresh"}):
         stream(job)
-    assert warehouse.published("live/headline").read().first().total_transactions == 100
-    assert spark.read.parquet(warehouse.path("live/documents")).count() == 130
+    assert warehouse.published("live/headline").read().first().total_transactions == 600
+    assert spark.read.parquet(warehouse.path("live/documents")).count() == 630
     assert live_scores(warehouse).read().count() == 30
 
 
@@ -70,6 +80,9 @@ def test_bad_data_gives_exit_status_1(spark, warehouse, run, tmp_path):
     run("build", "--rules", rules, "--strict", status=1)
     assert warehouse.violations(1).read().count() == 1
     run("report", "amount_trend", status=1)
+    checked = "--source", warehouse.raw.path, "--checkpoint", f"{progress}-refresh", "--rules", rules
+    run("stream", "refresh", *checked, "--strict")
+    assert not warehouse.operational.exists()
 
 
 def test_requests_and_exports_are_taken_in(warehouse, run, small_data):

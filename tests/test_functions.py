@@ -22,6 +22,9 @@ def test_only_one_strictly_valid_object_is_an_object(spark):
         "{}": True,
         ' {"a": [1, {"b": null}]} ': True,
         '{"a": 1} and more': False,
+        '{"_id":"7"},null] junk': False,
+        '{"_id":"7"},{"_end":"0"}] junk': False,
+        '{"_end": 1}': True,
         '{"a": 1}{"a": 2}': False,
         '{"a": 1},{"a": 2}': False,
         "{'a': 1}": False,
@@ -45,8 +48,16 @@ def test_a_field_of_the_wrong_type_does_not_cost_the_others(spark):
     assert applied(spark, parse_object("x", struct_of(n=NUMBER, s=TEXT)), expected) == expected
 
 
+def test_a_number_read_as_text_keeps_its_digits(spark):
+    numbers = ("12345678901234567890.10", "1.50", "-0", "1E+999")
+    expected = {f'{{"n": 1.50, "s" : {number}}}': (1.5, number) for number in numbers}
+    expected |= {'{"s": 01}': None, '{"s": "\\"s\\": 1.50 "}': (None, '"s": 1.50 ')}
+    assert applied(spark, parse_object("x", struct_of(n=NUMBER, s=TEXT)), expected) == expected
+
+
 def test_json_types(spark):
     kinds = {'"1"': "string", "-1.5": "number", "false": "boolean", "{}": "object", "[]": "array"}
+    kinds |= {"1e999": "number", '"true"': "string", '""': "string", '{"k": 1, "k": 2}': "object"}
     expected = {f'{{"a": {text}}}': kind for text, kind in (kinds | {"null": "null"}).items()}
     assert applied(spark, json_type(object_members("x")["a"]), expected) == expected
 

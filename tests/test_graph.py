@@ -11,6 +11,8 @@ from tillwatch import schemas
 from tillwatch.graph.circles import circular_transfers
 from tillwatch.graph.contacts import contact_distance, risk_propagation
 from tillwatch.graph.networks import linked_accounts
+from tillwatch.operators.range_join import OrderedPoints
+from tillwatch.sources.scratch import materialize
 
 FRAUD_USERS = ["U1", "U2", "loner"]
 
@@ -98,3 +100,24 @@ def test_a_gateway_links_nobody_but_a_chain_of_private_addresses_does(spark):
         **dict.fromkeys("ABCD", ("A", 4, 2)),
         **{user: (user, 1, 0) for user in "EFG"},
     }
+
+
+def test_the_work_for_busy_pairs_follows_the_circles_found(spark, monkeypatch):
+    compared, fetch = [], OrderedPoints._in_blocks
+
+    def counting(points, spans):
+        pairs = materialize(fetch(points, spans), "compared")
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(OrderedPoints, "_in_blocks", counting)
+
+    def work(count: int) -> int:
+        """Of many transfers on two pairs, only the last from B to C comes after those from A to B."""
+        hops = [("B", "C")] * count + [("A", "B")] * count + [("B", "C"), ("C", "A")]
+        transfers = [transfer(number, *hop, after(seconds=number)) for number, hop in enumerate(hops)]
+        compared.clear()
+        assert circular_transfers(frame(spark, transfers, schemas.TRANSFER)).count() == count
+        return sum(compared)
+
+    assert work(2_000) < 2.2 * work(1_000)

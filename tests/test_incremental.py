@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import (
     NOON,
@@ -20,13 +22,16 @@ from tests.builders import (
 from tests.comparison import assert_same_rows
 from tests.failures import crash_before_publishing
 from tillwatch.models.daily import daily_aggregates
-from tillwatch.models.profiles import user_profiles
+from tillwatch.models.profiles import PROFILE_INPUT, user_profiles
 from tillwatch.operators import merge
 from tillwatch.plans import incremental
 from tillwatch.plans.gate import QualityGateError
-from tillwatch.plans.latest import upsert_latest
+from tillwatch.plans.latest import Backlog, upsert_latest
 from tillwatch.plans.staleness import stale_daily_dates
 from tillwatch.quality.rules import Rule
+from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.scratch import materialize
+from tillwatch.starting_points import operational_copy
 from tillwatch.warehouse import Warehouse
 
 LATER = RUN + timedelta(days=1)
@@ -139,3 +144,46 @@ def test_versions_are_merged_alike_when_their_ids_are_too_many_to_broadcast(spar
         upsert_latest(raw_frame(spark, *batch), warehouse, RUN)
     kept = by_key(warehouse.latest.read(), "transaction_id", "source_id")
     assert kept == {"T-stays": "stays", "T-moves": "moved", "T-voided": "void", "T-remains": "remains"}
+
+
+def test_a_small_batch_writes_only_its_own_versions_and_profiles(spark, warehouse, large_data):
+    def stored_files(table):
+        return set(table.read().inputFiles())
+
+    def rows_in(files):
+        return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
+
+    raw = Inputs(spark, large_data).raw
+    batch = materialize(raw.orderBy(F.desc("created_at"), "source_id").limit(100), "batch")
+    upsert_latest(raw.join(batch, "source_id", "left_anti"), warehouse, RUN)
+    incremental.refresh_profiles(warehouse)
+    before = {table: stored_files(table) for table in (warehouse.latest, warehouse.profiles)}
+
+    upsert_latest(batch, warehouse, LATER)
+    users = Backlog.of(warehouse.profiles, warehouse).users().count()
+    with crash_before_publishing(warehouse.profiles):
+        incremental.refresh_profiles(warehouse)
+    incremental.refresh_profiles(warehouse)
+
+    versions, profiles = (rows_in(stored_files(table) - files) for table, files in before.items())
+    assert 0 < versions <= 100 and 0 < profiles == users <= 2 * versions
+    rebuilt = user_profiles(operational_copy(spark, large_data, PROFILE_INPUT))
+    assert_same_rows(warehouse.profiles.read().drop("last_loaded_at"), rebuilt.drop("last_loaded_at"))
+
+
+def test_checks_of_new_rows_alone_still_describe_the_whole_relation(spark, warehouse):
+    rules = [
+        Rule(1, "staged_transactions", "user_id", "unique", severity="warn"),
+        Rule(2, "staged_transactions", "amount", "range", max_value=50.0, severity="warn"),
+        Rule(3, "transactions_raw", "currency", "not_null"),
+    ]
+
+    def outcomes_after(*rows):
+        warehouse.raw.append(raw_frame(spark, *rows))
+        with pytest.raises(QualityGateError) as failure:
+            incremental.refresh_warehouse(warehouse, RUN, rules)
+        return by_key(failure.value.report.by_rule(), "rule_id", "failures", "relation_rows")
+
+    assert outcomes_after(raw_row("a", currency=None)) == {1: (0, 1), 2: (0, 1), 3: (1, 1)}
+    assert outcomes_after(raw_row("b", amount=99, timestamp=after(days=1))) == dict.fromkeys((1, 2, 3), (1, 2))
+    assert outcomes_after(raw_row("c", user_id="U2")) == dict.fromkeys((1, 2, 3), (1, 3))

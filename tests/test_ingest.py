@@ -18,6 +18,8 @@ from tillwatch.ingest.exports import read_export
 from tillwatch.ingest.load import LoadReport, RefusedDocumentError, backfill_from_export, load_documents
 from tillwatch.sources import synthetic
 from tillwatch.sources.documents import WriteReport, read_documents, write_documents, write_export_lines
+from tillwatch.streaming.loading import ingest
+from tillwatch.streaming.runner import StreamRun, file_stream
 
 
 def export_lines(spark, *lines):
@@ -203,3 +205,28 @@ def test_a_document_stored_on_the_half_hour_waits_for_the_next_poll(spark):
     )
     losses = poll_window_losses(documents, look_backs=(30, 60))
     assert by_key(losses, "look_back_minutes", "missed", "missed_fraud") == {30: (1, 1), 60: (0, 0)}
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_json_with_zoned_times_loads_and_each_corrupt_line_is_kept(spark, warehouse, tmp_path, streamed):
+    # The broken lines are made up for the test.
+    corrupt = ['{"_id": "cut', '{"_id":"7"},null] junk']
+    lines = [
+        '{"_id": "utc", "timestamp": "2024-01-07T12:00:00Z", "user_id": 12345678901234567890.10}',
+        '{"_id": "offset", "timestamp": "2024-01-07T15:00:00+03:00", "user_id": 1.50}',
+        '{"_id": "endless", "timestamp": "2024-01-07T12:00:00", "amount": "Infinity"}',
+    ]
+    source = tmp_path / "export"
+    source.mkdir()
+    (source / "documents.json").write_text("\n".join(lines + corrupt))
+    if streamed:
+        documents = file_stream(spark, str(source), schemas.STORED_DOCUMENT, "json")
+        ingest(documents, StreamRun(str(tmp_path / "checkpoint")), warehouse).awaitTermination()
+    else:
+        load_documents(read_documents(spark, str(source), "json"), warehouse, RUN, since=NOON)
+    assert by_key(warehouse.raw.read(), "source_id", "timestamp", "user_id") == {
+        "utc": (NOON, "12345678901234567890.10"),
+        "offset": (NOON, "1.50"),
+    }
+    assert by_key(warehouse.refused_lines.read(), "line", "reason") == dict.fromkeys(corrupt, "corrupt")
+    assert by_key(warehouse.refused_documents.read(), "_id", "amount") == {"endless": math.inf}

@@ -170,3 +170,13 @@ def test_the_summary_of_nothing_is_the_overall_row_alone(spark):
     nothing = operational_frame(spark)
     summary = marts.transaction_summary(daily_totals(nothing), user_totals(nothing))
     assert summary.collect() == [("overall", "all_time", 0, None, 0, *[None] * 7)]
+
+
+def test_numbers_in_json_keep_all_their_digits(spark):
+    location = '{"country": 12345678901234567890.10, "city": 1.50, "latitude": 12.34567849999999999999}'
+    # The second row's broken JSON is made up for the test.
+    rows = raw_row("exact", location_json=location), raw_row("junk", location_json='{"city":"7"},null] junk')
+    assert by_key(latest(spark, *rows), "source_id", "country", "city", "latitude") == {
+        "exact": ("12345678901234567890.10", "1.50", Decimal("12.345678")),
+        "junk": (None, None, None),
+    }

@@ -14,8 +14,11 @@ from tillwatch.operators import merge
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.concurrency import run_together
 from tillwatch.operators.quantiles import quantile, with_value_ranks
+from tillwatch.operators.range_join import OrderedPoints
+from tillwatch.operators.ranking import with_position
 from tillwatch.operators.skew import LANE, HotKeys
 from tillwatch.operators.timeline import SLICE, Timeline
+from tillwatch.session import session_with
 
 EVENT = "id int, key string, at long, value int, tag string"
 
@@ -135,3 +138,39 @@ def test_jobs_run_at_the_same_time_and_an_error_surfaces(spark):
     assert sorted(run_together(spark, [meeting.wait, meeting.wait])) == [0, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_the_plan_does_not_grow_with_the_number_of_cuts(spark, tiny_slices):
+    def timeline(partitions: int) -> Timeline:
+        session = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+        events = session.range(400_000, numPartitions=2).selectExpr("id", "id % 10 AS key", "id DIV 10 AS at")
+        numbered = Timeline.of(events, ["key"], "at", "id").numbered("position", "size")
+        session.conf.set("spark.sql.shuffle.partitions", "8")
+        return numbered
+
+    def plan_lines(cut: Timeline) -> list[str]:
+        return cut.rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+    coarse, fine = timeline(8), timeline(20_000)
+    assert len(plan_lines(fine)) == len(plan_lines(coarse))
+    assert sum(map(len, plan_lines(fine))) < 20_000
+    assert fine.frame.select("key", SLICE).distinct().count() > 40_000
+    assert fine.rows.where("position = at + 1 AND size = 40000").count() == 400_000
+
+
+def test_a_long_list_is_numbered_in_slices(spark, tiny_slices):
+    rows = spark.range(500).selectExpr("id", "nullif(id % 7, 3) AS level")
+    expected = sorted(range(500), key=lambda n: (n % 7 != 3, -(n % 7), n))
+    found = by_key(with_position(rows, -F.col("level"), "id"), "position", "id")
+    assert found == dict(enumerate(expected, 1))
+
+
+def test_ranges_find_just_the_points_inside_them(spark, any_slices):
+    events = [event for event in skewed_events() if event[1]]
+    spans = [(key, low, low + reach) for key in ("hot", "k1", "absent") for low, reach in ((0, 9), (50, 0), (7, -3))]
+    points = OrderedPoints(frame(spark, events, EVENT), ["key"], "at", "id")
+    ranges, bounds = frame(spark, spans, "key string, low long, high long"), (F.col("low"), F.col("high"))
+    inside = [(key, low, e[2]) for key, low, high in spans for e in events if e[1] == key and low <= e[2] <= high]
+    assert_same_rows(points.within(ranges, *bounds).select("key", "low", "at"), inside)
+    earliest = {hit[:2]: hit for hit in sorted(inside, reverse=True)}
+    assert_same_rows(points.first_within(ranges, *bounds).select("key", "low", "at"), list(earliest.values()))

@@ -8,6 +8,9 @@ import pytest
 from tests.builders import NOON, after, operational_frame, raw_row
 from tillwatch.catalog import ready_made_queries
 from tillwatch.models.profiles import user_profiles
+from tillwatch.plans.build import build_warehouse
+from tillwatch.quality.default_rules import default_rules
+from tillwatch.quality.rules import Rule, quality_report
 from tillwatch.reports import lookups
 from tillwatch.reports.dashboard import TimeRange
 
@@ -77,3 +80,24 @@ def test_the_stored_layout_serves_look_ups(spark, warehouse, plan_of):
     assert "EqualTo(transaction_id,T-3)" in plan_of(lookups.by_transaction(stored, "T-3"))
     [file] = warehouse.operational.read([str(NOON.date())]).inputFiles()
     assert pq.ParquetFile(file).read()["user_id"].to_pylist() == ["U5", "U7", "U9"]
+
+
+def test_row_checks_are_one_aggregate_over_one_scan(spark, plan_of):
+    rules = [Rule(number, "rows", column, "not_null") for number, column in enumerate(("user_id", "os"))]
+    rules.append(Rule(9, "rows", "amount", "range", min_value=0.0))
+    plan = plan_of(quality_report(spark, {"rows": operational_frame(spark, raw_row("a"))}, rules))
+    assert steps(plan).count("Scan") == 1 and "Expand" not in plan
+
+
+def test_a_build_stages_the_raw_rows_once(spark, warehouse):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    raw = raw_frame(spark, raw_row("a"))
+    rules = [rule for rule in default_rules() if rule.relation == "staged_transactions"]
+    build_warehouse(raw.mapInArrow(counted, raw.schema), warehouse, NOON, rules)
+    assert passes.value == spark.table("staged_transactions").count() == 1

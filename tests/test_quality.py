@@ -11,7 +11,7 @@ from tillwatch.plain_sql import statement
 from tillwatch.quality import checks, drift, history, monitoring, queries
 from tillwatch.quality.corrections import transaction_corrections
 from tillwatch.quality.default_rules import default_rules
-from tillwatch.quality.rules import Rule, quality_report, read_rules
+from tillwatch.quality.rules import RULES_PER_PLAN, Rule, quality_report, read_rules
 from tillwatch.sources.inputs import Inputs
 
 GROUP = (
@@ -192,3 +192,10 @@ def test_incidents_follow_retries_and_ignore_skipped_runs(spark):
         0: (2, 2, after(hours=4)),
         6: (1, 6, None),
     }
+
+
+def test_a_long_list_of_rules_is_run_in_parts(spark):
+    count = RULES_PER_PLAN + 5
+    rules = [Rule(limit, "numbers", "id", "range", max_value=float(limit)) for limit in range(count)]
+    report = quality_report(spark, {"numbers": spark.range(count)}, rules)
+    assert by_key(report, "rule_id", "failures") == {limit: count - 1 - limit for limit in range(count)}

@@ -121,3 +121,15 @@ def test_model_metrics_count_ties_as_half(spark):
     rows = [(True, 0.9), (True, 0.7), (False, 0.7), (True, 0.2), (False, 0.1), (True, 0.0)]
     [found] = model_metrics(frame(spark, rows, "is_fraud boolean, fraud_probability double"), []).collect()
     assert found == pytest.approx((4.5 / 8, 2 / 3, 0.5))
+
+
+def test_scores_that_differ_in_the_sixth_place_are_ranked_apart(spark, tiny_slices):
+    rows = [(number >= 150, 0.5 + number / 10**9) for number in range(300)]
+    scored = frame(spark, rows, "is_fraud boolean, fraud_probability double")
+    assert model_metrics(scored, []).first().auc == 1
+
+
+def test_a_model_without_a_holdout_week_is_not_promoted(examples, warehouse):
+    models = registry.ModelRegistry(warehouse)
+    assert not registry.retrain(examples, models, date(2024, 6, 1), {"logistic": model.logistic_regression()})
+    assert by_key(models.entries(), "outcome", "holdout_auc", "in_service") == {"kept_out": (None, False)}

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -7,13 +8,14 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import NOON, frame
 from tests.comparison import assert_same_rows
 from tests.failures import crash_before_publishing, failing_once
 from tillwatch.schemas import TEXT, WHOLE, struct_of
 from tillwatch.sources import files
-from tillwatch.sources.database import VARCHAR_WIDTH, Database
+from tillwatch.sources.database import Database
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.scratch import ScratchTable, scratch_folder
 
@@ -39,6 +41,50 @@ def test_replacing_partitions_drops_emptied_ones_and_leaves_the_others_alone(spa
     assert (days.notes(1), days.notes()) == ({"read_up_to": "tuesday"}, {})
 
 
+def test_outside_readers_never_see_superseded_rows(spark, days):
+    days.replace_partitions(frame(spark, [(TUESDAY, 5)], DAY), [str(TUESDAY)])
+    assert_same_rows(spark.sql(days.statement()), days.read())
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(days.path)
+    days.replace(frame(spark, [], DAY))
+    assert_same_rows(spark.sql(days.statement()), frame(spark, [], DAY))
+
+
+def test_only_superseded_folders_of_this_run_are_reclaimed(spark, days, monkeypatch, tmp_path):
+    [from_earlier_run] = {Path(urlparse(file).path).parents[1] for file in days.read().inputFiles()}
+    monkeypatch.setattr(files, "_own_folders", set())
+    days.replace(frame(spark, [(MONDAY, 3), (TUESDAY, 4)], DAY))
+    days.replace_partitions(frame(spark, [(TUESDAY, 5)], DAY), [str(TUESDAY)])
+    assert len(days.obsolete_folders()) == 2
+    days.reclaim()
+    assert days.obsolete_folders() == [str(from_earlier_run)]
+    assert_same_rows(days.read(), [(MONDAY, 3), (TUESDAY, 5)])
+    with pytest.raises(PermissionError):
+        files.remove_own(spark, str(tmp_path))
+
+
+def test_revisions_overlay_a_table_until_they_are_folded_in(spark, warehouse):
+    schema = "key string, day date, n int"
+    table = replace(warehouse.revised("revised", "key", Layout("day")), max_revisions=2)
+    rows = [("moved", MONDAY, 1), ("deleted", MONDAY, 2), (None, MONDAY, 3), ("untouched", WEDNESDAY, 4)]
+    table.replace(frame(spark, rows, schema))
+    untouched_files = table.read([str(WEDNESDAY)]).inputFiles()
+    keys = frame(spark, [("moved",), ("deleted",)], "key string")
+    assert table.revise(frame(spark, [("moved", TUESDAY, 5)], schema), keys) == 2
+    assert table.revise(frame(spark, [(None, MONDAY, 6)], schema), note="kept") == 1
+
+    current = [("moved", TUESDAY, 5), (None, MONDAY, 6), ("untouched", WEDNESDAY, 4)]
+    assert_same_rows(table.read(), current)
+    assert_same_rows(spark.sql(table.statement()), current)
+    assert_same_rows(table.read([str(TUESDAY)]), current[:1])
+    assert_same_rows(table.changed_since(2), current[1:2])
+
+    table.revise(frame(spark, [("deleted", TUESDAY, 7)], schema), note="kept")
+    assert (table.version, table.notes()) == (5, {"note": "kept"})
+    assert_same_rows(table.read(), [*current, ("deleted", TUESDAY, 7)])
+    assert table.read([str(WEDNESDAY)]).inputFiles() == untouched_files
+
+
 def test_a_stopped_write_leaves_the_last_version_whole(spark, days):
     with crash_before_publishing(days):
         days.replace(frame(spark, [(MONDAY, 9)], DAY))
@@ -123,7 +169,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_database_table_is_replaced_and_read_back_intact(spark):
     schema = "id long, label string, note string, amount decimal(25,2), at timestamp_ntz, rate double"
     rows = [
-        (1, " Köln\t 東京 ", "x" * (VARCHAR_WIDTH + 1), Decimal("12345678901234567890.12"), NOON, 0.1),
+        (1, " Köln\t 東京 ", "x" * 4001, Decimal("12345678901234567890.12"), NOON, 0.1),
         (2, "", None, None, NOON.replace(month=3, day=10, hour=2, microsecond=1), None),
         (3, None, "it's", Decimal("-0.01"), None, 1 / 3),
     ]
@@ -131,6 +177,16 @@ def test_a_database_table_is_replaced_and_read_back_intact(spark):
     database.replace("mart", frame(spark, rows[:2], schema))
     database.replace("mart", frame(spark, rows, schema))
     assert_same_rows(database.read("mart"), frame(spark, rows, schema))
-    in_parallel = database.read("mart", split_by="id")
-    assert in_parallel.rdd.getNumPartitions() > 1
-    assert_same_rows(in_parallel, rows)
+    for column in ("id", "amount", "rate"):
+        in_parallel = database.read("mart", split_by=column)
+        assert in_parallel.rdd.getNumPartitions() > 1
+        assert_same_rows(in_parallel, rows)
+
+
+def test_column_types_do_not_depend_on_the_first_upload(spark):
+    database, schema, widths = Database.embedded(spark), "kind string, note string", {"kind": 8}
+    for note in ("a", "b" * 40_000):
+        database.replace("notes", frame(spark, [("plain", note)], schema), widths)
+        assert database.read("notes").collect() == [("plain", note)]
+    with pytest.raises(ValueError, match="longer than declared"):
+        database.replace("notes", frame(spark, [("far too long", "c")], schema), widths)

@@ -1,16 +1,21 @@
 """Streaming jobs, fed batch by batch. Each is stopped in between and resumes from its checkpoint."""
 
+import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NOON, after, by_key, document, document_frame, raw_frame, raw_row
+from tests.builders import NOON, after, arrow_table, by_key, document, document_frame, raw_frame, raw_row
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.failures import crash_before_publishing
+from tests.failures import crash_after_batch, crash_before_publishing
 from tillwatch.plain_sql import statement
 from tillwatch.plans.incremental import refresh_daily
+from tillwatch.quality.rules import Rule
+from tillwatch.schemas import STORED_DOCUMENT
 from tillwatch.streaming import alerts, figures, loading, queries
 from tillwatch.streaming.runner import StreamRun, file_stream
 
@@ -22,8 +27,8 @@ def feed(spark, tmp_path):
     def deliver(job, rows):
         inbox = str(tmp_path / "inbox")
         rows.coalesce(1).write.parquet(inbox, "append")
-        run = StreamRun(str(tmp_path / "checkpoint"), state_partitions=2)
-        query = job(file_stream(spark, inbox, rows.schema), run)
+        arrivals = file_stream(spark, inbox, rows.schema, state_partitions=2)
+        query = job(arrivals, StreamRun(str(tmp_path / "checkpoint")))
         query.awaitTermination()
         return query
 
@@ -81,12 +86,12 @@ def test_an_hour_is_emitted_once_when_it_closes_and_then_forgotten(spark, feed,
 def test_closed_hours_lack_nothing_but_late_rows(spark, awkward_data):
     _, rows = run_sql("SELECT timestamp, created_at FROM transactions_raw", awkward_data)
     wait, surely, at_most = timedelta(hours=2), Counter(), Counter()
-    newest = max(time for time, _ in rows)
-    for time, loaded in rows:
-        hour = time.replace(minute=0, second=0, microsecond=0)
+    newest = max(moment for moment, _ in rows)
+    for moment, loaded in rows:
+        hour = moment.replace(minute=0, second=0, microsecond=0)
         if hour + timedelta(hours=1) + wait <= newest:
             at_most[hour] += 1
-            surely[hour] += time + wait > max(other for other, seen in rows if seen <= loaded)
+            surely[hour] += moment + wait > max(other for other, seen in rows if seen <= loaded)
     hours = queries.stream_activity_hourly(spark, awkward_data)
     assert surely.total() > 100
     assert surely <= Counter(by_key(hours, "window_start", "transactions")) <= at_most
@@ -131,3 +136,61 @@ def test_a_batch_that_was_merged_before_a_crash_still_reaches_the_daily_table(sp
         feed(job, raw_frame(spark, raw_row("b", transaction_id="T-a", timestamp=after(days=1), amount=7)))
     feed(job, raw_frame(spark))
     assert by_key(warehouse.daily.read(), "transaction_date", "total_amount") == {after(days=1).date(): 7}
+
+
+def test_a_month_old_file_that_arrives_after_a_new_one_is_loaded_once(spark, feed, warehouse, tmp_path):
+    job = partial(loading.ingest, warehouse=warehouse)
+    feed(job, document_frame(spark, document("new")))
+    restored, a_month_ago = tmp_path / "inbox" / "restored.parquet", time.time() - 30 * 86_400
+    pq.write_table(arrow_table([document("restored")], STORED_DOCUMENT), restored)
+    os.utime(restored, (a_month_ago, a_month_ago))
+    feed(job, document_frame(spark))
+    assert by_key(warehouse.raw.read(), "source_id", "user_id") == {"new": "U1", "restored": "U1"}
+
+
+def test_a_retried_batch_publishes_its_users_once_and_keeps_their_totals(spark, feed, tmp_path):
+    folder = str(tmp_path / "features")
+    job = partial(figures.user_features, folder=folder)
+    with crash_after_batch():
+        feed(job, raw_frame(spark, raw_row("a")))
+    feed(job, raw_frame(spark, raw_row("b")))
+    assert by_key(spark.read.parquet(folder), "batch", "event_count") == {0: 1, 1: 2}
+
+
+def test_state_partitions_leave_the_shared_session_alone(spark, feed, warehouse):
+    query = feed(partial(figures.daily_users, table=warehouse.published("days")), raw_frame(spark, raw_row("a")))
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_failed_rule_holds_later_layers_back_until_a_batch_passes(spark, feed, warehouse):
+    rules, holds = [Rule(1, "staged_transactions", "amount", "range", max_value=50.0, severity="warn")], []
+    job = partial(loading.refresh_checked, warehouse=warehouse, rules=rules, strict=True, on_hold=holds.append)
+    with crash_after_batch():
+        feed(job, raw_frame(spark, raw_row("fine"), raw_row("typo", amount=900)))
+    assert [hold.report.stopped_at for hold in holds] == [1]
+    assert not any(table.exists() for table in warehouse.layers)
+
+    feed(job, raw_frame(spark, raw_row("with fix", transaction_id="T-typo", amount=9)))
+    assert by_key(warehouse.daily.read(), "transaction_date", "total_amount") == {NOON.date(): 19}
+    assert sorted(row.status for row in warehouse.check_history.read().collect()) == ["fail", "pass"]
+    entries = loading.batch_log(warehouse).read().where("relation IN ('staged_transactions', 'user_profiles')")
+    assert_same_rows(
+        entries.drop("entry", "run_time"),
+        [
+            (1, "staged_transactions", "failed", 1, 2, 2),
+            (1, "user_profiles", "skipped", None, 0, 0),
+            (2, "staged_transactions", "passed", 0, 2, 2),
+            (2, "user_profiles", "passed", 0, 1, 2),
+        ],
+    )
+
+
+def test_layers_held_by_a_strict_batch_catch_up_with_the_next(spark, awkward_data):
+    entries = queries.stream_warehouse_gated(spark, awkward_data).collect()
+    log = {(row.batch, row.relation): row for row in entries}
+    assert len(log) == len(entries) == 18
+    assert log[2, "staged_transactions"].state == "failed"
+    for relation, rows, transactions, *_ in run_sql(statement("layer_totals"), awkward_data)[1]:
+        assert log[2, relation][2:] == ("skipped", None, *log[1, relation][4:])
+        assert log[3, relation][2:] == ("passed", 0, rows, transactions)

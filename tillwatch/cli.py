@@ -4,8 +4,8 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +15,14 @@ from tillwatch.functions.times import utc_now
 from tillwatch.ingest import load as loading
 from tillwatch.ingest import submissions
 from tillwatch.ingest.archive import Archive
-from tillwatch.models.marts import FRAUD_THRESHOLD
+from tillwatch.models.marts import FRAUD_THRESHOLD, LABEL_WIDTHS
 from tillwatch.plans.build import build_warehouse
 from tillwatch.plans.gate import QualityGateError
 from tillwatch.plans.incremental import refresh_warehouse
 from tillwatch.plans.staleness import stale_daily_dates
+from tillwatch.plans.upkeep import TARGET_FILE_BYTES, compact_warehouse, expire_months
 from tillwatch.quality.default_rules import default_rules
-from tillwatch.quality.rules import Rule, read_rules
+from tillwatch.quality.rules import Rule, blocking, read_rules
 from tillwatch.reports.dashboard import TimeRange, refresh_dashboard
 from tillwatch.scoring import registry
 from tillwatch.scoring.signals import UserSnapshot, labelled_examples
@@ -45,6 +46,10 @@ _OPTIONS = {
     "--format": {"default": "parquet", "help": "parquet, json, orc or the name of a connector"},
     "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a read option"},
     "--since": {**_TIME, "help": "the lower bound on event time"},
+    "--open-ended": {"action": "store_true", "help": "include events dated after the run time"},
+    "--keep-from": {"type": date.fromisoformat, "required": True, "help": "a day of the first month to keep"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size that files should approach"},
+    "--database": {"required": True, "help": "the catalog database that gets the views"},
     "--strict": {"action": "store_true", "help": "fail on what is otherwise set aside or warned of"},
     "--rules": {"help": "a Parquet table of checks; by default, the built-in ones"},
     "--fraud-threshold": {"type": float, "default": FRAUD_THRESHOLD, "help": "for high-risk users"},
@@ -82,7 +87,7 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
 
 def _rules(spark: SparkSession, args: Arguments) -> list[Rule]:
     rules = read_rules(spark.read.parquet(args.rules)) if args.rules else default_rules()
-    return [replace(rule, severity="error") for rule in rules] if args.strict else rules
+    return blocking(rules) if args.strict else rules
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -120,7 +125,7 @@ def generate(spark: SparkSession, args: Arguments) -> None:
 def build(spark: SparkSession, args: Arguments) -> None:
     """Rebuild and check every layer from the raw table."""
     warehouse, rules = Warehouse(spark, args.warehouse), _rules(spark, args)
-    built = build_warehouse(warehouse.raw.read(), warehouse, args.run_time, rules, args.fraud_threshold)
+    built = build_warehouse(None, warehouse, args.run_time, rules, args.fraud_threshold)
     built.by_relation().show(truncate=False)
 
 
@@ -138,30 +143,48 @@ def audit(spark: SparkSession, args: Arguments) -> None:
 
 
 def obsolete(spark: SparkSession, args: Arguments) -> None:
-    """List the folders that only earlier versions of the layers use. Nothing is removed."""
+    """List the folders that only earlier versions of the tables use. Nothing is removed."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (warehouse.latest, *warehouse.layers):
-        for folder in table.obsolete_folders() if table.exists() else ():
+    for table in warehouse.tables:
+        for folder in table.obsolete_folders():
             print(folder)
 
 
+def expose(spark: SparkSession, args: Arguments) -> None:
+    """Offer the tables to other tools as views in the catalog, which later jobs keep current."""
+    Warehouse(spark, args.warehouse).expose(args.database)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the raw table's small files, and fold revised rows into their tables."""
+    print(len(compact_warehouse(Warehouse(spark, args.warehouse), args.file_bytes)), "dates compacted")
+
+
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Move old months of raw rows to the archive, and take them out of every layer."""
+    warehouse, target, rules = Warehouse(spark, args.warehouse), Archive(spark, args.archive), _rules(spark, args)
+    remaining = expire_months(warehouse, target, args.keep_from, args.run_time, rules, args.fraud_threshold)
+    remaining.by_relation().show(truncate=False)
+
+
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Store the dashboard's panels. The time series covers the last 24 hours by default."""
     warehouse = Warehouse(spark, args.warehouse)
-    period = TimeRange(args.since, args.run_time) if args.since else TimeRange.up_to(args.run_time)
+    start = args.since or TimeRange.recent(args.run_time).start
+    period = TimeRange(start, None if args.open_ended else args.run_time)
     refresh_dashboard(warehouse.raw.read(), warehouse, period)["headline_figures"].show(truncate=False)
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Copy the raw rows that the archive lacks into it."""
-    print(Archive(spark, args.archive).add(Warehouse(spark, args.warehouse).raw.read()), "rows archived")
+    print(Archive(spark, args.archive).catch_up(Warehouse(spark, args.warehouse).raw), "rows archived")
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replace both marts in a relational database."""
     warehouse, database = Warehouse(spark, args.warehouse), _database(spark, args)
-    database.replace("fraud_analysis", warehouse.fraud_mart.read())
-    database.replace("transaction_summary", warehouse.summary_mart.read())
+    for mart in (warehouse.fraud_mart, warehouse.summary_mart):
+        database.replace(mart.name, mart.read(), LABEL_WIDTHS)
 
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
@@ -176,10 +199,15 @@ def retrain(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    schema, start = STREAM_JOBS[args.job]
-    rows = file_stream(spark, args.source, schema, args.format)
-    run = StreamRun(args.checkpoint, args.interval)
-    start(rows, run, Warehouse(spark, args.warehouse)).awaitTermination()
+    warehouse, (schema, start) = Warehouse(spark, args.warehouse), STREAM_JOBS[args.job]
+    source = warehouse.raw.loads_folder if args.source.rstrip("/") == warehouse.raw.path else args.source
+    rows = file_stream(spark, source, schema, args.format)
+    # Only a load has a quarantine. To the other jobs, a line that isn't JSON is no event.
+    if args.format == "json" and args.job != "ingest":
+        rows = rows.where("corrupt_line IS NULL").drop("corrupt_line")
+    if args.job == "refresh":
+        start = partial(start, rules=_rules(spark, args))
+    start(rows, StreamRun(args.checkpoint, args.interval), warehouse).awaitTermination()
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -214,11 +242,14 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     refresh: "--warehouse --rules --strict --fraud-threshold --run-time",
     audit: "--warehouse --output",
     obsolete: "--warehouse",
-    dashboard: "--warehouse --since --run-time",
+    expose: "--warehouse --database",
+    compact: "--warehouse --file-bytes",
+    expire: "--warehouse --archive --keep-from --rules --strict --fraud-threshold --run-time",
+    dashboard: "--warehouse --since --open-ended --run-time",
     archive: "--warehouse --archive",
     publish: "--warehouse --url",
     retrain: "--warehouse --run-time",
-    stream: "job --warehouse --source --format --checkpoint --interval",
+    stream: "job --warehouse --source --format --checkpoint --interval --rules --strict",
     report: "report --warehouse --output",
     sql: "statement --warehouse --output --run-time",
     query: "name --data --output",

@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All are built from Spark's own functions."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,15 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def is_filled(text: Column | str) -> Column:
     """True for text that is neither null nor empty; never null."""
     return as_column(text).isNotNull() & (as_column(text) != "")

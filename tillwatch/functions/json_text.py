@@ -1,14 +1,20 @@
 """Strict reading of JSON held in text columns."""
 
+import re
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# How each type of JSON value begins. Anything else is a number.
+_END = "_end"
+_MEMBERS = MapType(StringType(), StringType())
+
+# How each type of value begins, as :func:`object_members` gives it. Anything else is a number.
 _TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
+    "'": "string",
     "{": "object",
     "[": "array",
     "t": "boolean",
@@ -19,8 +25,10 @@ _TYPE_BY_FIRST_CHARACTER = {
 _KEY = r'"(?:[^"\\]++|\\.)*+"(?=\s*+:)'
 _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _PLAIN_NUMBER = r"(?:0|[1-9]\d*+)(?:\.\d++)?(?=[\s,}\]])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=[\s,}])"
 # \G ties each match to the end of the one before, so none can begin inside a string.
 _NEXT_VALUE = rf'\G((?:[^"\d]++|{_KEY})*+)(?:("){_STRING_CONTENT}"|{_PLAIN_NUMBER})'
+_NEXT_STRING = rf'\G((?:[^"]++|{_KEY})*+")({_STRING_CONTENT}")'
 
 
 def blank_values(text: Column | str) -> Column:
@@ -31,28 +39,57 @@ def blank_values(text: Column | str) -> Column:
     return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
 
 
-def parse_object(text: Column | str, schema: DataType) -> Column:
-    """Read text that is one JSON object; anything else gives null."""
-    # from_json ignores whatever follows the first value. Inside an array it has to read on, and
-    # reaches the closing null only if nothing stands in between.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+def _sole_object(text: Column | str, spelling: Column | str, schema: StructType | MapType) -> Column:
+    """Read ``text``, as it is in ``spelling``, if it is one JSON object. ``schema`` must take ``_END``."""
+    # from_json ignores whatever follows the first value. Inside an array it has to read on, and reaches
+    # the end mark only if nothing stands in between. A text can't forge that mark, which is its own hash.
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), spelling, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
     values = F.from_json(wrapped, ArrayType(schema), STRICT_JSON)
-    is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
+    is_alone = (F.size(values) == 2) & (F.get(values, 1)[_END] == mark)
     return F.get(values, F.when(is_alone, 0))
 
 
+def _text_keys(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_keys(field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield re.escape(field.name)
+
+
+def quote_numbers(text: Column | str, schema: StructType) -> Column:
+    """The text with quotes round each number that stands where ``schema`` wants text.
+
+    The number then keeps its own digits. Spark would take it through a double.
+    """
+    keys = "|".join(_text_keys(schema))
+    return F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+
+
+def parse_object(text: Column | str, schema: StructType) -> Column:
+    """Read text that is one JSON object; anything else gives null."""
+    with_mark = StructType([*schema, StructField(_END, StringType())])
+    return _sole_object(text, quote_numbers(text, schema), with_mark).dropFields(_END)
+
+
 def is_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object; never null."""
-    return parse_object(text, StructType()).isNotNull()
+    return _sole_object(text, text, StructType([StructField(_END, StringType())])).isNotNull()
 
 
 def object_members(text: Column | str) -> Column:
-    """A map from each top-level key of a JSON object to its value, as a variant."""
-    return parse_object(text, MapType(StringType(), VariantType()))
+    """A map from each top-level key of a JSON object to its value as text, with a ' before each string."""
+    return _sole_object(text, F.regexp_replace(text, _NEXT_STRING, "$1'$2"), _MEMBERS)
+
+
+def inner_members(value: Column) -> Column:
+    """The same for a value that :func:`object_members` gave; null unless it is an object."""
+    return F.when(value.startswith("{"), F.from_json(value, _MEMBERS))
 
 
 def json_type(value: Column | str) -> Column:
-    """A variant's JSON type: string, number, boolean, object, array or null."""
-    first = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    """The type of a member's value: string, number, boolean, object, array or null."""
+    first = F.substring(F.coalesce(value, F.lit("null")), 1, 1)
     names = F.create_map(*[F.lit(x) for pair in _TYPE_BY_FIRST_CHARACTER.items() for x in pair])
     return F.coalesce(F.try_element_at(names, first), F.lit("number"))

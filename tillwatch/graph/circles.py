@@ -3,16 +3,18 @@
 Pairing each account's incoming and outgoing transfers would be quadratic at a hub. Instead,
 triangles of accounts are found first, each from its least connected corner, which bounds the
 work by the edges to the power of 1.5 (Suri and Vassilvitskii, WWW 2011). Only the transfers on
-those triangles are then put in order.
+those triangles are then put in order, by range joins whose work follows the circles that they find.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import epoch_micros, from_epoch_micros, micros_in, round_down
 from tillwatch.graph.transfers import between_accounts
+from tillwatch.operators.range_join import OrderedPoints
 from tillwatch.operators.skew import HotKeys
 from tillwatch.sources.scratch import ScratchTable, materialize
 
@@ -70,23 +72,22 @@ def circular_transfers(transfers: DataFrame, within: timedelta = timedelta(hours
     with ScratchTable(spanned.groupBy(*_PAIR).agg(*extent), "pairs") as pairs:
         routes = materialize(_feasible_routes(_triangles(pairs), window), "routes")
     used_pairs = routes.select("span", F.inline(F.array(*_LEGS)))
-    # No step builds on the partitioning of a join by pair, so Spark is free to split a busy pair.
     candidates = materialize(spanned.distinct().join(used_pairs, _PAIR, "left_semi"), "transfers")
+    timed = OrderedPoints(candidates, _PAIR, "micros", "transfer_id")
 
+    def take(leg: str, find: Callable[..., DataFrame], ways: DataFrame, low: Column, high: Column) -> DataFrame:
+        on_pair = ways.withColumns({end: F.col(leg)[end] for end in ("payer", "payee")})
+        return find(on_pair, low, high).withColumnsRenamed({c: f"{leg}_{c}" for c in ("transfer_id", "micros")})
+
+    # The middle leg comes first. The soonest way back then says how early the first leg may be, so that
+    # every first leg that is fetched closes at least one circle.
     began, passed, ended = [F.col(f"{leg}_micros") for leg in _LEGS]
     first, third = F.col("first"), F.col("third")
-    # The middle leg comes first, because it bounds both of the others.
-    fits = {
-        "second": (first.earliest < passed) & (passed < third.latest),
-        "first": (began < F.least(passed, F.col("span") + window))
-        & (F.greatest(passed, third.earliest) <= began + window),
-        "third": (passed < ended) & (ended <= began + window),
-    }
-    circles = routes
-    for leg, in_order in fits.items():
-        named_leg = candidates.withColumnsRenamed({c: f"{leg}_{c}" for c in ("transfer_id", "micros")})
-        on_pair = circles.withColumns({end: F.col(leg)[end] for end in ("payer", "payee")})
-        circles = on_pair.join(named_leg, _PAIR).where(in_order)
+    middles = take("second", timed.within, routes, first.earliest + 1, third.latest - 1)
+    soonest = take("third", timed.first_within, middles, passed + 1, passed + window)
+    opened = take("first", timed.within, soonest, ended - window, F.least(passed, F.col("span") + window) - 1)
+    unclosed = opened.drop("third_transfer_id", "third_micros")
+    circles = take("third", timed.within, unclosed, passed + 1, began + window)
     return circles.select(
         *[f"{leg}_transfer_id" for leg in _LEGS],
         *[F.col(leg)["payer"].alias(f"user_{letter}") for leg, letter in zip(_LEGS, "abc")],

@@ -1,17 +1,18 @@
 """Following money outward from fraud users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.graph.transfers import outgoing_edges, transfer_edges
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.skew import HotKeys, partitions_for
 from tillwatch.schemas import TEXT, struct_of
+from tillwatch.sources.layout import Layout, read_folders
 from tillwatch.sources.scratch import ScratchTable, materialize, scratch_folder
-from tillwatch.sources.tables import AppendTable
 
 _DISTANCE = struct_of(user_id=TEXT, hops=IntegerType(), nearest_fraud_user_id=TEXT)
+_MAX_UNCACHED_HOPS = 16
 
 
 def two_hop_contacts(transfers: DataFrame, fraud_users: DataFrame) -> DataFrame:
@@ -35,23 +36,59 @@ def two_hop_contacts(transfers: DataFrame, fraud_users: DataFrame) -> DataFrame:
     )
 
 
+class _Visited:
+    """The users that a search has reached, stored in one folder per hop.
+
+    All but the last few hops are also cached, partitioned and sorted by user, so excluding them moves only
+    the new arrivals. The cache is renewed once the later hops outweigh it.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int):
+        self._spark, self._partitions = spark, partitions
+        self._folder = scratch_folder(spark, "distances")
+        self._sizes: list[int] = []
+        self._cached_hops = 0
+        self._cached = self.read(0).select("user_id")
+
+    @property
+    def hops(self) -> int:
+        return len(self._sizes)
+
+    def read(self, first_hop: int) -> DataFrame:
+        folders = [f"hops={hop}" for hop in range(first_hop, self.hops)]
+        return read_folders(self._spark, self._folder, folders, _DISTANCE)
+
+    def add(self, reached: DataFrame) -> int:
+        """Store those of the distinct users who are new as the next hop, and return their number."""
+        cached, recent = self._sizes[: self._cached_hops], self._sizes[self._cached_hops :]
+        if sum(recent) > sum(cached) or len(recent) > _MAX_UNCACHED_HOPS:
+            self.release()
+            ids = self.read(0).select("user_id").repartition(self._partitions, "user_id")
+            self._cached, self._cached_hops = ids.sortWithinPartitions("user_id").persist(), self.hops
+        new = reached.repartition(self._partitions, "user_id")
+        for known in (self._cached, self.read(self._cached_hops)):
+            new = new.join(known, "user_id", "left_anti")
+        self._sizes.append(Layout().write(new, f"{self._folder}/hops={self.hops}"))
+        return self._sizes[-1]
+
+    def release(self) -> None:
+        self._cached.unpersist()
+
+
 def contact_distance(transfers: DataFrame, fraud_users: DataFrame) -> DataFrame:
     """The fewest transfers from a fraud user to each reachable user, by breadth-first search.
 
     There is no depth limit. Of several fraud users at the least distance, the smallest id is named.
     """
-    spark = transfers.sparkSession
-    found = AppendTable(spark, scratch_folder(spark, "distances"), _DISTANCE, "user_id")
-    arrivals, hops = fraud_users.withColumn("nearest_fraud_user_id", F.col("user_id")), 0
+    reached = fraud_users.withColumn("nearest_fraud_user_id", F.col("user_id"))
     nearest = F.min("nearest_fraud_user_id").alias("nearest_fraud_user_id")
     with ScratchTable(transfer_edges(transfers), "edges") as edges, outgoing_edges(edges) as follow:
-        # Every level joins the same table, so the plan is no larger at the last than at the first.
-        while found.append(arrivals.withColumn("hops", F.lit(hops))):
-            visited = found.read()
-            paid = follow(visited.where(F.col("hops") == hops))
+        visited = _Visited(transfers.sparkSession, partitions_for(transfers.sparkSession, edges.size))
+        while visited.add(reached):
+            paid = follow(visited.read(visited.hops - 1))
             reached = paid.groupBy(F.col("payee").alias("user_id")).agg(nearest)
-            arrivals, hops = reached.join(visited.select("user_id"), "user_id", "left_anti"), hops + 1
-    return found.read()
+        visited.release()
+    return visited.read(0)
 
 
 def risk_propagation(

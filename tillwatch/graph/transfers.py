@@ -36,7 +36,7 @@ def outgoing_edges(edges: ScratchTable) -> Iterator[Callable[[DataFrame], DataFr
     moves only the values. A lost executor's share is read again from the stored edges.
     """
     hubs = HotKeys.find(edges.rows, "payer", edges.size)
-    key = ["payer", LANE]
+    key = ["payer", LANE] if hubs else ["payer"]
     partitions = partitions_for(edges.rows.sparkSession, edges.size)
     arranged = hubs.spread(edges.rows, "payee").repartition(partitions, *key).sortWithinPartitions(*key)
     arranged.persist()

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import fraud_count, money_sum, row_count
+from tillwatch.operators.merge import unseen_rows
 from tillwatch.schemas import RAW
-from tillwatch.sources.tables import AppendTable
+from tillwatch.sources.tables import AppendTable, LandingTable
+from tillwatch.sources.versions import VersionLog
 from tillwatch.warehouse import BY_EVENT_DATE
 
 
@@ -27,16 +29,31 @@ class Archive:
     """Late rows become new files in the folder of their date. No file is ever rewritten."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = AppendTable(spark, folder, RAW, "source_id", BY_EVENT_DATE)
+        self._table = AppendTable(spark, folder, BY_EVENT_DATE, schema=RAW, key="source_id")
+        self._progress = VersionLog(spark, f"{folder}/_progress")
 
     def add(self, raw: DataFrame) -> int:
-        """Archive the rows that aren't archived yet, and return their number."""
-        return self._table.append_new(raw, distinct=True)
-
-    def read(self, first: date, last: date) -> DataFrame:
-        """The rows of a range of dates, both ends included. No other folder is opened."""
-        days = [day for day in self._table.partitions() if str(first) <= day <= str(last)]
-        return self._table.read(days)
+        """Archive the rows that aren't archived yet, and return their number.
+
+        A raw row never changes, so only the folders of the rows' own dates are searched for them.
+        """
+        if not self._table.exists():
+            return self._table.append(raw)
+        days = raw.agg(BY_EVENT_DATE.partition_names()).first()[0]
+        return self._table.append(unseen_rows(raw, self._table.read(days), self._table.key))
+
+    def catch_up(self, raw: LandingTable) -> int:
+        """Archive what a raw table has gained since the last call. Its older files aren't opened."""
+        progress, version = self._progress.read(), raw.version
+        added = self.add(raw.changed_since(progress.get(raw.path, 0)))
+        self._progress.publish(progress | {raw.path: version})
+        return added
+
+    def read(self, first: date | None = None, last: date = date.max) -> DataFrame:
+        """All rows, or those of a range of dates, both ends included. No other folder is opened."""
+        if first is None:
+            return self._table.read()
+        return self._table.read(day for day in self._table.partitions() if str(first) <= day <= str(last))
 
     def manifest(self) -> DataFrame:
         """What the archive holds for each date."""

@@ -94,7 +94,7 @@ def export_documents(
     for documents in split_at(Inputs(spark, data_dir).documents, "stored_at", [second_write_from]):
         report = write_documents(documents, folder)
         log.info("exported documents: %s", report)
-    return read_documents(spark, folder, "json")
+    return read_documents(spark, folder, "json").drop("corrupt_line")
 
 
 def accept_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

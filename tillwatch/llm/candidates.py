@@ -21,6 +21,14 @@ from tillwatch.operators.components import connected_components
 from tillwatch.sources.scratch import ScratchTable
 
 
+def _in_shared_buckets(members: DataFrame) -> ScratchTable:
+    """The few members that aren't alone on their path, with the ``size`` of their bucket."""
+    with Lookup(members.groupBy("path").count().where("count > 1"), "buckets") as buckets:
+        sized = buckets.attach(members, "path", "bucket", spread_by="node").where("bucket IS NOT NULL")
+        shared = sized.select("node", "path", F.col("bucket.count").alias("size"))
+        return ScratchTable(shared, "bucket-members", largest=F.max("size"))
+
+
 def _search_in_tasks(members: DataFrame, search: ChosenPathSearch) -> DataFrame:
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(search.spanning_edges, whole_groups(batches, "path"))
@@ -45,7 +53,10 @@ def _longer_paths(branching: float) -> Column:
 
 
 def _split(members: DataFrame, search: ChosenPathSearch, scratch: ExitStack) -> tuple[DataFrame, DataFrame]:
-    """One level for buckets that exceed a task: the edges around crowds, and the next level's members."""
+    """One level for buckets that exceed a task: the edges around crowds, and the next level's members.
+
+    No task holds such a crowd, so all sets near it join its cluster, and are compared with it there.
+    """
     pivot = F.min_by(F.struct("node", "sketch"), F.xxhash64("node", "path")).alias("pivot")
     with Lookup(members.groupBy("path").agg(pivot), "pivots", 2 * SKETCH_SIZE) as pivots:
         distance = _distance("sketch", "entry.pivot.sketch").alias("distance")
@@ -69,13 +80,11 @@ def candidate_clusters(sets: DataFrame, search: ChosenPathSearch) -> DataFrame:
     members, edges = sets.select("node", F.explode("paths").alias("path")), []
     with ExitStack() as scratch:
         while True:
-            shared = members.groupBy("path").count().where("count > 1")
-            buckets = scratch.enter_context(Lookup(shared, "buckets", largest=F.max("count")))
-            sized = buckets.attach(members, "path", "bucket", spread_by="node")
-            sketched = sized.join(sets.select("node", "sketch"), "node")
-            fits = F.col("bucket.count") <= search.task_bucket
-            edges.append(_search_in_tasks(sketched.where(fits).drop("bucket"), search))
-            if (buckets.measured["largest"] or 0) <= search.task_bucket:
+            shared = scratch.enter_context(_in_shared_buckets(members))
+            sketched = shared.rows.join(sets.select("node", "sketch"), "node")
+            fits = F.col("size") <= search.task_bucket
+            edges.append(_search_in_tasks(sketched.where(fits).drop("size"), search))
+            if (shared.measured["largest"] or 0) <= search.task_bucket:
                 return connected_components(reduce(DataFrame.union, edges)).toDF("node", "cluster")
-            around_crowds, members = _split(sketched.where(~fits).drop("bucket"), search, scratch)
+            around_crowds, members = _split(sketched.where(~fits).drop("size"), search, scratch)
             edges.append(around_crowds)

@@ -6,7 +6,7 @@ are treated in the same way. Runs are independent, and there are as many as the
 
 Splitting can't part a crowd of near copies. Where a random pivot has a good part of its bucket close by,
 those sets leave the recursion. By the triangle inequality, whatever is close to one of them lies within
-twice that distance of the pivot, so it is connected with the pivot and no pair is lost.
+twice that distance of the pivot. Only those nearby sets are compared with the crowd, and no pair is lost.
 """
 
 import math
@@ -128,6 +128,17 @@ class ChosenPathSearch:
             pairs = np.stack([rows[at], rows[at + gap]])
             yield pairs[:, _distances(sketches, *pairs) <= self.close]
 
+    def _first_partners(
+        self, sketches: np.ndarray, rows: np.ndarray, crowds: np.ndarray, at: np.ndarray, end: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Each row's first close partner in its range of ``crowds``. One is enough to connect it with all."""
+        while len(rows):
+            is_close = _distances(sketches, rows, crowds[at]) <= self.close
+            if is_close.any():
+                yield np.stack([rows, crowds[at]])[:, is_close]
+            goes_on = ~is_close & (at + 1 < end)
+            rows, at, end = rows[goes_on], at[goes_on] + 1, end[goes_on]
+
     def _split(self, sketches: np.ndarray, rows: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, ...]:
         parts = (self.branching + scramble(paths) / 2.0**64).astype(int)
         offsets = offsets_of(parts)
@@ -151,13 +162,17 @@ class ChosenPathSearch:
             pairs = np.stack([rows, np.repeat(rows[drawn], sizes)])
             distances = _distances(sketches, *pairs)
             has_crowd = np.repeat(run_sums(distances <= self.close, offsets) >= CROWD_SHARE * sizes, sizes)
-            yield pairs[:, has_crowd & (distances <= 2 * self.close)]
+            in_crowd = has_crowd & (distances <= self.close)
+            yield pairs[:, in_crowd]
 
-            stays = ~has_crowd | (distances > self.close)
-            rows, paths = self._split(sketches, rows[stays], paths[stays])
+            is_nearby = has_crowd & ~in_crowd & (distances <= 2 * self.close)
+            bucket, crowd_offsets = owners(offsets)[is_nearby], offsets_of(in_crowd)[offsets]
+            crowds = rows[in_crowd], crowd_offsets[bucket], crowd_offsets[bucket + 1]
+            yield from self._first_partners(sketches, rows[is_nearby], *crowds)
+            rows, paths = self._split(sketches, rows[~in_crowd], paths[~in_crowd])
 
     def spanning_edges(self, buckets: pa.RecordBatch) -> pa.RecordBatch:
-        """A forest that connects the candidate pairs in whole buckets of ``path``, ``node`` and ``sketch``."""
+        """A forest that connects the close pairs in whole buckets of ``path``, ``node`` and ``sketch``."""
         paths, nodes = buckets["path"].to_numpy().view(np.uint64), buckets["node"].dictionary_encode()
         numbers, least = nodes.indices.to_numpy(), np.arange(len(nodes.dictionary))
         for pairs in self._recurse(sketch_matrix(buckets["sketch"]), paths):

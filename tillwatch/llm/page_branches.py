@@ -28,6 +28,9 @@ _ATTENUATION = 0.9
 # In the search for the article, how much text counts inside furniture and inside one of several like boxes.
 _FURNITURE_WEIGHT, _RECORD_WEIGHT = 0.001, 0.25
 _LEAST_IMPORTANCE = 0.02
+
+# A box without a title may be one section of several, unless it has this share of their worth.
+_SOLE_SECTION_SHARE = 0.85
 _ARTICLE_HOLDERS = frozenset(["article", "center", "div", "form", "main", "section", "td"])
 
 
@@ -158,8 +161,9 @@ class PageBranches:
             return declared
         totals = self._totals(own)
         for at in around:
-            parent, label = self._parents[at], self._labels[at]
-            is_whole = title or self._alike[parent, label] == 1
+            label, siblings = self._labels[at], self._children[self._parents[at]]
+            sections = sum(totals[sibling] for sibling in siblings if self._labels[sibling] == label)
+            is_whole = title or totals[at] >= _SOLE_SECTION_SHARE * sections
             if label[0] in _ARTICLE_HOLDERS and is_whole and totals[at] - own[title or 0] > totals[0] / 2:
                 return at
         return 0
@@ -185,7 +189,7 @@ class PageBranches:
         for at in range(article + 1, len(chars)):
             parent, (tag, *names) = self._parents[at], self._labels[at]
             # A plain paragraph, heading or cell belongs to its box even if other pages have it too.
-            is_branch = names or (tag in BOXES and tag != "td")
+            is_branch = names or (tag in BOXES and (tag != "td" or not article))
             is_noise = is_furniture[at] or (is_branch and importance[at] < threshold * importance[article])
             is_inside[at], is_kept[at] = is_inside[parent], is_kept[parent] and not is_noise
         if article and (title := next((at for at in titles if is_inside[at]), None)):

@@ -64,11 +64,18 @@ def daily_totals(operational: DataFrame) -> DataFrame:
     return operational.groupBy(*DAILY_KEY).agg(*named(measures))
 
 
-def daily_distinct_counts(operational: DataFrame) -> DataFrame:
-    """Exact numbers of users, merchants, device types and systems. The shuffle is by value."""
+def daily_parties(operational: DataFrame) -> DataFrame:
+    """Exact numbers of users and merchants. The shuffle is by value."""
     return operational.groupBy(*DAILY_KEY).agg(
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("merchant_name").alias("unique_merchants"),
+    )
+
+
+def daily_devices(operational: DataFrame) -> DataFrame:
+    """Exact numbers of device types and systems, counted among their few combinations."""
+    combinations = operational.select(*DAILY_KEY, "device_type", "os").distinct()
+    return combinations.groupBy(*DAILY_KEY).agg(
         F.count_distinct("device_type").alias("unique_device_types"),
         F.count_distinct("os").alias("unique_os"),
     )
@@ -89,13 +96,13 @@ def readable_key() -> Column:
 def daily_aggregates(operational: DataFrame) -> DataFrame:
     """One row per date and segment; ``fraud_rate`` is a fraction.
 
-    The three parts are aggregated apart and put together once they are small. In a single
+    The four parts are aggregated apart and put together once they are small. In a single
     aggregate, every distinct user would carry the buffers of all other measures through the shuffle.
     The result comes grouped by date, so many tasks can write its many small folders at once.
     """
     parts = daily_totals(operational)
-    for part in (daily_distinct_counts(operational), daily_medians(operational)):
-        parts = parts.unionByName(part, allowMissingColumns=True)
+    for part in (daily_parties, daily_devices, daily_medians):
+        parts = parts.unionByName(part(operational), allowMissingColumns=True)
     by_date = parts.repartition(shuffle_partitions(operational.sparkSession), "transaction_date")
     measures = {column: F.max(column) for column in parts.columns if column not in DAILY_KEY}
     daily = by_date.groupBy(*DAILY_KEY).agg(*named(measures))

@@ -13,6 +13,9 @@ from tillwatch.schemas import AMOUNT_SUM
 FRAUD_THRESHOLD = 0.7
 RISK_THRESHOLD = 0.8
 
+# The room for the marts' own labels. Their other text comes from the data, and has no limit.
+LABEL_WIDTHS = {"analysis_type": 32, "summary_type": 32}
+
 # The attributes whose most frequent value the fraud mart shows for a user.
 FRAUD_MART_ATTRIBUTES = ("country", "merchant_category")
 

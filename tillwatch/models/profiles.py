@@ -127,9 +127,10 @@ def user_profiles(operational: DataFrame, attributes: Sequence[str] = ATTRIBUTES
         return user_totals(rows).join(user_habits(rows, attributes), "user_id", "left")
 
     hot = HotKeys.find(operational, "user_id")
-    profiles = profile(operational.where(~hot.is_hot).repartition("user_id"))
+    ordinary_rows, hot_rows = hot.split(operational)
+    profiles = profile(ordinary_rows.repartition("user_id"))
     if hot:
-        profiles = profiles.unionByName(profile(operational.where(hot.is_hot)))
+        profiles = profiles.unionByName(profile(hot_rows))
     counts = [_VARIETY[attribute] for attribute in attributes if attribute in _VARIETY]
     present = [column for column in PROFILE_COLUMNS if column in profiles.columns]
     return profiles.fillna(0, counts).select(*present)

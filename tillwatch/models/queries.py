@@ -12,6 +12,8 @@ from tillwatch.sources.tables import PublishedTable
 from tillwatch.starting_points import operational_copy, operational_view
 from tillwatch.warehouse import Warehouse
 
+_MART_INPUT = (*daily.TOTALS_INPUT, *profiles.TOTALS_INPUT)
+
 
 def _stored(rows: DataFrame, table: PublishedTable) -> DataFrame:
     table.replace(rows)
@@ -55,7 +57,7 @@ def fraud_analysis(
     spark: SparkSession, data_dir: str, fraud_threshold: float = marts.FRAUD_THRESHOLD
 ) -> DataFrame:
     """The fraud mart: segments that had fraud, and high-risk users."""
-    rows = operational_copy(spark, data_dir, (*daily.TOTALS_INPUT, *profiles.TOTALS_INPUT))
+    rows = operational_copy(spark, data_dir, _MART_INPUT)
     users = profiles.user_profiles(rows, marts.FRAUD_MART_ATTRIBUTES)
     mart = marts.fraud_analysis(daily.daily_totals(rows), users, fraud_threshold)
     return _stored(mart, Warehouse.scratch(spark).fraud_mart)
@@ -63,14 +65,14 @@ def fraud_analysis(
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary mart: totals and averages overall, per currency and per country."""
-    rows = operational_view(spark, data_dir)
+    rows = operational_copy(spark, data_dir, _MART_INPUT)
     mart = marts.transaction_summary(daily.daily_totals(rows), profiles.user_totals(rows))
     return _stored(mart, Warehouse.scratch(spark).summary_mart)
 
 
 def transaction_summary_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary mart with averages and rates in which every transaction counts the same."""
-    rows = operational_view(spark, data_dir)
+    rows = operational_copy(spark, data_dir, _MART_INPUT)
     return marts.transaction_summary(daily.daily_totals(rows), profiles.user_totals(rows), weighted=True)
 
 

@@ -1,6 +1,6 @@
 """Matching a batch with a stored table by key. A null key matches a null key throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from tillwatch.operators.skew import HotKeys
 MAX_BROADCAST_BYTES = 128 * 2**20
 _OVERHEAD_BYTES_PER_KEY = 64
 
+# With more keys than this, some would pass nearly every Bloom filter by chance.
+_MAX_PUSHED_KEYS = 200
+
 
 def first_rows_per_key(rows: DataFrame, key: Sequence[str], limit: int, *order: Column) -> DataFrame:
     """The first ``limit`` rows of each key in the given order.
@@ -50,22 +53,34 @@ def key_list(keys: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(measured_bytes) else keys.distinct()
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str, may_be_hot: bool = False) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in a much smaller batch.
+def key_filter(batch: DataFrame, key: str, may_be_hot: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose ``key`` occurs in a much smaller batch.
 
-    The batch's key range goes into the scan, which skips most files when keys rise over time.
-    If the keys can be broadcast, the table isn't shuffled at all. Otherwise, where a key
-    ``may_be_hot``, at least the rows of the few hot keys stay where they are.
+    The batch's key range goes into the scan, which skips most files when keys rise over time. A few keys
+    go there themselves, where Bloom filters can answer for them. If the keys can be broadcast, the table
+    isn't shuffled at all. Otherwise, where a key ``may_be_hot``, the rows of hot keys stay where they are.
     """
-    low, high, size = batch.agg(F.min(key), F.max(key), or_zero(F.sum(key_bytes(key)))).first()
-    in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
-    keys = key_list(batch.select(key), size)
-    hot = may_be_hot and not fits_broadcast(size) and HotKeys.find(in_range, key)
-    if not hot:
-        return join_null_safe(in_range, keys, [key], "left_semi")
-    hot_keys = F.broadcast(keys.where(hot.is_hot))
-    in_place = join_null_safe(in_range.where(hot.is_hot), hot_keys, [key], "left_semi")
-    return join_null_safe(in_range.where(~hot.is_hot), keys, [key], "left_semi").union(in_place)
+    low, high, size, count = batch.agg(F.min(key), F.max(key), F.sum(key_bytes(key)), F.count(key)).first()
+    may_match = F.col(key).between(F.lit(low), F.lit(high))
+    if 0 < count <= _MAX_PUSHED_KEYS:
+        may_match = F.col(key).isin(batch.agg(F.collect_set(key)).first()[0])
+    keys = key_list(batch.select(key), size or 0)
+
+    def matching(stored: DataFrame) -> DataFrame:
+        scanned = stored.where(may_match | F.col(key).isNull())
+        hot = may_be_hot and not fits_broadcast(size or 0) and HotKeys.find(scanned, key)
+        if not hot:
+            return join_null_safe(scanned, keys, [key], "left_semi")
+        (ordinary_rows, hot_rows), (_, hot_keys) = hot.split(scanned), hot.split(keys)
+        in_place = join_null_safe(hot_rows, F.broadcast(hot_keys), [key], "left_semi")
+        return join_null_safe(ordinary_rows, keys, [key], "left_semi").union(in_place)
+
+    return matching
+
+
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str, may_be_hot: bool = False) -> DataFrame:
+    """The rows of ``stored`` that pass the batch's :func:`key_filter`."""
+    return key_filter(batch, key, may_be_hot)(stored)
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, *order: Column) -> DataFrame:

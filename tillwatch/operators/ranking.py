@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.timeline import Timeline
 
-def with_position(rows: DataFrame, *order: Column) -> DataFrame:
-    """Number a short list, such as one row per category, from 1. One task does the numbering."""
-    return rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number a list of any length from 1, in ascending ``order`` with nulls first. No rows may tie."""
+    ordered = Timeline.of(rows.withColumn("_order", F.struct(*order)), [], "_order", "_order")
+    numbered = ordered.numbered("position", "_length").rows
+    return numbered.select(*rows.columns, F.col("position").cast("int"))
 
 
 def top(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
     """The first ``limit`` rows of any table, led by their position. Nothing else is shuffled."""
-    return with_position(rows.orderBy(*order).limit(limit), *order).select("position", *rows.columns)
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return rows.orderBy(*order).limit(limit).select(position, *rows.columns)

@@ -5,9 +5,11 @@ A sample decides only how work is divided. Results never depend on it, and no ro
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions import unused_name
+
 # The session setting for the fewest rows that are worth a task of their own, and its default.
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -15,8 +17,8 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 SAMPLES_PER_SLICE = 16
 
 # Slices reach tasks by hash, so they even out only if there are many more of them than tasks.
-_SLICES_PER_SHUFFLE_PARTITION = 4
-_FEWEST_SLICES = 256
+SLICES_PER_TASK = 4
+_FEWEST_SLICES, MOST_SLICES = 256, 50_000
 
 # Dividing a table of up to this many slices would take longer than it saves.
 _UNDIVIDED_SLICES = 5
@@ -40,13 +42,13 @@ def partitions_for(spark: SparkSession, size: int) -> int:
 def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
     """A sample with about ``SAMPLES_PER_SLICE`` rows per slice; None for a table too small to divide.
 
-    A slice is at most a quarter of an average shuffle partition. So the sample, and everything
-    derived from it, is bounded by the number of shuffle partitions and not by the size of the data.
+    A slice is about a quarter of an average shuffle partition, and there are at most ``MOST_SLICES``.
+    That bounds the sample, and everything derived from it, whatever the size of the data.
     ``size`` is the row count, if the caller knows it.
     """
     spark = rows.sparkSession
     size = rows.count() if size is None else size
-    slices = max(_SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark), _FEWEST_SLICES)
+    slices = min(max(SLICES_PER_TASK * shuffle_partitions(spark), _FEWEST_SLICES), MOST_SLICES)
     slice_rows = max(size / slices, _min_slice_rows(spark), SAMPLES_PER_SLICE)
     if size <= _UNDIVIDED_SLICES * slice_rows:
         return None
@@ -55,46 +57,58 @@ def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a column that fill more than a slice, with the lanes to spread each over."""
+    """The values of a column that fill more than a slice.
+
+    ``lanes`` has the hash of each and the number of lanes to spread it over, or is None if there are none.
+    It has fewer rows than there are slices, so it can always be broadcast.
+    """
 
     key: str
-    lanes_by_hash: dict[int, int]
+    lanes: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, size: int | None = None) -> "HotKeys":
-        """Find them in a sample. There can't be more of them than there are slices."""
+        """Find them in a sample."""
         sample = slice_sample(rows, size)
         if sample is None:
-            return cls(key, {})
+            return cls(key)
         hot = sample.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > SAMPLES_PER_SLICE)
-        lanes = hot.select("hash", F.ceil(F.col("count") / SAMPLES_PER_SLICE).alias("lanes"))
-        return cls(key, dict(sorted(lanes.collect(), key=lambda row: -row.lanes)))
+        found = hot.select("hash", F.ceil(F.col("count") / SAMPLES_PER_SLICE).cast("int")).toArrow()
+        return cls(key, rows.sparkSession.createDataFrame(found) if len(found) else None)
 
     def __bool__(self) -> bool:
-        return bool(self.lanes_by_hash)
+        return self.lanes is not None
 
-    @property
-    def is_hot(self) -> Column:
-        return F.xxhash64(self.key).isin(list(self.lanes_by_hash))
+    def _with_lanes(self, rows: DataFrame, name: str, how: str = "left") -> DataFrame:
+        key_hash = unused_name(rows, "key_hash")
+        lanes = F.broadcast(self.lanes.toDF(key_hash, name))
+        return rows.join(lanes, F.xxhash64(self.key) == F.col(key_hash), how).drop(key_hash)
 
-    def _lanes(self) -> Column:
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys, and those with hot ones."""
         if not self:
-            return F.lit(1)
-        lanes = F.create_map(*[F.lit(x) for pair in self.lanes_by_hash.items() for x in pair])
-        return F.when(self.is_hot, lanes[F.xxhash64(self.key)]).otherwise(1)
+            return rows, rows.limit(0)
+        return self._with_lanes(rows, LANE, "left_anti"), self._with_lanes(rows, LANE, "left_semi")
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, by: str, lane: str = LANE) -> DataFrame:
         """Give each row one of its key's lanes, chosen by the column ``by``."""
-        return rows.withColumn(LANE, F.pmod(F.xxhash64(by), self._lanes()).cast("int"))
+        if not self:
+            return rows.withColumn(lane, F.lit(0))
+        chosen = F.pmod(F.xxhash64(by), F.coalesce(lane, F.lit(1))).cast("int")
+        return self._with_lanes(rows, lane).withColumn(lane, chosen)
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
+    def replicate(self, lookup: DataFrame, lane: str = LANE) -> DataFrame:
         """Copy each row into all of its key's lanes."""
-        return lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
+        if not self:
+            return lookup.withColumn(lane, F.lit(0))
+        each = F.explode(F.sequence(F.lit(0), F.coalesce(lane, F.lit(1)) - 1))
+        return self._with_lanes(lookup, lane).withColumn(lane, each)
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join on the shared columns, the key among them, giving no task a whole hot key."""
         shared = [column for column in lookup.columns if column in rows.columns]
         if not self:
             return rows.join(lookup, shared, how)
-        salted = self.spread(rows, spread_by).join(self.replicate(lookup), [*shared, LANE], how)
-        return salted.drop(LANE)
+        lane = unused_name(rows, "lane")
+        salted = self.spread(rows, spread_by, lane).join(self.replicate(lookup, lane), [*shared, lane], how)
+        return salted.drop(lane)

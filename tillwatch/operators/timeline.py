@@ -5,7 +5,7 @@ its order into slices of even size, and the windows run within each slice. What
 know of the others is carried in from a summary with one row per slice. Rows that tie at a cut
 form a slice of their own, which is spread over lanes, so a flood of ties is split as well.
 
-Ordinary keys aren't cut. Without hot keys the plan is exactly the plain window's.
+Keys that fit in a task aren't cut. Without hot keys the plan is exactly the plain window's.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,8 +18,8 @@ from pyspark.sql.types import IntegerType, IntegralType
 from tillwatch.functions import named
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.operators.merge import join_null_safe
-from tillwatch.operators.skew import LANE, SAMPLES_PER_SLICE, slice_sample
-from tillwatch.sources.literals import literal_array
+from tillwatch.operators.skew import LANE, MOST_SLICES, SAMPLES_PER_SLICE, SLICES_PER_TASK, slice_sample
+from tillwatch.sources.scratch import ScratchTable
 
 SLICE = "_slice"
 _START = Window.unboundedPreceding
@@ -70,22 +70,17 @@ class Timeline:
         ``spread_ties_by`` is a column in which tied rows differ. ``sample_from`` is a frame that
         is distributed like ``rows`` and cheaper to read.
         """
-        key_hash = F.xxhash64(F.lit(0), *key)
-        position = F.struct(key_hash.alias("key"), F.col(order).alias("order"))
-        cuts = _find_cuts(sample_from or rows, position)
+        # Inside a struct, a null order compares as less than any other.
+        key_hash, place = F.xxhash64(F.lit(0), *key), F.struct(F.col(order).alias("order"))
+        cuts = _find_cuts(sample_from or rows, key_hash, place)
         if not cuts:
             return cls(rows, tuple(key), order, None)
 
-        is_hot = key_hash.isin(list({cut.key for cut in cuts}))
-        lanes = literal_array(str([cut.lanes for cut in cuts]), IntegerType())
-        passed, at_cut = F.col("_cuts_passed"), F.col("_at_cut")
-        placement = {
-            SLICE: F.when(is_hot, passed * 2 + at_cut.cast("int")).otherwise(0),
-            LANE: F.when(at_cut, F.pmod(F.xxhash64(spread_ties_by), F.get(lanes, passed))).otherwise(0),
-        }
-        located = _locate(rows, position, [cut.point for cut in cuts])
-        sliced = located.withColumns(placement).drop("_cuts_passed", "_at_cut")
-        return cls(sliced, tuple(key), order, sliced.where(is_hot))
+        def sliced(how: str) -> DataFrame:
+            with_cuts = rows.join(F.broadcast(cuts), key_hash == F.col("_key_hash"), how)
+            return _place(with_cuts, place, spread_ties_by).drop(*cuts.columns)
+
+        return cls(sliced("left"), tuple(key), order, sliced("inner"))
 
     @property
     def rows(self) -> DataFrame:
@@ -217,35 +212,42 @@ class Timeline:
         return join_null_safe(rows, carried, self._slice_key, "left").withColumns(merged).drop(*carries)
 
 
-def _find_cuts(rows: DataFrame, position: Column) -> list[Row]:
-    """Where to cut the hot keys, in ascending order. There is at most one cut per slice.
+def _find_cuts(rows: DataFrame, key_hash: Column, place: Column) -> DataFrame | None:
+    """A row for each key that exceeds a task, or None if none does. In all there is at most a cut per slice.
 
-    Each has its ``point`` as JSON, its ``key``'s hash, and as ``lanes`` the slices' worth of rows
-    that tie at it.
+    ``_cuts`` lists where to cut the key, in ascending order, and ``_cut_lanes`` the slices' worth of rows
+    that tie at each.
     """
     sample = slice_sample(rows)
     if sample is None:
-        return []
-    place = F.row_number().over(Window.partitionBy("position.key").orderBy("position.order"))
-    placed = sample.select(position.alias("position")).withColumn("place", place)
-    chosen = placed.where(F.col("place") % SAMPLES_PER_SLICE == 0).groupBy("position").count()
-    cuts = chosen.coalesce(1).sortWithinPartitions("position")
-    return cuts.selectExpr("to_json(position) AS point", "position.key", "count AS lanes").collect()
-
-
-def _locate(rows: DataFrame, position: Column, points: list[str]) -> DataFrame:
-    """Add how many of the sorted points lie below each row's position, and whether one equals it.
-
-    This is a binary search with one projection per step. Unlike a loop in a higher-order function,
-    those are compiled, which makes them several times faster.
+        return None
+    in_order = Window.partitionBy("_key_hash").orderBy("place")
+    numbers = {
+        "number": F.row_number().over(in_order),
+        "of": row_count().over(in_order.rowsBetween(_START, Window.unboundedFollowing)),
+    }
+    numbered = sample.select(key_hash.alias("_key_hash"), place.alias("place")).withColumns(numbers)
+    is_cut = (F.col("of") > SLICES_PER_TASK * SAMPLES_PER_SLICE) & (F.col("number") % SAMPLES_PER_SLICE == 0)
+    chosen = numbered.where(is_cut).groupBy("_key_hash", "place").count()
+    listed = chosen.groupBy("_key_hash").agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("at"))
+    cuts = ScratchTable(listed.selectExpr("_key_hash", "at.place AS _cuts", "at.count AS _cut_lanes"), "cuts")
+    if cuts.size:
+        return cuts.rows
+    cuts.discard()
+    return None
+
+
+def _place(rows: DataFrame, place: Column, spread_ties_by: str) -> DataFrame:
+    """Add each row's slice and lane, from a binary search among the cuts of its key.
+
+    The search has one projection per step. Unlike a loop in a higher-order function, those are compiled
+    together with the join, so the cuts are read where they lie and never copied into a row.
     """
-    rows = rows.withColumns({"_position": position, "_cuts_passed": F.lit(0)})
-    here, passed, kind = F.col("_position"), F.col("_cuts_passed"), rows.schema["_position"].dataType
-
-    def next_among(candidates: list[str]) -> Column:
-        return F.get(literal_array(f"[{','.join(candidates)}]", kind), passed)
-
-    for bit in reversed(range(len(points).bit_length())):
-        midpoint = next_among(points[2**bit - 1 :: 2 ** (bit + 1)])
-        rows = rows.withColumn("_cuts_passed", passed * 2 + F.when(midpoint < here, 1).otherwise(0))
-    return rows.withColumn("_at_cut", next_among(points).eqNullSafe(here)).drop("_position")
+    rows = rows.withColumns({"_place": place, "_passed": F.lit(0)})
+    here, passed = F.col("_place"), F.col("_passed")
+    for bit in reversed(range(MOST_SLICES.bit_length())):
+        is_beyond = F.get("_cuts", passed + (2**bit - 1)) < here
+        rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    at_cut = F.get("_cuts", passed).eqNullSafe(here)
+    lane = F.when(at_cut, F.pmod(F.xxhash64(spread_ties_by), F.get("_cut_lanes", passed))).otherwise(0)
+    return rows.withColumns({SLICE: passed * 2 + at_cut.cast("int"), LANE: lane}).drop("_place", "_passed")

@@ -1,69 +1,36 @@
 """The full build: every layer rebuilt from raw and checked before the next is begun."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillwatch.models import marts
-from tillwatch.models.daily import daily_aggregates
-from tillwatch.models.operational import operational_transactions
-from tillwatch.models.profiles import user_profiles
-from tillwatch.models.staging import publish_staged_view
-from tillwatch.operators.concurrency import run_together
-from tillwatch.plans.gate import Layer, conclude, publish_checked, stored_layer
-from tillwatch.plans.report import RAW, STAGED, BuildReport
+from tillwatch.models.marts import FRAUD_THRESHOLD
+from tillwatch.plans.gate import Relation, conclude
+from tillwatch.plans.incremental import refresh_layers
+from tillwatch.plans.latest import rebuild_latest
+from tillwatch.plans.report import BuildReport
 from tillwatch.quality.rules import Rule
 from tillwatch.warehouse import Warehouse
 
 
-def replace_marts(warehouse: Warehouse, fraud_threshold: float = marts.FRAUD_THRESHOLD) -> None:
-    """Rebuild both marts from the stored daily and profile tables."""
-    daily, profiles = warehouse.daily.read(), warehouse.profiles.read()
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.fraud_mart.replace(marts.fraud_analysis(daily, profiles, fraud_threshold)),
-            lambda: warehouse.summary_mart.replace(marts.transaction_summary(daily, profiles)),
-        ],
-    )
-
-
-def _rebuilt_layers(
-    raw: DataFrame, warehouse: Warehouse, run_time: datetime, fraud_threshold: float
-) -> Iterator[Layer]:
-    staged = publish_staged_view(raw, run_time, STAGED)
-    yield {RAW: lambda: raw, STAGED: lambda: staged}
-
-    warehouse.operational.replace(operational_transactions(staged, run_time))
-    yield stored_layer(warehouse.operational)
-
-    operational = warehouse.operational.read()
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.daily.replace(daily_aggregates(operational)),
-            lambda: warehouse.profiles.replace(user_profiles(operational)),
-        ],
-    )
-    yield stored_layer(warehouse.daily, warehouse.profiles)
-
-    replace_marts(warehouse, fraud_threshold)
-    yield stored_layer(warehouse.fraud_mart, warehouse.summary_mart)
-
-
 def build_warehouse(
-    raw: DataFrame,
+    raw: DataFrame | None,
     warehouse: Warehouse,
     run_time: datetime,
     rules: Sequence[Rule],
-    fraud_threshold: float = marts.FRAUD_THRESHOLD,
+    fraud_threshold: float = FRAUD_THRESHOLD,
 ) -> BuildReport:
-    """Rebuild and check the layers in order, and log the checks in the warehouse's history.
+    """Rebuild and check the layers in order, from ``raw`` or else from the warehouse's own raw table.
+
+    The raw rows are staged once, into the latest-version table, from which a refresh can carry on. The
+    staging layer is a view of that table. The checks are logged in the warehouse's history.
 
     When a check fails, its layer stays published and its violations are stored, later layers keep
     their last good content, and :class:`QualityGateError` is raised. Every table is replaced in
     one step, so a build that was stopped is simply run again.
     """
-    layers = _rebuilt_layers(raw, warehouse, run_time, fraud_threshold)
-    return conclude(publish_checked(layers, warehouse, rules), run_time)
+    raw_version = warehouse.raw.version if raw is None else 0
+    source = Relation.stored(warehouse.raw) if raw is None else Relation(lambda: raw)
+    rebuild_latest(source.read(), warehouse, run_time, raw_version)
+    return conclude(refresh_layers(warehouse, rules, fraud_threshold, source), run_time)

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.ingest.load import LoadReport, load_documents
 from tillwatch.models.daily import DAILY_INPUT, DAILY_KEY, daily_aggregates
-from tillwatch.models.marts import FRAUD_THRESHOLD
+from tillwatch.models.marts import FRAUD_THRESHOLD, fraud_analysis, transaction_summary
 from tillwatch.models.operational import valid_with_bands
 from tillwatch.models.profiles import PROFILE_INPUT, user_profiles
+from tillwatch.models.staging import STAGED_COLUMNS
 from tillwatch.operators.concurrency import run_together
-from tillwatch.plans.build import replace_marts
-from tillwatch.plans.changes import histories_of
-from tillwatch.plans.gate import Layer, conclude, publish_checked, stored_layer
-from tillwatch.plans.latest import dates_touched_since, upsert_latest, users_touched_since
+from tillwatch.operators.merge import key_filter
+from tillwatch.plans.gate import Layer, Relation, conclude, publish_checked, stored_layer
+from tillwatch.plans.latest import Backlog, merged_raw_version, upsert_latest
 from tillwatch.plans.report import RAW, STAGED, BuildReport
 from tillwatch.quality.rules import Rule
 from tillwatch.sources.scratch import ScratchTable
@@ -36,12 +36,11 @@ log = logging.getLogger(__name__)
 def _refresh_dates(
     warehouse: Warehouse, table: PublishedTable, model: Callable[[DataFrame], DataFrame]
 ) -> None:
-    reflected, current = table.notes().get("latest_version"), warehouse.latest.version
-    if reflected is None:
-        table.replace(model(warehouse.latest.read()), latest_version=current)
-    elif reflected < current:
-        dates = dates_touched_since(warehouse, reflected)
-        table.replace_partitions(model(warehouse.latest.read(dates)), dates, latest_version=current)
+    backlog = Backlog.of(table, warehouse)
+    if backlog.needs_rebuild:
+        table.replace(model(warehouse.latest.read()), latest_version=backlog.version)
+    elif dates := sorted(backlog.dates):
+        table.replace_partitions(model(warehouse.latest.read(dates)), dates, latest_version=backlog.version)
         log.info("refreshed %d dates of %s", len(dates), table.name)
 
 
@@ -56,26 +55,32 @@ def refresh_daily(warehouse: Warehouse) -> None:
 
 
 def refresh_profiles(warehouse: Warehouse) -> None:
-    """Recompute the whole history of the changed users. A user left without any disappears."""
-    table = warehouse.profiles
-    reflected, current = table.notes().get("latest_version"), warehouse.latest.version
-    if reflected == current:
-        return
-    operational = valid_with_bands(warehouse.latest.read()).select(*PROFILE_INPUT)
-    if reflected is None:
-        table.replace(user_profiles(operational), latest_version=current)
-        return
-
-    touched = users_touched_since(warehouse, reflected)
-    with (
-        ScratchTable(touched, "users", buckets=table.layout.partition_names()) as users,
-        ScratchTable(histories_of(users.rows, operational), "histories") as histories,
-    ):
-        buckets = users.measured["buckets"]
-        kept = table.read(buckets).join(users.rows, "user_id", "left_anti")
-        merged = kept.unionByName(user_profiles(histories.rows))
-        table.replace_partitions(merged, buckets, latest_version=current)
-    log.info("refreshed the profiles of %d users", users.size)
+    """Recompute the whole history of the changed users, and write only theirs. One without any disappears."""
+    table, backlog = warehouse.profiles, Backlog.of(warehouse.profiles, warehouse)
+    if backlog.needs_rebuild:
+        operational = valid_with_bands(warehouse.latest.read()).select(*PROFILE_INPUT)
+        table.replace(user_profiles(operational), latest_version=backlog.version)
+    elif backlog.dates:
+        with ScratchTable(backlog.users(), "users") as users:
+            theirs = warehouse.latest.read(keep=key_filter(users.rows, "user_id", may_be_hot=True))
+            with ScratchTable(valid_with_bands(theirs).select(*PROFILE_INPUT), "histories") as histories:
+                table.revise(user_profiles(histories.rows), users.rows, latest_version=backlog.version)
+        log.info("refreshed the profiles of %d users", users.size)
+
+
+def refresh_marts(warehouse: Warehouse, fraud_threshold: float = FRAUD_THRESHOLD) -> None:
+    """Rebuild each mart in full, unless it was built from just these daily and profile tables."""
+    sources = [warehouse.daily.version, warehouse.profiles.version, fraud_threshold]
+    models = {
+        warehouse.fraud_mart: partial(fraud_analysis, fraud_threshold=fraud_threshold),
+        warehouse.summary_mart: transaction_summary,
+    }
+
+    def rebuild(mart: PublishedTable) -> None:
+        if mart.notes().get("sources") != sources:
+            mart.replace(models[mart](warehouse.daily.read(), warehouse.profiles.read()), sources=sources)
+
+    run_together(warehouse.spark, [partial(rebuild, mart) for mart in models])
 
 
 def refresh_daily_from_high_water_mark(operational: DataFrame, table: PublishedTable) -> None:
@@ -89,8 +94,10 @@ def refresh_daily_from_high_water_mark(operational: DataFrame, table: PublishedT
         table.merge(daily_aggregates(recent.rows), DAILY_KEY)
 
 
-def _refreshed_layers(warehouse: Warehouse, fraud_threshold: float) -> Iterator[Layer]:
-    yield {RAW: warehouse.raw.read, STAGED: warehouse.latest.read}
+def _refreshed_layers(warehouse: Warehouse, raw: Relation, fraud_threshold: float) -> Iterator[Layer]:
+    staged = warehouse.latest.read().select(*STAGED_COLUMNS)
+    staged.createOrReplaceTempView(STAGED)
+    yield {RAW: raw, STAGED: Relation(lambda: staged, warehouse.latest)}
 
     refresh_operational(warehouse)
     yield stored_layer(warehouse.operational)
@@ -98,15 +105,19 @@ def _refreshed_layers(warehouse: Warehouse, fraud_threshold: float) -> Iterator[
     run_together(warehouse.spark, [partial(refresh_daily, warehouse), partial(refresh_profiles, warehouse)])
     yield stored_layer(warehouse.daily, warehouse.profiles)
 
-    replace_marts(warehouse, fraud_threshold)
+    refresh_marts(warehouse, fraud_threshold)
     yield stored_layer(warehouse.fraud_mart, warehouse.summary_mart)
 
 
 def refresh_layers(
-    warehouse: Warehouse, rules: Sequence[Rule] = (), fraud_threshold: float = FRAUD_THRESHOLD
+    warehouse: Warehouse,
+    rules: Sequence[Rule] = (),
+    fraud_threshold: float = FRAUD_THRESHOLD,
+    raw: Relation | None = None,
 ) -> BuildReport:
     """Bring every layer up to date with the latest-version table, as far as its checks allow."""
-    return publish_checked(_refreshed_layers(warehouse, fraud_threshold), warehouse, rules)
+    layers = _refreshed_layers(warehouse, raw or Relation.stored(warehouse.raw), fraud_threshold)
+    return publish_checked(layers, warehouse, rules)
 
 
 def refresh_warehouse(
@@ -120,10 +131,9 @@ def refresh_warehouse(
     New rows are found by their files and not by their times, so a slow load or a backfill is never
     missed. ``rules`` gate the layers as they do in a full build.
     """
-    merge = partial(upsert_latest, warehouse=warehouse, run_time=run_time)
-    warehouse.raw.follow(warehouse.path("refresh_progress"), merge)
-    if not warehouse.latest.exists():
-        merge(warehouse.raw.read())
+    merged, loaded = merged_raw_version(warehouse), warehouse.raw.version
+    if merged < loaded or not warehouse.latest.exists():
+        upsert_latest(warehouse.raw.changed_since(merged), warehouse, run_time, loaded)
     return conclude(refresh_layers(warehouse, rules, fraud_threshold), run_time)
 
 

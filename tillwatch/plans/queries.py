@@ -6,24 +6,28 @@ then were there, and at the current one.
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import money_sum, row_count
 from tillwatch.functions.times import moment
+from tillwatch.ingest.archive import Archive
 from tillwatch.models.operational import operational_transactions, stamp_load
 from tillwatch.models.staging import is_valid, latest_versions
-from tillwatch.plans import build, incremental, staleness
+from tillwatch.plans import build, incremental, staleness, upkeep
 from tillwatch.plans.changes import histories_of, operational_changes, version_changes
 from tillwatch.plans.gate import QualityGateError
 from tillwatch.plans.latest import upsert_latest
-from tillwatch.quality.rules import read_rules
+from tillwatch.plans.totals import control_totals
+from tillwatch.quality.rules import blocking, read_rules
+from tillwatch.reports.dashboard import TimeRange
 from tillwatch.run_times import LOAD_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from tillwatch.sources.inputs import Inputs, split_at
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.literals import literal_rows
+from tillwatch.sources.scratch import materialize, scratch_folder
 from tillwatch.starting_points import operational_view, warehouse_with_raw
 from tillwatch.warehouse import BY_USER, Warehouse
 
@@ -58,9 +62,9 @@ def build_warehouse_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     earlier, _ = _earlier_and_new(inputs.raw)
     build.build_warehouse(earlier, warehouse, PREVIOUS_RUN_TIME, rules=[])
-    blocking = [replace(rule, severity="error") for rule in read_rules(inputs.check_rules)]
+    rules = blocking(read_rules(inputs.check_rules))
     try:
-        return build.build_warehouse(inputs.raw, warehouse, RUN_TIME, blocking).by_relation()
+        return build.build_warehouse(inputs.raw, warehouse, RUN_TIME, rules).by_relation()
     except QualityGateError as failure:
         log.warning("%s", failure)
         return failure.report.by_relation()
@@ -131,7 +135,8 @@ def operational_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of user totals whose model, between runs, lost a column and gained another."""
-    raw, table = Inputs(spark, data_dir).raw, Warehouse.scratch(spark).published("user_totals", BY_USER)
+    raw = Inputs(spark, data_dir).raw
+    table = Warehouse.scratch(spark).revised("user_totals", "user_id", BY_USER)
     totals = row_count().alias("total_transactions"), money_sum().alias("total_spent")
 
     earlier, _ = _earlier_and_new(raw)
@@ -144,3 +149,58 @@ def merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     by_user = histories_of(news, current).groupBy("user_id")
     table.merge(by_user.agg(*totals, F.count_distinct("session_id").alias("sessions_used")), ["user_id"])
     return table.read()
+
+
+def publish_warehouse_layers(
+    spark: SparkSession, data_dir: str, period: TimeRange = TimeRange.recent(PREVIOUS_RUN_TIME)
+) -> DataFrame:
+    """What a reader with plain SQL finds in each layer's catalog view, after each of two builds."""
+    raw, warehouse, database = Inputs(spark, data_dir).raw, Warehouse.scratch(spark), f"bank_{uuid4().hex}"
+    warehouse.expose(database)
+    in_period = F.count_if(period.holds("transaction_timestamp")).alias("rows_since")
+
+    def run(number: int, visible: DataFrame, run_time: datetime) -> DataFrame:
+        build.build_warehouse(visible, warehouse, run_time, rules=[])
+        views = {table.name: spark.sql(f"SELECT * FROM {database}.{table.name}") for table in warehouse.layers}
+        totals = control_totals(views, operational_transactions=in_period)
+        return materialize(totals.select(F.lit(number).alias("run"), "*"), "totals")
+
+    return run(1, _earlier_and_new(raw)[0], PREVIOUS_RUN_TIME).union(run(2, raw, RUN_TIME))
+
+
+def expire_old_months(spark: SparkSession, data_dir: str, first_kept: date = date(2024, 2, 1)) -> DataFrame:
+    """The archive and every live table, before and after the months before ``first_kept`` are expired."""
+    warehouse = warehouse_with_raw(Inputs(spark, data_dir))
+    archive = Archive(spark, scratch_folder(spark, "archive"))
+
+    def totals() -> DataFrame:
+        live = {table.name: table.read() for table in (warehouse.raw, *warehouse.layers)}
+        return control_totals({"archive": archive.read()} | live)
+
+    build.build_warehouse(None, warehouse, RUN_TIME, rules=[])
+    before = materialize(totals().select("relation", F.col("relation_rows").alias("rows_before")), "totals")
+    upkeep.expire_months(warehouse, archive, first_kept, RUN_TIME)
+    return before.join(totals().toDF("relation", "rows_after", "transactions_after", "amount_after"), "relation")
+
+
+def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event date's rows and files, after compacting a raw table with a file per date and load day."""
+    raw, warehouse = Inputs(spark, data_dir).raw, Warehouse.scratch(spark)
+    load_day = F.to_date("created_at")
+    days = raw.agg(F.collect_set(load_day)).first()[0]
+    loader = F.array_position(F.lit(days).cast("array<date>"), load_day).cast("int")
+    warehouse.raw.regrouping(False).append(raw.repartitionById(len(days) + 1, loader))
+
+    before = warehouse.raw.file_sizes()
+    upkeep.compact_warehouse(warehouse)
+    after = warehouse.raw.file_sizes()
+    counts = [{"day": day, "files_before": len(before[day]), "files_after": len(after[day])} for day in after]
+    dates = warehouse.raw.read().groupBy(warehouse.raw.layout.name().alias("day"))
+    totals = dates.agg(
+        F.max(F.to_date("timestamp")).alias("event_date"),
+        row_count().alias("row_count"),
+        F.count_distinct(load_day).alias("load_days"),
+        money_sum().alias("total_amount"),
+    )
+    file_counts = literal_rows(spark, counts, "day string, files_before long, files_after long")
+    return totals.join(file_counts, "day").drop("day")

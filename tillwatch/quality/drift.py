@@ -6,7 +6,7 @@ Documents come in few shapes, so each report first counts rows per shape and par
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_text import blank_values, json_type, object_members
+from tillwatch.functions.json_text import blank_values, inner_members, json_type, object_members
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.models.staging import JSON_KEYS
 from tillwatch.schemas import TEXT, struct_of
@@ -23,9 +23,8 @@ def _paths(line: str) -> Column:
     """The path and type of each non-null value at the top of an object, or one level down."""
 
     def with_children(member: Column) -> Column:
-        nested = F.when(json_type(member["value"]) == "object", member["value"].cast("map<string,variant>"))
         children = F.transform(
-            F.map_entries(nested),
+            F.map_entries(inner_members(member["value"])),
             lambda child: _typed(F.concat_ws(".", member["key"], child["key"]), child["value"]),
         )
         return F.array_append(F.coalesce(children, F.array()), _typed(member["key"], member["value"]))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import fraud_count, money_sum, percent, ratio, row_count
-from tillwatch.functions.times import bucket_start, full_time_text, micros_in, moment
+from tillwatch.functions.times import as_utc, bucket_start, full_time_text, micros_in, moment
 from tillwatch.operators.concurrency import run_together
 from tillwatch.operators.ranking import top, with_position
 from tillwatch.schemas import AMOUNT_SUM
@@ -32,17 +32,27 @@ RECENT_COLUMNS = (
 
 @dataclass(frozen=True)
 class TimeRange:
-    """A span of time that includes both its ends."""
+    """A span of time that includes both its ends. Without an ``end``, it takes in future-dated rows too."""
 
     start: datetime
-    end: datetime
+    end: datetime | None = None
+
+    @classmethod
+    def recent(cls, now: datetime, length: timedelta = timedelta(hours=24)) -> "TimeRange":
+        return cls(now - length)
 
     @classmethod
     def up_to(cls, end: datetime, length: timedelta = timedelta(hours=24)) -> "TimeRange":
         return cls(end - length, end)
 
     def holds(self, column: str) -> Column:
-        return F.col(column).between(moment(self.start), moment(self.end))
+        has_begun = F.col(column) >= moment(self.start)
+        return has_begun & (F.col(column) <= moment(self.end)) if self.end else has_begun
+
+    def touches(self, date_column: str) -> Column:
+        """Whether the span holds any part of a date. On a partition column, that skips folders."""
+        has_begun = F.col(date_column) >= as_utc(self.start).date()
+        return has_begun & (F.col(date_column) <= as_utc(self.end).date()) if self.end else has_begun
 
 
 def headline_figures(raw: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ def transactions_by_type(raw: DataFrame) -> DataFrame:
 def fraud_by_category(raw: DataFrame) -> DataFrame:
     """Merchant categories ranked by their number of fraudulent transactions."""
     counts = raw.groupBy("merchant_category").agg(fraud_count().alias("fraud_count"))
-    return with_position(counts, F.desc("fraud_count"), F.asc_nulls_last("merchant_category"))
+    return with_position(counts, -F.col("fraud_count"), F.isnull("merchant_category"), "merchant_category")
 
 
 def risk_by_category(raw: DataFrame) -> DataFrame:
@@ -83,8 +93,7 @@ def risk_by_category(raw: DataFrame) -> DataFrame:
     means = raw.groupBy("merchant_category").agg(
         mean_score.alias("avg_risk_score"), row_count().alias("transaction_count")
     )
-    order = F.desc_nulls_first("avg_risk_score"), F.asc_nulls_last("merchant_category")
-    return with_position(means, *order)
+    return with_position(means, -F.col("avg_risk_score"), F.isnull("merchant_category"), "merchant_category")
 
 
 def recent_transactions(

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import as_utc
 from tillwatch.reports.dashboard import TimeRange
 
 
 def by_time(stored: DataFrame, period: TimeRange) -> DataFrame:
     """The transactions of a time range. Only the folders of its dates are read."""
-    dates = F.col("transaction_date").between(as_utc(period.start).date(), as_utc(period.end).date())
-    return stored.where(dates & period.holds("transaction_timestamp"))
+    return stored.where(period.touches("transaction_date") & period.holds("transaction_timestamp"))
 
 
 def by_transaction(stored: DataFrame, transaction_id: str) -> DataFrame:

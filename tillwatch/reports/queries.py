@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.marts import LABEL_WIDTHS
 from tillwatch.models.queries import fraud_analysis, operational_transactions
 from tillwatch.reports import analysis, dashboard, estimates, lookups, service
 from tillwatch.reports.dashboard import TimeRange
@@ -151,5 +152,5 @@ def publish_mart_to_database(
     database = database or Database.embedded(spark)
     mart = fraud_analysis(spark, data_dir)
     for _ in range(2):
-        database.replace("fraud_analysis", mart)
-    return database.read("fraud_analysis")
+        database.replace("fraud_analysis", mart, LABEL_WIDTHS)
+    return database.read("fraud_analysis", split_by="avg_risk_score")

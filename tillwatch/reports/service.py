@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import fraud_count, or_zero, percent, rounded_ratio, row_count
+from tillwatch.functions.measures import fraud_count, or_zero, percent, ratio, rounded_ratio, row_count
 from tillwatch.operators.merge import first_per_key
 from tillwatch.operators.ranking import top
 
@@ -26,18 +26,17 @@ def transaction_stats(documents: DataFrame) -> DataFrame:
         fraud_count().alias("fraud_transactions"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count(finite).alias("amounts"),
-        F.when(F.count(exact) == F.count(finite), F.try_sum(exact)).alias("exact_sum"),
-        F.sum(finite).alias("rough_sum"),
+        or_zero(F.sum(exact)).alias("exact_sum"),
+        or_zero(F.sum(F.when(exact.isNull(), finite))).alias("outsize_sum"),
     )
-    # The decimal sum is the same in any row order. The other serves amounts too large for it.
-    sums = ("exact_sum", "rough_sum")
-    total = F.coalesce(*[F.round(name, 2).cast("double") for name in sums])
-    mean = F.coalesce(*[rounded_ratio(name, "amounts", 2).cast("double") for name in sums])
+    # The decimal sum is the same in any row order. Amounts too large for it are whole, and are added apart.
+    total = F.round("exact_sum", 2) + F.col("outsize_sum")
+    mean = rounded_ratio("exact_sum", "amounts", 2) + F.round(ratio("outsize_sum", "amounts"), 2)
     return totals.select(
         "total_transactions",
         "fraud_transactions",
         percent("fraud_transactions", "total_transactions").cast("double").alias("fraud_rate"),
-        or_zero(total).alias("total_amount"),
+        total.alias("total_amount"),
         or_zero(mean).alias("avg_amount"),
         "unique_users",
     )

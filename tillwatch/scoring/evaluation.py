@@ -1,7 +1,7 @@
 """How well a score or a rule detects fraud.
 
-Rows are first counted per score. Scores have a fixed number of places, so all that follows works
-on a table of bounded size.
+Rows are first counted per score. Risk scores have a fixed number of places, so all that follows works
+on a table of bounded size. A model's probabilities don't, and are ranked in slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,14 +15,15 @@ from tillwatch.functions import named
 from tillwatch.functions.measures import fraud_count, mean, or_zero, ratio, row_count
 from tillwatch.functions.times import period_start
 from tillwatch.models.operational import RISK_BANDS
-from tillwatch.sources.scratch import ScratchTable
+from tillwatch.operators.timeline import Timeline
+from tillwatch.sources.literals import literal_rows
+from tillwatch.sources.scratch import ScratchTable, materialize
 
 # A detector should find at least this share of fraud, and flag less than this share of the rest.
 RECALL_TARGET = 0.95
 FALSE_POSITIVE_LIMIT = 0.10
 
 _THRESHOLD_STEPS = 20
-_PROBABILITY_STEPS = 100_000
 _DRIFT_BINS = 10
 
 
@@ -61,39 +62,39 @@ def threshold_table(operational: DataFrame) -> DataFrame:
     return outcomes.withColumns({**rates, "meets_target": F.coalesce(on_target, F.lit(False))})
 
 
-def _area_under_roc(counts: DataFrame, key: Sequence[str], score: str, *measures: Column) -> DataFrame:
-    """Per key, the share of fraud-and-other pairs that the score ranks rightly; ties count half."""
-    not_above = F.sum("others").over(Window.partitionBy(*key).orderBy(score))
-    won = counts.withColumn("pairs_won", F.col("frauds") * (not_above - F.col("others") / 2))
-    pairs = F.sum("frauds").cast("double") * F.sum("others")
-    return won.groupBy(*key).agg(*measures, ratio(F.sum("pairs_won"), pairs).alias("auc"))
+def _area_under_roc() -> Column:
+    """An aggregate over counts per score: the share of fraud-and-other pairs ranked rightly, ties as half."""
+    pairs_won = F.col("frauds") * (F.col("others_not_above") - F.col("others") / 2)
+    return ratio(F.sum(pairs_won), F.sum("frauds").cast("double") * F.sum("others")).alias("auc")
 
 
 def risk_score_auc(operational: DataFrame) -> DataFrame:
-    """The risk score's exact area under the ROC curve, overall and per merchant category."""
+    """The risk score's exact area under the ROC curve, per merchant category and, always, overall."""
     scope = F.when(F.grouping("merchant_category") == 1, "overall").otherwise("category")
     counts = operational.groupingSets(
         [("risk_score",), ("risk_score", "merchant_category")], "risk_score", "merchant_category"
     ).agg(scope.alias("scope"), *_class_counts())
+    # Grouping sets give no row for no input.
+    seed = literal_rows(operational.sparkSession, [{"scope": "overall", "frauds": 0, "others": 0}], counts.schema)
+    key = ["scope", "merchant_category"]
+    not_above = F.sum("others").over(Window.partitionBy(*key).orderBy("risk_score"))
     sizes = F.sum("frauds").alias("fraud_transactions"), F.sum("others").alias("other_transactions")
-    return _area_under_roc(counts, ["scope", "merchant_category"], "risk_score", *sizes)
+    return counts.union(seed).withColumn("others_not_above", not_above).groupBy(key).agg(*sizes, _area_under_roc())
 
 
 def model_metrics(scored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: ``auc``, and the ``precision`` and ``recall`` of flagging the high-risk band.
-
-    Probabilities are cut to five places, and count as tied beyond that.
-    """
-    step = F.floor(F.col("fraud_probability") * _PROBABILITY_STEPS).alias("step")
-    is_flagged = F.col("fraud_probability") >= RISK_BANDS.high_from
-    counts = scored.groupBy(*key, step).agg(
-        *_class_counts(),
-        F.count_if(is_flagged).alias("flagged"),
-        F.count_if(is_flagged & F.col("is_fraud")).alias("caught"),
-    )
-    precision = ratio(F.sum("caught"), F.sum("flagged")).alias("precision")
-    recall = ratio(F.sum("caught"), F.sum("frauds")).alias("recall")
-    return _area_under_roc(counts, key, "step", precision, recall).select(*key, "auc", "precision", "recall")
+    """Per key: the exact ``auc``, and the ``precision`` and ``recall`` of flagging the high-risk band."""
+    counts = materialize(scored.groupBy(*key, "fraud_probability").agg(*_class_counts()), "score-counts")
+    by_score = Timeline.of(counts, key, "fraud_probability", "fraud_probability")
+    ranked = by_score.totals_through(others_not_above=F.col("others")).rows
+
+    def flagged(count: Column) -> Column:
+        return F.sum(F.when(F.col("fraud_probability") >= RISK_BANDS.high_from, count).otherwise(0))
+
+    frauds, others = F.col("frauds"), F.col("others")
+    precision = ratio(flagged(frauds), flagged(frauds + others)).alias("precision")
+    recall = ratio(flagged(frauds), F.sum(frauds)).alias("recall")
+    return ranked.groupBy(*key).agg(_area_under_roc(), precision, recall)
 
 
 def calibrate_risk_score(operational: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # A challenger must gain this much area under the ROC curve, so that noise doesn't swap models.
 PROMOTION_MARGIN = 0.001
 
+# No model serves, not even the first, unless it was measured on the holdout week and reached this area.
+MIN_SERVING_AUC = 0.6
+
 _WEEK = timedelta(days=7)
 _SERVING = "in service"
 
@@ -123,8 +126,8 @@ def retrain(
         return metrics[model, period][metric] if (model, period) in metrics else None
 
     challenger = max(candidates, key=lambda name: measure(name, "tuning") or 0)
-    gain = (measure(challenger, "holdout") or 0) - (measure(_SERVING, "holdout") or 0)
-    is_promoted = not serving_path or gain >= PROMOTION_MARGIN
+    reached, to_beat = (measure(model, "holdout") or 0 for model in (challenger, _SERVING))
+    is_promoted = reached >= MIN_SERVING_AUC and reached - to_beat >= PROMOTION_MARGIN
     verdict = "promoted" if is_promoted else "kept_out"
     registry.register(
         [

@@ -17,3 +17,5 @@ SELECT scope, merchant_category,
            / nullif(fraud_transactions * other_transactions, 0) AS auc
 FROM ranked
 GROUP BY 1, 2
+UNION ALL
+SELECT 'overall', NULL, 0, 0, NULL WHERE NOT EXISTS (FROM operational)

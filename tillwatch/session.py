@@ -42,3 +42,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed. Jobs on the original don't see the change."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy

@@ -1,14 +1,16 @@
 """Reading and writing nested transaction documents."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwatch.functions.json_text import STRICT_JSON, is_object
+from tillwatch.functions.json_text import STRICT_JSON, is_object, quote_numbers
 from tillwatch.functions.measures import row_count
 from tillwatch.functions.times import parse_iso_time
-from tillwatch.schemas import DOCUMENT, STORED_DOCUMENT, TEXT, struct_of
+from tillwatch.schemas import DOCUMENT, STORED_DOCUMENT, TEXT, TIME, struct_of
 from tillwatch.sources import files
 
 # Spark's own format for times in JSON stops at milliseconds.
@@ -26,7 +28,12 @@ class WriteReport:
 def read_documents(
     spark: SparkSession, path: str | list[str] | None, source_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Documents from files, or from any installed connector. Absent fields are null."""
+    """Documents from files, or from any installed connector. Absent fields are null.
+
+    JSON is read as :func:`parse_json_lines` reads it, so it also has the column ``corrupt_line``.
+    """
+    if source_format == "json":
+        return parse_json_lines(spark.read.options(**options).text(path), STORED_DOCUMENT)
     reader = spark.read.schema(STORED_DOCUMENT).format(source_format).options(**options)
     return reader.load(path)
 
@@ -57,15 +64,24 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n").withColumnRenamed("value", "line")
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_json_lines(text: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`parse_export_lines` for the lines of text files. Here "NaN" and "Infinity" are numbers."""
+    options = STRICT_JSON | {"allowNonNumericNumbers": "true"}
+    return parse_export_lines(text.select(F.col("value").alias("line")), schema, options).drop("line")
+
+
+def parse_export_lines(
+    lines: DataFrame, schema: StructType = DOCUMENT, options: Mapping[str, str] = STRICT_JSON
+) -> DataFrame:
     """Drop blank lines, and add the document's fields and ``corrupt_line`` to the others.
 
     A line that is not one JSON object is kept in ``corrupt_line``. In any other line, a value of
     the wrong type or an unreadable time makes only that field null.
     """
-    document = F.from_json("line", struct_of(DOCUMENT, timestamp=TEXT), STRICT_JSON)
-    fields = {name: F.col("_document")[name] for name in DOCUMENT.names}
-    fields["timestamp"] = parse_iso_time(fields["timestamp"])
+    times = {field.name: TEXT for field in schema if field.dataType == TIME}
+    document = F.from_json(quote_numbers("line", schema), struct_of(schema, **times), options)
+    fields = {name: F.col("_document")[name] for name in schema.names}
+    fields |= {name: parse_iso_time(fields[name]) for name in times}
     fields["corrupt_line"] = F.when(F.col("_document").isNull(), F.col("line"))
     return (
         lines.where(F.col("line").rlike(r"(?U)\S"))

@@ -3,7 +3,10 @@
 import secrets
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The folders that this process has named for its own writes. Nothing else is ever removed.
+_own_folders: set[str] = set()
 
 
 def locate(spark: SparkSession, path: str):
@@ -25,6 +28,46 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes of the data files that Spark has written straight into a folder."""
+    system, location = locate(spark, folder)
+    return [file.getLen() for file in system.listStatus(location) if file.getPath().getName().startswith("part-")]
+
+
+def new_folder(prefix: str) -> str:
+    """A path that begins with ``prefix`` and that nothing else uses. This run may remove it again."""
+    folder = f"{prefix}w{uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def own_folders(parent: str) -> list[str]:
+    """The folders from :func:`new_folder` that lie under ``parent`` and haven't been removed."""
+    return sorted(folder for folder in _own_folders.copy() if folder.startswith(f"{parent}/"))
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from :func:`new_folder`, or one of its subfolders."""
+    if not {folder, folder.rpartition("/")[0]} & _own_folders:
+        raise PermissionError(f"{folder} was not made by this run")
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+    _own_folders.discard(folder)
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Make a new Parquet folder appear whole. If it is there already, nothing is written."""
+    system, location = locate(rows.sparkSession, folder)
+    if system.exists(location):
+        # A stream stores its state only for the rows that are read.
+        rows.write.format("noop").mode("append").save()
+        return
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    rows.write.parquet(draft)
+    if not system.rename(locate(rows.sparkSession, draft)[1], location):
+        raise FileExistsError(f"another writer has created {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

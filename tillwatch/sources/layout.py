@@ -38,17 +38,21 @@ class Layout:
 
     @classmethod
     def bucketed(cls, key: str, buckets: int) -> "Layout":
-        """Hash buckets of ``key``, so that a merge by key rewrites only the buckets it touches."""
+        """Hash buckets of ``key``, each sorted by it."""
         return cls(f"{key}_bucket", f"pmod(xxhash64({key}), {buckets})", sort_by=(key,))
 
     def _partition_value(self) -> Column:
         return F.expr(self.derived_from or self.partition)
 
+    def name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        if not self.partition:
+            return F.lit(WHOLE_TABLE)
+        return F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION))
+
     def partition_names(self) -> Column:
         """An aggregate: the partitions that the rows belong to."""
-        if not self.partition:
-            return F.collect_set(F.lit(WHOLE_TABLE))
-        return F.collect_set(F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION)))
+        return F.collect_set(self.name())
 
     def partition_folders(self, spark: SparkSession, path: str) -> dict[str, str]:
         """The partitions written under ``path``, each with the name of its folder."""
@@ -86,3 +90,12 @@ def read_folders(
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", base)
     return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
+
+
+def folders_statement(base: str, folders: Sequence[str], schema: StructType) -> str:
+    """Spark SQL that reads the named folders under ``base``, as :func:`read_folders` does."""
+    values = {field.name: f"`{field.name}`" if folders else "NULL" for field in schema}
+    columns = ", ".join(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    if not folders:
+        return f"SELECT {columns} LIMIT 0"
+    return f"SELECT {columns} FROM parquet.`{base}/{{{','.join(folders)}}}` WITH (basePath = {base!r})"

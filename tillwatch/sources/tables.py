@@ -1,15 +1,9 @@
-"""The two ways in which jobs store their results. Neither ever removes a file.
-
-Each table takes one writer at a time.
-"""
+"""The ways in which jobs store their results. Each table takes one writer at a time."""
 
 import dataclasses
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,13 +11,19 @@ from pyspark.sql.types import StructType
 from tillwatch.operators.merge import first_per_key, merge_by_key, unseen_rows
 from tillwatch.schemas import struct_of
 from tillwatch.sources import files
-from tillwatch.sources.layout import WHOLE_TABLE, Layout, read_folders
+from tillwatch.sources.layout import WHOLE_TABLE, Layout, folders_statement, read_folders
 from tillwatch.sources.scratch import ScratchTable
+from tillwatch.sources.versions import VersionLog
+
+# The folders of each partition, relative to the table's data folder.
+Folders = dict[str, list[str]]
 
 
+@dataclass(frozen=True)
 class _Table:
+    spark: SparkSession
     path: str
-    layout: Layout
+    layout: Layout = Layout()
 
     @property
     def name(self) -> str:
@@ -34,15 +34,31 @@ class _Table:
         return dataclasses.replace(self, layout=dataclasses.replace(self.layout, regroups=regroups))
 
 
-@dataclass(frozen=True)
-class AppendTable(_Table):
-    """An ordinary Parquet folder that only grows, with one row per ``key``."""
+@dataclass(frozen=True, kw_only=True)
+class _KeyedTable(_Table):
+    """A table with a declared schema that takes each ``key`` once. An absent one has no rows."""
 
-    spark: SparkSession
-    path: str
     schema: StructType
     key: str
-    layout: Layout = Layout()
+
+    def unseen(self, rows: DataFrame, *order: Column) -> DataFrame:
+        """One row for each key that the table lacks: the first in ``order``, or any if they are copies."""
+        if self.exists():
+            return unseen_rows(rows, self.read(), self.key, *order)
+        return first_per_key(rows, [self.key], *order)
+
+    def append_new(self, rows: DataFrame, *order: Column, distinct: bool = False) -> int:
+        """Add the :meth:`unseen` rows, and return their number.
+
+        The first write wins, so a repeated or half-finished call can simply be run again.
+        ``distinct`` promises that no key repeats, which spares a new table the shuffle.
+        """
+        return self.append(rows if distinct and not self.exists() else self.unseen(rows, *order))
+
+
+@dataclass(frozen=True)
+class AppendTable(_KeyedTable):
+    """An ordinary Parquet folder that only grows."""
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -51,7 +67,7 @@ class AppendTable(_Table):
         return list(self.layout.partition_folders(self.spark, self.path))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. An absent table has no rows."""
+        """All rows, or those of some partitions."""
         if partitions is None:
             folders = [WHOLE_TABLE] if self.exists() else []
         else:
@@ -59,34 +75,10 @@ class AppendTable(_Table):
             folders = [stored[name] for name in partitions if name in stored]
         return read_folders(self.spark, self.path, folders, self.schema)
 
-    def follow(self, progress: str, handle: Callable[[DataFrame], object]) -> None:
-        """Hand ``handle`` the rows that were added since the last call with the folder ``progress``.
-
-        If it fails, the next call hands it the same rows again.
-        """
-        if self.exists():
-            added = self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-            writer = added.writeStream.foreachBatch(lambda batch, _: handle(batch))
-            writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
-
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new and distinct, and return their number."""
         return self.layout.write(rows.to(self.schema), self.path)
 
-    def unseen(self, rows: DataFrame, *order: Column) -> DataFrame:
-        """One row for each key that the table lacks: the first in ``order``, or any if they are copies."""
-        if self.exists():
-            return unseen_rows(rows, self.read(), self.key, *order)
-        return first_per_key(rows, [self.key], *order)
-
-    def append_new(self, rows: DataFrame, *order: Column, distinct: bool = False) -> int:
-        """Add the :meth:`unseen` rows, and return their number.
-
-        The first write wins, so a repeated or half-finished call can simply be run again.
-        ``distinct`` promises that no key repeats, which spares a new table the shuffle.
-        """
-        return self.append(rows if distinct and not self.exists() else self.unseen(rows, *order))
-
 
 @dataclass(frozen=True)
 class PublishedTable(_Table):
@@ -95,28 +87,30 @@ class PublishedTable(_Table):
     Plain Parquet has no atomic overwrite: a job that stops halfway loses rows. So new rows go to
     a new folder, and then a small numbered file publishes the list of folders that are current.
     Until that file appears, readers and reruns see the previous version, whole.
+
+    The folders are hidden, so reading ``path`` as plain Parquet fails rather than mixing versions.
+    Other tools read through a view of :meth:`statement`.
     """
 
-    spark: SparkSession
-    path: str
-    layout: Layout = Layout()
+    @property
+    def _log(self) -> VersionLog:
+        return VersionLog(self.spark, f"{self.path}/_versions")
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/_data"
 
     @property
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        # A stream publishes thousands of versions a day, so the last is searched for and not listed.
-        absent = 1
-        while self._has_version(absent):
-            absent *= 2
-        present = absent // 2
-        return present + bisect_left(range(present + 1, absent), True, key=lambda v: not self._has_version(v))
+        return self._log.version
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self._log.has(1)
 
     def notes(self, version: int | None = None) -> dict:
         """What the writer recorded with a version, such as how far it had read its source."""
-        return self._listing(version)["notes"] if self.exists() else {}
+        return self._log.read(version).get("notes", {})
 
     def partitions(self) -> list[str]:
         return sorted(self._listing()["folders"])
@@ -124,14 +118,26 @@ class PublishedTable(_Table):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't affect the frame."""
         listing = self._listing()
-        stored = listing["folders"]
-        names = stored if partitions is None else [name for name in partitions if name in stored]
-        schema = StructType.fromJson(listing["schema"])
-        return read_folders(self.spark, self.path, [stored[name] for name in names], schema)
+        return self._scan(listing, listed_folders(listing, partitions))
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The current rows that were written after ``version``. All others were part of that version."""
+        listing = self._listing()
+        return self._scan(listing, self._folders_since(listing, version))
+
+    def shares_rows_with(self, version: int) -> bool:
+        """Whether any files of an earlier version are still in use."""
+        listing = self._listing()
+        return self._folders_since(listing, version) != listed_folders(listing)
+
+    def statement(self) -> str:
+        """Spark SQL for the current rows that needs nothing but the files."""
+        listing = self._listing()
+        return folders_statement(self._data, listed_folders(listing), schema_of(listing))
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the whole content."""
-        self._publish(rows, rows.schema, {}, notes)
+        self._publish(self._log.read(), rows.schema, self._write(rows)[0], notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], **notes: object) -> None:
         """Make ``rows`` the content of ``partitions``; one that gets no rows disappears.
@@ -141,9 +147,17 @@ class PublishedTable(_Table):
         if not self.exists():
             self.replace(rows, **notes)
             return
-        listing, replaced = self._listing(), set(partitions)
-        kept = {name: folder for name, folder in listing["folders"].items() if name not in replaced}
-        self._publish(rows, _widen(StructType.fromJson(listing["schema"]), rows.schema), kept, notes)
+        listing = self._listing()
+        schema, kept = widened_schema(listing, rows.schema), _without(listing, partitions)
+        written, _ = self._write(rows)
+        if stray := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"rows belong to partitions that are not being replaced: {stray}")
+        self._publish(listing, schema, kept | written, notes)
+
+    def drop_partitions(self, partitions: Iterable[str], **notes: object) -> None:
+        """Take partitions out of the table. No row is read or written."""
+        listing = self._listing()
+        self._publish(listing, schema_of(listing), _without(listing, partitions), notes)
 
     def merge(self, updates: DataFrame, key: Sequence[str]) -> None:
         """Replace matched rows and insert the others. ``key`` must determine the partition."""
@@ -156,44 +170,106 @@ class PublishedTable(_Table):
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current version doesn't use, including those of a write still under way."""
-        written = [name for name in files.list_names(self.spark, self.path) if "=" in name]
-        if self.layout.partition:
-            written = [
-                f"{write}/{folder}"
-                for write in written
-                for folder in self.layout.partition_folders(self.spark, f"{self.path}/{write}").values()
-            ]
-        current = set(self._listing()["folders"].values())
-        return [f"{self.path}/{folder}" for folder in written if folder not in current]
-
-    def _listing_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}.json"
-
-    def _has_version(self, version: int) -> bool:
-        return files.exists(self.spark, self._listing_path(version))
-
-    def _listing(self, version: int | None = None) -> dict:
-        version = version or self.version
-        if not version:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return json.loads(files.read_text(self.spark, self._listing_path(version)))
-
-    def _publish(self, rows: DataFrame, schema: StructType, kept: dict[str, str], notes: dict) -> None:
-        version = self.version + 1
-        write = f"write=v{version}-{uuid4().hex[:12]}"
-        self.layout.write(rows, f"{self.path}/{write}")
-        written = {WHOLE_TABLE: write}
-        if self.layout.partition:
-            folders = self.layout.partition_folders(self.spark, f"{self.path}/{write}")
-            written = {name: f"{write}/{folder}" for name, folder in folders.items()}
-        if stray := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows belong to partitions that are not being replaced: {stray}")
-        listing = {"schema": schema.jsonValue(), "folders": kept | written, "notes": notes}
-        files.create_text(self.spark, self._listing_path(version), json.dumps(listing))
+        origins = [f"{self._data}/{origin}" for origin in files.list_names(self.spark, self._data)]
+        return self._unused(f"{origin}/{name}" for origin in origins for name in files.list_names(self.spark, origin))
+
+    def reclaim(self) -> None:
+        """Remove those obsolete folders that this very run wrote. Frames that read them become invalid."""
+        for folder in self._unused(files.own_folders(self._data)):
+            files.remove_own(self.spark, folder)
+
+    def _unused(self, writes: Iterable[str]) -> list[str]:
+        """Each write that is no longer used at all, and the unused partitions of the others."""
+        listing = self._log.read()
+        used = {f"{self._data}/{folder}" for folder in (*listed_folders(listing), *listing.get("revisions", ()))}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        parts = []
+        for write in writes:
+            inside = self.layout.partition_folders(self.spark, write).values() if write in partly_used else None
+            parts += [f"{write}/{folder}" for folder in inside] if inside else [write]
+        return [folder for folder in parts if folder not in used]
+
+    def _listing(self) -> dict:
+        if listing := self._log.read():
+            return listing
+        raise FileNotFoundError(f"nothing has been published at {self.path}")
+
+    def _folders_since(self, listing: dict, version: int) -> list[str]:
+        known = set(listed_folders(self._log.read(version)))
+        return [folder for folder in listed_folders(listing) if folder not in known]
+
+    def _scan(self, listing: dict, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self.spark, self._data, folders, schema_of(listing))
+
+    def _new_folder(self, origin: str) -> str:
+        return files.new_folder(f"{self._data}/origin={origin}/write=").removeprefix(f"{self._data}/")
+
+    def _write(self, rows: DataFrame, origin: str = "rewrite") -> tuple[Folders, int]:
+        write = self._new_folder(origin)
+        count = self.layout.write(rows, f"{self._data}/{write}")
+        if not self.layout.partition:
+            return {WHOLE_TABLE: [write]}, count
+        folders = self.layout.partition_folders(self.spark, f"{self._data}/{write}")
+        return {name: [f"{write}/{folder}"] for name, folder in folders.items()}, count
+
+    def _publish(self, last: dict, schema: StructType, folders: Folders, notes: dict, **more: object) -> None:
+        """Publish the version after ``last``. That fails if another writer has got there first."""
+        version = last.get("version", 0) + 1
+        listing = {"version": version, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
+        self._log.publish(listing | more, version)
+
+
+@dataclass(frozen=True)
+class LandingTable(_KeyedTable, PublishedTable):
+    """A published table that grows by loads, and whose partitions can be compacted and expired."""
+
+    @property
+    def loads_folder(self) -> str:
+        """Where the files of loads appear, and no rewritten ones: the source for a file stream."""
+        return f"{self._data}/origin=load"
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows whose keys are known to be new and distinct, all or none, and return their number."""
+        listing = self._listing()
+        (added, count), stored = self._write(rows.to(self.schema), "load"), listing["folders"]
+        if count:
+            grown = {name: stored.get(name, []) + folders for name, folders in added.items()}
+            self._publish(listing, self.schema, stored | grown, {})
+        return count
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The sizes of each partition's current data files."""
+        return {
+            name: [size for folder in folders for size in files.data_sizes(self.spark, f"{self._data}/{folder}")]
+            for name, folders in self._listing()["folders"].items()
+        }
+
+    def loaded_partitions(self) -> list[str]:
+        """The partitions that a load has added to since they were last rewritten."""
+        folders = self._listing()["folders"]
+        return [name for name in folders if f"{self._data}/{folders[name][-1]}".startswith(self.loads_folder)]
+
+    def _listing(self) -> dict:
+        return self._log.read() or {"schema": self.schema.jsonValue(), "folders": {}}
+
+
+def listed_folders(listing: dict, partitions: Iterable[str] | None = None) -> list[str]:
+    stored = listing.get("folders", {})
+    return [folder for name in (stored if partitions is None else partitions) for folder in stored.get(name, ())]
+
+
+def schema_of(listing: dict) -> StructType:
+    return StructType.fromJson(listing["schema"])
+
+
+def _without(listing: dict, partitions: Iterable[str]) -> Folders:
+    dropped = set(partitions)
+    return {name: folders for name, folders in listing["folders"].items() if name not in dropped}
 
 
-def _widen(stored: StructType, written: StructType) -> StructType:
+def widened_schema(listing: dict, written: StructType) -> StructType:
     """The stored columns followed by the new ones. A column can't change its type."""
+    stored = schema_of(listing)
     before = {field.name: field.dataType.simpleString() for field in stored}
     for field in written:
         after = field.dataType.simpleString()

@@ -9,6 +9,7 @@ from tillwatch.functions.times import HOUR, bucket_start, from_instant, to_insta
 from tillwatch.models import staging
 from tillwatch.operators.merge import first_per_key
 from tillwatch.reports.dashboard import headline_figures
+from tillwatch.sources.files import write_once
 from tillwatch.sources.tables import PublishedTable
 from tillwatch.streaming.runner import StreamRun
 
@@ -70,9 +71,9 @@ def daily_users(raw: DataFrame, run: StreamRun, table: PublishedTable) -> Stream
 def user_features(raw: DataFrame, run: StreamRun, folder: str) -> StreamingQuery:
     """Append each changed user's running totals and last whereabouts. The state is one row per user.
 
-    The folder is a feed of changes, so a batch costs the same however many users there are. Read
-    it with :func:`current_user_features`. Every valid row is an event, so the versions of a
-    transaction all count.
+    The folder is a feed of changes, so a batch costs the same however many users there are. Each batch
+    appears once, under its number, even if it is retried. Read the feed with :func:`current_user_features`.
+    Every valid row is an event, so the versions of a transaction all count.
     """
     events = staging.clean_fields(staging.identify_versions(raw, utc_now())).where(staging.is_valid())
     newest = F.max(F.struct(staging.version_order(), *_WHEREABOUTS))
@@ -85,9 +86,9 @@ def user_features(raw: DataFrame, run: StreamRun, folder: str) -> StreamingQuery
         F.max("transaction_timestamp").alias("last_seen"),
         *[newest[field].alias(f"last_{field}") for field in _WHEREABOUTS],
     )
-    return run.each_batch(users, lambda changed: changed.write.parquet(folder, "append"), "update")
+    return run.each_numbered_batch(users, lambda rows, n: write_once(rows, f"{folder}/batch={n}"), "update")
 
 
 def current_user_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's last entry in the feed. The event count only rises, so it orders the entries."""
-    return first_per_key(spark.read.parquet(folder), ["user_id"], F.desc("event_count"))
+    """Each user's last entry in the feed."""
+    return first_per_key(spark.read.parquet(folder), ["user_id"], F.desc("batch")).drop("batch")

@@ -1,11 +1,13 @@
 """The streaming jobs by name, each wired to its tables in a warehouse."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwatch.quality.default_rules import default_rules
 from tillwatch.schemas import RAW, STORED_DOCUMENT
 from tillwatch.scoring.registry import ModelRegistry
 from tillwatch.streaming import alerts, figures, loading, scoring
@@ -45,7 +47,7 @@ STREAM_JOBS: dict[str, tuple[StructType, WarehouseJob]] = {
     "fraud-rate-alerts": (STORED_DOCUMENT, alerts.watch_fraud_rate),
     "user-alerts": (STORED_DOCUMENT, _watch_users),
     "score": (STORED_DOCUMENT, _score),
-    "refresh": (RAW, loading.refresh),
+    "refresh": (RAW, partial(loading.refresh_checked, rules=default_rules())),
     "headline": (RAW, _publishing(figures.headline)),
     "hourly-activity": (RAW, _appending(figures.hourly_activity)),
     "sliding-activity": (RAW, _publishing(figures.sliding_activity)),

@@ -1,39 +1,52 @@
 """Streams that keep the warehouse's own tables current."""
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
-from tillwatch.functions.times import to_instant, utc_now
+from tillwatch.functions.times import moment, to_instant, utc_now
 from tillwatch.ingest.load import load_documents
-from tillwatch.plans.incremental import refresh_layers
+from tillwatch.plans.gate import QualityGateError
+from tillwatch.plans.incremental import refresh_warehouse
 from tillwatch.plans.latest import upsert_latest
+from tillwatch.plans.report import STAGED, BuildReport
+from tillwatch.plans.totals import control_totals
+from tillwatch.quality.rules import Rule, blocking
+from tillwatch.schemas import TEXT, TIME, WHOLE, struct_of
 from tillwatch.sources.scratch import ScratchTable
+from tillwatch.sources.tables import AppendTable
 from tillwatch.streaming.runner import StreamRun
 from tillwatch.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def ingest(documents: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
-    """Load documents as they arrive. There is no bound on event time, so late ones aren't lost."""
+_BATCH_ENTRY = struct_of(
+    entry=TEXT,
+    run_time=TIME,
+    batch=IntegerType(),
+    relation=TEXT,
+    state=TEXT,
+    failed_rules=WHOLE,
+    relation_rows=WHOLE,
+    transactions=WHOLE,
+)
 
-    def load(batch: DataFrame) -> None:
-        with ScratchTable(batch, "batch") as stored:
-            load_documents(stored.rows, warehouse, utc_now())
 
-    return run.each_batch(documents, load)
+def ingest(documents: DataFrame, run: StreamRun, warehouse: Warehouse) -> StreamingQuery:
+    """Load documents as they arrive. There is no bound on event time, so late ones aren't lost."""
+    return run.each_batch(documents, lambda batch: load_documents(batch, warehouse, utc_now()))
 
 
 def refresh(
-    raw: DataFrame,
-    run: StreamRun,
-    warehouse: Warehouse,
-    refresh_tables: Callable[[Warehouse], object] = refresh_layers,
+    raw: DataFrame, run: StreamRun, warehouse: Warehouse, refresh_tables: Callable[[Warehouse], object]
 ) -> StreamingQuery:
-    """Merge each batch of raw rows into the latest-version table, then refresh what it touches.
+    """Merge each batch of raw rows into the latest-version table, then refresh some tables, unchecked.
 
     A correction can come at any later time, so versions are kept in a table, not in stream state.
     """
@@ -41,10 +54,58 @@ def refresh(
     def merge(batch: DataFrame) -> None:
         upsert_latest(batch, warehouse, utc_now())
         refresh_tables(warehouse)
+        warehouse.settle()
 
     return run.each_batch(raw, merge)
 
 
+def batch_log(warehouse: Warehouse) -> AppendTable:
+    """For each batch of :func:`refresh_checked`, numbered from 1, the state in which it left each relation."""
+    return warehouse.appended("live/batch_log", _BATCH_ENTRY, "entry")
+
+
+def _relation_states(report: BuildReport) -> DataFrame:
+    stored = {table.name: table.read() for table in report.warehouse.layers if table.exists()}
+    totals = control_totals({STAGED: report.published[STAGED]()} | stored)
+    states = report.by_relation(with_sizes=False).drop("relation_rows")
+    return states.join(totals, "relation", "left").fillna(0, ["relation_rows", "transactions"])
+
+
+def refresh_checked(
+    raw: DataFrame,
+    run: StreamRun,
+    warehouse: Warehouse,
+    rules: Sequence[Rule],
+    strict: bool = False,
+    on_hold: Callable[[QualityGateError], object] = log.error,
+) -> StreamingQuery:
+    """Take each batch of raw rows through every layer, checking each layer before the next is updated.
+
+    A failed check doesn't end the stream. It is reported to ``on_hold``, and the later layers keep their
+    rows until a batch passes and they catch up. With ``strict``, warnings fail too. A batch that is
+    replayed changes nothing, in the tables or in the logs.
+    """
+    rules = blocking(rules) if strict else rules
+
+    def update(batch: DataFrame, number: int) -> None:
+        with ScratchTable(batch, "batch") as arrived:
+            if not arrived.size:
+                return
+            warehouse.raw.append_new(arrived.rows)
+        run_time = run.batch_time(warehouse.spark, number)
+        try:
+            report = refresh_warehouse(warehouse, run_time, rules)
+        except QualityGateError as failure:
+            report = failure.report
+            on_hold(failure)
+        entry = F.concat_ws(" ", F.lit(run_time.isoformat()), "relation")
+        stamps = {"entry": entry, "run_time": moment(run_time), "batch": F.lit(number + 1)}
+        with ScratchTable(_relation_states(report).withColumns(stamps), "states") as states:
+            batch_log(warehouse).append_new(states.rows)
+
+    return run.each_numbered_batch(raw, update)
+
+
 def drop_redeliveries(documents: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Each document once. An id is forgotten when the stream is ``delay`` past its ``stored_at``.
 

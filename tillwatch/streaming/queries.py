@@ -4,6 +4,7 @@ Each job is stopped after every batch and resumes from its checkpoint.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.models.profiles import user_totals
 from tillwatch.plans.incremental import refresh_daily, refresh_profiles
+from tillwatch.quality.rules import read_rules
+from tillwatch.run_times import PREVIOUS_RUN_TIME
 from tillwatch.scoring import signals
 from tillwatch.scoring.model import train
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.scratch import materialize, scratch_folder
 from tillwatch.starting_points import operational_copy, operational_view, warehouse_with_raw
 from tillwatch.streaming import alerts, figures, loading, scoring
-from tillwatch.streaming.runner import StreamRun, replay
+from tillwatch.streaming.runner import StreamRun, deliver, replay
 from tillwatch.warehouse import Warehouse
 
 
@@ -67,6 +70,15 @@ def stream_refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.profiles.read().drop("last_loaded_at")
 
 
+def stream_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a checked stream through every layer, over three batches of which the second is strict."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    job = partial(loading.refresh_checked, warehouse=warehouse, rules=read_rules(inputs.check_rules))
+    batches = split_at(inputs.raw, "created_at", [datetime(2024, 2, 1), PREVIOUS_RUN_TIME])
+    deliver(zip(batches, (job, partial(job, strict=True), job)))
+    return loading.batch_log(warehouse).read().drop("entry", "run_time")
+
+
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, kept current without rescanning the table."""
     return _published_by(figures.headline, _raw_events(spark, data_dir, "amount"))

@@ -1,7 +1,8 @@
 """Starting streaming jobs, and replaying a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,69 +10,95 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.measures import row_count
+from tillwatch.functions.times import utc_now
 from tillwatch.operators.skew import partitions_for
+from tillwatch.session import session_with
+from tillwatch.sources import files
+from tillwatch.sources.documents import parse_json_lines
 from tillwatch.sources.inputs import split_at
 from tillwatch.sources.scratch import scratch_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# By default Spark skips a file that is a week older than the newest, and moving or restoring keeps a file's age.
+_NO_AGE_LIMIT = {"maxFileAge": "365000d"}
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """The rows of the files that appear in a folder, read with a declared schema."""
-    reader = spark.readStream.schema(schema).format(file_format).options(**options)
-    return reader.load(folder).select(*schema.names)
+    """The rows of the files that appear in a folder, however old they are, read with a declared schema.
+
+    JSON also has the column ``corrupt_line``. ``state_partitions`` only counts at a job's first start, when
+    its checkpoint fixes it.
+    """
+    if state_partitions:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    reader = spark.readStream.options(**_NO_AGE_LIMIT)
+    if file_format == "json":
+        return parse_json_lines(reader.text(folder), schema)
+    return reader.schema(schema).load(folder, file_format).select(*schema.names)
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """How a job runs.
 
-    With an ``interval`` such as '30 seconds' it keeps running; without, it takes what has arrived
-    and stops. ``state_partitions`` only counts at the first start, when the checkpoint fixes it.
+    With an ``interval`` such as '30 seconds' it keeps running; without, it takes what has arrived and stops.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
+
+    def each_numbered_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """Hand every batch and its number to ``handle``, which gets the last one again after a failure."""
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand every batch to ``handle``, which gets the last one again after a failure."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-        return self._start(stream.sparkSession, writer)
+        """The same for a ``handle`` that can take a batch twice without knowing its number."""
+        return self.each_numbered_batch(stream, lambda batch, _: handle(batch), mode)
 
     def append_files(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append every row to a Parquet folder exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(stream.sparkSession, writer)
+        return self._start(stream.writeStream.format("parquet").option("path", folder))
+
+    def batch_time(self, spark: SparkSession, number: int) -> datetime:
+        """When a batch was first attempted. Every retry gets the same answer."""
+        path = f"{self.checkpoint}/batch_times/{number}"
+        if not files.exists(spark, path):
+            files.create_text(spark, path, utc_now().isoformat())
+        return datetime.fromisoformat(files.read_text(spark, path))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        usual = spark.conf.get(_PARTITIONS)
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        spark.conf.set(_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 StreamJob = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
-def replay(table: DataFrame, arrival: str, job: StreamJob, batches: int = 3) -> None:
-    """Feed a stored table to a job as files, in batches of about equal size, in order of arrival.
+def deliver(deliveries: Iterable[tuple[DataFrame, StreamJob]], state_partitions: int | None = None) -> None:
+    """Drop each batch of rows into one folder, and run its job until that batch is taken.
 
-    The job stops after each batch and resumes from its checkpoint, as it would on a schedule.
+    The jobs share a checkpoint, so each resumes where the last stopped, as it would on a schedule.
     """
-    spark = table.sparkSession
+    folder = None
+    for rows, job in deliveries:
+        folder = folder or scratch_folder(rows.sparkSession, "replay")
+        rows.write.parquet(f"{folder}/inbox", "append")
+        arrivals = file_stream(rows.sparkSession, f"{folder}/inbox", rows.schema, "parquet", state_partitions)
+        job(arrivals, StreamRun(f"{folder}/checkpoint")).awaitTermination()
+
+
+def replay(table: DataFrame, arrival: str, job: StreamJob, batches: int = 3) -> None:
+    """Deliver a stored table to a job in batches of about equal size, in order of arrival."""
     fractions = [batch / batches for batch in range(1, batches)]
     size, bounds = table.agg(row_count(), F.percentile_approx(arrival, fractions)).first()
-    folder = scratch_folder(spark, "replay")
-    run = StreamRun(f"{folder}/checkpoint", state_partitions=partitions_for(spark, size))
-    for delivery in split_at(table, arrival, bounds or []):
-        delivery.write.parquet(f"{folder}/inbox", "append")
-        job(file_stream(spark, f"{folder}/inbox", table.schema), run).awaitTermination()
+    deliveries = ((rows, job) for rows in split_at(table, arrival, bounds or []))
+    deliver(deliveries, partitions_for(table.sparkSession, size))

@@ -11,16 +11,15 @@ from tillwatch.models.operational import rejected_transactions
 from tillwatch.models.staging import latest_versions, publish_staged_view
 from tillwatch.schemas import TEXT, TIME, struct_of
 from tillwatch.sources.layout import Layout
+from tillwatch.sources.revisions import RevisedTable
 from tillwatch.sources.scratch import scratch_folder
-from tillwatch.sources.tables import AppendTable, PublishedTable
+from tillwatch.sources.tables import AppendTable, LandingTable, PublishedTable
+from tillwatch.sources.versions import VersionLog
 
 BY_EVENT_DATE = Layout("event_date", "to_date(timestamp)")
 BY_TRANSACTION_DATE = Layout("transaction_date")
 BY_USER = Layout.bucketed("user_id", 16)
 
-# A load writes to one folder however late its events are, so it needs no shuffle and few files.
-BY_LOAD_DATE = Layout("load_date", "to_date(created_at)", regroups=False)
-
 # Serves four kinds of look-up. Folders narrow a time range, the sort order lets file statistics
 # find the fraud rows and a user's rows, and Bloom filters rule out row groups for an id.
 FOR_LOOKUPS = Layout(
@@ -48,20 +47,25 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def appended(self, name: str, schema: StructType, key: str, layout: Layout = Layout()) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schema, key, layout)
+        return AppendTable(self.spark, self.path(name), layout, schema=schema, key=key)
 
     def published(self, name: str, layout: Layout = Layout()) -> PublishedTable:
         return PublishedTable(self.spark, self.path(name), layout)
 
+    def revised(self, name: str, key: str, layout: Layout) -> RevisedTable:
+        return RevisedTable(self.spark, self.path(name), layout, key=key)
+
     @property
     def documents(self) -> AppendTable:
         """Nested documents made by this system: accepted submissions and generated data."""
         return self.appended("documents", schemas.STORED_DOCUMENT, "_id")
 
     @property
-    def raw(self) -> AppendTable:
+    def raw(self) -> LandingTable:
         """One row per loaded document, as it came."""
-        return self.appended("transactions_raw", schemas.RAW, "source_id", BY_LOAD_DATE)
+        return LandingTable(
+            self.spark, self.path("transactions_raw"), BY_EVENT_DATE, schema=schemas.RAW, key="source_id"
+        )
 
     @property
     def refused_documents(self) -> AppendTable:
@@ -74,9 +78,9 @@ class Warehouse:
         return self.appended("quarantine/export_lines", _REFUSED_LINE, "digest")
 
     @property
-    def latest(self) -> PublishedTable:
-        """The newest version of every transaction, valid or not. Incremental runs keep it."""
-        return self.published("latest_transactions", BY_TRANSACTION_DATE)
+    def latest(self) -> RevisedTable:
+        """The newest version of every transaction, valid or not. Refreshes look it up by id and by user."""
+        return self.revised("latest_transactions", "transaction_id", FOR_LOOKUPS)
 
     @property
     def operational(self) -> PublishedTable:
@@ -94,9 +98,9 @@ class Warehouse:
         return self.published("daily_aggregates", BY_TRANSACTION_DATE).regrouping(False)
 
     @property
-    def profiles(self) -> PublishedTable:
+    def profiles(self) -> RevisedTable:
         """One row per user."""
-        return self.published("user_profiles", BY_USER)
+        return self.revised("user_profiles", "user_id", BY_USER)
 
     @property
     def fraud_mart(self) -> PublishedTable:
@@ -113,6 +117,11 @@ class Warehouse:
         """The outcome of every data check of every build."""
         return self.appended("check_results", schemas.CHECK_RESULT, "result_id")
 
+    @property
+    def passed_checks(self) -> VersionLog:
+        """For each table, the version that was last checked and the rules that it passed."""
+        return VersionLog(self.spark, self.path("_passed_checks"))
+
     def violations(self, rule_id: int) -> PublishedTable:
         """The rows or values that broke a rule when it last failed."""
         return self.published(f"violations/rule_{rule_id}")
@@ -122,6 +131,38 @@ class Warehouse:
         """The tables that a build or a refresh stores."""
         return self.operational, self.daily, self.profiles, self.fraud_mart, self.summary_mart
 
+    @property
+    def tables(self) -> tuple[PublishedTable, ...]:
+        """The layers and the tables that they are made from."""
+        return self.raw, self.latest, *self.layers
+
+    @property
+    def _catalog_entry(self) -> VersionLog:
+        return VersionLog(self.spark, self.path("_catalog"))
+
+    def expose(self, database: str) -> None:
+        """Let any tool that uses the catalog query the tables as ``database.<name>``, from now on.
+
+        Each is a permanent view of plain SQL over the current files. Later jobs keep the views up to date.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not a plain name")
+        self._catalog_entry.publish({"database": database})
+        self.settle()
+
+    def settle(self) -> None:
+        """End a job: move the exposed views to the current versions, then free what this run has superseded."""
+        stored = [table for table in self.tables if table.exists()]
+        if database := self._catalog_entry.read().get("database"):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {self.path('_views')!r}")
+            for table in stored:
+                view = f"{database}.{table.name}"
+                # Altering a view is one step, while replacing it drops it first.
+                verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+                self.spark.sql(f"{verb} VIEW {view} AS {table.statement()}")
+        for table in stored:
+            table.reclaim()
+
     def create_views(self, run_time: datetime) -> None:
         """Let SQL in this session query raw, staging and its rejects, the stored layers and the check log.
 
