@@ -85,7 +85,8 @@ def test_a_crowd_too_large_for_a_bucket_or_a_block_loses_no_link(spark, no_broad
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(recall):
     """Each pair shares 80 of 100 tokens, and 50 of those are in every set, which forces deep recursion."""
     pairs, search = 500, ChosenPathSearch(recall=recall, small_bucket=4)
-    sets = [[*range(50), *range(100 * pair + shift, 100 * pair + shift + 40)] for pair in range(1, pairs + 1) for shift in (0, 10)]
+    starts = [100 * pair + shift for pair in range(1, pairs + 1) for shift in (0, 10)]
+    sets = [[*range(50), *range(start, start + 40)] for start in starts]
     summary = search.summarizer()(scramble(np.ravel(sets)), offsets_of([90] * len(sets)))
     nodes = np.repeat(np.arange(len(sets)), search.runs)
     members = {"node": nodes, "path": summary["paths"].flatten(), "sketch": summary["sketch"].take(nodes)}

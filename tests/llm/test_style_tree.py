@@ -76,7 +76,8 @@ def test_exactly_the_article_is_left(spark, no_broadcasts, layouts, count):
 
 
 def test_a_template_is_learned_per_host(spark):
-    rows = [(n, f"http://{'alone' if n == 9 else 'busy'}.example/", page(MUTE_LAYOUTS["flat"], n)[0]) for n in range(10)]
+    hosts = ["busy"] * 9 + ["alone"]
+    rows = [(n, f"http://{host}.example/", page(MUTE_LAYOUTS["flat"], n)[0]) for n, host in enumerate(hosts)]
     texts = by_key(extract_main_text(frame(spark, rows, PAGE)), "page_id", "text")
     assert [page_id for page_id, text in texts.items() if NOTICE in text] == [9]
 

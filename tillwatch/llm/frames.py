@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import as_column
+from tillwatch.functions import as_column, unused_name
 from tillwatch.operators.skew import HotKeys, shuffle_partitions
 from tillwatch.sources.scratch import ScratchTable
 
@@ -13,15 +13,6 @@ _BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 24
 _SLICES_PER_SHUFFLE_PARTITION = 4
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """``rows`` with each field of a struct as a column. The struct is computed once."""
     name = unused_name(rows, "record")

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tillwatch.functions import named
-from tillwatch.llm.frames import unused_name, with_fields, with_shuffled_position
+from tillwatch.functions import named, unused_name
+from tillwatch.llm.frames import with_fields, with_shuffled_position
 from tillwatch.sources.literals import literal_array
 
 # Weights that need a longer period are rounded to this many parts.

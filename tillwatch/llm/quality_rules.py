@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions import unused_name
 from tillwatch.llm.batches import as_matrix, offsets_of, owners, run_sums, text_function
 from tillwatch.llm.crf import ChainModel
-from tillwatch.llm.frames import unused_name, with_fields
+from tillwatch.llm.frames import with_fields
 from tillwatch.llm.lines import Lines
 
 MIN_WORDS = 20

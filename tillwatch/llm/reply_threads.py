@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import as_column, named
+from tillwatch.functions import as_column, named, unused_name
 from tillwatch.llm.batches import text_function
-from tillwatch.llm.frames import Lookup, unused_name
+from tillwatch.llm.frames import Lookup
 from tillwatch.llm.quotations import own_text, passages
 from tillwatch.sources.scratch import ScratchTable
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import named
-from tillwatch.llm.frames import Lookup, unused_name
+from tillwatch.functions import named, unused_name
+from tillwatch.llm.frames import Lookup
 from tillwatch.llm.trigram_index import build_index, search_index
 from tillwatch.llm.trigram_queries import EVERY_TEXT, trigram_query, trigrams_in
 

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import named
+from tillwatch.functions import named, unused_name
 from tillwatch.llm.batches import text_function
-from tillwatch.llm.frames import Lookup, unused_name, with_fields
+from tillwatch.llm.frames import Lookup, with_fields
 from tillwatch.llm.page_branches import NodeStatistics, PageBranches
 from tillwatch.llm.urls import url_host
 from tillwatch.sources.scratch import ScratchTable
@@ -44,7 +44,12 @@ def merge_style_trees(observed: DataFrame) -> DataFrame:
     def recurrence(weight: Column) -> Column:
         return F.coalesce(F.try_divide(F.sum(weight * F.log(uses)), F.sum(weight)), F.lit(0))
 
-    statistics = NodeStatistics(F.sum(style_uses), F.count(style_uses), recurrence(style_uses), recurrence(uses * chars))
+    statistics = NodeStatistics(
+        pages=F.sum(style_uses),
+        styles=F.count(style_uses),
+        style_recurrence=recurrence(style_uses),
+        text_recurrence=recurrence(uses * chars),
+    )
     columns = {name: value.cast("float") for name, value in statistics._asdict().items()}
     return features.groupBy("node").agg(*named(columns)).where("pages > 1")
 

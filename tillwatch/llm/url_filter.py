@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import named
+from tillwatch.functions import named, unused_name
 from tillwatch.llm.calibration import ScoreHistogram
-from tillwatch.llm.frames import Lookup, unused_name, with_fields
+from tillwatch.llm.frames import Lookup, with_fields
 from tillwatch.llm.markov import gram_log_ratios, mean_log_ratios
 from tillwatch.llm.urls import url_host, url_path
 from tillwatch.sources.scratch import ScratchTable
