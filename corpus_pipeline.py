@@ -1,7 +1,8 @@
 """From raw documents to shards of training text: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Texts count whole, however long they are,
+and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.llm.decontamination import decontaminate
 from tillwatch.llm.jaccard_join import drop_near_duplicates
 from tillwatch.llm.mixing import capped_mixture, mix_sources
+from tillwatch.llm.positions import stored_order
 from tillwatch.llm.quality_rules import keep_content, train_line_model
 from tillwatch.llm.queries import SHARD_WEIGHTS, read_table
 from tillwatch.llm.sharding import assign_shards
@@ -16,28 +18,43 @@ from tillwatch.sources.scratch import ScratchTable
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and consist mostly of content lines."""
+    """Keep the documents that pass the base rules and consist mostly of content lines.
+
+    Null and blank texts go, and repeated rows share their fate.
+    """
     return keep_content(docs, train_line_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each class of exact and near copies."""
+    """Keep the document with the least id in each class of exact and near copies.
+
+    Repeated rows are copies. A null or blank text resembles nothing, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document with a benchmark passage, since the text around one may give away its answer."""
+    """Drop every document with a benchmark passage, since the text around one may give away its answer.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), max_hit_share=0)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, thinning out those with more than twice the documents of the mean source."""
+    """Interleave the sources, thinning out those with more than twice the documents of the mean source.
+
+    Null is a source like any other, and repeated rows are separate documents.
+    """
     return mix_sources(docs, capped_mixture(docs))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a ``shard`` and a ``slot`` within it."""
-    return assign_shards(docs, SHARD_WEIGHTS)
+    """Give every row a ``shard`` and a ``slot`` within it, in place of any columns of those names.
+
+    Slots keep the order in which the mix was stored, so each shard is a subsequence of the mix.
+    """
+    return assign_shards(docs, SHARD_WEIGHTS, order=stored_order(docs))
 
 
 STAGES = [

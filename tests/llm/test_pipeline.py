@@ -1,8 +1,12 @@
 from collections import Counter
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.builders import frame
 from tests.llm.corpora import ODD_DOCUMENTS, assert_bystanders_kept, documents, prose, with_clashes, words
+from tillwatch.llm.queries import read_table
 from tillwatch.sources.scratch import materialize
 
 
@@ -13,6 +17,11 @@ def write_tables(spark, folder, docs, items) -> str:
     return str(folder)
 
 
+def stored_ids(docs) -> list:
+    files = sorted(urlparse(file).path for file in docs.inputFiles())
+    return [doc_id for file in files for doc_id in pq.read_table(file, columns=["doc_id"])["doc_id"].to_pylist()]
+
+
 def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     question, shared_passage = prose(20, "question"), prose(60, "shared")
     clean = [(number, f"{prose(90, number)}\n{shared_passage}", f"s{min(number, 8)}") for number in range(40)]
@@ -26,12 +35,12 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     docs = with_clashes(documents(spark, [*clean, *planted, *ODD_DOCUMENTS]), "kept", "class_id", "n_hit", "slot")
     folder = write_tables(spark, tmp_path, docs, [(1, question), (None, None)])
 
-    removed, columns = {}, docs.dtypes
+    removed, docs, columns = {}, read_table(spark, folder, "documents"), docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        before = Counter(row.doc_id for row in docs.select("doc_id").collect())
+        before = stored_ids(docs)
         docs = materialize(stage(spark, docs, folder), name)
-        removed[name] = sorted((before - Counter(row.doc_id for row in docs.select("doc_id").collect())).elements())
+        removed[name] = sorted((Counter(before) - Counter(stored_ids(docs))).elements())
 
     thinned = removed.pop("mixing")
     assert len(thinned) == 32 - 9 and set(thinned) <= set(range(8, 40))
@@ -43,6 +52,8 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     }
     assert_bystanders_kept(docs.drop("text").collect())
     assert docs.where("shard BETWEEN 0 AND 7").select("shard", "slot").distinct().count() == docs.count()
+    places = docs.select("shard", "slot", "doc_id").collect()
+    assert sorted(places) == sorted(places, key=lambda row: (row.shard, before.index(row.doc_id)))
 
 
 def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):

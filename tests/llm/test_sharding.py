@@ -8,6 +8,7 @@ from tests.builders import by_key
 from tests.failures import failing_once
 from tests.llm.corpora import ODD_DOCUMENTS, assert_bystanders_kept, documents, with_clashes
 from tillwatch.llm import queries
+from tillwatch.llm.positions import stored_order
 from tillwatch.llm.sharding import assign_shards, moved_documents, shard_of, write_shards
 from tillwatch.session import session_with
 
@@ -58,6 +59,16 @@ def test_odd_rows_are_all_placed(spark, tmp_path):
     assert Counter(row[:3] for row in rows) == Counter((key, len(data) + 1, zlib.crc32(data)) for key, data in encoded)
 
 
+def test_slots_can_keep_the_order_in_which_rows_were_stored(spark, tmp_path):
+    descending = spark.range(3 * COUNT, 0, -1, numPartitions=3).toDF("doc_id")
+    with_clashes(descending, "_metadata").write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    rows = assign_shards(stored, [1, 1], order=stored_order(stored)).select("shard", "slot", "doc_id").collect()
+    assert_gapless(rows)
+    assert sorted(rows) == sorted(rows, key=lambda row: (row.shard, -row.doc_id))
+    assert stored_order(descending) is None
+
+
 def test_shards_are_written_in_parts_in_the_order_of_slots(spark, tmp_path):
     write_shards(assign_shards(numbered(spark, 300), [1, 1]), str(tmp_path / "shards"), rows_per_file=100)
     [file] = (tmp_path / "shards/shard=1/part=0").glob("*.parquet")

@@ -1,17 +1,15 @@
-"""Joins and numberings that the corpus operators share. None gives a whole hot key to one task."""
+"""Adding results to wide rows. No join here gives a whole hot key to one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import as_column, unused_name
-from tillwatch.operators.skew import HotKeys, shuffle_partitions
+from tillwatch.operators.skew import HotKeys
 from tillwatch.sources.scratch import ScratchTable
 
 MAX_BROADCAST_BYTES = 48 * 2**20
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 24
 
-_SLICES_PER_SHUFFLE_PARTITION = 4
-
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """``rows`` with each field of a struct as a column. The struct is computed once."""
@@ -41,30 +39,3 @@ class Lookup(ScratchTable):
         if (self.measured["bytes"] or 0) <= MAX_BROADCAST_BYTES:
             return keyed.join(F.broadcast(entries), key_name, "left").drop(key_name)
         return HotKeys.find(keyed, key_name).join(keyed, entries, spread_by, "left").drop(key_name)
-
-
-def with_shuffled_position(docs: DataFrame, group: str, name: str, seed: int) -> DataFrame:
-    """Number each group's documents 0, 1, 2, ... in an order that only ``doc_id`` and ``seed`` decide.
-
-    Rows that share an id are ordered by their text. The range of the ids' hashes is cut into slices,
-    which are numbered apart and then shifted by the sizes of the slices before them. So a task sorts
-    a slice and never a group. ``group`` must not be null.
-    """
-    piece, offset = unused_name(docs, "slice"), unused_name(docs, "offset")
-    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("position"), F.lit(seed))
-    slice_bits = (_SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
-    sliced = docs.withColumn(piece, F.shiftright(order, 64 - slice_bits))
-
-    sizes = sliced.groupBy(group, piece).agg(F.count("*").alias(offset))
-    up_to_here = F.sum(offset).over(Window.partitionBy(group).orderBy(piece))
-    offsets = sizes.withColumn(offset, up_to_here - F.col(offset))
-
-    ties = [column for column in ("doc_id", "text") if column in docs.columns]
-    within_slice = F.row_number().over(Window.partitionBy(group, piece).orderBy(order, *ties))
-    numbered = sliced.withColumn(name, within_slice - F.lit(1).cast("long"))
-    shifted = numbered.join(offsets, [group, piece]).withColumn(name, F.col(name) + F.col(offset))
-    return shifted.select([_quoted(column) for column in numbered.columns if column != piece])
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

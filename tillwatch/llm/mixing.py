@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tillwatch.functions import named, unused_name
-from tillwatch.llm.frames import with_fields, with_shuffled_position
+from tillwatch.llm.frames import with_fields
+from tillwatch.llm.positions import shuffled_order, with_position
 from tillwatch.sources.literals import literal_array
 
 # Weights that need a longer period are rounded to this many parts.
@@ -137,7 +138,7 @@ def _with_schedule(docs: DataFrame, mixture: Mixture, seed: int, name: str) -> D
         "target_share": F.coalesce(quota / period, F.lit(0.0)),
         "selected": F.coalesce(slot < end, F.lit(False)),
     }
-    ranked = with_shuffled_position(streams, stream, rank, seed)
+    ranked = with_position(streams, stream, rank, shuffled_order(docs, seed))
     return ranked.withColumn(name, F.struct(*named(schedule))).drop(stream, rank)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import as_column
-from tillwatch.llm.frames import with_shuffled_position
+from tillwatch.llm.positions import Order, shuffled_order, with_position
 
 _FRACTION_BITS = 52
 
@@ -34,13 +34,16 @@ def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
     return F.array_min(F.transform(F.lit([float(weight) for weight in weights]), draw))["shard"]
 
 
-def assign_shards(docs: DataFrame, weights: Sequence[float], key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, weights: Sequence[float], key: str = "doc_id", order: Order | None = None
+) -> DataFrame:
     """``docs`` with the ``shard`` that ``key`` decides, and a ``slot`` that counts from 0 within it.
 
-    Slots follow a shuffled order that depends on ``doc_id`` and ``seed``. Every row is kept: rows with
-    equal or null keys share a shard and get slots of their own. No documents give no rows.
+    Slots follow ``order``, by default a shuffled one that ``doc_id`` decides. Every row is kept, whatever its
+    text: rows with equal or null keys share a shard and get slots of their own. No documents give no rows.
     """
-    return with_shuffled_position(docs.withColumn("shard", shard_of(key, weights)), "shard", "slot", seed)
+    dealt = docs.withColumn("shard", shard_of(key, weights))
+    return with_position(dealt, "shard", "slot", order or shuffled_order(docs))
 
 
 def moved_documents(
