@@ -46,8 +46,10 @@ def test_from_generated_documents_to_published_marts(spark, warehouse, run, tmp_
 
     run("expose", "--database", "bank")
     assert spark.table("bank.operational_transactions").count() == warehouse.operational.read().count() > 0
+    run("generate", "--count", "20", "--seed", "1", "--run-time", "2024-04-02")
+    run("load", "--source", warehouse.documents.path)
     run("expire", "--archive", str(tmp_path / "archive"), "--keep-from", "2024-04-01")
-    assert spark.table("bank.operational_transactions").isEmpty()
+    assert spark.table("bank.operational_transactions").count() == 20
     assert spark.read.parquet(str(tmp_path / "archive")).count() == 200
 
 
@@ -56,8 +58,9 @@ def test_every_streaming_job_runs_on_the_warehouses_own_folders(spark, warehouse
         source = warehouse.raw if STREAM_JOBS[job][0] == warehouse.raw.schema else warehouse.documents
         run("stream", job, "--source", source.path, "--checkpoint", str(tmp_path / job), status=status)
 
-    for day in ("2024-03-01", "2024-03-30"):
-        run("generate", "--count", "300", "--run-time", day)
+    # With one seed, the later transactions would supersede the earlier, and leave nothing to train on.
+    for seed, day in enumerate(("2024-03-01", "2024-03-30")):
+        run("generate", "--count", "300", "--seed", str(seed), "--run-time", day)
     stream("score", status=1)
     stream("ingest")
     stream("refresh")

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NOON, after, operational_frame, raw_row
+from tests.builders import NOON, after, operational_frame, raw_frame, raw_row
 from tillwatch.catalog import ready_made_queries
 from tillwatch.models.profiles import user_profiles
 from tillwatch.plans.build import build_warehouse

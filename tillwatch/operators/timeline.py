@@ -11,9 +11,9 @@ Keys that fit in a task aren't cut. Without hot keys the plan is exactly the pla
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType
+from pyspark.sql.types import IntegralType
 
 from tillwatch.functions import named
 from tillwatch.functions.measures import or_zero, row_count
