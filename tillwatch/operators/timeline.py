@@ -250,4 +250,7 @@ def _place(rows: DataFrame, place: Column, spread_ties_by: str) -> DataFrame:
         rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
     at_cut = F.get("_cuts", passed).eqNullSafe(here)
     lane = F.when(at_cut, F.pmod(F.xxhash64(spread_ties_by), F.get("_cut_lanes", passed))).otherwise(0)
-    return rows.withColumns({SLICE: passed * 2 + at_cut.cast("int"), LANE: lane}).drop("_place", "_passed")
+    found = rows.withColumn("_found", F.struct(*named({SLICE: passed * 2 + at_cut.cast("int"), LANE: lane})))
+    # The optimizer traces join keys back through projections, which would double the expression at each step.
+    # It doesn't look behind a generator.
+    return found.select("*", F.inline(F.array("_found"))).drop("_place", "_passed", "_found")
