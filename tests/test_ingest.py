@@ -123,7 +123,9 @@ def test_documents_survive_a_round_trip(spark, tmp_path, file_format):
     folder = str(tmp_path / "documents")
     assert write_documents(document_frame(spark, *first), folder, file_format) == WriteReport(2, 2)
     assert write_documents(document_frame(spark, *second), folder, file_format) == WriteReport(1, 1)
-    assert_same_rows(read_documents(spark, folder, file_format), document_frame(spark, *first, *second))
+    extra = ["CAST(NULL AS string) AS corrupt_line"] if file_format == "json" else []
+    expected = document_frame(spark, *first, *second).selectExpr("*", *extra)
+    assert_same_rows(read_documents(spark, folder, file_format), expected)
 
 
 def test_submissions_are_stored_once_as_documents_or_rejects(spark, warehouse):

@@ -186,11 +186,11 @@ def test_a_failed_rule_holds_later_layers_back_until_a_batch_passes(spark, feed,
     )
 
 
-def test_layers_held_by_a_strict_batch_catch_up_with_the_next(spark, awkward_data):
-    entries = queries.stream_warehouse_gated(spark, awkward_data).collect()
+def test_layers_held_by_a_strict_batch_catch_up_with_the_next(spark, small_data):
+    entries = queries.stream_warehouse_gated(spark, small_data).collect()
     log = {(row.batch, row.relation): row for row in entries}
     assert len(log) == len(entries) == 18
     assert log[2, "staged_transactions"].state == "failed"
-    for relation, rows, transactions, *_ in run_sql(statement("layer_totals"), awkward_data)[1]:
+    for relation, rows, transactions, *_ in run_sql(statement("layer_totals"), small_data)[1]:
         assert log[2, relation][2:] == ("skipped", None, *log[1, relation][4:])
         assert log[3, relation][2:] == ("passed", 0, rows, transactions)

@@ -39,10 +39,10 @@ def documents_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_contract_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Why the raw table would refuse documents. The documents themselves go to quarantine."""
-    documents, warehouse = Inputs(spark, data_dir).documents, Warehouse.scratch(spark)
+    extract, warehouse = load.extract_since(Inputs(spark, data_dir).documents), Warehouse.scratch(spark)
     if strict:
-        load.require_loadable(documents)
-    load.quarantine_refused(documents, warehouse, LOAD_TIME)
+        load.require_loadable(extract)
+    load.quarantine_refused(extract, warehouse, LOAD_TIME)
     return conversion.raw_contract_violations(warehouse.refused_documents.read())
 
 
