@@ -12,7 +12,7 @@ from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, assert_bystanders_kept,
 from tillwatch.llm import queries
 from tillwatch.llm.secret_scan import BASE_RULES, DEFAULT_RULES, FORMAT_RULES, SecretRule, find_secrets
 from tillwatch.llm.trigram_index import build_index, search_index
-from tillwatch.llm.trigram_queries import EVERY_TEXT, AllOf, AnyOf, trigram_query
+from tillwatch.llm.trigram_queries import EVERY_TEXT, AllOf, AnyOf, rarest_terms, trigram_query
 
 # The base rules in their plainest form, where a length test follows each match.
 PLAIN_RULES = (BASE_RULES[0], SecretRule("access", "AKIA[A-Z0-9]+", 0, 20), SecretRule("hex", "[0-9a-f]+", 0, 24))
@@ -81,6 +81,10 @@ def test_spans_equal_a_full_scan_on_odd_rows(spark):
     assert {span.kind for row in found for span in row.secrets} == {rule.kind for rule in DEFAULT_RULES}
 
 
+def test_a_thinned_query_keeps_every_alternative_and_its_rarest_trigrams():
+    assert rarest_terms(trigram_query("the_quiz|(?:jazz)+ tone"), count=1) == AnyOf(frozenset(["_qu", "azz"]))
+
+
 def test_a_full_index_narrows_the_scan_to_its_candidates(spark, no_broadcasts):
     docs = documents(spark, ["TOKEN=made-up", "stoke kennel", "tok", (70_000, "a secret: made-up", None)])
     index, rule = build_index(docs), BASE_RULES[0]

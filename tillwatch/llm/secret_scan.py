@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import named, unused_name
 from tillwatch.llm.frames import Lookup
 from tillwatch.llm.trigram_index import build_index, search_index
-from tillwatch.llm.trigram_queries import EVERY_TEXT, trigram_query, trigrams_in
+from tillwatch.llm.trigram_queries import EVERY_TEXT, rarest_terms, trigram_query, trigrams_in
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def find_secrets(
     the rules are; those of different kinds may overlap. A null or empty text has none. Rows that share
     a ``doc_id`` are each verified on their own text, and a row without one is scanned by every rule.
 
-    ``index`` is a stored ``build_index`` of these documents. Without it, one is built for these rules.
+    ``index`` is a stored ``build_index`` of these documents. Without it, the rules' rarest trigrams are indexed.
     """
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("there must be rules, each of its own kind")
@@ -119,6 +119,7 @@ def find_secrets(
     if not queries:
         return docs.withColumn("secrets", _verified(rules, lambda _: F.lit(True)))
     if index is None:
+        queries = {kind: rarest_terms(query) for kind, query in queries.items()}
         index = build_index(docs, set().union(*map(trigrams_in, queries.values())))
     names_bytes = 16 * F.size("names") + F.octet_length(F.concat_ws("", "names"))
     candidates = Lookup(search_index(index, queries), "candidates", names_bytes)

@@ -4,10 +4,8 @@ Postings are kept per block of consecutive ids. That bounds every list however c
 lets each block answer a query by itself.
 """
 
-import re
 from collections.abc import Collection, Mapping
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +15,20 @@ from tillwatch.llm.trigram_queries import AllOf, Query, trigrams_in
 _BLOCK_BITS = 12
 
 
-def _one_of(strings: list[str]) -> str:
-    """A pattern for sorted strings of equal length that tests each shared beginning once."""
-    if len(strings[0]) == 1:
-        return f"[{''.join(map(re.escape, strings))}]"
-    by_first = groupby(strings, key=lambda text: text[0])
-    branches = (re.escape(first) + _one_of([text[1:] for text in group]) for first, group in by_first)
-    return f"(?:{'|'.join(branches)})"
-
-
 def build_index(docs: DataFrame, vocabulary: Collection[str] = ()) -> DataFrame:
     """For each ``block`` and ``trigram``, the ``doc_ids`` whose whole text has it in either case.
 
     Without a ``vocabulary``, all trigrams are indexed, and the stored result serves any later query. With
-    one, only its postings are made, which is much cheaper. Documents without an id or a text have none.
+    one, each text is searched for just those, which is much cheaper. Rows without an id or a text have none.
     """
-    trigram = _one_of(sorted(vocabulary)) if vocabulary else "[ -~]{3}"
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({trigram}))"), 1))
-    postings = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(found).alias("trigram"))
-    key = F.shiftright("doc_id", _BLOCK_BITS).alias("block"), F.lower("trigram").alias("trigram")
-    return postings.groupBy(*key).agg(F.collect_set("doc_id").alias("doc_ids"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.lower("text").alias("text"))
+    if vocabulary:
+        found = F.array(*(F.when(F.col("text").contains(trigram), trigram) for trigram in sorted(vocabulary)))
+    else:
+        found = F.array_distinct(F.regexp_extract_all("text", F.lit("(?=([ -~]{3}))"), 1))
+    postings = texts.select("doc_id", F.explode(found).alias("trigram")).where("trigram IS NOT NULL")
+    block = F.shiftright("doc_id", _BLOCK_BITS).alias("block")
+    return postings.groupBy(block, "trigram").agg(F.collect_set("doc_id").alias("doc_ids"))
 
 
 def _satisfying(query: Query, postings: Column) -> Column:

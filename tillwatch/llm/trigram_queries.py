@@ -14,6 +14,9 @@ from re import _parser as syntax
 _MAX_STRINGS = 16
 _MAX_CLASS = 8
 
+# The characters of English text, from the commonest on. All others count as rarer still.
+_BY_FREQUENCY = " etaoinshrdlcumwfgypbvkjxqz"
+
 # Nested classes, class intersections, octal escapes and some flags mean different things in Java and Python.
 _DIALECT_DEPENDENT = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\0|\(\?[a-zA-Z]*[uUx]")
 
@@ -49,6 +52,21 @@ def trigrams_in(query: Query) -> set[str]:
     return {query} if isinstance(query, str) else set().union(*map(trigrams_in, query.terms))
 
 
+def _cost(query: Query) -> tuple:
+    """Orders queries by their number of postings, and then by a guess at how long those are."""
+    trigrams = sorted(trigrams_in(query))
+    rarity = sum((_BY_FREQUENCY + character).index(character) for character in "".join(trigrams))
+    return len(trigrams), -rarity, trigrams
+
+
+def rarest_terms(query: Query, count: int = 2) -> Query:
+    """A query that keeps ``count`` terms of each conjunction. It needs fewer postings, and lets more through."""
+    if isinstance(query, str):
+        return query
+    terms = sorted((rarest_terms(term, count) for term in query.terms), key=_cost)
+    return _all_of(*terms[:count]) if isinstance(query, AllOf) else _any_of(*terms)
+
+
 def _holds_one_of(strings: Iterable[str]) -> Query:
     return _any_of(*(_all_of(*(text[at : at + 3] for at in range(len(text) - 2))) for text in strings))
 
