@@ -5,6 +5,8 @@ last return the columns that they were given, whatever their names. Texts count
 and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm.decontamination import decontaminate
@@ -13,7 +15,8 @@ from tillwatch.llm.mixing import capped_mixture, mix_sources
 from tillwatch.llm.positions import stored_order
 from tillwatch.llm.quality_rules import keep_content, train_line_model
 from tillwatch.llm.queries import SHARD_WEIGHTS, read_table
-from tillwatch.llm.sharding import assign_shards
+from tillwatch.llm.sharding import assign_shards, write_shards
+from tillwatch.session import build_session
 from tillwatch.sources.scratch import ScratchTable
 
 
@@ -78,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = result.rows, result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(SparkSession.getActiveSession() or build_session(), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
