@@ -27,6 +27,12 @@ def test_a_time_range_includes_both_ends_and_can_be_bucketed(spark):
     assert hourly.collect() == [(NOON, 2), (after(days=1), 1)]
 
 
+def test_a_time_range_without_an_end_includes_future_dated_rows(spark):
+    raw = raw_frame(spark, *(raw_row(str(days), timestamp=after(days=days)) for days in (-2, 0, 400)))
+    recent = raw.where(dashboard.TimeRange(after(days=-1), None).holds("timestamp"))
+    assert sorted(row.source_id for row in recent.collect()) == ["0", "400"]
+
+
 def test_ties_in_rankings_go_by_code_point_with_null_last(spark):
     names = [None, "é", "a", "B"]
     raw = raw_frame(spark, *[raw_row(str(name), user_id=name, merchant_category=name) for name in names])
