@@ -32,8 +32,19 @@ def test_quotes_and_their_attributions_are_removed(text, own):
 
 
 def test_a_passage_hashes_alike_at_any_level_case_and_wrapping():
-    [original] = passages("Is the Straße closed?")
-    assert original._replace(level=2) in passages("> > is THE\n>>  strasse closed")
+    [original] = passages("Is the Straße closed?")[0]
+    assert original in passages("> > is THE\n>>  strasse closed")[2]
+
+
+def test_passages_are_the_lines_and_sentences_of_each_level():
+    text = "Kim wrote:\n> «Pi» is 3.14! Or\n> not\n>\n> at all\n```\n> ls\n```"
+    assert passages(text) == {0: {b"ls"}, 1: {b"piis314or", b"not", b"atall", b"piis314", b"ornot"}}
+    assert passages(None) == passages("> ...\n \n") == {}
+
+
+def test_messages_without_a_single_word(spark):
+    linked = link_replies(frame(spark, [(1, 0, "user", None), (1, 1, "assistant", "> ...")], MESSAGE))
+    assert by_key(linked, "turn", "content", "parent_turn") == {0: ("", None), 1: ("", 0)}
 
 
 def test_a_random_tree_of_rewrapped_nested_quotes_is_recovered(spark, no_broadcasts):

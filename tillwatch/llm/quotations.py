@@ -2,72 +2,79 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
 
-_QUOTE_MARKS = re.compile(r"(?:[ \t]{0,3}>)*+")
-_ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
-_FORWARD_RULE = re.compile(r"\s*-{3,} ?Original Message ?-{3,}\s*$", re.IGNORECASE)
-_SENTENCE_GAP = re.compile(r"(?<=[.!?])\s+")
-_WORD = re.compile(r"\w+")
+_MARK = r"[ \t]{0,3}>"
+_FORWARD_RULE = r"[^\S\n]*+-{3,}+ ?(?i:Original Message) ?-{3,}+[^\S\n]*+\n"
 
+# A fenced block of code, the rule above a forwarded message, or lines that start with the same quote marks.
+_RUN = re.compile(
+    r"```.*\n(?:(?!```).*\n)*+(?:.*\n)?"
+    rf"|(?P<rule>{_FORWARD_RULE})"
+    rf"|(?P<marks>(?:{_MARK})*+).*\n(?:(?!```|{_FORWARD_RULE})(?P=marks)(?!{_MARK}).*\n)*+"
+)
+_ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:$")
 
-class Line(NamedTuple):
-    level: int
-    text: str
+_FOREIGN_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
+_PLAIN_STOPS_AND_SPACES = bytes.maketrans(b"!?\0\t\v\f\r", b"..     ")
+_SENTENCE_END = b"\0"
+_IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte not in b"\n" + _SENTENCE_END)
 
 
-class Passage(NamedTuple):
-    """A sentence or a line at a quote level, by the hash and the length of its normalised text."""
+class Block(NamedTuple):
+    """Consecutive lines of one quote level, where 0 stands for a message's own words."""
 
     level: int
-    digest: int
-    chars: int
+    text: str
 
 
-def _levelled_lines(text: str) -> list[Line]:
-    """Each line without its quote marks. Marks within a fenced block of code are part of the code."""
-    lines, forwarded, in_code = [], 0, False
-    for line in text.split("\n"):
-        marks = "" if in_code else _QUOTE_MARKS.match(line)[0]
-        in_code ^= line.startswith("```")
-        forwarded += not in_code and _FORWARD_RULE.match(line) is not None
-        lines.append(Line(forwarded + marks.count(">"), line[len(marks) :]))
-    return lines
+def _runs(text: str) -> Iterator[Block]:
+    """Runs of lines without their quote marks. Marks within a fenced block of code are part of the code."""
+    forwarded = 0
+    for run in _RUN.finditer(text + "\n"):
+        marks = run["marks"] or ""
+        forwarded += run["rule"] is not None
+        yield Block(forwarded + marks.count(">"), run[0][len(marks) :].replace("\n" + marks, "\n"))
 
 
-def _without_attributions(lines: list[Line]) -> list[Line]:
-    """The lines, with each "... wrote:" that introduces a quote turned into a blank line of that quote."""
-    result, next_level = [], 0
-    for line in reversed(lines):
-        introduces = line.level < next_level and _ATTRIBUTION.search(line.text)
-        result.append(Line(next_level, "") if introduces else line)
-        next_level = line.level if line.text.strip() else next_level
-    return result[::-1]
+def _blocks(text: str) -> list[Block]:
+    """A message's blocks, less each "... wrote:" line that introduces a deeper one."""
+    by_level = groupby(_runs(text), key=lambda run: run.level)
+    merged = [(level, "".join([run.text for run in runs])) for level, runs in by_level]
+    blocks, next_level = [], 0
+    for level, lines in reversed(merged):
+        before, _, last_line = lines.rstrip().rpartition("\n")
+        introduces = level < next_level and _ATTRIBUTION.search(last_line)
+        blocks.append(Block(level, before if introduces else lines))
+        next_level = level if last_line else next_level
+    return blocks[::-1]
 
 
-def _passages(lines: list[Line]) -> Iterator[Passage]:
+def _lines_and_sentences(text: str) -> list[bytes]:
     """Sentences are found again after rewrapping, and lines after a quote was cut within a sentence."""
-    for (level, is_filled), run in groupby(lines, key=lambda line: (line.level, bool(line.text.strip()))):
-        texts = [unicodedata.normalize("NFKC", line.text).casefold() for line in run] if is_filled else []
-        for unit in (*texts, *_SENTENCE_GAP.split(" ".join(texts))):
-            if words := " ".join(_WORD.findall(unit)):
-                digest = blake2b(words.encode(), digest_size=8).digest()
-                yield Passage(level, int.from_bytes(digest, signed=True), len(words))
+    if not text.isascii():
+        text = _FOREIGN_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))
+    plain = text.casefold().encode().translate(_PLAIN_STOPS_AND_SPACES)
+    marked = plain.replace(b". ", _SENTENCE_END).replace(b".\n", _SENTENCE_END + b"\n").translate(None, _IGNORED)
+    lines = marked.replace(_SENTENCE_END, b"").split(b"\n")
+    return lines + marked.replace(b"\n\n", _SENTENCE_END).replace(b"\n", b"").split(_SENTENCE_END)
 
 
-def passages(text: str | None) -> list[Passage]:
-    """The distinct passages of a message at every level, where 0 stands for its own words."""
-    return sorted(set(_passages(_without_attributions(_levelled_lines(text or "")))))
+def passages(text: str | None) -> dict[int, set[bytes]]:
+    """A message's distinct lines and sentences by quote level, each as its case-folded letters and digits."""
+    found = defaultdict(set)
+    for level, lines in _blocks(text or ""):
+        if lines:
+            found[level].update(filter(None, _lines_and_sentences(lines)))
+    return {level: units for level, units in found.items() if units}
 
 
 def own_text(text: str | None) -> str:
     """A message without its quotes. One that quotes nothing is unchanged, and a null one is empty."""
-    lines = _without_attributions(_levelled_lines(text or ""))
-    if not any(line.level for line in lines):
+    blocks = _blocks(text or "")
+    if not any(block.level for block in blocks):
         return text or ""
-    by_level = groupby(lines, key=lambda line: line.level)
-    runs = ("\n".join(line.text for line in run) for level, run in by_level if not level)
-    return "\n".join(run.strip("\r\n") for run in runs if run.strip())
+    return "\n".join(lines.strip("\r\n") for level, lines in blocks if not level and lines.strip())

@@ -6,12 +6,14 @@ which shows what each message answers. Depths in the resulting trees come from p
 very long conversation never lies in one task.
 """
 
+import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import as_column, named, unused_name
-from tillwatch.llm.batches import text_function
+from tillwatch.llm.batches import offsets_of, text_function
 from tillwatch.llm.frames import Lookup
 from tillwatch.llm.quotations import own_text, passages
 from tillwatch.sources.scratch import ScratchTable
@@ -24,11 +26,22 @@ def _message(turn: Column | str = "turn") -> Column:
     return F.struct("conv_id", as_column(turn).alias("turn"))
 
 
-def _passages(messages: DataFrame) -> ScratchTable:
-    def parse(texts: pa.Array) -> dict:
-        return {"passages": [list(map(tuple, passages(text))) for text in texts.to_pylist()]}
+def _hashed_passages(texts: pa.Array) -> dict:
+    found = list(map(passages, texts.to_pylist()))
+    groups = [group for by_level in found for group in by_level.items()]
+    units = [unit for _, group in groups for unit in group]
+    fields = {
+        "level": np.repeat(np.array([level for level, _ in groups], np.int32), [len(group) for _, group in groups]),
+        "digest": hash_array(np.array(units, object), categorize=False).view(np.int64),
+        "chars": np.fromiter(map(len, units), np.int32),
+    }
+    offsets = offsets_of([sum(map(len, by_level.values())) for by_level in found])
+    return {"passages": pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())}
+
 
-    parsed = text_function(parse, "passages array<struct<level: int, digest: long, chars: int>>")("text")
+def _passages(messages: DataFrame) -> ScratchTable:
+    """Each message's passages: their quote ``level``, and the hash and the length of their normalised text."""
+    parsed = text_function(_hashed_passages, "passages array<struct<level: int, digest: long, chars: int>>")("text")
     return ScratchTable(messages.select("conv_id", "turn", F.inline(parsed["passages"])), "passages")
 
 
