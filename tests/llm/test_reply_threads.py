@@ -47,7 +47,14 @@ def test_messages_without_a_single_word(spark):
     assert by_key(linked, "turn", "content", "parent_turn") == {0: ("", None), 1: ("", 0)}
 
 
-def test_a_random_tree_of_rewrapped_nested_quotes_is_recovered(spark, no_broadcasts):
+@pytest.fixture(params=[7, 10_000], ids=["across_batches", "in_one_batch"])
+def batch_rows(spark, request):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_random_tree_of_rewrapped_nested_quotes_is_recovered(spark, no_broadcasts, batch_rows):
     rng, texts, expected = random.Random(0), [prose(30, 0)], {0: (prose(30, 0), None, 0, 0, 0)}
     for turn in range(1, 120):
         parent = max(turn - rng.choice([1, 1, 1, 2, 9]), 0)

@@ -2,10 +2,12 @@
 
 Messages have a ``conv_id`` (a thread, list or mailbox), a whole number ``turn`` that rises with time, a
 ``role`` and a ``text``. Quoted passages are joined by their hashes to the message that first wrote them,
-which shows what each message answers. Depths in the resulting trees come from pointer doubling, so even a
-very long conversation never lies in one task.
+which shows what each message answers. Tasks climb the resulting trees within short stretches of turns, and
+pointer doubling connects the stretches, so even a very long conversation never lies in one task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
@@ -18,6 +20,9 @@ from tillwatch.llm.frames import Lookup
 from tillwatch.llm.quotations import own_text, passages
 from tillwatch.sources.scratch import ScratchTable
 
+# So many consecutive turns of a conversation are followed up their tree within one task.
+_STRETCH_TURNS = 1024
+
 _PLACE_FIELDS = ("parent_turn", "quote_level", "thread", "branch", "depth")
 _KEY_BYTES = 24
 
@@ -73,18 +78,38 @@ def _stored_places(rows: DataFrame, **changes: Column) -> Lookup:
     return Lookup(places, "places", _KEY_BYTES, climbing=F.count_if(~F.col("at_root")))
 
 
-def _places(links: DataFrame) -> Lookup:
-    """Each message's place in its tree. ``thread`` points ever higher, twice as far with each step."""
+def _climb_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each message past those of its ancestors that come before it in the same batch."""
+    for batch in batches:
+        seen = {}
+        for place in batch.to_pylist():
+            if above := seen.get((place["conv_id"], place["thread"])):
+                branch = above["branch"] if place["branch"] is None else place["branch"]
+                place.update(thread=above["thread"], branch=branch, depth=above["depth"] + 1, at_root=above["at_root"])
+            seen[place["conv_id"], place["turn"]] = place
+        yield pa.RecordBatch.from_pylist(list(seen.values()), batch.schema)
+
+
+def _nearby_places(links: DataFrame) -> DataFrame:
+    """Each message's place as far as its own stretch of turns tells. That settles all but long conversations."""
     parent, turn = F.col("parent_turn"), F.col("turn")
     replies = links.where(parent.isNotNull()).groupBy("conv_id", "parent_turn").agg(F.min("turn").alias("turn"))
     first_replies = replies.select("conv_id", "turn", F.lit(True).alias("is_first_reply"))
-    places = _stored_places(
-        links.join(first_replies, ["conv_id", "turn"], "left"),
-        thread=F.coalesce(parent, turn),
-        branch=F.when(F.col("is_first_reply").isNull(), turn),
-        depth=parent.isNotNull().cast("long"),
-        at_root=parent.isNull(),
-    )
+    below_parent = {
+        "thread": F.coalesce(parent, turn),
+        "branch": F.when(F.col("is_first_reply").isNull(), turn),
+        "depth": parent.isNotNull().cast("long"),
+        "at_root": parent.isNull(),
+    }
+    joined = links.join(first_replies, ["conv_id", "turn"], "left")
+    places = joined.select("conv_id", "turn", "parent_turn", "quote_level", *named(below_parent))
+    stretches = places.repartition("conv_id", F.floor(turn / _STRETCH_TURNS)).sortWithinPartitions("conv_id", "turn")
+    return stretches.mapInArrow(_climb_within_batches, places.schema)
+
+
+def _places(links: DataFrame) -> Lookup:
+    """Each message's place in its tree. ``thread`` points ever higher, twice as far with each step."""
+    places = _stored_places(_nearby_places(links))
     while places.measured["climbing"]:
         with places as current:
             places = _stored_places(
