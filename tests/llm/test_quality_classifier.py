@@ -74,3 +74,10 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_data, tmp_pa
     queries.read_table(spark, medium_data, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     again = by_key(queries.quality_scores(spark, str(tmp_path)), "doc_id", "score")
     assert again == pytest.approx({doc_id: score for doc_id, (_, score, _) in scores.items()}, abs=1e-6)
+
+
+def test_scores_are_the_same_when_the_labels_are_too_many_to_broadcast(spark, small_data, request):
+    broadcast = dict(queries.quality_scores(spark, small_data).select("doc_id", "score").collect())
+    request.getfixturevalue("no_broadcasts")
+    shuffled = dict(queries.quality_scores(spark, small_data).select("doc_id", "score").collect())
+    assert shuffled == pytest.approx(broadcast, abs=1e-6)

@@ -31,11 +31,15 @@ class Lookup(ScratchTable):
         row_bytes = F.lit(extra_bytes) + _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
         super().__init__(rows, purpose, bytes=F.sum(row_bytes), **measures)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return (self.measured["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, key: Column | str, name: str, spread_by: str) -> DataFrame:
         """``rows`` with the struct column ``name``: the entry for ``key``, or null if there is none."""
         key_name = unused_name(rows, "key")
         entries = self.rows.select(F.col(self.rows.columns[0]).alias(key_name), F.struct("*").alias(name))
         keyed = rows.withColumn(key_name, as_column(key))
-        if (self.measured["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        if self.is_broadcast:
             return keyed.join(F.broadcast(entries), key_name, "left").drop(key_name)
         return HotKeys.find(keyed, key_name).join(keyed, entries, spread_by, "left").drop(key_name)

@@ -97,17 +97,29 @@ class QualityModel:
         return np.interp(self.base_rate + self.features(statistics) @ self.coefficients, *self.calibration)
 
 
+def _described(texts: DataFrame) -> DataFrame:
+    """The rows with ``statistics`` and a ``fold`` in the place of their text. Copies share their fold."""
+    describe = text_function(lambda piece: {"all": as_lists(text_statistics(piece))}, "all array<double>")
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+    return texts.withColumns({"statistics": describe("text")["all"], "fold": fold}).drop("text")
+
+
+def _labelled(rows: DataFrame, ratings: Lookup, spread_by: str) -> DataFrame:
+    return ratings.attach(rows, "doc_id", "rating", spread_by).where("rating IS NOT NULL")
+
+
 def _examples(docs: DataFrame, labels: DataFrame) -> ScratchTable:
-    """The ``statistics``, ``label`` and ``fold`` of every labelled document. Copies share their fold."""
-    rated = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    describe = text_function(lambda texts: {"all": as_lists(text_statistics(texts))}, "all array<double>")
+    """The ``statistics``, ``label`` and ``fold`` of every labelled document.
+
+    No text is shuffled: where the labels are too many to broadcast, texts become statistics before the join.
+    """
+    texts, rated = docs.select("doc_id", "text"), labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     with Lookup(rated.groupBy("doc_id").agg(F.avg("quality").alias("label")), "labels") as ratings:
-        texts = ratings.attach(docs.select("doc_id", "text"), "doc_id", "rating", spread_by="text")
-        examples = texts.where("rating IS NOT NULL").select(
-            describe("text")["all"].alias("statistics"),
-            "rating.label",
-            F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"),
-        )
+        if ratings.is_broadcast:
+            joined = _described(_labelled(texts, ratings, spread_by="text"))
+        else:
+            joined = _labelled(_described(texts), ratings, spread_by="statistics")
+        examples = joined.select("statistics", "rating.label", "fold")
         spreads = {name: F.stddev_pop(F.col("statistics")[at]) for at, name in enumerate(STATISTICS)}
         return ScratchTable(examples, "examples", base_rate=F.avg("label"), **spreads)
 
