@@ -4,9 +4,11 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, assert_bystanders_kept, documents, with_clashes
-from tillwatch.llm.mixing import Mixture, capped_mixture, mix_sources, one_period, schedule_sources, whole_weights
+from tillwatch.llm.mixing import Mixture, capped_mixture, mix_sources, schedule_sources
+from tillwatch.llm.pfair import Period, whole_weights
 
 
 def from_sources(spark, sizes: dict):
@@ -25,15 +27,32 @@ def greatest_lag(order: list, shares: dict) -> Fraction:
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=7).filter(any))
 def test_no_source_is_ever_a_block_ahead_or_behind(quotas):
-    taken = sorted((slot, source) for source, slots in enumerate(one_period(quotas)) for slot in slots)
+    taken = [(slot, source) for slot, source, _ in Period(quotas).stretch(0, sum(quotas))]
     assert [slot for slot, _ in taken] == list(range(sum(quotas)))
     shares = {source: Fraction(quota, sum(quotas)) for source, quota in enumerate(quotas)}
     assert greatest_lag([source for _, source in taken], shares) < 1
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(0, 4) | st.integers(0, 90), min_size=1, max_size=8).filter(any))
+def test_a_stretch_may_begin_at_any_slot(quotas):
+    period = Period(quotas)
+    whole = list(period.stretch(0, period.length))
+    assert [next(period.stretch(slot, slot + 1)) for slot in range(period.length)] == whole
+
+
+def test_a_stretch_deep_in_a_huge_period_needs_no_earlier_ones():
+    period = Period([1, 7 * 10**11 + 3, 2 * 10**11, 10**11 - 9])
+    taken = list(period.stretch(6 * 10**11, 6 * 10**11 + 500))
+    assert len({(source, block) for _, source, block in taken}) == 500
+    for slot, source, block in taken:
+        assert abs(block + 1 - Fraction(period.quotas[source], period.length) * (slot + 1)) < 1
+
+
 def test_weights_become_whole_numbers():
     assert whole_weights([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_weights([2**0.5, 2 - 2**0.5, 1e-12]) == [70_711, 29_289, 1]
+    assert whole_weights([700_001, 299_999], blocks=10**6) == [700_001, 299_999]
     with pytest.raises(ValueError, match="not negative"):
         Mixture({"web": -1})
 
@@ -61,6 +80,23 @@ def test_capping_thins_out_only_the_dominant_source(spark):
     assert Counter(row.source for row in mix_sources(docs, mixture).collect()) == sizes | {"hot": 800}
 
 
+def test_a_large_corpus_keeps_its_exact_weights_and_every_document(spark):
+    total = 300_007
+    source = F.expr("CASE WHEN id < 1 THEN 'tiny' WHEN id < 70001 THEN 'a' WHEN id < 170005 THEN 'b' ELSE 'c' END")
+    docs = spark.range(total).select(F.col("id").alias("doc_id"), source.alias("source"))
+    in_time = F.count_if(F.expr("selected AND release <= slot AND slot < deadline"))
+    figures = schedule_sources(docs, capped_mixture(docs)).agg(in_time, F.count_distinct("slot"), F.max("slot"))
+    assert figures.first() == (total, total, total - 1)
+
+
+def test_a_period_too_long_to_broadcast_gives_the_same_mix(spark, request):
+    docs = from_sources(spark, {"web": 300, "books": 61, "unwanted": 200})
+    mixture = Mixture({"web": 2, "books": 1})
+    expected = mix_sources(docs, mixture).collect()
+    request.getfixturevalue("no_broadcasts")
+    assert mix_sources(docs, mixture).collect() == expected
+
+
 def test_every_odd_row_gets_a_slot_of_its_own(spark):
     docs = with_clashes(documents(spark, ODD_DOCUMENTS), "slot", "_stream", "_rank")
     rows = schedule_sources(docs, capped_mixture(docs)).drop("text").collect()

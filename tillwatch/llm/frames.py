@@ -1,6 +1,8 @@
 """Adding results to wide rows. No join here gives a whole hot key to one task."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import as_column, unused_name
@@ -19,6 +21,21 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def paired(rows: DataFrame, results: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """``rows`` with the last column of ``results``, which is never null. The wide rows are shuffled once.
+
+    ``results`` has a row for each of ``rows``, led by the columns that identify it. Rows that those don't tell
+    apart take their results in the order of ``ties``, where a join would give each of them all.
+    """
+    *identity, name = results.columns
+    is_given, copy = unused_name(rows, "is_given"), unused_name(rows, "copy")
+    both = rows.unionByName(results, allowMissingColumns=True).withColumn(is_given, F.col(name).isNull())
+    within_side = Window.partitionBy(*identity, is_given).orderBy(name, *ties)
+    numbered = both.repartition(*identity).withColumn(copy, F.row_number().over(within_side))
+    result = F.first(name, ignorenulls=True).over(Window.partitionBy(*identity, copy))
+    return numbered.withColumn(name, result).where(is_given).drop(is_given, copy)
+
+
 class Lookup(ScratchTable):
     """A stored table with one row per value of its first column, for joining to far wider rows.
 

@@ -1,34 +1,26 @@
-"""Interleaving sources in proportion to target weights, by Pfair scheduling (Baruah et al., 1996).
+"""Interleaving sources in proportion to target weights, so that none is ever a block ahead or behind.
 
-A source's documents are shuffled and cut into blocks. For a source with the share ``w`` of all weight,
-block ``k`` is released at slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Each slot
-takes the released block with the earliest deadline. After any ``t`` slots, every source has then
-supplied ``w * t`` blocks, give or take less than one.
-
-With whole weights that order repeats after as many slots as they sum to. So one period is worked out
-from the weights alone, and each document finds its slot by arithmetic on its rank within its source.
+A source's documents are shuffled and cut into blocks. Each block has a release time and a deadline that
+follow from its source's weight, and each slot takes the released block that is due first (see ``pfair``).
+Spark works out one period of that order as a table, where a document looks its slot up by its rank within
+its source. All of that is done on ids alone, and the texts join in at the end.
 """
 
-import heapq
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tillwatch.functions import named, unused_name
-from tillwatch.llm.frames import with_fields
+from tillwatch.llm.frames import Lookup, paired, with_fields
+from tillwatch.llm.pfair import Period, whole_weights
 from tillwatch.llm.positions import shuffled_order, with_position
 from tillwatch.sources.literals import literal_array
 
-# Weights that need a longer period are rounded to this many parts.
-MAX_PERIOD = 100_000
-
 # Sources with under a thousandth of the documents are pooled, so at most a thousand have their own weight.
 _OWN_WEIGHT_SHARE = 1 / 1000
 
@@ -70,36 +62,11 @@ def capped_mixture(docs: DataFrame, max_ratio: float = 2, block_size: int = 1) -
     return Mixture(weights, blocks(pooled), sum(weights.values()) + blocks(pooled), block_size)
 
 
-def whole_weights(weights: Sequence[float]) -> list[int]:
-    """Each source's blocks per period: the weights in lowest terms, or rounded if those are too large."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
-    shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(round(share * period), 1) if share else 0 for share in shares]
-
-
-def one_period(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period. Equal deadlines go to the source listed first."""
-    period = sum(quotas)
-    slots: list[list[int]] = [[] for _ in quotas]
-    waiting = [(0, source) for source, quota in enumerate(quotas) if quota]
-    released: list[tuple[int, int]] = []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(now)
-        heapq.heappush(waiting, (len(slots[source]) * period // quotas[source], source))
-    return slots
-
-
-def _first_unfilled_slot(slots: list[list[int]], supplies: list[int]) -> int:
-    period = sum(map(len, slots))
-    weighted = [(own, blocks) for own, blocks in zip(slots, supplies) if own]
-    return min((blocks // len(own) * period + own[blocks % len(own)] for own, blocks in weighted), default=0)
+def _first_unfilled_slot(period: Period, slots: DataFrame, supplies: list[int]) -> int:
+    own = zip(period.quotas, period.first_turns, supplies)
+    periods_before = {first + blocks % quota: blocks // quota for quota, first, blocks in own if quota}
+    unfilled = slots.where(F.col("turn").isin(list(periods_before))).collect()
+    return min((periods_before[turn] * period.length + slot for turn, slot in unfilled), default=0)
 
 
 def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -110,36 +77,47 @@ def _table(numbers: Iterable[int]) -> Column:
     return literal_array(json.dumps(list(numbers)), LongType())
 
 
+def _schedule(ids: DataFrame, weights: list[float], mixture: Mixture, seed: int) -> DataFrame:
+    """Each ``doc_id`` and ``stream``, the number of its weight, with a struct that holds its place in the mix."""
+    stream, rank = F.col("stream"), F.col("rank")
+    sizes = dict(ids.groupBy(stream).count().collect())
+    supplies = [math.ceil(sizes.get(number, 0) / mixture.block_size) for number in range(len(weights))]
+    in_effect = [weight if blocks else 0 for weight, blocks in zip(weights, supplies)]
+    period = Period(whole_weights(in_effect, sum(supplies)))
+    slots = Lookup(period.table(ids.sparkSession), "period")
+    end = _first_unfilled_slot(period, slots.rows, supplies) if mixture.slots is None else mixture.slots
+
+    block = _whole_quotient(rank, mixture.block_size)
+    quota = F.nullif(_table(period.quotas)[stream], F.lit(0))
+    slot = _whole_quotient(block, quota) * period.length + F.col("entry.slot")
+    # From three billion blocks on, their number times the period's length exceeds 64 bits.
+    scaled = block.cast("decimal(19, 0)") * period.length
+    place = {
+        "block": block,
+        "release": _whole_quotient(scaled, quota),
+        "deadline": _whole_quotient(scaled + period.length + quota - 1, quota),
+        "slot": slot,
+        "position": slot * mixture.block_size + rank % mixture.block_size,
+        "target_share": F.coalesce(quota / period.length, F.lit(0.0)),
+        "selected": F.coalesce(slot < end, F.lit(False)),
+    }
+    ranked = with_position(ids, "stream", "rank", shuffled_order(ids, seed))
+    placed = slots.attach(ranked, _table(period.first_turns)[stream] + block % quota, "entry", spread_by="rank")
+    return placed.select("doc_id", stream, F.struct(*named(place)))
+
+
 def _with_schedule(docs: DataFrame, mixture: Mixture, seed: int, name: str) -> DataFrame:
     """``docs`` with a struct column that holds each row's place in the schedule."""
-    stream, rank = unused_name(docs, "stream"), unused_name(docs, "rank")
+    stream = unused_name(docs, "stream")
     sources = sorted(source for source in mixture.weights if source is not None)
     weights = [mixture.others, *map(mixture.weights.get, sources), mixture.weights.get(None, 0)]
     listed = F.lit(sources).cast(ArrayType(docs.schema["source"].dataType))
     listed_at = F.array_position(listed, F.col("source"))
     streams = docs.withColumn(stream, F.coalesce(listed_at, F.lit(len(sources) + 1)).cast("int"))
 
-    sizes = dict(streams.groupBy(stream).count().collect())
-    supplies = [math.ceil(sizes.get(number, 0) / mixture.block_size) for number in range(len(weights))]
-    quotas = whole_weights([weight if blocks else 0 for weight, blocks in zip(weights, supplies)])
-    slots, period = one_period(quotas), sum(quotas)
-    end = _first_unfilled_slot(slots, supplies) if mixture.slots is None else mixture.slots
-
-    block = _whole_quotient(F.col(rank), mixture.block_size)
-    quota = F.nullif(_table(quotas)[F.col(stream)], F.lit(0))
-    turn = _table(accumulate(quotas, initial=0))[F.col(stream)] + block % quota
-    slot = _whole_quotient(block, quota) * period + _table(chain(*slots))[turn]
-    schedule = {
-        "block": block,
-        "release": _whole_quotient(block * period, quota),
-        "deadline": _whole_quotient((block + 1) * period + quota - 1, quota),
-        "slot": slot,
-        "position": slot * mixture.block_size + F.col(rank) % mixture.block_size,
-        "target_share": F.coalesce(quota / period, F.lit(0.0)),
-        "selected": F.coalesce(slot < end, F.lit(False)),
-    }
-    ranked = with_position(streams, stream, rank, shuffled_order(docs, seed))
-    return ranked.withColumn(name, F.struct(*named(schedule))).drop(stream, rank)
+    places = _schedule(streams.select("doc_id", F.col(stream).alias("stream")), weights, mixture, seed)
+    ties = [column for column in ("source", "text") if column in docs.columns]
+    return paired(streams, places.toDF("doc_id", stream, name), ties).drop(stream)
 
 
 def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFrame:
@@ -151,7 +129,9 @@ def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFr
     - ``selected``: whether the slot comes before the mix ends.
 
     A source without documents gives up its weight. Rows of a source without weight are not selected and
-    have no slot. Repeated rows are separate documents, and a text's length doesn't matter.
+    have no slot. Null is a source like any other, and equal deadlines go to the source that sorts first.
+    Repeated rows and rows without an id are separate documents, whatever their texts. Given columns of the
+    above names are replaced and all others kept. No documents give no rows.
     """
     name = unused_name(docs, "schedule")
     return with_fields(_with_schedule(docs, mixture, seed, name), F.col(name)).drop(name)
