@@ -75,6 +75,14 @@ def test_spans_are_cut_out_and_mostly_copied_documents_go(spark):
     }
 
 
+@pytest.mark.parametrize("part_bytes", [2**21, 20], ids=["one automaton", "several"])
+def test_a_cut_never_leaves_a_new_match_behind(spark, part_bytes):
+    benchmark = frame(spark, [(1, "one two three four"), (2, "zebra")], ITEM)
+    docs = documents(spark, ["so one two zebra three four it is", "a zebra came by", "one two"])
+    cleaned = decontaminate(docs, benchmark, MatchLimits(part_bytes=part_bytes))
+    assert by_key(cleaned, "doc_id", "text") == {1: "a \n came by", 2: "one two"}
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, ITEM)).collect() == []
     assert decontaminate(documents(spark, ["zebra", ""]), frame(spark, [], ITEM)).count() == 2

@@ -117,7 +117,7 @@ def _without(text: str, spans: list[Span], words: Words, number: int) -> str:
     return "\n".join(data[a:b].decode() for a, b in zip([0, *cut_to], [*cut_from, len(data)]))
 
 
-def _findings(matcher: _Matcher, known_spans: Column, known_items: Column) -> Column:
+def _findings(matcher: _Matcher, text: Column | str, known_spans: Column, known_items: Column) -> Column:
     """What the matcher finds in ``text``, merged with what earlier parts of the benchmark have found."""
 
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> dict:
@@ -139,7 +139,7 @@ def _findings(matcher: _Matcher, known_spans: Column, known_items: Column) -> Co
             found["trimmed_text"][number] = _without(texts[number].as_py(), hits, words, number)
         return found | {"n_words": words.counts}
 
-    return text_function(scan, _FINDING_FIELDS)("text", known_spans, known_items)
+    return text_function(scan, _FINDING_FIELDS)(text, known_spans, known_items)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
@@ -151,13 +151,13 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [items.where(part == number).distinct() for number in range(count)]
 
 
-def _known_hits(docs: DataFrame, parts: list[DataFrame], limits: MatchLimits) -> Lookup:
+def _known_hits(texts: DataFrame, parts: list[DataFrame], limits: MatchLimits) -> Lookup:
     """The spans and items that the parts find, for each distinct text that has any."""
     with ExitStack() as scratch:
         tables = []
         for part in parts:
-            findings = _findings(_Matcher(part.toArrow(), limits), *_nothing_known())
-            hit = with_fields(docs.select("text"), findings).where("n_hit > 0")
+            findings = _findings(_Matcher(part.toArrow(), limits), "text", *_nothing_known())
+            hit = with_fields(texts.toDF("text"), findings).where("n_hit > 0")
             narrow = hit.select(F.md5("text").alias("digest"), "hit_spans", "item_ids").distinct()
             tables.append(scratch.enter_context(ScratchTable(narrow, "part-hits")).rows)
         lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")]
@@ -169,13 +169,15 @@ def _nothing_known() -> list[Column]:
     return [F.lit(None).cast("array<string>")] * 2
 
 
-def _with_findings(docs: DataFrame, benchmark: DataFrame, limits: MatchLimits, name: str) -> DataFrame:
+def _with_findings(
+    docs: DataFrame, benchmark: DataFrame, limits: MatchLimits, name: str, text: Column | str = "text"
+) -> DataFrame:
     *earlier, last = _parts(benchmark, limits.part_bytes)
     known = _nothing_known()
     if earlier:
-        docs = _known_hits(docs, earlier, limits).attach(docs, F.md5("text"), name, spread_by="doc_id")
+        docs = _known_hits(docs.select(text), earlier, limits).attach(docs, F.md5(text), name, spread_by="doc_id")
         known = [F.col(name)["hit_spans"], F.col(name)["item_ids"]]
-    return docs.withColumn(name, _findings(_Matcher(last.toArrow(), limits), *known))
+    return docs.withColumn(name, _findings(_Matcher(last.toArrow(), limits), text, *known))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: MatchLimits = MatchLimits()) -> DataFrame:
@@ -199,12 +201,18 @@ def decontaminate(
 ) -> DataFrame:
     """``docs`` with matched spans cut out, less those with over ``max_hit_share`` of their words hit.
 
-    Clean rows are unchanged, null and empty texts among them. A column ``n_chars`` is kept up to date.
+    A cut may bring words together that match in turn. So the cut texts are scanned again, and those that still
+    match go too. Clean rows are unchanged, null and empty texts among them. Repeated rows share their fate, a
+    column ``n_chars`` is kept up to date, and all others are left alone. An empty benchmark removes nothing.
     """
     name = unused_name(docs, "findings")
     findings = F.col(name)
     scanned = _with_findings(docs, benchmark, limits, name)
     kept = scanned.where(findings["n_hit"] <= max_hit_share * findings["n_words"])
+    if max_hit_share:
+        again = unused_name(kept, "again")
+        rescanned = _with_findings(kept, benchmark, limits, again, findings["trimmed_text"])
+        kept = rescanned.where(F.col(again)["n_hit"] == 0).drop(again)
     changes = {"text": F.coalesce(findings["trimmed_text"], "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(findings["trimmed_text"]), "n_chars")
