@@ -9,6 +9,7 @@ from tests.builders import by_key, frame
 from tests.llm.corpora import LONG_TEXT, assert_bystanders_kept, prose, with_clashes, words
 from tillwatch.llm import queries
 from tillwatch.llm.dom import Page
+from tillwatch.llm.page_branches import PageBranches
 from tillwatch.llm.style_tree import extract_main_text
 
 PAGE = "page_id long, url string, html string"
@@ -22,6 +23,11 @@ TELLING_LAYOUTS = {
     "classes": """<form id="page"><div class="has-sidebar"><div class="topMenu">{links}</div><div class="post">
         <h1>{title}</h1>{first}<div class="ad-slot">{advert}</div>{rest}</div><div class="sidebar">{notice}</div>
         <ol class="comment-list"><li>{slogan}</ol></div></form>""",
+    "announced": """<header><h1>The Site</h1></header><article><header><h2>{title}</h2></header>{first}<ins
+        class="wide ad">{advert}</ins>{rest}<section><h3>Comments ({number})</h3><div>{comment}</div></section>
+        <h3>Related posts</h3><ul><li>{slogan}</ul></article>""",
+    "bylines": """<div><div><h1>{title}</h1>{body}</div><div><div><b>Ann, 3 May</b><p>{comment}</div>
+        <div><b>Bo, 4 May</b><p>{comment}</div><div><b>Cy, 5 May</b><p>{comment}</div></div></div>""",
 }
 
 # Layouts whose template shows only when pages are compared.
@@ -30,6 +36,7 @@ MUTE_LAYOUTS = {
         <h1>{title}</h1><div class="e">{first}<div class="f">{slogan} {number}</div>{rest}</div><ul>{links}</ul></div>
         <div class="g"><div class="h">{comment}</div><div class="h">{advert}</div></div></div>""",
     "table": """<table><tr><td>{links}<td><h2>{title}</h2>{body}<td>{notice}<tr><td>{slogan}</table>""",
+    "link-bar": """<article><h1>{title}</h1>{body}<p><a href="/a">Send on</a> | <a href="/b">Print</a></article>""",
     "flat": """<div>{notice}</div><h1>{title}</h1>{body}<p class="small">{slogan} {number}</p>""",
 }
 
@@ -60,6 +67,7 @@ def page(layout: str, number: int) -> tuple[str, str]:
         ("<title>t</title><script>s='</p>'</script><!-- <p>c --><style>p{}</style>kept", ["kept"]),
         ("<div title='a>b' hidden>gone</div><p title='hidden x'>1 < 2<i style='display: none'>gone", ["1 < 2"]),
         ("</div></b><ul><li>one<li>two</ul><svg/>three<p class='cut", ["one", "two", "three"]),
+        ("<p>a<b style='VISIBILITY: hidden'>x</b><a class=ad>x</a><a class='add road'>b</a>", ["ab"]),
         ("<p>a<script>never closed", ["a"]),
         ("&#" + "9" * 5_000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
@@ -82,6 +90,12 @@ def test_a_template_is_learned_per_host(spark):
     assert [page_id for page_id, text in texts.items() if NOTICE in text] == [9]
 
 
+def test_a_section_about_comments_and_a_link_of_its_own_stay_in_the_article():
+    blocks = ["Syntax", prose(24, 1), "Comments", prose(24, 2), "The full grammar"]
+    source = "<article><h1>{}</h1><p>{}<h2>{}</h2><p>{}<p><a href='/grammar'>{}</a></article>".format(*blocks)
+    assert PageBranches(source, "host").main_text({}, threshold=0.5) == "\n".join(blocks)
+
+
 def test_odd_rows(spark):
     source, article = page(TELLING_LAYOUTS["semantic"], 0)
     cases = [

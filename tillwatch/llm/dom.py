@@ -36,7 +36,8 @@ _MARKUP = re.compile(
           | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none|visibility\s*:\s*hidden""")
+_ADVERT = re.compile(r"""\sclass\s*=\s*["']?(?:[\w-]++\s++)*?(?:ads?|adsbygoogle|advert(?:isement)?)(?![\w=-])""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -56,7 +57,7 @@ class Page:
     """``elements`` in page order, each after its parent and the root first, and the ``blocks`` of text.
 
     A block's character references are decoded, and its white space is reduced to single spaces. Scripts,
-    styles, comments and hidden elements give no text.
+    styles, comments, hidden elements and adverts within a line give no text.
     """
 
     def __init__(self, source: str):
@@ -103,7 +104,7 @@ class Page:
             self._push(tag, self._open[-1][1], attributes)
 
     def _push(self, tag: str, element: int, attributes: str) -> None:
-        self._open.append((tag, element, self._open[-1][2] or _is_hidden(attributes)))
+        self._open.append((tag, element, self._open[-1][2] or _is_hidden(tag, attributes.lower())))
         self._open_count[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -117,5 +118,7 @@ class Page:
                 return
 
 
-def _is_hidden(attributes: str) -> bool:
+def _is_hidden(tag: str, attributes: str) -> bool:
+    if tag not in _BLOCKS and "class" in attributes and _ADVERT.search(attributes):
+        return True
     return ("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes) is not None

@@ -5,19 +5,27 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from hashlib import blake2b
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
-from tillwatch.llm.dom import BOXES, Element, Page
+from tillwatch.llm.dom import BOXES, Block, Element, Page
 
 # Tags, and words in classes, ids and roles, by which an element declares that it isn't the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe toolbar""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
 )
+
+# Whole subheadings that announce reader comments or other articles, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*+(?: (?:(?:reader|user)s?\W++)?comments? | replies | responses | leave\ a\ (?:comment|reply)
+                  | related\ (?:articles|posts|stories) | kommentare? | commentaires? | comentarios? )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = b"0123456789"
@@ -25,10 +33,16 @@ _DIGITS = b"0123456789"
 # The share of a node's importance that its children decide, if it is always presented in one way.
 _ATTENUATION = 0.9
 
-# In the search for the article, how much text counts inside furniture and inside one of several like boxes.
-_FURNITURE_WEIGHT, _RECORD_WEIGHT = 0.001, 0.25
+# In the search for the article, how much text counts inside furniture, a post, and one of several like boxes.
+_FURNITURE_WEIGHT, _POST_WEIGHT, _RECORD_WEIGHT = 0.001, 0.02, 0.25
 _LEAST_IMPORTANCE = 0.02
 
+# A post opens with a name or a date of at most this length.
+_BYLINE_CHARS = 48
+
+# A block with this share of its text in links is there to lead elsewhere.
+_LINK_BAR_SHARE = 0.7
+
 # A box without a title may be one section of several, unless it has this share of their worth.
 _SOLE_SECTION_SHARE = 0.85
 _ARTICLE_HOLDERS = frozenset(["article", "center", "div", "form", "main", "section", "td"])
@@ -70,11 +84,17 @@ def _label(element: Element) -> tuple[str, ...]:
     return element.tag, *sorted({word.lower() for word in words})
 
 
+def _link_bars(blocks: list[Block]) -> set[int]:
+    """The elements whose every block is mostly links."""
+    running = {at for at, text, link_chars in blocks if link_chars <= _LINK_BAR_SHARE * len(text)}
+    return {block.element for block in blocks} - running
+
+
 class PageBranches:
     """A page whose elements are mapped to the nodes of its host's style tree.
 
     Elements of different pages are the same node if the same labels lead to them. Boxes with equal labels
-    are told apart by their order, while all paragraphs of a box are one node.
+    are told apart by their order, while all paragraphs of a box are one node, and its bars of links another.
     """
 
     def __init__(self, source: str | None, host: str):
@@ -84,6 +104,7 @@ class PageBranches:
         self._labels = list(map(_label, page.elements))
         self._children: list[list[int]] = [[] for _ in page.elements]
         self._alike: Counter[tuple] = Counter()
+        self._link_bars = _link_bars(page.blocks)
         self._nodes = [_digest(host.encode())]
         known: dict[tuple, int] = {}
         for at in range(1, len(page.elements)):
@@ -91,7 +112,7 @@ class PageBranches:
             self._children[parent].append(at)
             if label[0] in BOXES:
                 self._alike[parent, label] += 1
-            path = self._nodes[parent], label, self._alike.get((parent, label))
+            path = self._nodes[parent], label, self._alike.get((parent, label)) or at in self._link_bars
             if path not in known:
                 known[path] = _digest(repr(path).encode())
             self._nodes.append(known[path])
@@ -138,9 +159,36 @@ class PageBranches:
                 highest[parent] = max(highest[parent], highest[at])
         return highest
 
+    def _announced_furniture(self) -> set[int]:
+        """Subheadings like "3 comments" with the boxes after them. One that running text follows is the article's."""
+        subheadings = (block for block in self._blocks if self._labels[block.element][0] in _SUBHEADINGS)
+        found = {block.element for block in subheadings if _FURNITURE_HEADING.fullmatch(block.text)}
+        for parent in {self._parents[at] for at in found}:
+            for before, at in pairwise(self._children[parent]):
+                if before in found and self._labels[at][0] in BOXES:
+                    found.add(at)
+                elif self._labels[before][0] in _SUBHEADINGS:
+                    found.discard(before)
+        return found
+
+    def _posts(self, titles: list[int]) -> set[int]:
+        """Like boxes below the titles that each open with a byline, as reader comments do."""
+        has_byline: dict[int, bool] = {}
+        for at, text, _ in self._blocks if titles else ():
+            is_byline = len(text) <= _BYLINE_CHARS and self._labels[at][0] not in _SUBHEADINGS
+            while at > titles[-1] and at not in has_byline:
+                has_byline[at] = is_byline
+                at = self._parents[at]
+        boxes = (at for at in has_byline if self._labels[at][0] in BOXES)
+        signed = {at: (self._parents[at], self._labels[at]) for at in boxes if has_byline[at]}
+        counts = Counter(signed.values())
+        return {at for at, kind in signed.items() if 1 < counts[kind] == self._alike[kind]}
+
     def _furniture(self, titles: list[int], worth: list[float]) -> list[bool]:
         """Which elements say that they aren't the article. One with a title and most of the text is wrong."""
         flags = [label[0] in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(label[1:]) for label in self._labels]
+        for at in self._announced_furniture():
+            flags[at] = True
         if titles and (wrappers := [at for at in self._upwards(titles[0]) if flags[at]]):
             totals = self._totals(worth)
             for at in wrappers:
@@ -149,11 +197,12 @@ class PageBranches:
 
     def _article(self, titles: list[int], worth: list[float], is_furniture: list[bool]) -> int:
         """The smallest box around the title, or the weightiest text, that has most of the page's worth."""
-        weights = [1.0] * len(worth)
+        weights, posts = [1.0] * len(worth), self._posts(titles)
         for at in range(1, len(worth)):
             parent, label = self._parents[at], self._labels[at]
             is_record = len(label) > 1 and self._alike[parent, label] > 1
-            weights[at] = weights[parent] * (_FURNITURE_WEIGHT if is_furniture[at] else _RECORD_WEIGHT**is_record)
+            weight = _POST_WEIGHT if at in posts else _RECORD_WEIGHT**is_record
+            weights[at] = weights[parent] * (_FURNITURE_WEIGHT if is_furniture[at] else weight)
         own = [weight * value for weight, value in zip(weights, worth)]
         title = next((at for at in titles if weights[at] > _FURNITURE_WEIGHT), None)
         around = list(self._upwards(title or max(range(len(own)), key=own.__getitem__)))
@@ -168,15 +217,24 @@ class PageBranches:
                 return at
         return 0
 
+    def _lesser_title(self, article: int) -> int | None:
+        """The first subheading in the header of an ``article`` element, on sites that keep ``h1`` for their name."""
+        parts = self._children[article] if self._labels[article][0] == "article" else ()
+        in_header = (at for part in parts if self._labels[part][0] == "header" for at in self._children[part])
+        return next((at for at in in_header if self._labels[at][0] in _SUBHEADINGS), None)
+
     def main_text(self, site: Mapping[int, NodeStatistics], threshold: float) -> str:
         """The blocks of the article, less furniture and branches below ``threshold`` times its importance."""
         unshared = NodeStatistics()
         statistics = [site.get(node, unshared) for node in self._nodes]
         chars, worth = [0.0] * len(statistics), [0.0] * len(statistics)
+        shared_link_bars = set()
         for at, text, link_chars in self._blocks:
             content = max(statistics[at].content_importance(statistics[0].pages), _LEAST_IMPORTANCE)
             chars[at] += len(text)
             worth[at] += content * (len(text) - link_chars * (self._labels[at][0] != "h1"))
+            if at in self._link_bars and content < threshold:
+                shared_link_bars.add(at)
 
         importance = self._importance(statistics, chars, worth)
         headings = (at for at, label in enumerate(self._labels) if label[0] == "h1" and chars[at])
@@ -188,10 +246,10 @@ class PageBranches:
         is_kept = is_inside.copy()
         for at in range(article + 1, len(chars)):
             parent, (tag, *names) = self._parents[at], self._labels[at]
-            # A plain paragraph, heading or cell belongs to its box even if other pages have it too.
-            is_branch = names or (tag in BOXES and (tag != "td" or not article))
+            # A plain paragraph, heading or cell belongs to its box even if other pages have it too, unless it is links.
+            is_branch = names or at in shared_link_bars or (tag in BOXES and (tag != "td" or not article))
             is_noise = is_furniture[at] or (is_branch and importance[at] < threshold * importance[article])
             is_inside[at], is_kept[at] = is_inside[parent], is_kept[parent] and not is_noise
-        if article and (title := next((at for at in titles if is_inside[at]), None)):
+        if article and (title := next((at for at in titles if is_inside[at]), None) or self._lesser_title(article)):
             is_kept[title] = True
         return "\n".join(block.text for block in self._blocks if is_kept[block.element])
