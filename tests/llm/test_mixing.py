@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, assert_bystanders_kept, documents, with_clashes
+from tillwatch.llm import mixing, pfair
 from tillwatch.llm.mixing import Mixture, capped_mixture, mix_sources, schedule_sources
 from tillwatch.llm.pfair import Period, whole_weights
 
@@ -24,6 +25,16 @@ def greatest_lag(order: list, shares: dict) -> Fraction:
     return max(lags)
 
 
+def earliest_deadline_first(quotas: dict) -> list:
+    """One period, slot by slot. Equal deadlines go to the source that is listed first."""
+    length, supplied, order = sum(quotas.values()), Counter(), []
+    for slot in range(length):
+        released = [source for source, quota in quotas.items() if supplied[source] * length < (slot + 1) * quota]
+        order.append(min(released, key=lambda source: -(-(supplied[source] + 1) * length // quotas[source])))
+        supplied[order[-1]] += 1
+    return order
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=7).filter(any))
 def test_no_source_is_ever_a_block_ahead_or_behind(quotas):
@@ -41,6 +52,25 @@ def test_a_stretch_may_begin_at_any_slot(quotas):
     assert [next(period.stretch(slot, slot + 1)) for slot in range(period.length)] == whole
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 3) | st.integers(0, 25), st.integers(1, 5)), min_size=1, max_size=6))
+def test_cohorts_take_the_turns_of_their_sources_from_any_slot(cohorts):
+    period = Period(*zip(*cohorts))
+    quotas = [quota for quota, members in cohorts for _ in range(members)]
+    whole = list(period.stretch(0, period.length))
+    assert [seat for _, seat, _ in whole] == earliest_deadline_first(dict(enumerate(quotas)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pfair, "_STRETCH_SLOTS", 16)
+        assert all(list(period.stretch(slot, period.length)) == whole[slot:] for slot in range(period.length))
+
+
+def test_rare_sources_do_not_leave_the_period_to_one_task(spark):
+    period = Period([1, 2, 70_001, 50_000], [9_000, 40, 1, 2])
+    rows = period.table(spark).withColumn("task", F.spark_partition_id()).toArrow().to_pydict()
+    assert max(Counter(rows.pop("task")).values()) < period.length / 2
+    assert sorted(zip(*rows.values())) == list(period.stretch(0, period.length))
+
+
 def test_a_stretch_deep_in_a_huge_period_needs_no_earlier_ones():
     period = Period([1, 7 * 10**11 + 3, 2 * 10**11, 10**11 - 9])
     taken = list(period.stretch(6 * 10**11, 6 * 10**11 + 500))
@@ -76,8 +106,46 @@ def test_capping_thins_out_only_the_dominant_source(spark):
     sizes = {"hot": 1_700, "a": 100, "b": 100, "c": 98, "tiny": 1, "tinier": 1}
     docs = from_sources(spark, sizes)
     mixture = capped_mixture(docs)
-    assert (mixture.weights["hot"], mixture.others) == (800, 2)
-    assert Counter(row.source for row in mix_sources(docs, mixture).collect()) == sizes | {"hot": 800}
+    # Twice the mean of 2,000 documents in six sources, rounded up.
+    capped = sizes | {"hot": 667}
+    assert (dict(mixture.weights.collect()), mixture.others) == (capped, 0)
+    assert Counter(row.source for row in mix_sources(docs, mixture).collect()) == capped
+
+
+def test_thousands_of_small_sources_beside_a_hot_one_are_used_in_full(spark):
+    small = {f"site{number}": 1 + number % 3 for number in range(3_000)}
+    docs = from_sources(spark, small | {"hot": 1_000, "warm": 200, "mild": 100})
+    mix = schedule_sources(docs, capped_mixture(docs)).where("selected").collect()
+
+    # Twice the mean of 7,300 documents in 3,003 sources, rounded up.
+    quotas = small | {"hot": 5, "warm": 5, "mild": 5}
+    length = sum(quotas.values())
+    assert len(mix) == length
+    assert Counter(row.source for row in mix) == quotas
+    assert sorted(row.slot for row in mix) == list(range(length))
+    for row in mix:
+        quota = quotas[row.source]
+        assert (row.release, row.deadline) == (row.block * length // quota, -(-(row.block + 1) * length // quota))
+        assert row.release <= row.slot < row.deadline and row.target_share == quota / length
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_equal_deadlines_go_to_the_source_that_sorts_first(spark, request, monkeypatch, divided):
+    if divided:
+        request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr(mixing, "_BAND_SOURCES", 7)
+    sizes = {"": 2, "hot": 300} | {f"site{number:02}": 1 + number * 5 % 6 for number in range(60)} | {None: 4}
+    docs = from_sources(spark, sizes)
+    order = [row.source for row in mix_sources(docs, capped_mixture(docs)).collect()]
+    assert order == earliest_deadline_first(sizes | {"hot": 17})
+
+
+def test_a_table_of_weights_is_checked(spark):
+    weights = spark.sql("SELECT 'web' AS source, -1 AS weight")
+    with pytest.raises(ValueError, match="not negative"):
+        Mixture(weights)
+    with pytest.raises(ValueError, match="every source"):
+        Mixture(weights.withColumn("weight", F.lit(1)), others=1)
 
 
 def test_a_large_corpus_keeps_its_exact_weights_and_every_document(spark):

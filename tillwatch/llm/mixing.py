@@ -3,26 +3,26 @@
 A source's documents are shuffled and cut into blocks. Each block has a release time and a deadline that
 follow from its source's weight, and each slot takes the released block that is due first (see ``pfair``).
 Spark works out one period of that order as a table, where a document looks its slot up by its rank within
-its source. All of that is done on ids alone, and the texts join in at the end.
+its source. The sources' counts and quotas are tables too, so there may be as many sources as documents.
+All of that is done on ids and sources alone, and the texts join in at the end.
 """
 
-import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from tillwatch.functions import named, unused_name
 from tillwatch.llm.frames import Lookup, paired, with_fields
-from tillwatch.llm.pfair import Period, whole_weights
-from tillwatch.llm.positions import shuffled_order, with_position
-from tillwatch.sources.literals import literal_array
+from tillwatch.llm.pfair import Period, break_ties, whole_weights
+from tillwatch.llm.positions import Order, shuffled_order, with_position
+from tillwatch.sources.literals import literal_rows
+from tillwatch.sources.scratch import ScratchTable
 
-# Sources with under a thousandth of the documents are pooled, so at most a thousand have their own weight.
-_OWN_WEIGHT_SHARE = 1 / 1000
+# Ties are broken in bands of up to so many sources. That divides the work, and has no effect on the mix.
+_BAND_SOURCES = 2**14
 
 
 @dataclass(frozen=True)
@@ -32,92 +32,153 @@ class Mixture:
     The sources that aren't listed count as one, with the weight ``others``. The mix ends after ``slots``
     blocks, and a source that runs out sooner leaves its slots empty. Without ``slots``, it ends just
     before the first slot that a source can't fill.
+
+    ``weights`` may also be a table with one row per ``source`` and its ``weight``. Other sources then have none.
     """
 
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     others: float = 0
     slots: int | None = None
     block_size: int = 1
 
     def __post_init__(self) -> None:
-        if self.block_size < 1 or not all(0 <= w < math.inf for w in (self.others, *self.weights.values())):
+        if isinstance(self.weights, DataFrame):
+            if self.others:
+                raise ValueError("a table of weights must list every source that has one")
+            weights = [w or 0 for w in self.weights.agg(F.min("weight"), F.max("weight")).first()]
+        else:
+            weights = [self.others, *self.weights.values()]
+        if self.block_size < 1 or not all(0 <= w < math.inf for w in weights):
             raise ValueError("weights must be finite and not negative, and a block must hold a document")
 
 
 def capped_mixture(docs: DataFrame, max_ratio: float = 2, block_size: int = 1) -> Mixture:
     """Weigh sources by their number of documents, but none above ``max_ratio`` times the mean source.
 
-    That thins out dominant sources and uses the others in full. Very small sources count as one.
+    That thins out dominant sources and uses the others in full. Every source counts, however small.
     """
-    total = docs.count()
-    sizes = docs.groupBy("source").count().where(F.col("count") >= total * _OWN_WEIGHT_SHARE)
-    large = dict(sizes.collect())
-    pooled = total - sum(large.values())
-    cap = max_ratio * total / max(len(large) + bool(pooled), 1)
+    sizes = ScratchTable(docs.groupBy("source").count(), "source-sizes", total=F.sum("count"))
+    cap = max_ratio * (sizes.measured["total"] or 0) / max(sizes.size, 1)
+    weights = sizes.rows.select("source", F.ceil(F.least("count", F.lit(cap)) / block_size).alias("weight"))
+    return Mixture(weights, slots=weights.agg(F.sum("weight")).first()[0] or 0, block_size=block_size)
 
-    def blocks(size: int) -> int:
-        return math.ceil(min(size, cap) / block_size)
 
-    weights = {source: blocks(size) for source, size in large.items()}
-    return Mixture(weights, blocks(pooled), sum(weights.values()) + blocks(pooled), block_size)
+def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _first_unfilled_slot(period: Period, slots: DataFrame, supplies: list[int]) -> int:
-    own = zip(period.quotas, period.first_turns, supplies)
-    periods_before = {first + blocks % quota: blocks // quota for quota, first, blocks in own if quota}
-    unfilled = slots.where(F.col("turn").isin(list(periods_before))).collect()
-    return min((periods_before[turn] * period.length + slot for turn, slot in unfilled), default=0)
+def _times(block: Column, quota: Column, period: Period) -> dict[str, Column]:
+    # From three billion blocks on, their number times the period's length exceeds 64 bits.
+    scaled = block.cast("decimal(19, 0)") * period.length
+    return {
+        "release": _whole_quotient(scaled, quota),
+        "deadline": _whole_quotient(scaled + period.length + quota - 1, quota),
+    }
 
 
-def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _stream(is_listed: Column | bool = True) -> Column:
+    """A key for the documents that share a weight. Unlisted sources sort first, and the null source last."""
+    name = F.when(F.lit(is_listed), F.col("source"))
+    return F.struct(F.col("source").isNull().alias("is_null"), name.alias("name")).alias("stream")
 
 
-def _table(numbers: Iterable[int]) -> Column:
-    return literal_array(json.dumps(list(numbers)), LongType())
+def _weighted_streams(docs: DataFrame, mixture: Mixture) -> tuple[Column, DataFrame]:
+    """The ``stream`` of a document, and each stream's ``weight`` as text, which keeps it exact."""
+    if isinstance(mixture.weights, DataFrame):
+        return _stream(), mixture.weights.select(_stream(), F.col("weight").cast("string"))
+    sources = [source for source in mixture.weights if source is not None]
+    stream = _stream(F.col("source").isin(sources))
+    entries = [(False, source, mixture.weights[source]) for source in sources]
+    entries += [(False, None, mixture.others), (True, None, mixture.weights.get(None, 0))]
+    rows = [{"stream": {"is_null": is_null, "name": name}, "weight": str(w)} for is_null, name, w in entries]
+    weights = literal_rows(docs.sparkSession, rows, "stream struct<is_null boolean, name string>, weight string")
+    name = F.col("stream.name").cast(docs.schema["source"].dataType)
+    return stream, weights.withColumn("stream", F.col("stream").withField("name", name))
 
 
-def _schedule(ids: DataFrame, weights: list[float], mixture: Mixture, seed: int) -> DataFrame:
-    """Each ``doc_id`` and ``stream``, the number of its weight, with a struct that holds its place in the mix."""
-    stream, rank = F.col("stream"), F.col("rank")
-    sizes = dict(ids.groupBy(stream).count().collect())
-    supplies = [math.ceil(sizes.get(number, 0) / mixture.block_size) for number in range(len(weights))]
-    in_effect = [weight if blocks else 0 for weight, blocks in zip(weights, supplies)]
-    period = Period(whole_weights(in_effect, sum(supplies)))
-    slots = Lookup(period.table(ids.sparkSession), "period")
-    end = _first_unfilled_slot(period, slots.rows, supplies) if mixture.slots is None else mixture.slots
+def _seated(ids: DataFrame, weights: DataFrame, block_size: int) -> tuple[Period, Lookup]:
+    """The period, and each stream that has documents with its part in it. ``number`` keeps the streams' order.
 
+    The streams of a band that have the same weight form a cohort, and only the cohorts' sizes are collected.
+    """
+    supplies = ids.groupBy("stream").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    ordered = supplies.join(weights, "stream", "left").fillna("0", "weight").orderBy("stream")
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    banded = numbered.withColumn("band", _whole_quotient(F.col("number"), _BAND_SOURCES))
+
+    with ScratchTable(banded, "supplies") as stored:
+        counted = stored.rows.groupBy("band", "weight").agg(F.count("*"), F.sum("blocks"))
+        cohorts = sorted(counted.collect())
+        bands, texts, members, blocks = ([cohort[field] for cohort in cohorts] for field in range(4))
+        period = Period(whole_weights(texts, sum(blocks), members), members)
+
+        starts = literal_rows(
+            ids.sparkSession,
+            [
+                {"band": band, "weight": weight, "quota": quota, "seat": seat, "turn": turn}
+                for band, weight, quota, seat, turn in zip(
+                    bands, texts, period.quotas, period.first_seats, period.first_turns
+                )
+            ],
+            "band long, weight string, quota long, seat long, turn long",
+        )
+        member = F.row_number().over(Window.partitionBy("band", "weight").orderBy("number")) - 1
+        own = {
+            "quota": F.nullif(F.col("quota"), F.lit(0)),
+            "seat": F.col("seat") + member,
+            "first_turn": F.col("turn") + member * F.col("quota"),
+        }
+        joined = stored.rows.join(F.broadcast(starts), ["band", "weight"])
+        streams = joined.select("stream", "number", "band", "blocks", *named(own))
+        return period, Lookup(streams, "streams", F.octet_length(F.col("stream").cast("string")))
+
+
+def _slots(period: Period, streams: DataFrame) -> Lookup:
+    """The ``slot`` of each block of the period by its ``turn``, which counts on from its stream's first."""
+    block = F.col("block")
+    with Lookup(streams.select("seat", "number", "band", "quota", "first_turn"), "seats") as seats:
+        taken = seats.attach(period.table(streams.sparkSession), "seat", "own", spread_by="slot")
+        details = {"turn": F.col("own.first_turn") + block, **_times(block, F.col("own.quota"), period)}
+        return Lookup(break_ties(taken.select("slot", "own.number", "own.band", *named(details))), "period")
+
+
+def _first_unfilled_slot(period: Period, slots: DataFrame, streams: DataFrame) -> int:
+    blocks, quota = F.col("blocks"), F.col("quota")
+    unfilled = streams.withColumn("turn", F.col("first_turn") + blocks % quota).join(slots, "turn")
+    slot = _whole_quotient(blocks, quota).cast("decimal(19, 0)") * period.length + F.col("slot")
+    return int(unfilled.agg(F.min(slot)).first()[0] or 0)
+
+
+def _schedule(ids: DataFrame, weights: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
+    """Each ``doc_id`` and ``source``, with a struct that holds its place in the mix."""
+    period, streams = _seated(ids, weights, mixture.block_size)
+    slots = _slots(period, streams.rows)
+    end = _first_unfilled_slot(period, slots.rows, streams.rows) if mixture.slots is None else mixture.slots
+
+    rank, quota = F.col("rank"), F.col("quota")
     block = _whole_quotient(rank, mixture.block_size)
-    quota = F.nullif(_table(period.quotas)[stream], F.lit(0))
     slot = _whole_quotient(block, quota) * period.length + F.col("entry.slot")
-    # From three billion blocks on, their number times the period's length exceeds 64 bits.
-    scaled = block.cast("decimal(19, 0)") * period.length
     place = {
         "block": block,
-        "release": _whole_quotient(scaled, quota),
-        "deadline": _whole_quotient(scaled + period.length + quota - 1, quota),
+        **_times(block, quota, period),
         "slot": slot,
         "position": slot * mixture.block_size + rank % mixture.block_size,
         "target_share": F.coalesce(quota / period.length, F.lit(0.0)),
         "selected": F.coalesce(slot < end, F.lit(False)),
     }
-    ranked = with_position(ids, "stream", "rank", shuffled_order(ids, seed))
-    placed = slots.attach(ranked, _table(period.first_turns)[stream] + block % quota, "entry", spread_by="rank")
-    return placed.select("doc_id", stream, F.struct(*named(place)))
+    joined = streams.attach(ids, "stream", "own", spread_by="doc_id")
+    own = joined.select("doc_id", "source", "own.number", "own.quota", "own.first_turn")
+    shuffled = shuffled_order(own, seed)
+    ranked = with_position(own, "number", "rank", Order(shuffled.slice, [*shuffled.within, "source"]))
+    placed = slots.attach(ranked, F.col("first_turn") + block % quota, "entry", spread_by="rank")
+    return placed.select("doc_id", "source", F.struct(*named(place)))
 
 
 def _with_schedule(docs: DataFrame, mixture: Mixture, seed: int, name: str) -> DataFrame:
     """``docs`` with a struct column that holds each row's place in the schedule."""
-    stream = unused_name(docs, "stream")
-    sources = sorted(source for source in mixture.weights if source is not None)
-    weights = [mixture.others, *map(mixture.weights.get, sources), mixture.weights.get(None, 0)]
-    listed = F.lit(sources).cast(ArrayType(docs.schema["source"].dataType))
-    listed_at = F.array_position(listed, F.col("source"))
-    streams = docs.withColumn(stream, F.coalesce(listed_at, F.lit(len(sources) + 1)).cast("int"))
-
-    places = _schedule(streams.select("doc_id", F.col(stream).alias("stream")), weights, mixture, seed)
-    ties = [column for column in ("source", "text") if column in docs.columns]
-    return paired(streams, places.toDF("doc_id", stream, name), ties).drop(stream)
+    stream, weights = _weighted_streams(docs, mixture)
+    places = _schedule(docs.select("doc_id", "source", stream), weights, mixture, seed)
+    return paired(docs, places.toDF("doc_id", "source", name), ["text"] if "text" in docs.columns else [])
 
 
 def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFrame:

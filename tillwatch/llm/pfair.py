@@ -5,19 +5,26 @@ before slot ``ceil((k + 1) / w)``. Each slot takes the released block with the e
 ``t`` slots, every source has then supplied ``w * t`` blocks, give or take less than one.
 
 With whole weights that order repeats after as many slots as they sum to, which may be as many as there are
-documents. Yet no task has to start from slot 0. How many blocks wait at a slot follows from the weights,
-and which ones they are stops mattering once all of them are due. So each task guesses the waiting blocks
-a little before its stretch of slots, and has fallen into the true order when the stretch begins.
+documents. Yet no task has to play it from slot 0. How many blocks wait at each slot follows from the weights,
+and those numbers tell which blocks still wait when a task's stretch of slots begins.
+
+Nor does a task know every source. Sources of equal weight share their release times and deadlines, so a
+cohort of them is just a count. The slots that go to a deadline don't depend on how its ties are broken, so
+``break_ties`` can deal them out in any order of the sources afterwards.
 """
 
 import heapq
 import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate, islice
+from itertools import accumulate, groupby, islice, repeat
+from operator import itemgetter, mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,81 +34,169 @@ _FEWEST_PARTS = 100_000
 _STRETCH_SLOTS = 2**16
 
 
-def whole_weights(weights: Sequence[float], blocks: int = 0) -> list[int]:
+def whole_weights(weights: Sequence[float | str], blocks: int = 0, members: Sequence[int] = ()) -> list[int]:
     """Each source's blocks per period, for a corpus of so many ``blocks``: the weights in lowest terms.
 
-    Weights finer than the corpus can show are rounded, by less than one block over its whole length.
+    ``members`` says how many sources have each weight, if not one. Weights finer than the corpus can show
+    are rounded, by less than one block over its whole length.
     """
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
+    total = sum(map(mul, exact, members or repeat(1))) or 1
     shares = [weight / total for weight in exact]
     parts = min(math.lcm(*(share.denominator for share in shares)), max(blocks, _FEWEST_PARTS))
     return [max(round(share * parts), 1) if share else 0 for share in shares]
 
 
+def _batches(rows: Iterator[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, _STRETCH_SLOTS)):
+        yield pa.record_batch(dict(zip(names, zip(*part))))
+
+
 @dataclass(frozen=True)
 class Period:
-    """The slots in which source ``i`` supplies ``quotas[i]`` blocks. Equal deadlines go to the lower number."""
+    """The slots in which each source of cohort ``i`` supplies ``quotas[i]`` blocks.
+
+    That cohort has ``members[i]`` sources, by default one. Sources are numbered cohort by cohort, and that
+    number is their seat. Equal deadlines go to the lower seat.
+    """
 
     quotas: Sequence[int]
+    members: Sequence[int] = ()
+
+    @cached_property
+    def _sizes(self) -> Sequence[int]:
+        return self.members or [1] * len(self.quotas)
 
     @cached_property
     def length(self) -> int:
-        return sum(self.quotas)
+        return self.first_turns[-1]
 
     @cached_property
     def first_turns(self) -> list[int]:
-        """Where each source begins when the period's blocks are numbered source by source."""
-        return list(accumulate(self.quotas, initial=0))
+        """Where each cohort begins when the period's blocks are numbered seat by seat."""
+        return list(accumulate(map(mul, self.quotas, self._sizes), initial=0))
+
+    @cached_property
+    def first_seats(self) -> list[int]:
+        return list(accumulate(self._sizes, initial=0))
 
     @cached_property
     def _run_up(self) -> int:
-        """After so many slots a wrong guess is forgotten: the longest wait of any source but the rarest.
+        """So many slots decide which blocks wait after them: the longest wait of any source but the rarest.
 
-        The others leave the rarest no slot until its deadline is as near as theirs, so it is guessed right.
+        The others leave the rarest no slot until its deadline is as near as theirs.
         """
-        two_rarest = heapq.nsmallest(2, filter(None, self.quotas))
-        return self.length // max(two_rarest, default=1) + 2
-
-    def _release(self, source: int, block: int) -> int:
-        return block * self.length // self.quotas[source]
-
-    def _deadline(self, source: int, block: int) -> int:
-        return -(-(block + 1) * self.length // self.quotas[source])
-
-    def _guess_supplied(self, slot: int) -> dict[int, int]:
-        """Each source's blocks before ``slot``, if those that still wait are the ones with the latest deadlines."""
-        released = {source: -(-slot * quota // self.length) for source, quota in enumerate(self.quotas) if quota}
-        newest = [(self._deadline(source, count - 1), source) for source, count in released.items()]
-        waiting = {source for _, source in heapq.nlargest(sum(released.values()) - slot, newest)}
-        return {source: count - (source in waiting) for source, count in released.items()}
+        quotas = (quota for quota, size in zip(self.quotas, self._sizes) if quota for _ in range(min(size, 2)))
+        return self.length // max(heapq.nsmallest(2, quotas), default=1) + 2
+
+    def _release(self, cohort: int, block: int) -> int:
+        return block * self.length // self.quotas[cohort]
+
+    def _deadline(self, cohort: int, block: int) -> int:
+        return -(-(block + 1) * self.length // self.quotas[cohort])
+
+    def _released(self, slot: int) -> dict[int, int]:
+        """How many blocks a source of each cohort has released before ``slot``."""
+        return {cohort: -(-slot * quota // self.length) for cohort, quota in enumerate(self.quotas) if quota}
+
+    def _backlogs(self, start: int, end: int) -> np.ndarray:
+        """How many blocks are left waiting by each slot from ``start`` to before ``end``."""
+        changes, earlier, by_end = np.full(end - start, -1), -start, self._released(end)
+        for cohort, first in self._released(start).items():
+            quota, size = self.quotas[cohort], self._sizes[cohort]
+            earlier += first * size
+            if count := by_end[cohort] - first:
+                # Counted from ``start``, release times stay within 64 bits.
+                changes[(first * self.length - start * quota + np.arange(count) * self.length) // quota] += size
+        return earlier + changes.cumsum()
+
+    def _least_backlogs(self, cuts: list[int], end: int) -> list[int]:
+        """The least backlog from each of the ascending ``cuts`` to the next, or to ``end``."""
+        least = np.full(len(cuts), self.length)
+        for start in range(cuts[0], end, _STRETCH_SLOTS):
+            stop = min(start + _STRETCH_SLOTS, end)
+            met = slice(bisect_right(cuts, start) - 1, bisect_left(cuts, stop))
+            offsets = [max(cut - start, 0) for cut in cuts[met]]
+            least[met] = np.minimum(least[met], np.minimum.reduceat(self._backlogs(start, stop), offsets))
+        return least.tolist()
+
+    def _supplied(self, slot: int) -> dict[int, int]:
+        """Each cohort's blocks before ``slot``.
+
+        Only a source's newest block can still wait. Wherever the backlog had no room for all the newest
+        blocks released until then, those due first were taken.
+        """
+        released = self._released(slot)
+        if not slot:
+            return released
+        arrivals = defaultdict(list)
+        for cohort, count in released.items():
+            arrivals[max(self._release(cohort, count - 1), slot - self._run_up)].append(cohort)
+
+        cuts, due, waiting, total = sorted(arrivals), [], list(self._sizes), 0
+        for cut, room in zip(cuts, self._least_backlogs(cuts, slot)):
+            for cohort in arrivals[cut]:
+                heapq.heappush(due, (self._deadline(cohort, released[cohort] - 1), cohort))
+                total += waiting[cohort]
+            while total > room:
+                _, cohort = due[0]
+                taken = min(waiting[cohort], total - room)
+                waiting[cohort] -= taken
+                total -= taken
+                if not waiting[cohort]:
+                    heapq.heappop(due)
+        return {cohort: count * self._sizes[cohort] - waiting[cohort] for cohort, count in released.items()}
 
     def stretch(self, start: int, end: int) -> Iterator[tuple[int, int, int]]:
-        """Each slot from ``start`` to before ``end``, with the source and the block that it takes."""
-        first = max(start - self._run_up, 0)
-        supplied = self._guess_supplied(first)
-        unreleased = sorted((self._release(source, block), source) for source, block in supplied.items())
+        """Each slot from ``start`` to before ``end``, with the seat and the block that it takes."""
+        supplied, sizes = self._supplied(start), self._sizes
+        unreleased = sorted((self._release(cohort, n // sizes[cohort]), cohort) for cohort, n in supplied.items())
         released: list[tuple[int, int]] = []
-        for slot in range(first, end):
+        for slot in range(start, end):
             while unreleased and unreleased[0][0] <= slot:
-                _, source = heapq.heappop(unreleased)
-                heapq.heappush(released, (self._deadline(source, supplied[source]), source))
-            _, source = heapq.heappop(released)
-            if slot >= start:
-                yield slot, source, supplied[source]
-            supplied[source] += 1
-            heapq.heappush(unreleased, (self._release(source, supplied[source]), source))
+                _, cohort = heapq.heappop(unreleased)
+                heapq.heappush(released, (self._deadline(cohort, supplied[cohort] // sizes[cohort]), cohort))
+            _, cohort = released[0]
+            block, member = divmod(supplied[cohort], sizes[cohort])
+            yield slot, self.first_seats[cohort] + member, block
+            supplied[cohort] += 1
+            if member + 1 == sizes[cohort]:
+                heapq.heappop(released)
+                heapq.heappush(unreleased, (self._release(cohort, block + 1), cohort))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The ``slot`` of each block of the period, by its ``turn``: its number as ``first_turns`` counts."""
-        size = max(_STRETCH_SLOTS, self._run_up)
+        """Each ``slot`` of the period, with the ``seat`` and the ``block`` that it takes."""
+        size = max(_STRETCH_SLOTS, self.length // shuffle_partitions(spark) + 1)
 
         def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                taken = self.stretch(start, min(start + size, self.length))
-                while part := list(islice(taken, _STRETCH_SLOTS)):
-                    turns = [self.first_turns[source] + block for _, source, block in part]
-                    yield pa.record_batch({"turn": turns, "slot": [slot for slot, _, _ in part]})
+                yield from _batches(self.stretch(start, min(start + size, self.length)), "slot", "seat", "block")
+
+        starts = spark.range(0, self.length, size, self.length // size + 1)
+        return starts.mapInArrow(work_out, "slot long, seat long, block long")
+
+
+def _dealt_by_number(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+    for _, group in groupby(rows, itemgetter(0, 1)):
+        _, _, slots, *blocks = zip(*group)
+        unreleased, released = sorted(zip(*blocks), reverse=True), []
+        for slot in slots:
+            while unreleased and unreleased[-1][0] <= slot:
+                _, number, turn = unreleased.pop()
+                heapq.heappush(released, (number, turn))
+            yield heapq.heappop(released)[1], slot
+
+
+def break_ties(blocks: DataFrame) -> DataFrame:
+    """The ``turn`` and ``slot`` of each block, if equal deadlines go to the source with the lower ``number``.
+
+    ``blocks`` is a period with ties broken in any way that keeps the order of ``band``, a range of numbers.
+    Each has its ``release`` and ``deadline``. A task holds one block for each source of a band at most.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
+        return _batches(_dealt_by_number(rows), "turn", "slot")
 
-        tasks = min(self.length // size + 1, shuffle_partitions(spark))
-        return spark.range(0, self.length, size, tasks).mapInArrow(work_out, "turn long, slot long")
+    tied = blocks.select("deadline", "band", "slot", "release", "number", "turn").repartition("deadline", "band")
+    return tied.sortWithinPartitions("deadline", "band", "slot").mapInArrow(deal, "turn long, slot long")
