@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import window_by
 from tillwatch.functions.measures import or_zero
+from tillwatch.operators.sieve import sift
 from tillwatch.operators.skew import HotKeys
 
 # A key list is broadcast only up to this size, counting the hash table's overhead for each key.
@@ -58,7 +59,8 @@ def key_filter(batch: DataFrame, key: str, may_be_hot: bool = False) -> Callable
 
     The batch's key range goes into the scan, which skips most files when keys rise over time. A few keys
     go there themselves, where Bloom filters can answer for them. If the keys can be broadcast, the table
-    isn't shuffled at all. Otherwise, where a key ``may_be_hot``, the rows of hot keys stay where they are.
+    isn't shuffled at all. Otherwise it is sifted first or, where a key ``may_be_hot``, the rows of hot keys
+    stay where they are.
     """
     low, high, size, count = batch.agg(F.min(key), F.max(key), F.sum(key_bytes(key)), F.count(key)).first()
     may_match = F.col(key).between(F.lit(low), F.lit(high))
@@ -70,7 +72,8 @@ def key_filter(batch: DataFrame, key: str, may_be_hot: bool = False) -> Callable
         scanned = stored.where(may_match | F.col(key).isNull())
         hot = may_be_hot and not fits_broadcast(size or 0) and HotKeys.find(scanned, key)
         if not hot:
-            return join_null_safe(scanned, keys, [key], "left_semi")
+            likely = scanned if fits_broadcast(size or 0) else sift(scanned, batch, key)[1]
+            return join_null_safe(likely, keys, [key], "left_semi")
         (ordinary_rows, hot_rows), (_, hot_keys) = hot.split(scanned), hot.split(keys)
         in_place = join_null_safe(hot_rows, F.broadcast(hot_keys), [key], "left_semi")
         return join_null_safe(ordinary_rows, keys, [key], "left_semi").union(in_place)

@@ -39,6 +39,11 @@ def partitions_for(spark: SparkSession, size: int) -> int:
     return min(size // _min_slice_rows(spark) + 1, shuffle_partitions(spark))
 
 
+def is_large(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` rows are worth an extra pass that makes their shuffle cheaper."""
+    return size > _UNDIVIDED_SLICES * _min_slice_rows(spark)
+
+
 def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
     """A sample with about ``SAMPLES_PER_SLICE`` rows per slice; None for a table too small to divide.
 

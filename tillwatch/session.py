@@ -14,8 +14,12 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A write sorts a task's rows, which take ten times the room of their files. Spark's 128 MB a task would spill.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 # Settings that apply unless spark-submit or the caller gives another value.
 _DEFAULTS = {
+    **_SMALL_SPLITS,
     "spark.sql.session.timeZone": "UTC",
     # Stream state has a row per user, so it belongs on disk and not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,3 +56,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
         if inherited.get(name) != value:
             copy.conf.set(name, value)
     return copy
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session whose tasks read no more than they can sort in memory. A size that the caller has set stays."""
+    missing = {name: value for name, value in _SMALL_SPLITS.items() if spark.conf.get(name, None) is None}
+    return session_with(spark, missing) if missing else spark

@@ -90,6 +90,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
+def compressed() -> dict[str, object]:
+    """Write options for Parquet files a third smaller than Snappy makes them, at Zstandard's fastest level."""
+    return {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
+
 def fresh_attempt() -> dict[str, int]:
     """A write option that keeps an append from adopting the leftovers of a killed one.
 

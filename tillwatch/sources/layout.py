@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.measures import row_count
+from tillwatch.operators.skew import is_large
 from tillwatch.sources import files
 from tillwatch.sources.literals import no_rows
 
@@ -18,6 +19,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The name of the only partition of a table that has no partition column.
 WHOLE_TABLE = ""
 
+# A large write goes without a shuffle if its files get at least this many rows on average.
+MIN_FILE_ROWS = 2_500
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,6 +64,18 @@ class Layout:
         names = [name for name in files.list_names(spark, path) if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): name for name in names}
 
+    def needs_regrouping(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are few, or would make small files if each task wrote its own."""
+        if not (self.partition and self.regroups):
+            return False
+        by_file = rows.groupBy(F.spark_partition_id(), self._partition_value()).count()
+        size, file_count = by_file.agg(F.sum("count"), row_count()).first()
+        return not is_large(rows.sparkSession, size or 0) or size < file_count * MIN_FILE_ROWS
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by partition, to go with others that are written as they lie."""
+        return rows.withColumn("_partition", self.name()).hint("rebalance", "_partition").drop("_partition")
+
     def write(self, rows: DataFrame, path: str) -> int:
         """Add ``rows`` to the files under ``path`` and return their number."""
         partition = [self.partition] if self.partition else []
@@ -77,6 +93,7 @@ class Layout:
     def _write_options(self) -> dict[str, object]:
         return {
             **files.fresh_attempt(),
+            **files.compressed(),
             "parquet.bloom.filter.adaptive.enabled": True,
             **{f"parquet.bloom.filter.enabled#{column}": True for column in self.bloom_filters},
         }

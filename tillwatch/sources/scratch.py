@@ -43,7 +43,8 @@ class ScratchTable:
         self._spark = rows.sparkSession
         self._path = scratch_folder(self._spark, purpose)
         observation = Observation()
-        rows.observe(observation, *named({"size": row_count(), **measures})).write.parquet(self._path)
+        observed = rows.observe(observation, *named({"size": row_count(), **measures}))
+        observed.write.options(**files.compressed()).parquet(self._path)
         self.measured = observation.get
         self.size: int = self.measured["size"]
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)

@@ -8,7 +8,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.merge import first_per_key, merge_by_key, unseen_rows
+from tillwatch.operators.merge import first_per_key, merge_by_key, rows_with_keys, unseen_rows
+from tillwatch.operators.sieve import repeated_keys, sift
+from tillwatch.operators.skew import is_large
 from tillwatch.schemas import struct_of
 from tillwatch.sources import files
 from tillwatch.sources.layout import WHOLE_TABLE, Layout, folders_statement, read_folders
@@ -228,10 +230,24 @@ class LandingTable(_KeyedTable, PublishedTable):
         """Where the files of loads appear, and no rewritten ones: the source for a file stream."""
         return f"{self._data}/origin=load"
 
+    def append_new(self, rows: DataFrame, *order: Column, distinct: bool = False) -> int:
+        """Add the :meth:`unseen` rows, and return their number. ``rows`` is read more than once.
+
+        Of a large load, only the rows whose key repeats or is stored already are shuffled by key.
+        """
+        if (distinct and not self.exists()) or not is_large(self.spark, rows.count()):
+            return super().append_new(rows, *order, distinct=distinct)
+        keys = rows.select(self.key)
+        known = rows_with_keys(self.read().select(self.key), keys, self.key)
+        with repeated_keys(keys.union(known), self.key) as repeated:
+            new, doubtful = sift(rows, repeated.rows, self.key)
+            return self.append(new.unionByName(self.layout.regrouped(self.unseen(doubtful, *order))))
+
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new and distinct, all or none, and return their number."""
-        listing = self._listing()
-        (added, count), stored = self._write(rows.to(self.schema), "load"), listing["folders"]
+        listing, typed = self._listing(), rows.to(self.schema)
+        table = self.regrouping(self.layout.needs_regrouping(typed))
+        (added, count), stored = table._write(typed, "load"), listing["folders"]
         if count:
             grown = {name: stored.get(name, []) + folders for name, folders in added.items()}
             self._publish(listing, self.schema, stored | grown, {})

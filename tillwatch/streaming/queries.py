@@ -16,6 +16,7 @@ from tillwatch.quality.rules import read_rules
 from tillwatch.run_times import PREVIOUS_RUN_TIME
 from tillwatch.scoring import signals
 from tillwatch.scoring.model import train
+from tillwatch.session import with_small_splits
 from tillwatch.sources.inputs import Inputs, split_at
 from tillwatch.sources.scratch import materialize, scratch_folder
 from tillwatch.starting_points import operational_copy, operational_view, warehouse_with_raw
@@ -72,6 +73,7 @@ def stream_refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a checked stream through every layer, over three batches of which the second is strict."""
+    spark = with_small_splits(spark)
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     job = partial(loading.refresh_checked, warehouse=warehouse, rules=read_rules(inputs.check_rules))
     batches = split_at(inputs.raw, "created_at", [datetime(2024, 2, 1), PREVIOUS_RUN_TIME])

@@ -91,7 +91,7 @@ def deliver(deliveries: Iterable[tuple[DataFrame, StreamJob]], state_partitions:
     folder = None
     for rows, job in deliveries:
         folder = folder or scratch_folder(rows.sparkSession, "replay")
-        rows.write.parquet(f"{folder}/inbox", "append")
+        rows.write.options(**files.compressed()).parquet(f"{folder}/inbox", "append")
         arrivals = file_stream(rows.sparkSession, f"{folder}/inbox", rows.schema, "parquet", state_partitions)
         job(arrivals, StreamRun(f"{folder}/checkpoint")).awaitTermination()
 
