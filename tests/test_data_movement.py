@@ -6,10 +6,20 @@ import pytest
 from tests.builders import RUN, after, by_key, frame, raw_frame, raw_row
 from tests.comparison import assert_same_rows
 from tests.workload import bulky_rows, bulky_size, shuffled_bytes
+from tillwatch.models.operational import stamp_load
+from tillwatch.models.staging import latest_versions
 from tillwatch.operators import merge, sieve
+from tillwatch.plans.latest import upsert_latest
 from tillwatch.session import with_small_splits
 from tillwatch.sources import layout
 
+VERSIONS = [
+    raw_row("first", transaction_id="T1"),
+    raw_row("second", transaction_id=" T1 ", timestamp=after(days=1)),
+    raw_row("no id", transaction_id=None),
+    raw_row("no id either", transaction_id=None),
+]
+
 
 @pytest.fixture
 def as_if_large(monkeypatch, tiny_slices):
@@ -51,3 +61,11 @@ def test_splits_are_made_small_unless_the_caller_has_chosen_a_size(spark):
     assert with_small_splits(session).conf.get(name) == "32m" != session.conf.get(name)
     session.conf.set(name, "1g")
     assert with_small_splits(session) is session
+
+
+def test_a_first_merge_shuffles_only_transactions_with_several_versions(spark, warehouse, as_if_large):
+    raw = raw_frame(spark, *bulky_rows("single"), *VERSIONS)
+    assert shuffled_bytes(spark, lambda: upsert_latest(raw, warehouse, RUN)) < bulky_size() / 4
+    expected = stamp_load(latest_versions(raw, RUN), RUN)
+    assert warehouse.latest.read().dtypes == expected.dtypes
+    assert_same_rows(warehouse.latest.read(), expected)
