@@ -69,3 +69,22 @@ def test_a_first_merge_shuffles_only_transactions_with_several_versions(spark, w
     expected = stamp_load(latest_versions(raw, RUN), RUN)
     assert warehouse.latest.read().dtypes == expected.dtypes
     assert_same_rows(warehouse.latest.read(), expected)
+
+
+def test_later_merges_and_their_readers_leave_new_transactions_in_place(spark, warehouse, as_if_large):
+    corrections = [raw_row(f"fix{day}", transaction_id="T1", timestamp=after(days=day)) for day in (2, 3)]
+    stale = raw_row("stale", transaction_id=None, timestamp=after(days=-1))
+    batches = [*bulky_rows("early"), corrections[0], stale], [*bulky_rows("late"), corrections[1]]
+    upsert_latest(raw_frame(spark, *VERSIONS), warehouse, RUN)
+
+    def merge_and_read():
+        for batch in batches:
+            upsert_latest(raw_frame(spark, *batch), warehouse, RUN)
+        warehouse.latest.read().collect()
+
+    assert shuffled_bytes(spark, merge_and_read) < bulky_size() / 4
+    expected = stamp_load(latest_versions(raw_frame(spark, *VERSIONS, *batches[0], *batches[1]), RUN), RUN)
+    assert_same_rows(warehouse.latest.read(), expected)
+    assert_same_rows(spark.sql(warehouse.latest.statement()), expected)
+    warehouse.latest.compact()
+    assert_same_rows(warehouse.latest.read(), expected)
