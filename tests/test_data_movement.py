@@ -1,15 +1,19 @@
 """Large jobs shuffle only the rows that have to move, and give no task more than its share."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import RUN, after, by_key, frame, raw_frame, raw_row
+from tests.builders import RUN, after, by_key, frame, operational_frame, raw_frame, raw_row
 from tests.comparison import assert_same_rows
 from tests.workload import bulky_rows, bulky_size, shuffled_bytes
 from tillwatch.models.operational import stamp_load
 from tillwatch.models.staging import latest_versions
-from tillwatch.operators import merge, sieve
+from tillwatch.operators import merge, sieve, skew
 from tillwatch.plans.latest import upsert_latest
+from tillwatch.scoring.anomalies import anomaly_scores
 from tillwatch.session import with_small_splits
 from tillwatch.sources import layout
 
@@ -88,3 +92,20 @@ def test_later_merges_and_their_readers_leave_new_transactions_in_place(spark, w
     assert_same_rows(spark.sql(warehouse.latest.statement()), expected)
     warehouse.latest.compact()
     assert_same_rows(warehouse.latest.read(), expected)
+
+
+def assert_small_tasks_and_same_rows(spark, job):
+    """With room for 60 rows in a task, ``job`` must spread 300 users wider than the session's eight partitions."""
+    operational = operational_frame(spark, *[raw_row(str(n), user_id=f"U{n}", amount=n + 1) for n in range(300)])
+    spark.conf.set(skew.MAX_TASK_ROWS, "60")
+    try:
+        result = job(operational)
+    finally:
+        spark.conf.unset(skew.MAX_TASK_ROWS)
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= 25
+    assert_same_rows(result, job(operational))
+
+
+def test_anomaly_scores_take_more_tasks_rather_than_larger_ones(spark):
+    assert_small_tasks_and_same_rows(spark, anomaly_scores)

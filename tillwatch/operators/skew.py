@@ -3,6 +3,7 @@
 A sample decides only how work is divided. Results never depend on it, and no row is dropped.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from tillwatch.functions import unused_name
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 
+# The same for the most rows that a task should have to hold at once.
+MAX_TASK_ROWS = "spark.tillwatch.maxTaskRows"
+_DEFAULT_MAX_TASK_ROWS = 500_000
+
 SAMPLES_PER_SLICE = 16
 
 # Slices reach tasks by hash, so they even out only if there are many more of them than tasks.
@@ -39,6 +44,19 @@ def partitions_for(spark: SparkSession, size: int) -> int:
     return min(size // _min_slice_rows(spark) + 1, shuffle_partitions(spark))
 
 
+def in_bounded_tasks(rows: DataFrame, held_rows: int, *key: str) -> DataFrame:
+    """Shuffle ``rows`` by ``key``, for work that holds ``held_rows`` in memory over all its tasks.
+
+    Spark sizes tasks by the bytes shuffled, and never makes more than the session has shuffle partitions.
+    Here more rows make more tasks, not larger ones.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(held_rows / int(spark.conf.get(MAX_TASK_ROWS, str(_DEFAULT_MAX_TASK_ROWS))))
+    if tasks <= 1:
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
+
+
 def is_large(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` rows are worth an extra pass that makes their shuffle cheaper."""
     return size > _UNDIVIDED_SLICES * _min_slice_rows(spark)

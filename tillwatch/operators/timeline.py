@@ -18,7 +18,14 @@ from pyspark.sql.types import IntegralType
 from tillwatch.functions import named
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.operators.merge import join_null_safe
-from tillwatch.operators.skew import LANE, MOST_SLICES, SAMPLES_PER_SLICE, SLICES_PER_TASK, slice_sample
+from tillwatch.operators.skew import (
+    LANE,
+    MOST_SLICES,
+    SAMPLES_PER_SLICE,
+    SLICES_PER_TASK,
+    in_bounded_tasks,
+    slice_sample,
+)
 from tillwatch.sources.scratch import ScratchTable
 
 SLICE = "_slice"
@@ -54,6 +61,7 @@ class Timeline:
     key: tuple[str, ...]
     order: str
     hot_rows: DataFrame | None
+    size: int
     measures: dict[str, _Measure] = field(default_factory=dict)
 
     @classmethod
@@ -72,15 +80,16 @@ class Timeline:
         """
         # Inside a struct, a null order compares as less than any other.
         key_hash, place = F.xxhash64(F.lit(0), *key), F.struct(F.col(order).alias("order"))
-        cuts = _find_cuts(sample_from or rows, key_hash, place)
+        size = (sample_from or rows).count()
+        cuts = _find_cuts(sample_from or rows, size, key_hash, place)
         if not cuts:
-            return cls(rows, tuple(key), order, None)
+            return cls(rows, tuple(key), order, None, size)
 
         def sliced(how: str) -> DataFrame:
             with_cuts = rows.join(F.broadcast(cuts), key_hash == F.col("_key_hash"), how)
             return _place(with_cuts, place, spread_ties_by).drop(*cuts.columns)
 
-        return cls(sliced("left"), tuple(key), order, sliced("inner"))
+        return cls(sliced("left"), tuple(key), order, sliced("inner"), size)
 
     @property
     def rows(self) -> DataFrame:
@@ -160,7 +169,8 @@ class Timeline:
             return F.when(F.col(column).isNotNull(), or_zero(earlier))
 
         counts = {name: uses(column) for name, column in columns.items()}
-        frame = frame.repartition(*self._slice_key).withColumns(counts)
+        # A task sorts its rows once for each column and once for the other measures, and each sort has a copy.
+        frame = in_bounded_tasks(frame, self.size * (len(columns) + 1), *self._slice_key).withColumns(counts)
         return replace(self, frame=frame.where("_carried_uses IS NULL").drop("_carried_uses"))
 
     def _carried_uses(self, columns: list[str]) -> DataFrame:
@@ -212,13 +222,13 @@ class Timeline:
         return join_null_safe(rows, carried, self._slice_key, "left").withColumns(merged).drop(*carries)
 
 
-def _find_cuts(rows: DataFrame, key_hash: Column, place: Column) -> DataFrame | None:
+def _find_cuts(rows: DataFrame, size: int, key_hash: Column, place: Column) -> DataFrame | None:
     """A row for each key that exceeds a task, or None if none does. In all there is at most a cut per slice.
 
     ``_cuts`` lists where to cut the key, in ascending order, and ``_cut_lanes`` the slices' worth of rows
     that tie at each.
     """
-    sample = slice_sample(rows)
+    sample = slice_sample(rows, size)
     if sample is None:
         return None
     in_order = Window.partitionBy("_key_hash").orderBy("place")
