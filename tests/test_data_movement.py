@@ -10,6 +10,7 @@ from tests.builders import RUN, after, by_key, frame, operational_frame, raw_fra
 from tests.comparison import assert_same_rows
 from tests.workload import bulky_rows, bulky_size, shuffled_bytes
 from tillwatch.models.operational import stamp_load
+from tillwatch.models.profiles import user_profiles
 from tillwatch.models.staging import latest_versions
 from tillwatch.operators import merge, sieve, skew
 from tillwatch.plans.latest import upsert_latest
@@ -109,3 +110,7 @@ def assert_small_tasks_and_same_rows(spark, job):
 
 def test_anomaly_scores_take_more_tasks_rather_than_larger_ones(spark):
     assert_small_tasks_and_same_rows(spark, anomaly_scores)
+
+
+def test_profiles_take_more_tasks_rather_than_larger_ones(spark):
+    assert_small_tasks_and_same_rows(spark, user_profiles)

@@ -15,7 +15,7 @@ from tillwatch.functions.measures import (
     row_count,
 )
 from tillwatch.functions.times import whole_days_between
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.skew import HotKeys, in_bounded_tasks
 
 # The profile column that counts a user's distinct values of each attribute.
 _VARIETY = {
@@ -46,6 +46,9 @@ ATTRIBUTES = tuple(_VARIETY | _FAVOURITE)
 TOTALS_INPUT = ("user_id", "transaction_timestamp", "amount", "is_fraud", "risk_score", "loaded_at")
 PROFILE_INPUT = (*TOTALS_INPUT, *ATTRIBUTES)
 
+# A task keeps and sorts a count for each value of its users, which takes about this many times their rows.
+_COUNTS_PER_ROW = 4
+
 PROFILE_COLUMNS = tuple(
     """
     user_id total_transactions first_transaction_date last_transaction_date customer_lifetime_days
@@ -126,9 +129,10 @@ def user_profiles(operational: DataFrame, attributes: Sequence[str] = ATTRIBUTES
     def profile(rows: DataFrame) -> DataFrame:
         return user_totals(rows).join(user_habits(rows, attributes), "user_id", "left")
 
-    hot = HotKeys.find(operational, "user_id")
+    size = operational.count()
+    hot = HotKeys.find(operational, "user_id", size)
     ordinary_rows, hot_rows = hot.split(operational)
-    profiles = profile(ordinary_rows.repartition("user_id"))
+    profiles = profile(in_bounded_tasks(ordinary_rows, size * _COUNTS_PER_ROW, "user_id"))
     if hot:
         profiles = profiles.unionByName(profile(hot_rows))
     counts = [_VARIETY[attribute] for attribute in attributes if attribute in _VARIETY]
