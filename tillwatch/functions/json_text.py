@@ -1,7 +1,7 @@
 """Strict reading of JSON held in text columns."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,6 +73,29 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     return _sole_object(text, quote_numbers(text, schema), with_mark).dropFields(_END)
 
 
+def plain_values(text: Column | str, keys: Sequence[str]) -> Column:
+    """Take apart, with one pattern and no parser, an object that has only ``keys`` and no escapes or nesting.
+
+    :func:`is_plain` says whether the text was such an object, and :func:`plain_value` gives its values.
+    """
+    value = rf'("[^"\\\x00-\x1f]*+"|{_NUMBER}|null)'
+    member = "|".join(f'{re.escape(key)}": ?+{value}' for key in keys)
+    whole = rf'\A(?:\{{(?:"(?:{member})(?:, ?+(?=")|(?=\}})))*+(\}}\z)|(?s:.*+))'
+    groups = "\t".join(f"${number}" for number in range(1, len(keys) + 2))
+    return F.split(F.regexp_replace(text, whole, groups), "\t")
+
+
+def is_plain(values: Column) -> Column:
+    return F.try_element_at(values, F.lit(-1)) == "}"
+
+
+def plain_value(values: Column, place: int) -> Column:
+    """The value of the key at ``place`` as text; null if the object lacks it."""
+    spelled = F.get(values, place)
+    unquoted = F.substring(spelled, 2, F.length(spelled) - 2)
+    return F.when(spelled.startswith('"'), unquoted).when(~spelled.isin("", "null"), spelled)
+
+
 def is_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object; never null."""
     return _sole_object(text, text, StructType([StructField(_END, StringType())])).isNotNull()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import is_filled
-from tillwatch.functions.json_text import parse_object
+from tillwatch.functions.json_text import is_plain, parse_object, plain_value, plain_values
 from tillwatch.functions.measures import or_zero
 from tillwatch.functions.times import SECOND, epoch_micros, moment
 from tillwatch.operators.merge import first_per_key
@@ -75,14 +75,20 @@ def latest_per_transaction(versions: DataFrame) -> DataFrame:
 
 
 def flatten_json(rows: DataFrame) -> DataFrame:
-    """Replace the JSON columns by their fields. What is missing or unreadable becomes null."""
-    parsed = {
-        column: parse_object(column, struct_of(**dict.fromkeys(keys, TEXT)))
-        for column, keys in JSON_KEYS.items()
-    }
-    fields = {key: F.col(f"{column}.{key}") for column, keys in JSON_KEYS.items() for key in keys}
-    fields |= {key: _coordinate(fields[key]) for key in ("latitude", "longitude")}
-    return rows.withColumns(parsed).withColumns(fields).drop(*JSON_KEYS)
+    """Replace the JSON columns by their fields. What is missing or unreadable becomes null.
+
+    Starting the JSON parser costs more than reading a short object, so it gets only those that aren't plain.
+    """
+    split, parsed, fields = {}, {}, {}
+    for column, keys in JSON_KEYS.items():
+        values, schema = F.col(f"_plain_{column}"), struct_of(**dict.fromkeys(keys, TEXT))
+        split[f"_plain_{column}"] = plain_values(column, keys)
+        parsed[column] = parse_object(F.when(~is_plain(values), F.col(column)), schema)
+        for place, key in enumerate(keys):
+            fields[key] = F.when(is_plain(values), plain_value(values, place)).otherwise(F.col(f"{column}.{key}"))
+    coordinates = {key: _coordinate(F.col(key)) for key in ("latitude", "longitude")}
+    flat = rows.withColumns(split).withColumns(parsed).withColumns(fields).withColumns(coordinates)
+    return flat.drop(*JSON_KEYS, *split)
 
 
 def normalize_text(rows: DataFrame) -> DataFrame:

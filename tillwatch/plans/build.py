@@ -20,11 +20,13 @@ def build_warehouse(
     run_time: datetime,
     rules: Sequence[Rule],
     fraud_threshold: float = FRAUD_THRESHOLD,
+    raw_is_stored: bool = False,
 ) -> BuildReport:
     """Rebuild and check the layers in order, from ``raw`` or else from the warehouse's own raw table.
 
     The raw rows are staged once, into the latest-version table, from which a refresh can carry on. The
     staging layer is a view of that table. The checks are logged in the warehouse's history.
+    ``raw_is_stored`` says that ``raw`` is as cheap to read again as the warehouse's table, which saves shuffles.
 
     When a check fails, its layer stays published and its violations are stored, later layers keep
     their last good content, and :class:`QualityGateError` is raised. Every table is replaced in
@@ -32,5 +34,5 @@ def build_warehouse(
     """
     raw_version = warehouse.raw.version if raw is None else 0
     source = Relation.stored(warehouse.raw) if raw is None else Relation(lambda: raw)
-    rebuild_latest(source.read(), warehouse, run_time, raw_version)
+    rebuild_latest(source.read(), warehouse, run_time, raw_version, raw is None or raw_is_stored)
     return conclude(refresh_layers(warehouse, rules, fraud_threshold, source), run_time)

@@ -156,12 +156,13 @@ def publish_warehouse_layers(
     spark: SparkSession, data_dir: str, period: TimeRange = TimeRange.recent(PREVIOUS_RUN_TIME)
 ) -> DataFrame:
     """What a reader with plain SQL finds in each layer's catalog view, after each of two builds."""
+    spark = with_small_splits(spark)
     raw, warehouse, database = Inputs(spark, data_dir).raw, Warehouse.scratch(spark), f"bank_{uuid4().hex}"
     warehouse.expose(database)
     in_period = F.count_if(period.holds("transaction_timestamp")).alias("rows_since")
 
     def run(number: int, visible: DataFrame, run_time: datetime) -> DataFrame:
-        build.build_warehouse(visible, warehouse, run_time, rules=[])
+        build.build_warehouse(visible, warehouse, run_time, rules=[], raw_is_stored=True)
         views = {table.name: spark.sql(f"SELECT * FROM {database}.{table.name}") for table in warehouse.layers}
         totals = control_totals(views, operational_transactions=in_period)
         return materialize(totals.select(F.lit(number).alias("run"), "*"), "totals")
