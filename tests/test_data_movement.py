@@ -15,6 +15,7 @@ from tillwatch.models.staging import latest_versions
 from tillwatch.operators import merge, sieve, skew
 from tillwatch.plans.latest import upsert_latest
 from tillwatch.scoring.anomalies import anomaly_scores
+from tillwatch.scoring.signals import labelled_examples
 from tillwatch.session import with_small_splits
 from tillwatch.sources import layout
 
@@ -114,3 +115,13 @@ def test_anomaly_scores_take_more_tasks_rather_than_larger_ones(spark):
 
 def test_profiles_take_more_tasks_rather_than_larger_ones(spark):
     assert_small_tasks_and_same_rows(spark, user_profiles)
+
+
+def test_training_examples_take_more_tasks_rather_than_larger_ones(spark):
+    assert_small_tasks_and_same_rows(spark, labelled_examples)
+
+
+def test_a_larger_table_gets_more_slices_rather_than_larger_ones(spark):
+    size = 60_000_000
+    slices = skew.slice_sample(spark.range(size), size).count() / skew.SAMPLES_PER_SLICE
+    assert size / slices < 30_000

@@ -25,6 +25,9 @@ SAMPLES_PER_SLICE = 16
 SLICES_PER_TASK = 4
 _FEWEST_SLICES, MOST_SLICES = 256, 50_000
 
+# Beyond this many rows a slice, a table gets more slices rather than larger ones.
+_FULL_SLICE_ROWS = 25_000
+
 # Dividing a table of up to this many slices would take longer than it saves.
 _UNDIVIDED_SLICES = 5
 
@@ -65,13 +68,14 @@ def is_large(spark: SparkSession, size: int) -> bool:
 def slice_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
     """A sample with about ``SAMPLES_PER_SLICE`` rows per slice; None for a table too small to divide.
 
-    A slice is about a quarter of an average shuffle partition, and there are at most ``MOST_SLICES``.
+    A slice is about a quarter of an average shuffle partition or less, and there are at most ``MOST_SLICES``.
     That bounds the sample, and everything derived from it, whatever the size of the data.
     ``size`` is the row count, if the caller knows it.
     """
     spark = rows.sparkSession
     size = rows.count() if size is None else size
-    slices = min(max(SLICES_PER_TASK * shuffle_partitions(spark), _FEWEST_SLICES), MOST_SLICES)
+    wanted = max(SLICES_PER_TASK * shuffle_partitions(spark), _FEWEST_SLICES, size // _FULL_SLICE_ROWS)
+    slices = min(wanted, MOST_SLICES)
     slice_rows = max(size / slices, _min_slice_rows(spark), SAMPLES_PER_SLICE)
     if size <= _UNDIVIDED_SLICES * slice_rows:
         return None
