@@ -9,6 +9,7 @@ from tillwatch.operators.skew import MAX_TASK_ROWS, shuffle_partitions
 TRAINING_QUERIES = [
     "fraud_model_scores",
     "stream_fraud_scoring",
+    "fraud_model_promotion",
 ]
 
 
