@@ -1,11 +1,14 @@
-"""Measuring what a job shuffles."""
+"""Measuring what a job shuffles, and how it divides its rows."""
 
 import random
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.builders import raw_row
+from tillwatch.operators.skew import MAX_TASK_ROWS
+from tillwatch.session import session_with
 
 _ROWS, _NOISE_BYTES = 200, 4_000
 
@@ -28,3 +31,14 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     before = written.getCount()
     job()
     return written.getCount() - before
+
+
+def with_room_for(spark: SparkSession, task_rows: int) -> SparkSession:
+    """A session in which so many rows fill a task, and Spark doesn't merge tasks for having few bytes."""
+    settings = {MAX_TASK_ROWS: str(task_rows), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_with(spark, settings)
+
+
+def most_rows_in_a_file(stored: DataFrame) -> int:
+    """The most rows of a stored table that one task wrote."""
+    return max(row["count"] for row in stored.groupBy(F.input_file_name()).count().collect())

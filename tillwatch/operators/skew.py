@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import unused_name
+from tillwatch.session import session_with
 
 # The session setting for the fewest rows that are worth a task of their own, and its default.
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
@@ -19,6 +20,9 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_TASK_ROWS = "spark.tillwatch.maxTaskRows"
 _DEFAULT_MAX_TASK_ROWS = 500_000
 
+# Spark's settings for the tasks of a shuffle, and for the fewest that a large scan is divided into.
+_SHUFFLE_TASKS, _SCAN_TASKS = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+
 SAMPLES_PER_SLICE = 16
 
 # Slices reach tasks by hash, so they even out only if there are many more of them than tasks.
@@ -35,7 +39,7 @@ LANE = "_lane"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
 def _min_slice_rows(spark: SparkSession) -> int:
@@ -47,6 +51,10 @@ def partitions_for(spark: SparkSession, size: int) -> int:
     return min(size // _min_slice_rows(spark) + 1, shuffle_partitions(spark))
 
 
+def _tasks_for(spark: SparkSession, held_rows: int) -> int:
+    return math.ceil(held_rows / int(spark.conf.get(MAX_TASK_ROWS, str(_DEFAULT_MAX_TASK_ROWS))))
+
+
 def in_bounded_tasks(rows: DataFrame, held_rows: int, *key: str) -> DataFrame:
     """Shuffle ``rows`` by ``key``, for work that holds ``held_rows`` in memory over all its tasks.
 
@@ -54,12 +62,26 @@ def in_bounded_tasks(rows: DataFrame, held_rows: int, *key: str) -> DataFrame:
     Here more rows make more tasks, not larger ones.
     """
     spark = rows.sparkSession
-    tasks = math.ceil(held_rows / int(spark.conf.get(MAX_TASK_ROWS, str(_DEFAULT_MAX_TASK_ROWS))))
+    tasks = _tasks_for(spark, held_rows)
     if tasks <= 1:
         return rows.repartition(*key)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
 
 
+def with_bounded_tasks(spark: SparkSession, held_rows: int) -> SparkSession:
+    """A session whose scans and shuffles have enough tasks for ``held_rows``: ``spark`` itself, if it has.
+
+    Unlike :func:`in_bounded_tasks` this leaves plans as they are, so a hot key is still thinned out before its shuffle.
+    """
+    tasks = _tasks_for(spark, held_rows)
+    present = {
+        _SHUFFLE_TASKS: shuffle_partitions(spark),
+        _SCAN_TASKS: int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism),
+    }
+    raised = {name: str(tasks) for name, count in present.items() if count < tasks}
+    return session_with(spark, raised) if raised else spark
+
+
 def is_large(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` rows are worth an extra pass that makes their shuffle cheaper."""
     return size > _UNDIVIDED_SLICES * _min_slice_rows(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.operational import operational_transactions
 from tillwatch.models.staging import latest_versions
+from tillwatch.operators.skew import with_bounded_tasks
 from tillwatch.run_times import RUN_TIME
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.scratch import materialize
@@ -21,7 +22,11 @@ def operational_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operational_copy(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the operational layer, stored for a job that reads them several times."""
+    """Some columns of the operational layer, stored for a job that reads them several times.
+
+    They are made and returned in a session with enough tasks for the raw table, so later steps have those too.
+    """
+    spark = with_bounded_tasks(spark, Inputs(spark, data_dir).raw.count())
     return materialize(operational_view(spark, data_dir).select(*dict.fromkeys(columns)), "operational")
 
 
