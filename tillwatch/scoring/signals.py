@@ -14,7 +14,7 @@ from tillwatch.features.history import IDENTITY, prior_uses, with_user_history
 from tillwatch.functions import named
 from tillwatch.functions.measures import or_zero, row_count
 from tillwatch.operators.merge import rows_with_keys
-from tillwatch.operators.skew import HotKeys
+from tillwatch.operators.skew import HotKeys, in_bounded_tasks
 from tillwatch.schemas import MERCHANT_CATEGORIES, TRANSACTION_TYPES
 from tillwatch.sources.scratch import ScratchTable
 from tillwatch.sources.tables import PublishedTable
@@ -26,6 +26,9 @@ WHEREABOUTS = ("country", "city", "device_type", "os", "ip_address")
 # An attribute that has the same value on every row, so that its totals are the user's own.
 _ANY = "any"
 
+# The rows of a snapshot that one transaction adds to, or is looked up in.
+VALUES_PER_ROW = len(WHEREABOUTS) + 1
+
 SIGNAL_INPUT = (
     *IDENTITY,
     *WHEREABOUTS,
@@ -116,9 +119,14 @@ class UserSnapshot:
         return self.warehouse.published("user_snapshot")
 
     def take(self, operational: DataFrame) -> None:
-        """Store each user's totals for every value that they have used."""
-        totals = _attribute_values(operational, "amount").groupBy("user_id", "attribute", "value")
-        self._table.replace(totals.agg(row_count().alias("uses"), F.sum(log_amount()).alias("log_amount")))
+        """Store each user's totals for every value that they have used.
+
+        A task holds the totals of its own users only. Those of hot users are added up where their rows lie.
+        """
+        size = operational.count()
+        ordinary_rows, hot_rows = HotKeys.find(operational, "user_id", size).split(operational)
+        by_user = in_bounded_tasks(ordinary_rows, size * VALUES_PER_ROW, "user_id")
+        self._table.replace(_value_totals(by_user).union(_value_totals(hot_rows)))
 
     def add_signals(self, events: ScratchTable) -> DataFrame:
         """Add the standing signals to cleaned rows with distinct source ids."""
@@ -139,5 +147,12 @@ class UserSnapshot:
 
 
 def _attribute_values(rows: DataFrame, also: str) -> DataFrame:
-    attributes = [*WHEREABOUTS, F.lit("").alias(_ANY)]
-    return rows.unpivot(["user_id", also], attributes, "attribute", "value").dropna(subset="value")
+    values = {name: F.col(name) for name in WHEREABOUTS} | {_ANY: F.lit("")}
+    pairs = [F.struct(*named({"attribute": F.lit(name), "value": value})) for name, value in values.items()]
+    # After ``unpivot`` Spark would no longer know that rows are grouped by user, and would shuffle them again.
+    return rows.select("user_id", also, F.inline(F.array(*pairs))).dropna(subset="value")
+
+
+def _value_totals(rows: DataFrame) -> DataFrame:
+    by_value = _attribute_values(rows, "amount").groupBy("user_id", "attribute", "value")
+    return by_value.agg(row_count().alias("uses"), F.sum(log_amount()).alias("log_amount"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.models.profiles import user_totals
+from tillwatch.operators.skew import with_bounded_tasks
 from tillwatch.plans.incremental import refresh_daily, refresh_profiles
 from tillwatch.quality.rules import read_rules
 from tillwatch.run_times import PREVIOUS_RUN_TIME
@@ -131,8 +132,11 @@ def stream_high_risk_user_alerts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud probability of each new document, from a model trained on the warehouse."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     operational = operational_copy(spark, data_dir, signals.SIGNAL_INPUT)
+    # A batch needs enough tasks for the stored rows that it is matched with, and for its own look-ups.
+    lookups = Inputs(spark, data_dir).documents.count() * signals.VALUES_PER_ROW
+    spark = with_bounded_tasks(operational.sparkSession, lookups)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     examples = materialize(signals.labelled_examples(operational), "examples")
     model_path = warehouse.path("model")
     train(examples, signals.standing_signals(), model_path)
