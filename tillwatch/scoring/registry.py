@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 from pyspark.ml import Estimator, PipelineModel
@@ -87,9 +87,13 @@ class ModelRegistry:
 
 
 def _measure(models: Mapping[str, PipelineModel], examples: DataFrame) -> dict[tuple[str, str], Row]:
-    scored = [score(model, examples).withColumn("model", F.lit(name)) for name, model in models.items()]
-    metrics = model_metrics(reduce(DataFrame.unionByName, scored), ["model", "period"])
-    return {(row.model, row.period): row for row in metrics.collect()}
+    """Each model's measures per period. Each has its own job, so more candidates don't make larger tasks."""
+
+    def by_period(model: PipelineModel) -> list[Row]:
+        return model_metrics(score(model, examples), ["period"]).collect()
+
+    measured = run_together(examples.sparkSession, [partial(by_period, model) for model in models.values()])
+    return {(name, row.period): row for name, rows in zip(models, measured) for row in rows}
 
 
 def retrain(
